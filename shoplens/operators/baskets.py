@@ -94,5 +94,10 @@ def product_families(purchases: DataFrame, min_baskets: int = 3, min_share: floa
     return named_groups(labels).toDF("product_id", "family_id", "family_size")
 
 
+def product_links(purchases: DataFrame, min_baskets: int = 2) -> DataFrame:
+    """Link products ``a`` and ``b`` that share ``min_baskets`` or more baskets, with that number as ``weight``."""
+    return bought_together(purchases).pairs(min_baskets).withColumnRenamed("shared", "weight")
+
+
 def _basket_counts(purchases: DataFrame) -> DataFrame:
     return basket_items(purchases).groupBy("product_id").agg(F.count("*").alias("baskets"))

@@ -9,7 +9,7 @@ from shoplens.functions.dates import day_of, time_slot
 from shoplens.functions.nulls import present
 from shoplens.operators.sales import sold_lines
 from shoplens.primitives.joins import lookup
-from shoplens.primitives.ordering import running_totals, with_previous
+from shoplens.primitives.ordering import numbered, with_previous
 
 
 def price_history(price_changes: DataFrame) -> DataFrame:
@@ -27,8 +27,8 @@ def price_history(price_changes: DataFrame) -> DataFrame:
     compared = with_previous(changes, "product_id", ["valid_from"], hour, "price", "old_price")
     starts = compared.where(~F.col("price").eqNullSafe(F.col("old_price"))).drop("old_price")
     periods = with_previous(starts, "product_id", [F.desc("valid_from")], hour, "valid_from", "valid_to")
-    return running_totals(periods, ["valid_from"], {"periods": F.lit(1)}, ["product_id"]).select(
-        "product_id", F.col("periods_so_far").cast("int").alias("version"), "price", "valid_from", "valid_to"
+    return numbered(periods, ["valid_from"], ["product_id"]).select(
+        "product_id", F.col("place").cast("int").alias("version"), "price", "valid_from", "valid_to"
     )
 
 

@@ -13,6 +13,7 @@ from shoplens.plans import (
     browsing,
     customers,
     incremental,
+    learning,
     loading,
     offers,
     products,
@@ -23,7 +24,20 @@ from shoplens.plans import (
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (batch, loading, quality, segments, customers, products, baskets, offers, browsing, incremental, streams)
+_MODULES = (
+    batch,
+    loading,
+    quality,
+    segments,
+    customers,
+    products,
+    baskets,
+    offers,
+    browsing,
+    incremental,
+    streams,
+    learning,
+)
 
 
 def all_jobs() -> dict[str, Job]:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.numbers import with_double
-from shoplens.operators import customers, lifetime_value, prices, sketches
+from shoplens.operators import customers, lifetime_value, lookalikes, prices, sketches
 from shoplens.plans.shop import REPORTING_DAY, Shop, year_to
 from shoplens.sources.parquet import save_dataset
 from shoplens.sources.workspace import materialize
@@ -63,6 +63,11 @@ def buy_again_reminders(spark: SparkSession, data_dir: str, as_of: date = REPORT
     return customers.buy_again_reminders(Shop(spark, data_dir).raw("purchases"), as_of)
 
 
+def approx_similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the pairs of customers who share at least half of their products, as a base for lookalike offers."""
+    return lookalikes.similar_customers(Shop(spark, data_dir).raw("purchases"))
+
+
 def _buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     return lifetime_value.customer_lifetime_value(*map(shop.clean, ("purchases", "products", "customers")))

@@ -7,10 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.primitives.joins import lookup
 from shoplens.sources.workspace import materialize
 
 Order = Sequence[Column | str]
 
+_FIRST_PAGE = 32
+
 
 def top_k(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame:
     """Keep the first ``k`` rows of each group and number them in ``rank``.
@@ -51,6 +54,27 @@ def running_totals(rows: DataFrame, order: Order, amounts: Mapping[str, Column],
     return ranged.join(offsets, "_range").withColumns(raised).drop("_range")
 
 
+def numbered(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
+    """Add each row's ``place`` in its group, counted from 1, and the group's number of ``places``."""
+    counted = running_totals(rows, order, {"rows": F.lit(1)}, by)
+    return counted.withColumnsRenamed({"rows_so_far": "place", "rows_total": "places"})
+
+
+def first_places(readers: DataFrame, lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Join each reader to the rows of its group's list whose ``place`` is at most the reader's ``depth``.
+
+    Lists are cut into pages that double in length, which makes this an equi-join on a handful of keys per reader.
+    Its work is in proportion to the depths, however long the lists are.
+    """
+
+    def page_of(place: str) -> Column:
+        return F.greatest(F.ceil(F.log2(F.col(place) / _FIRST_PAGE)), F.lit(0))
+
+    paging = readers.withColumn("_page", F.explode(F.sequence(F.lit(0), page_of("depth"))))
+    paged = lookup(paging, lists.withColumn("_page", page_of("place")), [*by, "_page"])
+    return paged.where(F.col("place") <= F.col("depth")).drop("_page")
+
+
 def cumulative_counts(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """For each distinct value of a group, count the rows ``equal`` to it, ``below`` it and in ``total``.
 
