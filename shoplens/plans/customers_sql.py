@@ -101,3 +101,15 @@ regulars AS (
 )
 SELECT *, last_purchase + typical_gap AS due_date, due_date <= DATE '2024-06-30' AS is_due FROM regulars
 """
+
+APPROX_SIMILAR_CUSTOMERS = """
+WITH bought AS (
+    SELECT *, count(*) OVER (PARTITION BY customer_id) AS size
+    FROM (SELECT DISTINCT customer_id, product_id FROM purchases WHERE quantity > 0) WHERE COLUMNS(*) IS NOT NULL
+    QUALIFY size >= 5
+)
+SELECT x.customer_id AS customer_a, y.customer_id AS customer_b, count(*) AS shared_products,
+    count(*) / (min(x.size + y.size) - count(*)) AS similarity
+FROM bought x JOIN bought y ON x.product_id = y.product_id AND x.customer_id < y.customer_id
+GROUP BY ALL HAVING similarity >= 0.5
+"""

@@ -42,6 +42,17 @@ def bag(frame: DataFrame) -> Counter:
     return Counter(rows_of(frame))
 
 
+def query(data_dir: str, sql: str) -> list[tuple]:
+    with connect(data_dir) as database:
+        return database.sql(sql).fetchall()
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run a DataFrame and return the physical plan that adaptive execution ended with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Compare two collections of rows in any order, doubles to twelve digits."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
