@@ -10,7 +10,7 @@ from shoplens.functions.nulls import present
 from shoplens.operators.products import product_categories
 from shoplens.primitives.joins import lookup
 
-# 2^14 registers: at most 8 kB per sketch, with a standard error below one percent.
+# 2^14 registers of one byte: at most 16 kB per sketch, with a standard error below one percent.
 REACH_PRECISION = 14
 
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoplens.session import start_session
 from tests import shops
@@ -47,7 +48,12 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def frame(spark: SparkSession) -> Callable[..., DataFrame]:
     """Build a DataFrame from a table's name, or else from a schema, and tuples."""
-    return lambda schema, rows: spark.createDataFrame(shops.arrow_table(schema, rows))
+
+    def build(schema: str, rows: Iterable[tuple]) -> DataFrame:
+        table = shops.arrow_table(schema, rows)
+        return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+
+    return build
 
 
 @pytest.fixture

@@ -133,7 +133,7 @@ def test_lookup_is_split_on_a_hot_key_where_a_plain_join_is_not(spark, as_if_lar
     rows = spark.range(50_000, numPartitions=8).select(key, F.xxhash64("id").alias("value"))
     table = spark.range(400).groupBy(F.nullif("id", F.lit(9)).alias("key")).count().where("count = 1")
     split, plain = (
-        joined.groupBy("key").agg(F.max("value"))
+        joined.groupBy("key").agg(*map(F.max, joined.columns[1:]))
         for joined in (lookup(rows, table, "key", how), rows.join(table, "key", how))
     )
     assert "skew=true" in final_plan(split)
