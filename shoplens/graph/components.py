@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.primitives.joins import both_ways, lookup, lookup_ends
+from shoplens.primitives.joins import lookup, lookup_ends
 from shoplens.sources.workspace import materialize
 
+# A task holds this many Arrow batches of links at a time, which by default is a million links.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Return a ``label`` for each ``node`` that is linked to another; it is some node of the same component.
 
-    In each pass every node joins whichever of itself and its neighbours hashes lowest, and follows that one's own
-    choice. The graph of the joined nodes shrinks by a constant factor, so even a long chain takes a logarithmic
-    number of passes, and a hub is only ever aggregated or looked up.
+    In each pass every task connects the links that it happens to hold, and every node joins the lowest-hashing node
+    that any task found it connected to. The graph of the joined nodes shrinks by at least a constant factor, so even
+    a long chain takes a logarithmic number of passes, and a hub is only ever aggregated or looked up.
 
     Args:
-        links: undirected links ``a``, ``b``, which may repeat.
+        links: undirected links between the integer nodes ``a`` and ``b``, which may repeat.
     """
     links = materialize(_simple(links))
     passes = []
@@ -33,7 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def relabel(labels: DataFrame, onward: DataFrame) -> DataFrame:
     """Replace each ``label`` by its own label in ``onward``, where it has one."""
-    followed = lookup(labels, onward.select(F.col("node").alias("label"), F.col("label").alias("next")), "label", "left")
+    followed = lookup(labels, onward.select("node", "label").toDF("label", "next"), "label", "left")
     return followed.select("node", F.coalesce("next", "label").alias("label"))
 
 
@@ -50,10 +58,20 @@ def _simple(links: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    choices = (
-        both_ways(links, "node", "neighbour")
-        .select("node", F.explode(F.array("node", "neighbour")).alias("option"))
-        .groupBy("node")
-        .agg(F.min_by("option", F.xxhash64(F.lit(seed), "option")).alias("label"))
-    )
-    return relabel(choices, choices)
+    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(itertools.islice(batches, _BATCHES_AT_ONCE)):
+            a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+            # The hash is one-to-one on integers, so this numbers the nodes in the order of their hashes.
+            _, first, ends = np.unique(np.concatenate([hash_a, hash_b]), return_index=True, return_inverse=True)
+            nodes, roots = np.concatenate([a, b])[first], np.arange(len(first))
+            left, right = np.split(ends, 2)
+            while (left != right).any():
+                np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+                left, right = roots[left], roots[right]
+            yield pa.record_batch({"a": nodes, "b": nodes[roots]})
+
+    hashed = links.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"hash_{end}") for end in ("a", "b")))
+    nominations = hashed.mapInArrow(nominate, links.schema).toDF("node", "option")
+    return nominations.groupBy("node").agg(F.min_by("option", F.xxhash64(F.lit(seed), "option")).alias("label"))

@@ -1,50 +1,96 @@
-"""Weighted PageRank by power iteration, run until its error is provably small."""
+"""Weighted PageRank by extrapolated power iteration, run until its error is provably small."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import itertools
+import math
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import ratio
 from shoplens.primitives.joins import lookup
 from shoplens.sources.workspace import materialize
 
-STEPS_PER_CHECK = 5
+STEPS_PER_CYCLE = 6
+# Blending can stall on long chains. After this many cycles plain steps take over, which always converge.
+BLENDED_CYCLES = 8
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """Return each ``node``'s ``score``, scaled to average 1 and within the relative ``tolerance`` of the exact one.
 
     Nodes without outgoing edges pass their score to all nodes equally. That only scales the solution, so the
-    iteration lets their share drain away and rescales once at the end. If no score changes in a step by more than
-    a fraction f of the base score, none is off by more than f of its exact value; rescaling at most doubles that.
+    iteration lets their share drain away and rescales once at the end. A cycle takes a few steps and goes on from
+    the blend of them that a further step would change least (Sidi, "Vector Extrapolation Methods with Applications
+    to Solution of Large Systems of Equations and to PageRank Computations", 2008). This halves the number of steps.
 
     Args:
         edges: ``source``, ``target`` and a positive ``weight``, one row per directed edge.
     """
-    if not 0 <= damping < 1 or tolerance <= 0:
-        raise ValueError(f"need a damping in [0, 1) and a positive tolerance, got {damping} and {tolerance}")
+    if not 0 < damping < 1 or tolerance <= 0:
+        raise ValueError(f"need a damping between 0 and 1 and a positive tolerance, got {damping} and {tolerance}")
     edges = materialize(edges)
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = materialize(
-        lookup(edges, outgoing, "source").select(
-            F.col("source").alias("node"), "target", (damping * ratio("weight", "outgoing")).alias("share")
-        )
-    )
     nodes = materialize(edges.select(F.explode(F.array("source", "target")).alias("node")).distinct())
-    base = nodes.withColumn("score", F.lit(1 - damping))
+    scores = nodes.withColumn("score", F.lit(1.0))
+    node_count = nodes.count()
+    if not node_count:
+        return scores
+    shares = materialize(_shares(edges, nodes, damping))
 
-    def step(scores: DataFrame) -> DataFrame:
-        passed = lookup(shares, scores, "node").select("target", F.col("share") * F.col("score"))
-        return base.union(passed).groupBy("node").agg(F.sum("score").alias("score"))
+    steps = [F.col(f"step_{number}") for number in range(STEPS_PER_CYCLE + 1)]
+    harmless = _harmless_change(steps[-1], node_count, damping, tolerance)
+    changes = [(after - before) / harmless for before, after in zip(steps, steps[1:])]
+    for cycle in itertools.count():
+        history = scores.toDF("node", "step_0")
+        for _ in range(STEPS_PER_CYCLE):
+            history = _with_next_step(history, shares, damping)
+        history = materialize(history)
+        weights = _calmest_blend(history, changes) if cycle < BLENDED_CYCLES else [0] * (STEPS_PER_CYCLE - 1) + [1]
+        score = _blended(steps[1:], weights)
+        largest_change, mean = history.agg(F.max(F.abs(_blended(changes, weights))), F.avg(score)).first()
+        if largest_change <= 1:
+            return history.select("node", (score / mean).alias("score"))
+        scores = history.select("node", F.greatest(score, F.lit(1 - damping)))
 
-    scores = nodes.withColumn("score", F.lit(1.0))
-    settled = (1 - damping) * tolerance / (2 + tolerance)
-    while True:
-        for _ in range(STEPS_PER_CHECK - 1):
-            scores = step(scores)
-        compared = materialize(step(scores).join(scores.toDF("node", "before"), "node"))
-        scores = compared.drop("before")
-        change, mean = compared.agg(F.max(F.abs(F.col("score") - F.col("before"))), F.avg("score")).first()
-        if change is None or change <= settled:
-            return scores.withColumn("score", F.col("score") / F.lit(mean))
+
+def _shares(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that a ``node`` passes to a ``target``, plus a loop without a share on every node."""
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    passing = lookup(edges, outgoing, "source").select("source", "target", damping * ratio("weight", "outgoing"))
+    return passing.toDF("node", "target", "share").union(nodes.select("node", "node", F.lit(None)))
+
+
+def _with_next_step(history: DataFrame, shares: DataFrame, damping: float) -> DataFrame:
+    """Add a column with the next scores. The earlier ones come along on the loops, which saves joining them back."""
+    steps = history.columns[1:]
+    kept = [F.max(F.when(F.col("share").isNull(), F.col(step))).alias(step) for step in steps]
+    received = F.zeroifnull(F.sum(F.col("share") * F.col(steps[-1])))
+    by_target = lookup(shares, history, "node").groupBy(F.col("target").alias("node"))
+    return by_target.agg(*kept, (1 - damping + received).alias(f"step_{len(steps)}"))
+
+
+def _harmless_change(score: Column, node_count: int, damping: float, tolerance: float) -> Column:
+    """How much a step may still change a score once all scores are within the tolerance.
+
+    Changes below a fraction f of the base score leave relative errors below f. So do changes below f times the score
+    itself, divided by the mean length of the walks that end at a node, which the number of nodes bounds. Allowing
+    both keeps a hub's huge score from needing more digits than a double has. Rescaling at most doubles the error.
+    """
+    walk_length = (math.log(node_count / (1 - damping)) + 2) / (1 - damping)
+    return (1 - damping + score / walk_length) * tolerance / (2 + tolerance) / 2
+
+
+def _calmest_blend(history: DataFrame, changes: list[Column]) -> list[float]:
+    """The weights, adding up to 1, under which the changes cancel out best."""
+    names = [f"change_{number}" for number in range(len(changes))]
+    sums = history.select(changes).toDF(*names).selectExpr(*(f"sum({a} * {b})" for a in names for b in names)).first()
+    products = np.reshape(sums, (len(names), len(names)))
+    ridge = 1e-14 * max(np.trace(products), 1) * np.eye(len(names))
+    weights = np.linalg.solve(products + ridge, np.ones(len(names)))
+    return (weights / weights.sum()).tolist()
+
+
+def _blended(values: list[Column], weights: list[float]) -> Column:
+    return sum(value * weight for value, weight in zip(values, weights))

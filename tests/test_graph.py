@@ -45,7 +45,9 @@ def modularity(links, labels):
     return inside / total - sum((volume / (2 * total)) ** 2 for volume in volumes.values())
 
 
-def test_components_of_a_long_chain_a_hub_and_scattered_links(frame):
+@pytest.mark.parametrize("links_per_batch", ["10000", "1"])
+def test_components_of_a_long_chain_a_hub_and_scattered_links(frame, configure, links_per_batch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_batch})
     pick = random.Random(1)
     chain = [(n, n + 1) for n in range(1000)]
     hub = [(5000, n) for n in range(2000, 2500)]
@@ -61,6 +63,12 @@ def test_pagerank_with_dead_ends_and_a_slowly_settling_cycle(frame):
     assert scores == pytest.approx(exact_pagerank(edges), rel=0.001)
 
 
+def test_pagerank_settles_on_a_long_chain_behind_a_hub(frame):
+    edges = [*((n, n + 1, 1) for n in range(80)), (80, 20, 1), *((n, 0, 1) for n in range(100, 140))]
+    scores = dict(rows_of(pagerank(frame("source bigint, target bigint, weight bigint", edges))))
+    assert scores == pytest.approx(exact_pagerank(edges), rel=0.001)
+
+
 def test_product_pagerank_is_within_a_thousandth(spark, sample_dir):
     expected = exact_pagerank(query(sample_dir, browsing_sql.PRODUCT_MOVES))
     assert dict(rows_of(browsing.product_pagerank(spark, sample_dir))) == pytest.approx(expected, rel=0.001)
