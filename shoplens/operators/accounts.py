@@ -14,6 +14,8 @@ from shoplens.functions.text import normalized
 from shoplens.graph.components import connected_components, named_groups
 from shoplens.operators.cleaning import UNKNOWN_AGE
 from shoplens.primitives.joins import lookup
+from shoplens.primitives.ordering import top_k
+from shoplens.sources.workspace import materialize
 
 PLAUSIBLE_AGES = (1, 110)
 
@@ -42,6 +44,11 @@ def resolve_customer_conflicts(customers: DataFrame) -> DataFrame:
     )
 
 
+def latest_updates(updates: DataFrame) -> DataFrame:
+    """Keep each customer's update with the latest ``changed_at``, ties to the higher ``update_id``."""
+    return top_k(updates, ["customer_id"], [F.desc("changed_at"), F.desc("update_id")], 1).drop("rank")
+
+
 def impute_missing_ages(customers: DataFrame) -> DataFrame:
     """Give each distinct row without a plausible age the median of its city, or else of everyone.
 
@@ -76,23 +83,31 @@ def duplicate_account_groups(customers: DataFrame) -> DataFrame:
     Two names are that close exactly if they fit a common pattern: a text with a gap at one place that holds one
     character or none. All ids of a pattern belong together, so each is linked to the lowest of them. No link is
     missed and no two names are ever compared.
+
+    A gap in one half of a pattern leaves the other half whole. Patterns are therefore only spelled out where another
+    id shares that other half, which for most names is nowhere.
     """
-    people = (
-        customers.select("customer_id", "age", normalized("city").alias("city"), normalized("name").alias("name"))
-        .where(present("customer_id", "city", "name") & (F.col("age") > 0))
-        .distinct()
-    )
-    rest = F.overlay("name", F.lit(""), F.col("place") + 1, F.col("gap"))
-    described = F.concat_ws(",", "age", "place", F.length("city"), "city", rest)
-    patterns = (
+    people = customers.select("customer_id", "age", normalized("city").alias("city"), normalized("name").alias("name"))
+    people = materialize(people.distinct().where(present("customer_id", "city", "name") & (F.col("age") > 0)))
+
+    length, in_front = F.length("name") - F.col("gap"), F.col("in_front")
+    middle = F.floor(length / 2).cast("int")
+    other_half = F.when(in_front, F.right("name", length - middle)).otherwise(F.left("name", middle))
+    halves = (
         people.withColumn("gap", F.explode(F.lit([0, 1])))
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length("name") - F.col("gap"))))
-        .select(F.unhex(F.md5(described)).alias("pattern"), F.col("customer_id").alias("a"))
-    )
-    shared = (
-        patterns.groupBy("pattern")
-        .agg(F.min("a").alias("b"), F.max("a").alias("highest"))
-        .where(F.col("b") < F.col("highest"))
+        .withColumn("in_front", F.explode(F.lit([True, False])))
+        .withColumn("half", F.xxhash64("age", "city", length, in_front, other_half))
     )
-    links = lookup(patterns, shared, "pattern")
-    return named_groups(connected_components(links)).toDF("customer_id", "group_id", "group_size")
+
+    places = F.when(in_front, F.sequence(F.lit(0), middle)).otherwise(F.sequence(middle, length))
+    around_gap = F.overlay("name", F.lit(""), F.col("place") + 1, F.col("gap"))
+    fingerprint = {f"pattern_{seed}": F.xxhash64(F.lit(seed), "age", "city", "place", around_gap) for seed in (1, 2)}
+    patterns = _shared(halves, "half").withColumn("place", F.explode(places)).withColumns(fingerprint)
+    links = _shared(patterns.select("customer_id", *fingerprint), *fingerprint).select("customer_id", "lowest")
+    return named_groups(connected_components(links.toDF("a", "b"))).toDF("customer_id", "group_id", "group_size")
+
+
+def _shared(rows: DataFrame, *key: str) -> DataFrame:
+    """Keep the rows whose ``key`` occurs under several customer ids, and add the ``lowest`` of these."""
+    owners = rows.groupBy(*key).agg(F.min("customer_id").alias("lowest"), F.max("customer_id").alias("highest"))
+    return lookup(rows, owners.where(F.col("lowest") < F.col("highest")).drop("highest"), key)

@@ -11,7 +11,7 @@ from shoplens.functions.dates import Period
 from shoplens.functions.nulls import present
 from shoplens.operators.baskets import frequent_pairs
 from shoplens.operators.sales import sold_lines
-from shoplens.primitives.joins import lookup
+from shoplens.primitives.joins import lookup, union_all
 from shoplens.primitives.ordering import top_k
 from shoplens.sources.workspace import materialize
 
@@ -57,19 +57,17 @@ def multi_hop_recommendations(owned: DataFrame, partners: DataFrame, max_hops: i
     """
     partners = materialize(partners)
     start = owned.where(present(*OWNERSHIP)).withColumns({"hops": F.lit(0), "paths": F.lit(1).cast("long")})
-    reached = frontier = materialize(start)
+    levels = [materialize(start)]
     for hops in range(1, max_hops + 1):
+        frontier, reached = levels[-1], union_all(levels)
         if hops > 1:
-            offers = reached.where(F.col("hops") > 0).groupBy("customer_id").count()
-            frontier = lookup(frontier, offers.where(F.col("count") < top_n), "customer_id", "semi")
-        frontier = materialize(
-            partners_of(frontier, partners)
-            .groupBy(OWNERSHIP)
-            .agg(F.lit(hops).alias("hops"), F.sum("paths").alias("paths"))
-            .join(reached, OWNERSHIP, "anti")
-        )
-        reached = reached.unionByName(frontier)
-    ranked = top_k(reached.where(F.col("hops") > 0), ["customer_id"], ["hops", F.desc("paths"), "product_id"], top_n)
+            short = union_all(levels[1:]).groupBy("customer_id").count().where(F.col("count") < top_n)
+            short = materialize(short.select("customer_id"))
+            frontier, reached = (lookup(rows, short, "customer_id", "semi") for rows in (frontier, reached))
+        onward = partners_of(frontier, partners).groupBy(OWNERSHIP)
+        onward = onward.agg(F.lit(hops).alias("hops"), F.sum("paths").alias("paths"))
+        levels.append(materialize(onward.join(reached, OWNERSHIP, "anti")))
+    ranked = top_k(union_all(levels[1:]), ["customer_id"], ["hops", F.desc("paths"), "product_id"], top_n)
     return ranked.select("customer_id", "rank", "product_id", "hops", "paths")
 
 

@@ -23,10 +23,10 @@ def price_history(price_changes: DataFrame) -> DataFrame:
         .groupBy("product_id", F.col("changed_at").alias("valid_from"))
         .agg(F.max_by("price", "change_id").alias("price"))
     )
-    hour = time_slot("valid_from", 60)
-    compared = with_previous(changes, "product_id", ["valid_from"], hour, "price", "old_price")
+    minute = time_slot("valid_from", 1)
+    compared = with_previous(changes, "product_id", ["valid_from"], minute, "price", "old_price")
     starts = compared.where(~F.col("price").eqNullSafe(F.col("old_price"))).drop("old_price")
-    periods = with_previous(starts, "product_id", [F.desc("valid_from")], hour, "valid_from", "valid_to")
+    periods = with_previous(starts, "product_id", [F.desc("valid_from")], minute, "valid_from", "valid_to")
     return numbered(periods, ["valid_from"], ["product_id"]).select(
         "product_id", F.col("place").cast("int").alias("version"), "price", "valid_from", "valid_to"
     )

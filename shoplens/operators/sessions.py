@@ -45,8 +45,8 @@ def product_moves(browsing: DataFrame) -> DataFrame:
     Views at the same instant are taken in the order of their product ids. Raw views will do.
     """
     views = browsing.where(present(*VIEW)).select(*VIEW).distinct()
-    hour = time_slot("view_timestamp", 60)
-    steps = with_previous(views, "session_id", ["view_timestamp", "product_id"], hour, "product_id", "origin")
+    minute = time_slot("view_timestamp", 1)
+    steps = with_previous(views, "session_id", ["view_timestamp", "product_id"], minute, "product_id", "origin")
     moves = steps.where(F.col("origin") != F.col("product_id")).groupBy("origin", "product_id").count()
     return moves.toDF("product_id", "next_product", "moves")
 

@@ -89,7 +89,7 @@ def cumulative_counts(rows: DataFrame, value: str, by: Sequence[str] = ()) -> Da
 def with_previous(rows: DataFrame, by: str, order: Order, span: Column, value: str, name: str) -> DataFrame:
     """Add the column ``name`` with the ``value`` of the row before, in the order of a group: a split ``lag``.
 
-    ``span`` cuts a group into stretches that are consecutive in ``order``, such as hours. Rows find their
+    ``span`` cuts a group into stretches that are consecutive in ``order``, such as minutes. Rows find their
     predecessor within their stretch; then only the first and last rows of a group's stretches meet, to close the
     seams. ``order`` must tell all rows of a group apart.
     """
