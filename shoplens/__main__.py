@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import typing
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -12,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.batch.config import BatchConfig, Parameters
 from shoplens.batch.run import publish_release, run_batch
-from shoplens.plans.catalog import all_jobs
+from shoplens.plans.catalog import Job, all_jobs, settings_of
+from shoplens.plans.live import LIVE_TABLES, keep_current
+from shoplens.plans.shop import Shop
 from shoplens.session import start_session
 from shoplens.sources.parquet import save_dataset
 
@@ -25,7 +28,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
         for name, job in all_jobs().items():
-            print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
+            defaults = "".join(f" [{setting}={value}]" for setting, value in settings_of(job).items())
+            print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}{defaults}")
         return
     try:
         work = arguments.prepare(arguments)
@@ -42,21 +46,29 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="describe the jobs")
 
     folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("--data", required=True, help="folder with the raw tables, each as <table>.parquet")
+    folders.add_argument("--data", required=True, help="folder with the tables, each as <table>.parquet")
     folders.add_argument("--output", required=True, help="folder for the results")
-    folders.add_argument("--as-of", type=date.fromisoformat, metavar="YYYY-MM-DD", help="the day to report on")
+    dated = argparse.ArgumentParser(add_help=False, parents=[folders])
+    dated.add_argument("--as-of", type=date.fromisoformat, metavar="YYYY-MM-DD", help="the day to report on (today)")
 
-    run = commands.add_parser("run", parents=[folders], help="run one job and store its result")
+    run = commands.add_parser("run", parents=[dated], help="run one job and store its result")
     run.add_argument("job", help="a name from `shoplens list`")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a parameter of the job")
     run.set_defaults(prepare=_job)
 
     batch = commands.add_parser("batch", help="write the batch's datasets from CSV feeds")
     batch.add_argument("config", help="YAML or JSON file with paths and parameters")
     batch.set_defaults(prepare=_batch)
 
-    publish = commands.add_parser("publish", parents=[folders], help="build or resume a release, and publish it")
+    publish = commands.add_parser("publish", parents=[dated], help="build or resume a release, and publish it")
     publish.add_argument("--release", required=True, help="a name for this run; use the same one to resume it")
     publish.set_defaults(prepare=_publish)
+
+    stream = commands.add_parser("stream", parents=[folders], help="apply newly arrived files to a stored table")
+    stream.add_argument("table", choices=LIVE_TABLES)
+    stream.add_argument("--inbox", required=True, help="folder with a subfolder of Parquet files for each feed")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes' or the like")
+    stream.set_defaults(prepare=_stream)
     return parser
 
 
@@ -65,14 +77,24 @@ def _job(arguments: argparse.Namespace) -> Work:
     if job is None:
         raise ValueError(f"there is no job {arguments.job}; see `shoplens list`")
     accepted = inspect.signature(job).parameters
-    options = {"as_of": arguments.as_of} if arguments.as_of else {}
-    if options and "as_of" not in accepted:
+    options = dict(_setting(job, text) for text in arguments.set)
+    if "as_of" in accepted:
+        options["as_of"] = arguments.as_of or date.today()
+    elif arguments.as_of:
         raise ValueError(f"{arguments.job} covers all dates and takes no --as-of")
     if "output_dir" in accepted:
         return lambda spark: job(spark, arguments.data, output_dir=arguments.output, **options)
     return lambda spark: save_dataset(job(spark, arguments.data, **options), arguments.output, arguments.job)
 
 
+def _setting(job: Job, text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    defaults = settings_of(job)
+    if name not in defaults:
+        raise ValueError(f"{job.__name__} has no parameter {name}; it has {', '.join(defaults) or 'none'}")
+    return name, typing.get_type_hints(job)[name](value)
+
+
 def _batch(arguments: argparse.Namespace) -> Work:
     config = BatchConfig.from_file(arguments.config)
     return lambda spark: run_batch(spark, config)
@@ -83,5 +105,11 @@ def _publish(arguments: argparse.Namespace) -> Work:
     return lambda spark: publish_release(spark, arguments.data, arguments.output, arguments.release, params)
 
 
+def _stream(arguments: argparse.Namespace) -> Work:
+    return lambda spark: keep_current(
+        arguments.table, Shop(spark, arguments.data), arguments.inbox, arguments.output, arguments.every
+    )
+
+
 if __name__ == "__main__":
     main()

@@ -12,7 +12,7 @@ from shoplens.batch.datasets import DATASETS, control_totals, recipes
 from shoplens.operators.cleaning import CLEANERS
 from shoplens.session import side_by_side
 from shoplens.sources.csv_feeds import read_feed
-from shoplens.sources.parquet import read_checked, table_path, write_parquet
+from shoplens.sources.parquet import is_clean, read_checked, table_path, write_parquet
 from shoplens.sources.releases import Release, read_published
 from shoplens.sources.schemas import MAIN_TABLES
 from shoplens.sources.workspace import materialize
@@ -40,7 +40,11 @@ def build_release(
     _check_names(datasets)
     raw = side_by_side(spark, lambda table: read_checked(spark, table_path(data_dir, table), table), MAIN_TABLES)
     release = Release(spark, path, name, {**asdict(params), "as_of": params.as_of.isoformat(), "data_dir": data_dir})
-    clean = side_by_side(spark, lambda table: release.ensure(table, lambda: CLEANERS[table](raw[table])), raw)
+
+    def cleaned(table: str) -> DataFrame:
+        return raw[table] if is_clean(spark, data_dir, table) else CLEANERS[table](raw[table])
+
+    clean = side_by_side(spark, lambda table: release.ensure(table, lambda: cleaned(table)), raw)
     build = recipes(clean, params)
     side_by_side(spark, lambda dataset: release.ensure(dataset, build[dataset]), datasets)
     return release

@@ -6,9 +6,6 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
-# A batch rewrites the buckets that it touches. Choose so many that one bucket is a few gigabytes.
-DEFAULT_BUCKETS = 8
-
 
 class MaintainedTable(ABC):
     """A result in the folder ``path`` that one writer keeps current batch by batch.

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.nulls import present
-from shoplens.incremental.base import DEFAULT_BUCKETS, MaintainedTable
+from shoplens.incremental.base import MaintainedTable
+from shoplens.operators.accounts import latest_updates
 from shoplens.operators.cleaning import fill_missing
 from shoplens.primitives.joins import lookup
 from shoplens.sources.schemas import COLUMNS, schema_of
-from shoplens.sources.store import Snapshot, StoredTable, by_hash, updating
+from shoplens.sources.store import Snapshot, StoredTable, updating
+
+
+def _in_force(rows: DataFrame) -> DataFrame:
+    winners = latest_updates(rows.where(present("update_id")))
+    return lookup(rows.where(~present("update_id")), winners, "customer_id", "anti").unionByName(winners)
+
+
+_ROWS = StoredTable("customers", schema_of("customer_updates"), combine=_in_force)
 
 
 class CustomerTable(MaintainedTable):
@@ -20,29 +29,17 @@ class CustomerTable(MaintainedTable):
     that comes later loses against either.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-        super().__init__(spark, path)
-        self._rows = StoredTable("customers", schema_of("customer_updates"), by_hash("customer_id", buckets))
-
     def start_from(self, customers: DataFrame) -> None:
         """Store the distinct raw customers as the starting rows, unless the table has been started already."""
         with updating(self.spark, self.path) as tables:
-            if not tables.partitions(self._rows):
+            if not tables.partitions(_ROWS):
                 unstamped = {"update_id": F.lit(None), "changed_at": F.lit(None), "is_deleted": F.lit(False)}
-                tables.append(self._rows, customers.distinct().withColumns(unstamped))
+                tables.append(_ROWS, customers.distinct().withColumns(unstamped))
 
     def apply(self, batch: DataFrame) -> None:
         with updating(self.spark, self.path) as tables:
-            touched = self._rows.partitions_of(batch)
-            stored = tables.read(self._rows, touched)
-            changed = batch.select("customer_id").distinct()
-            rivals = lookup(stored.where(present("update_id")), changed, "customer_id", "semi").unionByName(batch)
-            winners = rivals.groupBy("customer_id").agg(
-                F.max_by(F.struct(*stored.columns), F.struct("changed_at", "update_id")).alias("row")
-            )
-            others = lookup(stored, changed, "customer_id", "anti")
-            tables.replace(self._rows, touched, others.unionByName(winners.select("row.*")))
+            tables.merge(_ROWS, batch)
 
     def read(self) -> DataFrame:
-        live = Snapshot(self.spark, self.path).read(self._rows).where(~F.col("is_deleted"))
+        live = Snapshot(self.spark, self.path).read(_ROWS).where(~F.col("is_deleted"))
         return fill_missing(live, "customers").select(*COLUMNS["customers"], "update_id")

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import Period, month_of
 from shoplens.functions.numbers import as_double
 from shoplens.operators.sales import line_sales, summed
+from shoplens.sources.files import Location
 from shoplens.sources.parquet import write_parquet
 from shoplens.sources.workspace import materialize
 
+_BUILT_MARKER = "_BUILT"
 _SCHEMA = "purchase_date date, category string, units bigint, revenue double, baskets bigint, sales_month date"
 
 
@@ -30,6 +32,12 @@ def daily_sales(purchases: DataFrame, products: DataFrame) -> DataFrame:
 def build_daily_sales(purchases: DataFrame, products: DataFrame, path: str) -> None:
     """Replace the whole table. Undated sales get a folder of their own."""
     _write(daily_sales(purchases, products), path, overwrite="static")
+    (Location(purchases.sparkSession, path) / _BUILT_MARKER).create_json({})
+
+
+def is_built(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`build_daily_sales` has run to its end in a folder."""
+    return (Location(spark, path) / _BUILT_MARKER).exists()
 
 
 def rebuild_month(purchases: DataFrame, products: DataFrame, path: str, day: date) -> None:

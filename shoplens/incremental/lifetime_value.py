@@ -5,12 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.incremental.base import DEFAULT_BUCKETS, MaintainedTable
+from shoplens.incremental.base import MaintainedTable
 from shoplens.operators.sales import account_sales, line_sales, sold_lines, summed
 from shoplens.sources.schemas import schema_of
-from shoplens.sources.store import Snapshot, StoredTable, by_calendar, by_hash, updating
+from shoplens.sources.store import Snapshot, StoredTable, by_calendar, updating
 
-_TOTALS = "customer_id bigint, name string, revenue_generated decimal(38,2), num_sales bigint, last_purchase_date date"
+
+def _added_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("customer_id", "name").agg(
+        F.sum("revenue_generated").alias("revenue_generated"),
+        F.sum("num_sales").alias("num_sales"),
+        F.max("last_purchase_date").alias("last_purchase_date"),
+    )
+
+
+_TOTALS = StoredTable(
+    "lifetime_value",
+    "customer_id bigint, name string, revenue_generated decimal(38,2), num_sales bigint, last_purchase_date date",
+    combine=_added_up,
+)
 
 
 class LifetimeValueTable(MaintainedTable):
@@ -21,19 +34,12 @@ class LifetimeValueTable(MaintainedTable):
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        products: DataFrame,
-        customers: DataFrame,
-        grain: str = "month",
-        buckets: int = DEFAULT_BUCKETS,
+        self, spark: SparkSession, path: str, products: DataFrame, customers: DataFrame, grain: str = "month"
     ) -> None:
         super().__init__(spark, path)
         self._products = products
         self._customers = customers
         self._counted = StoredTable("counted_lines", schema_of("purchases"), by_calendar("purchase_date", grain))
-        self._totals = StoredTable("lifetime_value", _TOTALS, by_hash("customer_id", buckets))
 
     def apply(self, batch: DataFrame) -> None:
         with updating(self.spark, self.path) as tables:
@@ -43,25 +49,8 @@ class LifetimeValueTable(MaintainedTable):
                 .groupBy("customer_id")
                 .agg(*summed(), F.max("purchase_date").alias("last_purchase_date"))
             )
-            gains = account_sales(spent, self._customers, "name").select(
-                "customer_id",
-                "name",
-                F.col("revenue").alias("revenue_generated"),
-                F.col("sales").alias("num_sales"),
-                "last_purchase_date",
-            )
-            touched = self._totals.partitions_of(fresh)
-            totals = (
-                tables.read(self._totals, touched)
-                .unionByName(gains)
-                .groupBy("customer_id", "name")
-                .agg(
-                    F.sum("revenue_generated").alias("revenue_generated"),
-                    F.sum("num_sales").alias("num_sales"),
-                    F.max("last_purchase_date").alias("last_purchase_date"),
-                )
-            )
-            tables.replace(self._totals, touched, totals)
+            gains = account_sales(spent, self._customers, "name")
+            tables.merge(_TOTALS, gains.withColumnsRenamed({"revenue": "revenue_generated", "sales": "num_sales"}))
 
     def read(self) -> DataFrame:
-        return Snapshot(self.spark, self.path).read(self._totals)
+        return Snapshot(self.spark, self.path).read(_TOTALS)

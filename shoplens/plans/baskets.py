@@ -18,21 +18,21 @@ def pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.pair_counts(Shop(spark, data_dir).raw("purchases"))
 
 
-def frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_pairs(spark: SparkSession, data_dir: str, top_k: int = 5) -> DataFrame:
     """Rank each product's five most frequent basket partners."""
-    return baskets.frequent_pairs(Shop(spark, data_dir).raw("purchases"))
+    return baskets.frequent_pairs(Shop(spark, data_dir).raw("purchases"), top_k)
 
 
-def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def association_rules(spark: SparkSession, data_dir: str, min_baskets: int = 5) -> DataFrame:
     """Find the products that predict another in the same basket, with support, confidence and lift."""
-    return baskets.association_rules(Shop(spark, data_dir).raw("purchases"))
+    return baskets.association_rules(Shop(spark, data_dir).raw("purchases"), min_baskets)
 
 
-def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_itemsets(spark: SparkSession, data_dir: str, min_baskets: int = 10) -> DataFrame:
     """Find the sets of up to five products that at least ten baskets hold, as candidates for bundles."""
-    return baskets.frequent_itemsets(Shop(spark, data_dir).raw("purchases"))
+    return baskets.frequent_itemsets(Shop(spark, data_dir).raw("purchases"), min_baskets)
 
 
-def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_families(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
     """Group the products that strong bought-together links chain together."""
-    return baskets.product_families(Shop(spark, data_dir).raw("purchases"))
+    return baskets.product_families(Shop(spark, data_dir).raw("purchases"), min_baskets)

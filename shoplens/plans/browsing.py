@@ -22,14 +22,14 @@ def next_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.next_viewed_products(Shop(spark, data_dir).raw("browsing"))
 
 
-def similar_products_by_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_products_by_views(spark: SparkSession, data_dir: str, min_sessions: int = 3) -> DataFrame:
     """Rank the five products most viewed in the same sessions as each product, corrected for popularity."""
-    return sessions.similar_products_by_views(Shop(spark, data_dir).raw("browsing"))
+    return sessions.similar_products_by_views(Shop(spark, data_dir).raw("browsing"), min_sessions)
 
 
-def frequent_view_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_view_paths(spark: SparkSession, data_dir: str, min_sessions: int = 10) -> DataFrame:
     """Find the orders in which at least ten sessions discover up to four products."""
-    return sessions.frequent_view_paths(Shop(spark, data_dir).raw("browsing"))
+    return sessions.frequent_view_paths(Shop(spark, data_dir).raw("browsing"), min_sessions)
 
 
 def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

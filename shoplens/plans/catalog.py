@@ -48,3 +48,9 @@ def all_jobs() -> dict[str, Job]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def settings_of(job: Job) -> dict[str, object]:
+    """Return the default of each parameter that a job has beyond its folders and its day."""
+    common = ("spark", "data_dir", "output_dir", "as_of")
+    return {name: known.default for name, known in inspect.signature(job).parameters.items() if name not in common}

@@ -23,9 +23,9 @@ def clv_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_double(lifetime_value.clv_rank(materialize(_buyers(spark, data_dir))), "revenue_generated")
 
 
-def clv_top_percent(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clv_top_percent(spark: SparkSession, data_dir: str, output_dir: str | None = None, percent: float = 5) -> DataFrame:
     """Store the most valuable five percent of buyers."""
-    leading = lifetime_value.clv_top_percent(materialize(_buyers(spark, data_dir)))
+    leading = lifetime_value.clv_top_percent(materialize(_buyers(spark, data_dir)), percent)
     return save_dataset(with_double(leading, "revenue_generated"), output_dir, "top5perc_clv")
 
 

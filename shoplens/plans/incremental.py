@@ -39,11 +39,15 @@ def clv_incremental_refresh(
 def daily_sales_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORTING_DAY
 ) -> DataFrame:
-    """Store daily sales per category without the last week, then bring that in by rebuilding only its month."""
+    """Bring the last week into the stored daily sales per category, by rebuilding only its month.
+
+    The first run on an output folder begins by storing all other days, for which no more late data is expected.
+    """
     shop, path = Shop(spark, data_dir), f"{output_folder(spark, output_dir)}/daily_sales"
     purchases, products = shop.clean("purchases"), shop.clean("products")
     late = Period.days_ending(as_of, 7)
-    daily_sales.build_daily_sales(purchases.where(~late.holds("purchase_date").eqNullSafe(True)), products, path)
+    if not daily_sales.is_built(spark, path):
+        daily_sales.build_daily_sales(purchases.where(~late.holds("purchase_date").eqNullSafe(True)), products, path)
     for month in sorted({late.first.replace(day=1), late.last.replace(day=1)}):
         daily_sales.rebuild_month(purchases, products, path, month)
     return daily_sales.read_daily_sales(spark, path).drop("sales_month")

@@ -9,7 +9,7 @@ from shoplens.plans.shop import Shop
 from shoplens.primitives.joins import union_all
 from shoplens.session import side_by_side
 from shoplens.sources.csv_feeds import RESTORED_OPTIONS, read_feed, restore_feed
-from shoplens.sources.parquet import read_table, table_path, write_parquet
+from shoplens.sources.parquet import read_table, save_clean_table, table_path, write_parquet
 from shoplens.sources.schemas import MAIN_TABLES
 from shoplens.sources.workspace import output_folder, scratch_path
 
@@ -82,11 +82,14 @@ def export_table(
 
 
 def clean_shop_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean and store the four main tables, and account for every removed row and filled value."""
+    """Clean and store the four main tables, and account for every removed row and filled value.
+
+    Later jobs that are given ``output_dir`` as their data folder skip cleaning, which is most jobs' largest shuffle.
+    """
     shop, folder = Shop(spark, data_dir), output_folder(spark, output_dir)
 
     def store(table: str) -> DataFrame:
-        return cleaning_account(table, shop.raw(table), write_parquet(shop.clean(table), table_path(folder, table)))
+        return cleaning_account(table, shop.raw(table), save_clean_table(shop.clean(table), folder, table))
 
     return union_all(side_by_side(spark, store, MAIN_TABLES).values())
 
@@ -97,5 +100,4 @@ def _scan(feed: str, spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load(feed: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    clean = CLEANERS[feed](_scan(feed, spark, data_dir))
-    return write_parquet(clean, table_path(output_folder(spark, output_dir), feed))
+    return save_clean_table(CLEANERS[feed](_scan(feed, spark, data_dir)), output_folder(spark, output_dir), feed)

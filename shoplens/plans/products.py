@@ -12,15 +12,18 @@ from shoplens.plans.shop import REPORTING_DAY, Shop, quarter_to, year_to
 from shoplens.sources.parquet import save_dataset
 
 
-def top_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def top_products(spark: SparkSession, data_dir: str, output_dir: str | None = None, top_n: int = 10) -> DataFrame:
     """Store the ten products with the most units sold."""
-    stored = save_dataset(products.top_products(*_inputs(spark, data_dir)), output_dir, "top10_products")
-    return stored.orderBy(products.best_sellers_first())
+    stored = save_dataset(products.top_products(*_inputs(spark, data_dir), top_n), output_dir, "top10_products")
+    return stored.orderBy(products.best_sellers_first()).limit(top_n)
 
 
-def top_products_per_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def top_products_per_category(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, top_n: int = 10
+) -> DataFrame:
     """Store the ten best sellers of every category."""
-    return save_dataset(products.top_products_per_category(*_inputs(spark, data_dir)), output_dir, "top10_per_category")
+    ranked = products.top_products_per_category(*_inputs(spark, data_dir), top_n)
+    return save_dataset(ranked, output_dir, "top10_per_category")
 
 
 def category_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,11 +58,15 @@ def product_views_in_window(spark: SparkSession, data_dir: str, as_of: date = RE
 
 
 def trending_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORTING_DAY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = REPORTING_DAY,
+    days: int = trends.TREND_DAYS,
 ) -> DataFrame:
     """Store each product's views in the last seven days against the seven before."""
     shop = Shop(spark, data_dir)
-    trending = trends.trending_products(shop.clean("browsing"), shop.clean("products"), as_of=as_of)
+    trending = trends.trending_products(shop.clean("browsing"), shop.clean("products"), days, as_of)
     return save_dataset(trending, output_dir, "trending_products").orderBy(trends.rising_first())
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.dates import Period
 from shoplens.operators.cleaning import CLEANERS
-from shoplens.sources.parquet import read_table
+from shoplens.sources.parquet import is_clean, read_table
 
 # The day that the jobs report on unless they are given another.
 REPORTING_DAY = date(2024, 6, 30)
@@ -20,6 +20,7 @@ class Shop:
     """The tables of a data folder.
 
     Cleaning shuffles whole rows, so jobs take a table raw wherever repeats and fill values can't change their result.
+    Tables that a loading job has stored are clean already, and are never cleaned again.
     """
 
     spark: SparkSession
@@ -29,7 +30,8 @@ class Shop:
         return read_table(self.spark, self.data_dir, table)
 
     def clean(self, table: str) -> DataFrame:
-        return CLEANERS[table](self.raw(table))
+        rows = self.raw(table)
+        return rows if is_clean(self.spark, self.data_dir, table) else CLEANERS[table](rows)
 
 
 def month_to(as_of: date) -> Period:

@@ -33,8 +33,12 @@ def join_tiles(left: DataFrame, right: DataFrame, tile: Sequence[str]) -> DataFr
 
 
 def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """Keep the rows that ``seen`` doesn't hold, nulls being equal. Both sides should be distinct."""
-    return rows.join(seen, [rows[column].eqNullSafe(seen[column]) for column in seen.columns], "anti")
+    """Return the distinct rows that ``seen`` doesn't hold, nulls being equal.
+
+    Unlike ``subtract``, this takes a single shuffle, before which each task has already merged its copies of a row.
+    """
+    marked = rows.withColumn("_seen", F.lit(False)).unionByName(seen.withColumn("_seen", F.lit(True)))
+    return marked.groupBy(*seen.columns).agg(F.bool_or("_seen").alias("_seen")).where(~F.col("_seen")).drop("_seen")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

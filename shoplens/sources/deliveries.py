@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import bisect
+import itertools
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.numbers import whole_division
-from shoplens.primitives.joins import lookup
 from shoplens.sources.files import Location
 from shoplens.sources.parquet import read_table
 from shoplens.sources.schemas import schema_of
@@ -30,7 +31,8 @@ class Deliveries:
         self._table = table
         folder = Location(spark, scratch_path(spark))
         waiting = folder / "waiting"
-        _numbered(read_table(spark, data_dir, table), count).write.partitionBy("delivery").parquet(waiting.path)
+        rows = read_table(spark, data_dir, table)
+        rows.withColumn("delivery", _delivery_number(rows, count)).write.partitionBy("delivery").parquet(waiting.path)
         self._waiting = [batch for number in range(count) if (batch := waiting / f"delivery={number}").exists()]
         self._inbox = folder.new_folder("inbox")
 
@@ -54,8 +56,15 @@ class Deliveries:
             batch.move_to(self._inbox / batch.name)
 
 
-def _numbered(rows: DataFrame, count: int) -> DataFrame:
-    placed = rows.select("*", "_metadata.file_path", "_metadata.row_index")
-    lengths = placed.groupBy("file_path").agg(F.count("*").alias("file_rows"))
-    delivery = whole_division(F.col("row_index") * count, F.col("file_rows"))
-    return lookup(placed, lengths, "file_path").select(*rows.columns, delivery.alias("delivery"))
+def _delivery_number(rows: DataFrame, count: int) -> Column:
+    """Number equally long runs of a table's rows, taking its files in name order."""
+    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    lengths = dict(sorted(rows.groupBy(file).count().collect()))
+    paths, starts = list(lengths), [0, *itertools.accumulate(lengths.values())]
+    number = F.lit(0)
+    for delivery in range(1, count if paths else 1):
+        first_row = starts[-1] * delivery // count
+        place = bisect.bisect_right(starts, first_row) - 1
+        has_begun = (file > paths[place]) | ((file == paths[place]) & (row >= first_row - starts[place]))
+        number += has_begun.cast("int")
+    return number

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -16,7 +18,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -29,6 +31,13 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self.exists() and self._files.getFileStatus(self._path).isDirectory()
+
+    def size(self) -> int:
+        """Return the number of bytes in this file, or in all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """List a folder in name order, without the entries that Spark treats as hidden."""
         if not self.exists():
@@ -44,6 +53,15 @@ class Location:
             folder._files.deleteOnExit(folder._path)
         return folder
 
+    @contextmanager
+    def passing_folder(self, prefix: str) -> Iterator[Location]:
+        """Make a subfolder with an unused name, and remove it again when the block ends."""
+        folder = self.new_folder(prefix)
+        try:
+            yield folder
+        finally:
+            folder._files.delete(folder._path, True)
+
     def move_to(self, target: Location) -> None:
         """Rename this entry, refusing to replace anything."""
         if target.exists():

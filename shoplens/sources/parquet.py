@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.sources.schemas import COLUMNS, check_schema, schema_of
+from shoplens.sources.files import Location
+from shoplens.sources.schemas import COLUMNS, EVENT_TIMES, check_schema, schema_of
 from shoplens.sources.workspace import output_folder
 
+_CLEAN_MARKER = "_CLEAN"
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Return where a data folder keeps a table, as one file or as a folder of files."""
@@ -34,3 +37,20 @@ def write_parquet(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFr
 def save_dataset(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Replace the dataset ``name`` of an output folder and return the stored rows."""
     return write_parquet(rows, f"{output_folder(rows.sparkSession, output_dir)}/{name}")
+
+
+def save_clean_table(clean: DataFrame, data_dir: str, table: str) -> DataFrame:
+    """Replace a table of a data folder by cleaned rows, mark it as clean and return the stored rows.
+
+    Each file of events is sorted by time, so that a job on a few days can skip most of it.
+    """
+    path = table_path(data_dir, table)
+    stored = write_parquet(clean.sortWithinPartitions(EVENT_TIMES[table]) if table in EVENT_TIMES else clean, path)
+    (Location(clean.sparkSession, path) / _CLEAN_MARKER).create_json({"table": table})
+    return stored
+
+
+def is_clean(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether :func:`save_clean_table` wrote a table. Cleaning it again would merge rows that filling made equal."""
+    location = Location(spark, table_path(data_dir, table))
+    return location.is_folder() and (location / _CLEAN_MARKER).exists()

@@ -47,6 +47,9 @@ COLUMNS = {
 
 MAIN_TABLES = ("customers", "products", "purchases", "browsing")
 
+# When the rows of the two tables of events happened.
+EVENT_TIMES = {"purchases": "purchase_date", "browsing": "view_timestamp"}
+
 
 class SchemaError(ValueError):
     """A table lacks a declared column or holds it with another type."""

@@ -1,15 +1,16 @@
 """Parquet tables that a batch changes together or not at all.
 
-Files are never altered. A change writes new folders for the partitions that it touches and then commits a list of
-the folders that now make up each table. A job that dies before the commit leaves nothing that a reader can see.
-Superseded folders stay, for readers that are still on them; :meth:`Snapshot.unused_folders` names them.
+Files are never altered. A batch writes new folders and then commits a list of the folders that now make up each
+table, so a job that dies before the commit leaves nothing that a reader can see. Superseded folders stay, for
+readers that are still on them; :meth:`Snapshot.unused_folders` names them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import TypedDict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,26 +22,44 @@ from shoplens.sources.files import CommitLog, Location
 _PARTITION = "part"
 _NULL_PARTITION = "none"
 
+# A folder is rewritten together with all later ones of its partition once these reach this multiple of its size.
+# Pending changes cost every reader a shuffle, so they are folded in early; plain appends only cost open files.
+_FOLD_CHANGES_AT = 0.25
+_FOLD_APPENDS_AT = 16
+
+
+class Piece(TypedDict):
+    """What one write added to one partition."""
+
+    folder: str
+    size: int
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's name, its schema as DDL, and the SQL expression (a date or a number) that partitions it."""
+    """The description of a table.
+
+    Attributes:
+        schema: its columns, as DDL.
+        partition_by: a SQL expression, such as :func:`by_calendar` gives, by which a batch can skip most rows.
+        combine: for a table that takes changes, reduces any mix of its rows and changes to one version per key.
+    """
 
     name: str
     schema: str
-    partition_by: str = "0"
+    partition_by: str | None = None
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
     def partition(self) -> Column:
-        return F.coalesce(F.expr(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+        return F.coalesce(F.expr(self.partition_by or "null").cast("string"), F.lit(_NULL_PARTITION))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """Return the partitions into which ``rows`` fall."""
         return {partition for (partition,) in rows.select(self.partition()).distinct().collect()}
 
-
-def by_hash(column: str, buckets: int) -> str:
-    """Partition into a fixed number of buckets."""
-    return f"pmod(xxhash64({column}), {buckets})"
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """Return the table's columns of ``rows``, with the table's types."""
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
 
 
 def by_calendar(column: str, grain: str) -> str:
@@ -60,58 +79,93 @@ class Snapshot:
         self._version, tables = self._log.latest()
         self._tables = tables or {}
 
-    def partitions(self, table: StoredTable) -> dict[str, list[str]]:
-        """Return the folders of each of a table's partitions."""
+    def partitions(self, table: StoredTable) -> dict[str, list[Piece]]:
+        """Return the pieces of each of a table's partitions, oldest first."""
         entry = self._tables.setdefault(table.name, {"partition_by": table.partition_by, "partitions": {}})
         if entry["partition_by"] != table.partition_by:
             raise ValueError(f"{table.name} is partitioned by {entry['partition_by']}, not by {table.partition_by}")
         return entry["partitions"]
 
     def read(self, table: StoredTable, partitions: Collection[str] | None = None) -> DataFrame:
-        """Read a whole table or some of its partitions."""
-        stored = self.partitions(table)
-        wanted = stored if partitions is None else partitions
-        return self._scan(table, [folder for partition in sorted(wanted) for folder in stored.get(partition, ())])
+        """Read a whole table or some of its partitions, with all changes in effect."""
+        wanted = [pieces for name, pieces in self.partitions(table).items() if partitions is None or name in partitions]
+        return self._combined(table, wanted)
+
+    def merge(self, table: StoredTable, changes: DataFrame) -> set[str]:
+        """Apply changes to a table that can ``combine`` them, and return the partitions that they fell into.
+
+        A small batch is only stored beside the table, so its cost doesn't depend on the size of the table.
+        """
+        written = self._write(table, table.combine(changes))
+        self._fold(table, _FOLD_CHANGES_AT)
+        return set(written)
 
     def append(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return a scan of them."""
-        folder = (self._root / table.name).new_folder("write")
-        columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)]
-        laid_out = rows.select(columns).withColumn(_PARTITION, table.partition()).hint("rebalance", _PARTITION)
-        laid_out.write.partitionBy(_PARTITION).parquet(folder.path, mode="append")
-        written = {name.removeprefix(f"{_PARTITION}="): f"{folder.name}/{name}" for name in folder.names()}
-        for partition, name in written.items():
-            self.partitions(table).setdefault(partition, []).append(name)
-        return self._scan(table, list(written.values()))
+        self._fold(table, _FOLD_APPENDS_AT)
+        return self._scan(table, self._write(table, rows).values())
 
     def append_unseen(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Add the distinct rows that a table doesn't hold yet, nulls being equal, and return a scan of them."""
-        seen = self.read(table, table.partitions_of(rows))
-        return self.append(table, unseen(rows.select(seen.columns).distinct(), seen))
+        touched = table.partitions_of(rows) if self.partitions(table) else ()
+        return self.append(table, unseen(table.conformed(rows), self.read(table, touched)))
 
-    def replace(self, table: StoredTable, partitions: Collection[str], rows: DataFrame) -> DataFrame:
-        """Put ``rows`` in the place of the given partitions and return a scan of them."""
-        for partition in list(partitions):
+    def replace(self, table: StoredTable, partitions: Iterable[str], rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the given partitions."""
+        for partition in partitions:
             self.partitions(table).pop(partition, None)
-        return self.append(table, rows)
+        self._write(table, rows)
 
     def commit(self) -> None:
         """Show all changes to readers at once. Fails if another writer has committed since this snapshot was taken."""
         self._log.add(self._tables, after=self._version)
         self._version += 1
 
-    def unused_folders(self, table: StoredTable) -> list[str]:
-        """List the folders of a table that this snapshot doesn't use, for a retention policy to remove."""
-        used = {folder for folders in self.partitions(table).values() for folder in folders}
-        home = self._root / table.name
-        found = (f"{write}/{name}" for write in home.names() for name in (home / write).names())
-        return [f"{home.path}/{folder}" for folder in found if folder not in used]
-
-    def _scan(self, table: StoredTable, folders: list[str]) -> DataFrame:
-        if not folders:
+    def unused_folders(self) -> list[str]:
+        """List the data folders that this snapshot doesn't use, for a retention policy to remove."""
+        unused = []
+        for name, entry in self._tables.items():
+            used = {piece["folder"] for pieces in entry["partitions"].values() for piece in pieces}
+            home = self._root / name
+            found = (f"{write}/{partition}" for write in home.names() for partition in (home / write).names())
+            unused += [f"{home.path}/{folder}" for folder in found if folder not in used]
+        return unused
+
+    def _write(self, table: StoredTable, rows: DataFrame) -> dict[str, Piece]:
+        folder = (self._root / table.name).new_folder("write")
+        laid_out = table.conformed(rows).withColumn(_PARTITION, table.partition())
+        if table.partition_by:
+            laid_out = laid_out.hint("rebalance", _PARTITION)
+        laid_out.write.partitionBy(_PARTITION).parquet(folder.path, mode="append")
+        written = {
+            name.removeprefix(f"{_PARTITION}="): Piece(folder=f"{folder.name}/{name}", size=(folder / name).size())
+            for name in folder.names()
+        }
+        for partition, piece in written.items():
+            self.partitions(table).setdefault(partition, []).append(piece)
+        return written
+
+    def _fold(self, table: StoredTable, growth: float) -> None:
+        due = []
+        for pieces in self.partitions(table).values():
+            sizes = [piece["size"] for piece in pieces]
+            outgrown = [age for age, size in enumerate(sizes) if sum(sizes[age + 1 :]) >= growth * size]
+            if outgrown and len(pieces) > growth:
+                due.append(pieces[outgrown[0] :])
+                del pieces[outgrown[0] :]
+        if due:
+            self._write(table, self._combined(table, due))
+
+    def _combined(self, table: StoredTable, partitions: list[list[Piece]]) -> DataFrame:
+        rows = self._scan(table, (piece for pieces in partitions for piece in pieces))
+        has_changes = table.combine and any(len(pieces) > 1 for pieces in partitions)
+        return table.conformed(table.combine(rows)) if has_changes else rows
+
+    def _scan(self, table: StoredTable, pieces: Iterable[Piece]) -> DataFrame:
+        paths = [f"{self._root.path}/{table.name}/{piece['folder']}" for piece in pieces]
+        if not paths:
             blank = F.lit(None).cast(StructType.fromDDL(table.schema)).alias("row")
             return self._spark.range(0).select(blank).select("row.*").limit(0)
-        paths = (f"{self._root.path}/{table.name}/{folder}" for folder in folders)
         return self._spark.read.schema(table.schema).parquet(*paths)
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,8 @@ from shoplens.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -31,8 +36,19 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """Return an unused path under the shared folder, whose content lasts until the application ends."""
-    return f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    """Return an unused path under the shared folder. Its content lasts until the application or the scope ends."""
+    return f"{_scope_folder.get() or _scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate results that this thread stores within the block, so that an endless job leaves none."""
+    with Location(spark, shared_folder(spark)).passing_folder("shoplens-scratch") as folder:
+        outer = _scope_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

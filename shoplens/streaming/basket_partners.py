@@ -12,26 +12,28 @@ from shoplens.primitives.joins import lookup
 from shoplens.sources.store import Snapshot, StoredTable, updating
 from shoplens.sources.workspace import materialize
 
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return sum_pairs(counts).where(F.col("shared") != 0)
+
+
 _ITEMS = StoredTable("basket_items", "group bigint, item bigint")
 _LARGE = StoredTable("large_basket_items", "group bigint, item bigint")
-_COUNTS = StoredTable("pair_counts", "a bigint, b bigint, shared bigint")
+_COUNTS = StoredTable("pair_counts", "a bigint, b bigint, shared bigint", combine=_added_up)
 
 
 class BasketPartners(MaintainedTable):
     """The result of :func:`shoplens.operators.baskets.frequent_pairs` over all lines so far.
 
-    A batch appends how it changes the pair counts: the pairs of its baskets as they are now, less those that they
-    had before. After ``fold_every`` batches the changes are summed to one row per pair. A basket that outgrows
-    ``block_size`` has its pairs taken back and is kept as a list of items, which the ranking counts in exactly.
+    A batch changes the stored pair counts by the pairs of its baskets as they are now, less those that they had
+    before. A basket that outgrows ``block_size`` has its pairs taken back and is kept as a list of items, which the
+    ranking counts in exactly.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, top_k: int = 5, block_size: int = BLOCK_SIZE, fold_every: int = 32
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, top_k: int = 5, block_size: int = BLOCK_SIZE) -> None:
         super().__init__(spark, path)
         self._top_k = top_k
         self._block_size = block_size
-        self._fold_every = fold_every
 
     def apply(self, batch: DataFrame) -> None:
         was_large, is_large = F.col("size_before") > self._block_size, F.col("size") > self._block_size
@@ -39,19 +41,14 @@ class BasketPartners(MaintainedTable):
             items = _grown_baskets(basket_lines(batch).toDF("group", "item"), tables.read(_ITEMS))
             gained = ordinary_pairs(items.where(~is_large))
             lost = ordinary_pairs(items.where(~was_large & F.col("known"))).withColumn("shared", -F.col("shared"))
-            tables.append(_COUNTS, sum_pairs(gained.unionByName(lost)).where(F.col("shared") != 0))
+            tables.merge(_COUNTS, gained.unionByName(lost))
             tables.append(_ITEMS, items.where(~F.col("known")))
             tables.append(_LARGE, items.where(is_large & ~(was_large & F.col("known"))))
 
-            pieces = tables.partitions(_COUNTS)
-            if any(len(folders) > self._fold_every for folders in pieces.values()):
-                tables.replace(_COUNTS, pieces, sum_pairs(tables.read(_COUNTS)).where(F.col("shared") != 0))
-
     def read(self) -> DataFrame:
         tables = Snapshot(self.spark, self.path)
-        counted = sum_pairs(tables.read(_COUNTS)).where(F.col("shared") > 0)
         large = tables.read(_LARGE) if tables.partitions(_LARGE) else None
-        return basket_partners(Cooccurrence(counted, large, self._block_size), self._top_k)
+        return basket_partners(Cooccurrence(tables.read(_COUNTS), large, self._block_size), self._top_k)
 
 
 def _grown_baskets(arrived: DataFrame, stored: DataFrame) -> DataFrame:

@@ -13,7 +13,12 @@ from shoplens.primitives.ordering import top_k
 from shoplens.sources.schemas import schema_of
 from shoplens.sources.store import Snapshot, StoredTable, by_calendar, updating
 
-_UNITS = StoredTable("monthly_units", "sales_month date, product_id bigint, total_sold bigint", "sales_month")
+
+def _added_up(units: DataFrame) -> DataFrame:
+    return units.groupBy("sales_month", "product_id").agg(F.sum("total_sold").alias("total_sold"))
+
+
+_UNITS = StoredTable("units", "sales_month date, product_id bigint, total_sold bigint", "sales_month", _added_up)
 _RANKING = StoredTable("ranking", "sales_month date, rank int, product_id bigint, total_sold bigint", "sales_month")
 
 
@@ -35,15 +40,9 @@ class MonthlyBestSellers(MaintainedTable):
         with updating(self.spark, self.path) as tables:
             lines = sold_lines(batch).where(present("product_id", "purchase_date"))
             fresh = tables.append_unseen(self._counted, lines).withColumn("sales_month", month_of("purchase_date"))
-            months = _UNITS.partitions_of(fresh)
             gains = product_sales(fresh, self._products, per=["sales_month"])
-            units = (
-                tables.read(_UNITS, months)
-                .unionByName(gains.select("sales_month", "product_id", F.col("units").alias("total_sold")))
-                .groupBy("sales_month", "product_id")
-                .agg(F.sum("total_sold").alias("total_sold"))
-            )
-            units = tables.replace(_UNITS, months, units)
+            months = tables.merge(_UNITS, gains.withColumnRenamed("units", "total_sold"))
+            units = tables.read(_UNITS, months)
             ranking = top_k(units, ["sales_month"], [F.desc("total_sold"), "product_id"], self._top_n)
             tables.replace(_RANKING, months, ranking)
 

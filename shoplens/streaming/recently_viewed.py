@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.nulls import present
-from shoplens.incremental.base import DEFAULT_BUCKETS, MaintainedTable
+from shoplens.incremental.base import MaintainedTable
 from shoplens.primitives.ordering import top_k
-from shoplens.sources.store import Snapshot, StoredTable, by_hash, updating
+from shoplens.sources.store import Snapshot, StoredTable, updating
 
 _LISTS = "customer_id bigint, rank int, product_id bigint, last_view timestamp_ntz"
 
@@ -19,24 +19,19 @@ class RecentlyViewed(MaintainedTable):
     The lists are all that is kept: a product that fell off one can only return through a newer view.
     """
 
-    def __init__(self, spark: SparkSession, path: str, top_n: int = 5, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, path: str, top_n: int = 5) -> None:
         super().__init__(spark, path)
         self._top_n = top_n
-        self._lists = StoredTable("lists", _LISTS, by_hash("customer_id", buckets))
+        self._lists = StoredTable("lists", _LISTS, combine=self._most_recent)
 
     def apply(self, batch: DataFrame) -> None:
-        views = batch.where(present("customer_id", "product_id", "view_timestamp")).select(
-            "customer_id", "product_id", F.col("view_timestamp").alias("last_view")
-        )
+        views = batch.where(present("customer_id", "product_id", "view_timestamp"))
         with updating(self.spark, self.path) as tables:
-            touched = self._lists.partitions_of(views)
-            latest = (
-                views.unionByName(tables.read(self._lists, touched).drop("rank"))
-                .groupBy("customer_id", "product_id")
-                .agg(F.max("last_view").alias("last_view"))
-            )
-            lists = top_k(latest, ["customer_id"], [F.desc("last_view"), "product_id"], self._top_n)
-            tables.replace(self._lists, touched, lists)
+            tables.merge(self._lists, views.withColumnRenamed("view_timestamp", "last_view"))
 
     def read(self) -> DataFrame:
         return Snapshot(self.spark, self.path).read(self._lists)
+
+    def _most_recent(self, views: DataFrame) -> DataFrame:
+        latest = views.groupBy("customer_id", "product_id").agg(F.max("last_view").alias("last_view"))
+        return top_k(latest, ["customer_id"], [F.desc("last_view"), "product_id"], self._top_n)

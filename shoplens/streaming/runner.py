@@ -8,12 +8,17 @@ applying one twice changes nothing, which together is exactly once.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoplens.incremental.base import MaintainedTable
 from shoplens.sources.deliveries import Deliveries
 from shoplens.sources.files import Location
+from shoplens.sources.workspace import scratch_scope
+
+_log = logging.getLogger(__name__)
 
 
 def follow(stream: DataFrame, table: MaintainedTable, checkpoint: str, interval: str = "1 minute") -> StreamingQuery:
@@ -36,4 +41,9 @@ def replay(stream: DataFrame, table: MaintainedTable, *sources: Deliveries) -> N
 
 
 def _writer(stream: DataFrame, table: MaintainedTable, checkpoint: str) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, _: table.apply(batch))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(table.spark):
+            table.apply(batch)
+        _log.info("%s: applied batch %d", table.path, batch_id)
+
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import MINUTES_PER_DAY, Period, duration, slot_start, time_slot
@@ -13,6 +13,7 @@ from shoplens.sources.store import Snapshot, StoredTable, by_calendar, updating
 
 SLOT_MINUTES = 6 * 60
 _SLOTS_PER_DAY = MINUTES_PER_DAY // SLOT_MINUTES
+_COUNTS = "slot timestamp_ntz, product_id bigint, views bigint"
 
 
 class ViewCounts(MaintainedTable):
@@ -21,18 +22,13 @@ class ViewCounts(MaintainedTable):
     def __init__(self, spark: SparkSession, path: str, grain: str = "week") -> None:
         super().__init__(spark, path)
         self._counted = StoredTable("counted_views", schema_of("browsing"), by_calendar("view_timestamp", grain))
-        self._counts = StoredTable(
-            "view_counts", "slot timestamp_ntz, product_id bigint, views bigint", by_calendar("slot", grain)
-        )
+        self._counts = StoredTable("view_counts", _COUNTS, by_calendar("slot", grain), _added_up)
 
     def apply(self, batch: DataFrame) -> None:
         with updating(self.spark, self.path) as tables:
             fresh = tables.append_unseen(self._counted, batch.where(present("product_id", "view_timestamp")))
             slot = slot_start(time_slot("view_timestamp", SLOT_MINUTES), SLOT_MINUTES)
-            gains = fresh.select(slot.alias("slot"), "product_id", F.lit(1).alias("views"))
-            touched = self._counts.partitions_of(gains)
-            counts = tables.read(self._counts, touched).unionByName(gains).groupBy("slot", "product_id")
-            tables.replace(self._counts, touched, counts.agg(F.sum("views").alias("views")))
+            tables.merge(self._counts, fresh.select(slot.alias("slot"), "product_id", F.lit(1).alias("views")))
 
     def read(self) -> DataFrame:
         return Snapshot(self.spark, self.path).read(self._counts)
@@ -41,14 +37,17 @@ class ViewCounts(MaintainedTable):
 def surges(counts: DataFrame, period: Period, min_views: int = 10, factor: int = 2) -> DataFrame:
     """Find the 24-hour windows in which a product has ``min_views`` and ``factor`` times those of the window before.
 
-    A window ends at every slot boundary for which both windows lie within ``period``.
+    A window ends at every slot boundary for which both windows lie within ``period``. Most products are quiet, so a
+    slot is first dropped if all the recent windows that it could bear on have fewer than ``min_views`` between them.
     """
+    timeline = Window.partitionBy("product_id").orderBy(time_slot("slot", SLOT_MINUTES))
+    in_reach = timeline.rangeBetween(1 - _SLOTS_PER_DAY, 2 * _SLOTS_PER_DAY - 1)
     is_recent = F.col("age") <= _SLOTS_PER_DAY
     end = F.col("window_end")
     return (
         counts.where(period.holds("slot"))
-        # A product has one row per slot. Moving these before they are copied saves shuffling the copies.
-        .repartition("product_id")
+        .withColumn("views_in_reach", F.sum("views").over(in_reach))
+        .where(F.col("views_in_reach") >= min_views)
         .withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(2 * _SLOTS_PER_DAY))))
         .groupBy((F.col("slot") + F.col("age") * duration(SLOT_MINUTES)).alias("window_end"), "product_id")
         .agg(
@@ -58,3 +57,7 @@ def surges(counts: DataFrame, period: Period, min_views: int = 10, factor: int =
         .where((F.col("views_recent") >= min_views) & (F.col("views_recent") >= factor * F.col("views_past")))
         .where(period.holds(end - duration(2 * MINUTES_PER_DAY)) & period.holds(end - duration(SLOT_MINUTES)))
     )
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("slot", "product_id").agg(F.sum("views").alias("views"))

@@ -27,10 +27,11 @@ class ViewArchive(MaintainedTable):
     def apply(self, batch: DataFrame) -> None:
         days = batch.select(day_of("view_timestamp").cast("string")).distinct().collect()
         folders = {f"view_date={day or _NULL_DAY}" for (day,) in days} & set(Location(self.spark, self.path).names())
-        fresh = batch.distinct()
         if folders:
             paths = (f"{self.path}/{folder}" for folder in sorted(folders))
-            fresh = unseen(fresh, self.spark.read.schema(schema_of("browsing")).parquet(*paths))
+            fresh = unseen(batch, self.spark.read.schema(schema_of("browsing")).parquet(*paths))
+        else:
+            fresh = batch.distinct()
         daily = fresh.withColumn("view_date", day_of("view_timestamp")).hint("rebalance", "view_date")
         # Appends share one staging folder by default, and would commit the files that a killed run left in it.
         writer = daily.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))

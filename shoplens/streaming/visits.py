@@ -56,7 +56,8 @@ class Visits(MaintainedTable):
         recent = tables.read(self._visits, self._partitions_since(tables, fresh, F.col("view_timestamp") - gap))
         near = (F.col("ended_at") >= F.col("first") - gap) & (F.col("started_at") <= F.col("last") + gap)
         reopened = lookup(recent, spans, "customer_id").where(near).select("customer_id", "started_at", "ended_at")
-        return spans.union(reopened).groupBy("customer_id").agg(F.min("first").alias("opens"), F.max("last").alias("closes"))
+        widened = spans.union(reopened).groupBy("customer_id")
+        return widened.agg(F.min("first").alias("opens"), F.max("last").alias("closes"))
 
     def _partitions_since(self, tables: Snapshot, rows: DataFrame, moment: Column) -> list[str]:
         """The partitions, named alike in both tables, from that of the earliest ``moment`` in ``rows`` on."""

@@ -133,6 +133,15 @@ def test_the_run_command_stores_a_job_that_has_no_output_of_its_own(spark, tmp_p
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/product_views_in_window")) == [(7, 2)]
 
 
+def test_the_run_command_passes_parameters_on(spark, odd_dir, tmp_path, capsys):
+    command = ["run", "top_products", "--data", odd_dir, "--output", str(tmp_path), "--set"]
+    main([*command, "top_n=3"])
+    assert spark.read.parquet(f"{tmp_path}/top10_products").count() == 3
+    with pytest.raises(SystemExit):
+        main([*command, "size=3"])
+    assert "has no parameter size; it has top_n" in capsys.readouterr().err
+
+
 def test_the_command_line_lists_jobs_and_explains_mistakes(capsys):
     main(["list"])
     assert "top_products " in capsys.readouterr().out

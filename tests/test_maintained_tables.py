@@ -9,13 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shoplens.__main__ import main
 from shoplens.functions.dates import day_of
 from shoplens.functions.numbers import with_double
 from shoplens.incremental import daily_sales
 from shoplens.incremental.customer_table import CustomerTable
 from shoplens.incremental.lifetime_value import LifetimeValueTable
 from shoplens.operators.baskets import frequent_pairs
-from shoplens.plans import incremental_sql, streams_sql
+from shoplens.plans import incremental, incremental_sql, streams_sql
+from shoplens.plans.live import LIVE_TABLES, keep_current
 from shoplens.plans.shop import REPORTING_DAY, Shop, quarter_to
 from shoplens.sources.deliveries import read_arrivals
 from shoplens.sources.store import Snapshot
@@ -28,7 +30,7 @@ from shoplens.streaming.surges import ViewCounts, surges
 from shoplens.streaming.view_archive import ViewArchive
 from shoplens.streaming.visits import Visits
 from tests.comparing import assert_matches_sql, bag, rows_of
-from tests.shops import arrow_table, odd_shop
+from tests.shops import arrow_table, odd_shop, write_shop
 
 QUARTER = quarter_to(REPORTING_DAY)
 
@@ -61,7 +63,7 @@ def stream_with_crashes(spark, tmp_path, monkeypatch):
 
 
 def test_customers_survive_crashes(spark, odd_dir, tmp_path, stream_with_crashes):
-    table = CustomerTable(spark, str(tmp_path / "table"), buckets=3)
+    table = CustomerTable(spark, str(tmp_path / "table"))
     table.start_from(Shop(spark, odd_dir).raw("customers"))
     stream_with_crashes("customer_updates", table)
     table.start_from(Shop(spark, odd_dir).raw("customers"))
@@ -116,6 +118,52 @@ def test_a_live_stream_is_followed(spark, tmp_path):
         running.stop()
 
 
+@pytest.mark.parametrize("name", LIVE_TABLES)
+def test_the_stream_command_takes_up_only_what_is_new(spark, tmp_path, name):
+    noon = datetime(2024, 5, 1, 12)
+    arrivals = {
+        "browsing": [(1, 1, 7, noon)],
+        "purchases": [(1, 1, product, noon.date(), 1) for product in (7, 8)],
+        "customer_updates": [(1, 2, noon, False, "new", 30, "Ulm", None)],
+    }
+    data_dir = write_shop(tmp_path / "data", customers=[(1, "old", 30, "Ulm", None)], products=[(7, "saw", "tools", 2)])
+    inbox, output = tmp_path / "inbox", str(tmp_path / "out")
+
+    def deliver(file_name):
+        for feed, rows in arrivals.items():
+            (inbox / feed).mkdir(parents=True, exist_ok=True)
+            pq.write_table(arrow_table(feed, rows), inbox / feed / file_name)
+
+    deliver("first.parquet")
+    main(["stream", name, "--data", data_dir, "--inbox", str(inbox), "--output", output])
+    first = bag(keep_current(name, Shop(spark, data_dir), str(inbox), output))
+    deliver("again.parquet")
+    assert first and bag(keep_current(name, Shop(spark, data_dir), str(inbox), output)) == first
+
+
+def test_a_stream_leaves_no_intermediate_results_behind(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(arrow_table("browsing", [(1, 1, 7, datetime(2024, 5, 1))]), tmp_path / "inbox" / "views.parquet")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    table = Visits(spark, str(tmp_path / "table"))
+    catch_up(read_arrivals(spark, f"{tmp_path}/inbox", "browsing"), table, f"{tmp_path}/state")
+    assert table.read().count() == 1 and set(shared.glob("*/*")) == before
+
+
+def test_updates_are_in_effect_before_they_are_folded_into_a_large_table(spark, frame, tmp_path):
+    table = CustomerTable(spark, str(tmp_path))
+    people = spark.range(20_000).selectExpr("id", "md5(string(id))", "30", "'Ulm'", "DATE '2024-01-01'")
+    table.start_from(people.toDF("customer_id", "name", "age", "city", "signup_date"))
+    (starting_rows,) = tmp_path.glob("customers/*/part=*")
+    for update, customer, day, name in ((1, 1, 5, None), (2, 1, 4, "late"), (3, 2, 4, "renamed")):
+        change = (update, customer, datetime(2024, 7, day), name is None, name, None, None, None)
+        table.apply(frame("customer_updates", [change]))
+    assert rows_of(table.read().where("customer_id IN (1, 2)")) == [(2, "renamed", -1, None, None, 3)]
+    assert table.read().count() == 19_999
+    assert str(starting_rows) not in Snapshot(spark, str(tmp_path)).unused_folders()
+
+
 def test_a_late_older_update_does_not_undo_a_deletion(spark, frame, tmp_path):
     table = CustomerTable(spark, str(tmp_path))
     table.start_from(frame("customers", [(1, "first", 30, "Ulm", None)]))
@@ -159,7 +207,7 @@ def test_outcomes_match_whichever_side_comes_first(spark, frame, tmp_path, views
 def test_partners_stay_exact_as_baskets_outgrow_a_block_and_counts_are_folded(spark, frame, tmp_path):
     pick = random.Random(1)
     lines = [(pick.choice([0, 1, pick.randrange(30)]), 1, pick.randrange(25), None, 1) for _ in range(90)]
-    table = BasketPartners(spark, str(tmp_path), block_size=6, fold_every=1)
+    table = BasketPartners(spark, str(tmp_path), block_size=6)
     for part in (lines[:10], lines[10:50], lines[40:]):
         table.apply(frame("purchases", part))
     assert bag(table.read()) == bag(frequent_pairs(frame("purchases", lines)))
@@ -193,3 +241,13 @@ def test_rebuilding_a_month_touches_no_other_and_can_empty_it(spark, odd_dir, tm
         stored = daily_sales.read_daily_sales(spark, path).drop("sales_month")
         assert_matches_sql(stored, incremental_sql.DAILY_SALES_BACKFILL, odd_dir)
     assert len(before) > 12 and other_files() == before
+
+
+def test_a_later_backfill_rewrites_only_the_open_month(spark, tmp_path):
+    lines = [(1, 1, 7, date(2024, 5, 1), 1), (2, 1, 7, date(2024, 6, 25), 1)]
+    products, output = [(7, "saw", "tools", 2)], str(tmp_path / "out")
+    incremental.daily_sales_backfill(spark, write_shop(tmp_path / "early", purchases=lines, products=products), output)
+    may = set(tmp_path.glob("out/daily_sales/*2024-05-01/part-*"))
+    later = write_shop(tmp_path / "later", purchases=[*lines, (3, 1, 7, date(2024, 6, 25), 4)], products=products)
+    assert sorted(rows_of(incremental.daily_sales_backfill(spark, later, output).select("units"))) == [(1,), (5,)]
+    assert may and may == set(tmp_path.glob("out/daily_sales/*2024-05-01/part-*"))

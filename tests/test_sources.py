@@ -5,18 +5,20 @@ from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from shoplens.plans import loading, quality
+from shoplens.plans import batch, batch_sql, loading, quality, segments, segments_sql
+from shoplens.plans.shop import Shop
 from shoplens.sources.csv_feeds import RESTORED_OPTIONS, read_feed, restore_feed, validate_lines
 from shoplens.sources.deliveries import Deliveries
 from shoplens.sources.parquet import read_table, write_parquet
 from shoplens.sources.schemas import MAIN_TABLES
-from shoplens.sources.store import Snapshot, StoredTable, by_hash, updating
+from shoplens.sources.store import Snapshot, StoredTable, updating
 from shoplens.sources.workspace import materialize, shared_folder
-from tests.comparing import bag, rows_of
-from tests.shops import odd_shop
+from tests.comparing import assert_matches_sql, bag, final_plan, rows_of
+from tests.shops import arrow_table, odd_shop
 
 NUMBERS = StoredTable("numbers", "key int, value int", "key")
 
@@ -68,6 +70,14 @@ def test_every_distinct_purchase_is_either_accepted_or_quarantined(spark, odd_di
     assert bag(quarantined) + bag(accepted) == Counter(set(odd_shop()["purchases"]))
 
 
+def test_stored_clean_tables_give_the_same_results_without_being_cleaned_again(spark, odd_dir, tmp_path):
+    clean_dir = str(tmp_path)
+    loading.clean_shop_tables(spark, odd_dir, clean_dir)
+    assert "Exchange" not in final_plan(Shop(spark, clean_dir).clean("purchases"))
+    assert_matches_sql(segments.purchase_line_values(spark, clean_dir), segments_sql.PURCHASE_LINE_VALUES, odd_dir)
+    assert_matches_sql(batch.batch_resume_and_publish(spark, clean_dir), batch_sql.BATCH_RESUME_AND_PUBLISH, odd_dir)
+
+
 def test_save_modes(spark, tmp_path):
     path = str(tmp_path / "numbers")
     assert write_parquet(spark.range(5), path).count() == 5
@@ -97,6 +107,23 @@ def test_deliveries_hold_every_row_in_the_order_of_arrival(spark, odd_dir):
     assert next(rows, None) is None
 
 
+def test_deliveries_run_through_the_files_of_a_table_in_name_order(spark, tmp_path):
+    (tmp_path / "browsing.parquet").mkdir()
+    for name, sessions in (("a 1", range(2)), ("b", ()), ("c", range(2, 9)), ("d", range(9, 12))):
+        views = arrow_table("browsing", [(session, None, None, None) for session in sessions])
+        pq.write_table(views, tmp_path / "browsing.parquet" / name)
+    batches = Deliveries(spark, str(tmp_path), "browsing", 4).batches()
+    assert [sorted(row[0] for row in rows_of(batch)) for batch in batches] == [[n, n + 1, n + 2] for n in (0, 3, 6, 9)]
+
+
+def test_many_small_appends_end_up_in_few_folders(spark, tmp_path):
+    for value in range(20):
+        with updating(spark, str(tmp_path)) as tables:
+            tables.append(NUMBERS, spark.range(1).selectExpr("1 AS key", f"{value} AS value"))
+    assert sorted(rows_of(tables.read(NUMBERS))) == [(1, value) for value in range(20)]
+    assert len(tables.partitions(NUMBERS)["1"]) < 6
+
+
 def test_stored_tables_change_only_on_commit_and_only_in_the_named_partitions(spark, frame, tmp_path):
     with updating(spark, str(tmp_path)) as tables:
         tables.append(NUMBERS, frame(NUMBERS.schema, [(1, 1), (2, 2), (3, 3), (None, 4)]))
@@ -108,7 +135,7 @@ def test_stored_tables_change_only_on_commit_and_only_in_the_named_partitions(sp
     assert set(rows_of(after.read(NUMBERS))) == {(1, 10), (3, 3), (None, 4)}
     assert after.partitions(NUMBERS)["3"] == before.partitions(NUMBERS)["3"]
     assert before.read(NUMBERS).count() == 4
-    assert sorted(Path(folder).name for folder in after.unused_folders(NUMBERS)) == ["part=1", "part=2"]
+    assert sorted(Path(folder).name for folder in after.unused_folders()) == ["part=1", "part=2"]
 
 
 def test_stored_tables_refuse_a_second_writer_and_another_layout(spark, frame, tmp_path):
@@ -118,4 +145,4 @@ def test_stored_tables_refuse_a_second_writer_and_another_layout(spark, frame, t
     with pytest.raises(FileExistsError):
         rival.commit()
     with pytest.raises(ValueError, match="partitioned by"):
-        Snapshot(spark, str(tmp_path)).read(StoredTable(NUMBERS.name, NUMBERS.schema, by_hash("key", 4)))
+        Snapshot(spark, str(tmp_path)).read(StoredTable(NUMBERS.name, NUMBERS.schema, "key % 4"))
