@@ -62,8 +62,14 @@ def train_future_value(days: DataFrame, horizon: Period) -> LinearModel:
 
 
 def predict_future_value(model: LinearModel, days: DataFrame, horizon: Period) -> DataFrame:
-    """Return each earlier buyer's ``predicted_revenue``, next to the actual one and that of the period before."""
-    predicted = F.greatest(model.prediction(), F.lit(0.0)).alias("predicted_revenue")
+    """Return each earlier buyer's ``predicted_revenue``, next to the actual one and that of the period before.
+
+    The model pulls every buyer towards the mean, as is right for occasional ones. An account that buys daily has no
+    luck to correct for, so its own last period counts instead, by the share of days on which it bought.
+    """
+    regularity = F.col("recent_days") / horizon.days
+    expected = regularity * F.col("past_revenue") + (1 - regularity) * model.prediction()
+    predicted = F.greatest(expected, F.lit(0.0)).alias("predicted_revenue")
     return _standing(days, horizon).select("customer_id", "past_revenue", "actual_revenue", predicted)
 
 

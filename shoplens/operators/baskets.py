@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from shoplens.functions.nulls import present
 from shoplens.functions.numbers import exact, ratio
 from shoplens.graph.components import connected_components, named_groups
+from shoplens.operators.products import main_categories
 from shoplens.operators.sales import sold_lines
 from shoplens.primitives.cooccurrence import Cooccurrence
 from shoplens.primitives.itemsets import frequent_occurrences
-from shoplens.primitives.joins import both_ways, lookup_ends
+from shoplens.primitives.joins import both_ways, lookup, lookup_ends
+from shoplens.sources.workspace import materialize
 
 
 def basket_lines(purchases: DataFrame) -> DataFrame:
@@ -63,6 +65,15 @@ def association_rules(purchases: DataFrame, min_baskets: int = 5, min_confidence
     )
 
 
+def category_rules(
+    purchases: DataFrame, products: DataFrame, min_baskets: int = 5, min_confidence: float = 0.1
+) -> DataFrame:
+    """Find :func:`association_rules` between categories. These also cover products too rare or new for their own."""
+    lines = lookup(purchases, main_categories(products), "product_id")
+    by_category = lines.select("purchase_id", F.col("category").alias("product_id"), "quantity")
+    return association_rules(materialize(sold_lines(by_category)), min_baskets, min_confidence)
+
+
 def frequent_itemsets(purchases: DataFrame, min_baskets: int = 10, max_items: int = 5) -> DataFrame:
     """Find every set of 2 to ``max_items`` products that lies in at least ``min_baskets`` baskets."""
     occurrences = frequent_occurrences(basket_items(purchases).toDF("group", "item"), min_baskets, max_items)

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import Period, day_of
 from shoplens.functions.nulls import present
 from shoplens.functions.numbers import ratio
+from shoplens.operators.products import main_categories
 from shoplens.operators.sales import sold_lines
 from shoplens.primitives.joins import lookup
+from shoplens.primitives.ordering import top_k
 
 INTEREST = ["customer_id", "product_id"]
 CONVERSION_DAYS = 7
@@ -89,5 +91,28 @@ def abandoned_views(browsing: DataFrame, purchases: DataFrame, period: Period, m
     )
 
 
+def substitute_products(browsing: DataFrame, purchases: DataFrame, products: DataFrame, top_n: int = 3) -> DataFrame:
+    """Rank the ``top_n`` products that customers most often buy instead of one that they viewed.
+
+    A customer switches if they view a product, don't buy it that day, but do buy in its category. The ``substitute``
+    is the product of which they buy most units there, ties to the lower id, so each view leads to one at most.
+    """
+    occasion = ["customer_id", "day", "category"]
+    views = browsing.select(*INTEREST, day_of("view_timestamp").alias("day"), F.lit(0).alias("quantity"))
+    met = (
+        views.union(sold_lines(purchases).select(*INTEREST, "purchase_date", "quantity"))
+        .where(present(*INTEREST, "day"))
+        .groupBy(*INTEREST, "day")
+        .agg(F.sum("quantity").alias("units"))
+    )
+    met = lookup(met, main_categories(products).where(present("category")), "product_id")
+    chosen = top_k(met.where(F.col("units") > 0), occasion, [F.desc("units"), "product_id"], 1)
+    chosen = chosen.select(*occasion, F.col("product_id").alias("substitute"))
+    passed_over = lookup(met.where(F.col("units") == 0), chosen, occasion)
+    switches = passed_over.groupBy("product_id", "substitute").agg(F.count("*").alias("switches"))
+    ranked = top_k(switches, ["product_id"], [F.desc("switches"), "substitute"], top_n)
+    return ranked.select("product_id", "rank", "substitute", "switches")
+
+
 def _follows(bought: Column, viewed: Column, days: int) -> Column:
     return F.datediff(bought, viewed).between(0, days)

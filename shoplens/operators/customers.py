@@ -1,4 +1,4 @@
-"""How customers behave over time: profiles, recency and frequency, cohorts and buying rhythms."""
+"""How customers behave over time: profiles, recency and frequency, and buying rhythms."""
 
 from __future__ import annotations
 
@@ -7,13 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import Period, month_of
 from shoplens.functions.nulls import present
-from shoplens.functions.numbers import as_double, ratio, whole_division, with_double
+from shoplens.functions.numbers import as_double, with_double
 from shoplens.operators.conversion import buying_days
-from shoplens.operators.sales import customer_sales, line_sales, sold_lines, summed
-from shoplens.primitives.joins import lookup
-from shoplens.primitives.ordering import cumulative_counts
+from shoplens.operators.sales import customer_sales, line_sales, summed
+from shoplens.primitives.ordering import quantile_scores
 from shoplens.sources.workspace import materialize
 
 
@@ -63,52 +61,10 @@ def rfm_measures(purchases: DataFrame, products: DataFrame, as_of: date) -> Data
 
 
 def rfm_scores(purchases: DataFrame, products: DataFrame, as_of: date, levels: int = 5) -> DataFrame:
-    """Score recency, frequency and money from 1 to ``levels``, by the exact share of buyers who do strictly worse.
-
-    One ranking of all three measures finds the value at which each score begins; the buyers are never sorted.
-    """
+    """Score recency, frequency and money from 1 to ``levels``, by the exact share of buyers who do strictly worse."""
     buyers = materialize(rfm_measures(purchases, products, as_of))
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
-    values = buyers.withColumns(merits).unpivot([], list(merits), "measure", "value")
-    thresholds = (
-        cumulative_counts(values, "value", ["measure"])
-        .groupBy("measure", (whole_division(F.col("below") * levels, F.col("total")) + 1).alias("score"))
-        .agg(F.min("value"))
-    )
-    scores = {measure: F.lit(1) for measure in merits}
-    for measure, score, lowest in sorted(thresholds.collect()):
-        scores[measure] = F.when(merits[measure] >= F.lit(lowest), score).otherwise(scores[measure])
-    return with_double(buyers.withColumns(scores), "monetary")
-
-
-def signup_cohort_retention(customers: DataFrame, purchases: DataFrame, period: Period) -> DataFrame:
-    """Return, for each signup month and each month of ``period`` from it on, the share of its customers who bought."""
-    cohorts = (
-        customers.where(present("customer_id", "signup_date"))
-        .groupBy("customer_id")
-        .agg(month_of(F.min("signup_date")).alias("cohort_month"))
-    )
-    active = (
-        sold_lines(purchases)
-        .where(period.holds("purchase_date"))
-        .select("customer_id", month_of("purchase_date").alias("activity_month"))
-        .distinct()
-    )
-    months = ["cohort_month", "activity_month"]
-    return (
-        cohorts.groupBy("cohort_month")
-        .agg(F.count("*").alias("cohort_size"))
-        .withColumn("activity_month", F.explode(period.month_starts()))
-        .join(lookup(active, cohorts, "customer_id").groupBy(months).count(), months, "left")
-        .where(F.col("activity_month") >= F.col("cohort_month"))
-        .select(
-            *months,
-            F.months_between("activity_month", "cohort_month").cast("int").alias("months_since"),
-            "cohort_size",
-            F.zeroifnull("count").alias("buyers"),
-            ratio(F.zeroifnull("count"), "cohort_size").alias("retention"),
-        )
-    )
+    return with_double(buyers.withColumns(quantile_scores(buyers, merits, levels)), "monetary")
 
 
 def buy_again_reminders(purchases: DataFrame, as_of: date, min_days: int = 3) -> DataFrame:

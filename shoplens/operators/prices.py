@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import day_of, time_slot
+from shoplens.functions.dates import Period, day_of, time_slot
 from shoplens.functions.nulls import present
+from shoplens.functions.numbers import ratio
+from shoplens.operators.products import main_categories
 from shoplens.operators.sales import sold_lines
 from shoplens.primitives.joins import lookup
 from shoplens.primitives.ordering import numbered, with_previous
 
+PRODUCT_DAY = ["product_id", "purchase_date"]
+
 
 def price_history(price_changes: DataFrame) -> DataFrame:
     """Return the numbered periods in which each price held, from ``valid_from`` until before ``valid_to``.
@@ -38,18 +42,8 @@ def with_sale_price(lines: DataFrame, price_changes: DataFrame) -> DataFrame:
     This as-of join works on days. Changes shrink to the last one before each midnight and lines to their distinct
     days, so the timeline along which prices are carried forward is bounded by the calendar for every product.
     """
-    key = ["product_id", "purchase_date"]
-    first_full_day = F.date_add(day_of(F.col("changed_at") - F.expr("interval 1 microsecond")), 1)
-    changes = price_changes.where(present("price")).select(
-        "product_id", first_full_day.alias("purchase_date"), F.struct("changed_at", "change_id", "price").alias("change")
-    )
-    timeline = (
-        changes.unionByName(lines.where(present(*key)).select(key), allowMissingColumns=True)
-        .groupBy(key)
-        .agg(F.max("change")["price"].alias("new_price"))
-    )
-    in_force = F.last("new_price", ignorenulls=True).over(Window.partitionBy("product_id").orderBy("purchase_date"))
-    return lookup(lines, timeline.select(*key, in_force.alias("sale_price")), key, "left")
+    days = _price_timeline(lines.where(present(*PRODUCT_DAY)).select(PRODUCT_DAY), price_changes)
+    return lookup(lines, days.select(*PRODUCT_DAY, "sale_price"), PRODUCT_DAY, "left")
 
 
 def revenue_at_sale_price(purchases: DataFrame, products: DataFrame, price_changes: DataFrame) -> DataFrame:
@@ -72,3 +66,59 @@ def revenue_at_sale_price(purchases: DataFrame, products: DataFrame, price_chang
             F.sum(F.col("quantity") * today).cast("double").alias("revenue_at_catalogue"),
         )
     )
+
+
+def price_change_impact(
+    purchases: DataFrame, products: DataFrame, price_changes: DataFrame, period: Period, days: int = 14
+) -> DataFrame:
+    """Compare the units sold in the ``days`` after a price ``cut`` or ``rise`` with those before, per category.
+
+    Only changes between positive prices count that have both spans within ``period`` and no other change within
+    ``days``. ``elasticity`` is the relative change in units over the mean relative change in price. It describes
+    what happened; seasons and promotions are not corrected for.
+    """
+    lines = sold_lines(purchases).where(period.holds("purchase_date")).select(*PRODUCT_DAY, "quantity")
+    timeline = Window.partitionBy("product_id").orderBy(F.unix_date("purchase_date"))
+    old, new = F.col("old_price"), F.col("sale_price")
+    observed = period.holds(F.date_sub("purchase_date", days)) & period.holds(F.date_add("purchase_date", days - 1))
+    changes = (
+        _price_timeline(lines, price_changes, F.sum("quantity").alias("units"))
+        .withColumn("old_price", F.lag(new).over(timeline))
+        .withColumns(
+            {
+                "before": F.sum("units").over(timeline.rangeBetween(-days, -1)),
+                "after": F.sum("units").over(timeline.rangeBetween(0, days - 1)),
+                "changes_nearby": F.count_if(old != new).over(timeline.rangeBetween(-days, days)),
+            }
+        )
+        .where((old != new) & (F.least(old, new) > 0) & (F.col("changes_nearby") == 1) & observed)
+    )
+    return (
+        changes.join(main_categories(products), "product_id")
+        .groupBy("category", F.when(new < old, "cut").otherwise("rise").alias("direction"))
+        .agg(
+            F.count("*").alias("changes"),
+            F.avg(ratio(new - old, old)).alias("price_change"),
+            F.zeroifnull(F.sum("before")).alias("units_before"),
+            F.zeroifnull(F.sum("after")).alias("units_after"),
+        )
+        .withColumn("unit_change", ratio(F.col("units_after") - F.col("units_before"), "units_before"))
+        .withColumn("elasticity", ratio("unit_change", "price_change"))
+    )
+
+
+def _price_timeline(lines: DataFrame, price_changes: DataFrame, *totals: Column) -> DataFrame:
+    """The ``sale_price`` and the lines' ``totals`` on each day on which a product has a line or a new price."""
+    first_full_day = F.date_add(day_of(F.col("changed_at") - F.expr("interval 1 microsecond")), 1)
+    new_prices = (
+        price_changes.where(present("price"))
+        .groupBy("product_id", first_full_day.alias("purchase_date"))
+        .agg(F.max_by("price", F.struct("changed_at", "change_id")).alias("new_price"))
+    )
+    timeline = Window.partitionBy("product_id").orderBy("purchase_date")
+    return (
+        new_prices.unionByName(lines, allowMissingColumns=True)
+        .groupBy(PRODUCT_DAY)
+        .agg(F.max("new_price").alias("new_price"), *totals)
+        .withColumn("sale_price", F.last("new_price", ignorenulls=True).over(timeline))
+    )

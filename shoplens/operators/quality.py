@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.dates import Period, day_of
 from shoplens.functions.nulls import present
 from shoplens.primitives.joins import lookup, union_all
+from shoplens.sources.schemas import EVENT_TIMES
 
 DIMENSION_KEYS = {"customers": "customer_id", "products": "product_id"}
 
@@ -53,6 +55,40 @@ def audit_purchases(purchases: DataFrame, customers: DataFrame, products: DataFr
     return matched.select(*purchases.columns, "copies", reasons.alias("reasons"))
 
 
+def daily_feed_health(
+    purchases: DataFrame, browsing: DataFrame, period: Period, weeks: int = 4, factor: float = 2
+) -> DataFrame:
+    """Return, for both tables and every day of a period, the rows that came, the dirty ones and a ``status``.
+
+    ``usual_rows`` is the median of the same weekday in the ``weeks`` before, leaving out days without rows. A day is
+    ``low`` or ``high`` beyond ``factor`` of that, ``missing`` without rows, ``unknown`` without a usual, else ``ok``.
+    """
+    reach = Period(period.first - timedelta(weeks=weeks), period.last)
+    daily = _daily_rows("purchases", purchases, reach).union(_daily_rows("browsing", browsing, reach))
+    earlier = Window.partitionBy("table_name", F.weekday("day")).orderBy("day").rowsBetween(-weeks, -1)
+    rows, usual = F.col("num_rows"), F.col("usual_rows")
+    status = (
+        F.when(rows == 0, "missing")
+        .when(usual.isNull(), "unknown")
+        .when(rows * factor < usual, "low")
+        .when(rows > usual * factor, "high")
+        .otherwise("ok")
+    )
+    compared = daily.withColumn("usual_rows", F.percentile(F.nullifzero(rows), 0.5).over(earlier))
+    return compared.where(period.holds("day")).withColumn("status", status)
+
+
+def _daily_rows(table: str, rows: DataFrame, period: Period) -> DataFrame:
+    copies = rows.where(period.holds(EVENT_TIMES[table])).groupBy(*rows.columns).count()
+    counts = copies.groupBy(day_of(EVENT_TIMES[table]).alias("day")).agg(
+        F.sum("count").alias("num_rows"),
+        F.sum(F.col("count") - 1).alias("repeated_rows"),
+        F.sum(F.when(~present(*rows.columns), F.col("count"))).alias("incomplete_rows"),
+    )
+    days = rows.sparkSession.range(period.days).select(F.date_add(F.lit(period.first), F.col("id").cast("int")))
+    return days.toDF("day").join(counts, "day", "left").fillna(0).select(F.lit(table).alias("table_name"), "*")
+
+
 def _row_checks(table: str, rows: DataFrame) -> DataFrame:
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")))

@@ -39,6 +39,22 @@ def session_summary(browsing: DataFrame) -> DataFrame:
     )
 
 
+def crawler_sessions(browsing: DataFrame, max_pace: int = 20) -> DataFrame:
+    """Find the sessions that open more than ``max_pace`` pages within a clock minute, which no reader does."""
+    per_minute = (
+        browsing.where(present("session_id", "view_timestamp"))
+        .groupBy("session_id", time_slot("view_timestamp", 1))
+        .agg(F.count("*").alias("views"), F.min("view_timestamp").alias("first"))
+    )
+    sessions = per_minute.groupBy("session_id").agg(
+        F.min("first").alias("started_at"),
+        F.count("*").alias("active_minutes"),
+        F.sum("views").alias("views"),
+        F.max("views").alias("peak_pace"),
+    )
+    return sessions.where(F.col("peak_pace") > max_pace)
+
+
 def product_moves(browsing: DataFrame) -> DataFrame:
     """Count the ``moves`` from one ``product_id`` straight to a different ``next_product`` within a session.
 

@@ -28,6 +28,12 @@ def association_rules(spark: SparkSession, data_dir: str, min_baskets: int = 5)
     return baskets.association_rules(Shop(spark, data_dir).raw("purchases"), min_baskets)
 
 
+def category_rules(spark: SparkSession, data_dir: str, min_baskets: int = 5) -> DataFrame:
+    """Find the categories that predict another in the same basket, for cross-selling between shelves."""
+    shop = Shop(spark, data_dir)
+    return baskets.category_rules(shop.raw("purchases"), shop.raw("products"), min_baskets)
+
+
 def frequent_itemsets(spark: SparkSession, data_dir: str, min_baskets: int = 10) -> DataFrame:
     """Find the sets of up to five products that at least ten baskets hold, as candidates for bundles."""
     return baskets.frequent_itemsets(Shop(spark, data_dir).raw("purchases"), min_baskets)

@@ -25,6 +25,15 @@ FROM rules
 WHERE pair_count >= 5 AND 10 * pair_count >= with_antecedent AND pair_count * total > with_antecedent * with_consequent
 """
 
+CATEGORY_RULES = f"""
+WITH lines AS (
+    SELECT purchase_id, quantity, (SELECT min(category) FROM products p WHERE p.product_id = l.product_id) AS category
+    FROM purchases l
+),
+purchases AS (SELECT purchase_id, category AS product_id, quantity FROM lines)
+FROM ({ASSOCIATION_RULES})
+"""
+
 FREQUENT_ITEMSETS = f"""
 WITH RECURSIVE {BASKETS},
 held AS (

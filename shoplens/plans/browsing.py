@@ -54,3 +54,9 @@ def abandoned_views(spark: SparkSession, data_dir: str, as_of: date = REPORTING_
     """Find the products that a customer came back to in the last two weeks but didn't buy."""
     shop = Shop(spark, data_dir)
     return conversion.abandoned_views(shop.clean("browsing"), shop.raw("purchases"), Period.days_ending(as_of, 14))
+
+
+def substitute_products(spark: SparkSession, data_dir: str, top_n: int = 3) -> DataFrame:
+    """Rank the three products of its category that are most often bought instead of each viewed product."""
+    shop = Shop(spark, data_dir)
+    return conversion.substitute_products(shop.raw("browsing"), shop.clean("purchases"), shop.raw("products"), top_n)

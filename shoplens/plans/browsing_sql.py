@@ -92,3 +92,22 @@ SELECT * FROM interests v WHERE sessions >= 2 AND NOT EXISTS (
         AND quantity > 0 AND purchase_date BETWEEN first_view::DATE AND DATE '2024-06-30'
 )
 """
+
+SUBSTITUTE_PRODUCTS = f"""
+WITH {CLEAN_TABLES},
+listed AS (SELECT product_id, min(category) AS category FROM products GROUP BY ALL),
+bought AS (
+    SELECT customer_id, product_id, purchase_date AS day, sum(quantity) AS units FROM clean_purchases
+    WHERE quantity > 0 GROUP BY ALL
+),
+chosen AS (
+    SELECT customer_id, day, category, first(product_id ORDER BY units DESC, product_id) AS substitute
+    FROM bought JOIN listed USING (product_id) GROUP BY ALL
+)
+SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY count(*) DESC, substitute)::INT AS rank,
+    substitute, count(*) AS switches
+FROM (SELECT DISTINCT customer_id, product_id, view_timestamp::DATE AS day FROM browsing)
+ANTI JOIN bought USING (customer_id, product_id, day)
+JOIN listed USING (product_id) JOIN chosen USING (customer_id, day, category)
+GROUP BY product_id, substitute QUALIFY rank <= 3
+"""

@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.numbers import with_double
-from shoplens.operators import customers, lifetime_value, lookalikes, prices, sketches
-from shoplens.plans.shop import REPORTING_DAY, Shop, year_to
+from shoplens.operators import customers, growth, lifetime_value, lookalikes, prices, sketches
+from shoplens.plans.shop import REPORTING_DAY, Shop, quarter_to, year_to
 from shoplens.sources.parquet import save_dataset
 from shoplens.sources.workspace import materialize
 
@@ -55,7 +55,26 @@ def rfm_scores(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY)
 def signup_cohort_retention(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """Report the share of each signup month's customers who bought in each of the last twelve months."""
     shop = Shop(spark, data_dir)
-    return customers.signup_cohort_retention(shop.raw("customers"), shop.raw("purchases"), year_to(as_of))
+    return growth.signup_cohort_retention(shop.raw("customers"), shop.raw("purchases"), year_to(as_of))
+
+
+def cohort_value_curves(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    """Report how much a customer of each of the last twelve signup months has brought in, month by month."""
+    shop = Shop(spark, data_dir)
+    purchases, products = shop.clean("purchases"), shop.clean("products")
+    return growth.cohort_value_curves(shop.raw("customers"), purchases, products, year_to(as_of))
+
+
+def value_tier_migration(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY, tiers: int = 5) -> DataFrame:
+    """Count the customers who rose, fell, came or went between the spending tiers of the last two quarters."""
+    shop = Shop(spark, data_dir)
+    return growth.value_tier_migration(shop.clean("purchases"), shop.clean("products"), quarter_to(as_of), tiers)
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    """Explain each month's change in revenue by new, returning, growing, shrinking and lost customers."""
+    shop = Shop(spark, data_dir)
+    return growth.revenue_bridge(shop.clean("purchases"), shop.clean("products"), year_to(as_of))
 
 
 def buy_again_reminders(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:

@@ -86,6 +86,60 @@ FROM months LEFT JOIN active USING (customer_id, activity_month)
 WHERE activity_month >= cohort_month GROUP BY cohort_month, activity_month
 """
 
+COHORT_VALUE_CURVES = f"""
+WITH {SALES},
+members AS (
+    SELECT customer_id, date_trunc('month', min(signup_date))::DATE AS cohort_month FROM customers
+    WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING cohort_month >= DATE '2023-07-01'
+),
+months AS (
+    SELECT *, unnest(generate_series(cohort_month, DATE '2024-06-01', INTERVAL 1 MONTH))::DATE AS activity_month
+    FROM members
+)
+SELECT cohort_month, activity_month, date_diff('month', cohort_month, activity_month)::INT AS months_since,
+    count(DISTINCT m.customer_id) AS cohort_size, sum(if(purchase_date >= activity_month, amount, 0))::DOUBLE revenue,
+    coalesce(sum(amount), 0)::DOUBLE / cohort_size AS value_per_customer
+FROM months m LEFT JOIN product_sales s
+    ON s.customer_id = m.customer_id AND purchase_date BETWEEN cohort_month AND last_day(activity_month)
+GROUP BY cohort_month, activity_month
+"""
+
+VALUE_TIER_MIGRATION = f"""
+WITH {SALES},
+tiers AS (
+    SELECT customer_id, quarter(purchase_date) AS part, sum(amount) AS spent,
+        1 + 5 * (rank() OVER (PARTITION BY part ORDER BY spent) - 1) // count(*) OVER (PARTITION BY part) AS tier
+    FROM product_sales WHERE customer_id IS NOT NULL AND purchase_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
+    GROUP BY customer_id, part
+)
+SELECT coalesce(x.tier, 0)::INT AS tier_before, coalesce(y.tier, 0)::INT AS tier_after, count(*) AS customers,
+    coalesce(sum(x.spent), 0)::DOUBLE AS revenue_before, coalesce(sum(y.spent), 0)::DOUBLE AS revenue_after,
+    count(*) / sum(count(*)) OVER (PARTITION BY tier_before) AS share_of_tier
+FROM (FROM tiers WHERE part = 1) x FULL JOIN (FROM tiers WHERE part = 2) y USING (customer_id)
+GROUP BY tier_before, tier_after
+"""
+
+REVENUE_BRIDGE = f"""
+WITH {SALES},
+aged AS (
+    SELECT *, date_diff('month', purchase_date, sales_month) AS months_ago
+    FROM (
+        SELECT *, unnest(generate_series(DATE '2023-07-01', DATE '2024-06-01', INTERVAL 1 MONTH))::DATE AS sales_month
+        FROM product_sales WHERE customer_id IS NOT NULL
+    )
+),
+compared AS (
+    SELECT sales_month, customer_id, sum(amount) FILTER (months_ago = 0) AS spent,
+        sum(amount) FILTER (months_ago = 1) AS earlier, max(months_ago) AS tenure
+    FROM aged GROUP BY ALL
+)
+SELECT sales_month,
+    CASE WHEN spent IS NULL THEN 'lost' WHEN tenure = 0 THEN 'new' WHEN earlier IS NULL THEN 'returning'
+        WHEN spent > earlier THEN 'expansion' WHEN spent < earlier THEN 'contraction' ELSE 'steady' END AS movement,
+    count(*) AS customers, sum(coalesce(spent, 0) - coalesce(earlier, 0))::DOUBLE AS revenue_change
+FROM compared WHERE coalesce(spent, earlier) IS NOT NULL GROUP BY ALL
+"""
+
 BUY_AGAIN_REMINDERS = """
 WITH gaps AS (
     SELECT *, purchase_date - lag(purchase_date) OVER (PARTITION BY customer_id, product_id ORDER BY purchase_date) gap

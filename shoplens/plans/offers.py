@@ -54,11 +54,13 @@ def multi_hop_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blended_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one list of ten per customer: bought-together offers, then browsing offers, then best sellers."""
+    return save_dataset(_blended_lists(Shop(spark, data_dir)), output_dir, "blended_recommendations")
+
+
+def offer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how much of the catalogue the blended lists show, and how far a few products dominate them."""
     shop = Shop(spark, data_dir)
-    lists = blended_offers.blended_recommendations(
-        shop.raw("customers"), shop.clean("products"), shop.clean("purchases"), shop.raw("browsing")
-    )
-    return save_dataset(lists, output_dir, "blended_recommendations")
+    return blended_offers.offer_coverage(_blended_lists(shop), shop.raw("products"))
 
 
 def pair_offer_backtest(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
@@ -69,3 +71,9 @@ def pair_offer_backtest(spark: SparkSession, data_dir: str, as_of: date = REPORT
 def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     shop = Shop(spark, data_dir)
     return [shop.raw("browsing"), shop.clean("products"), shop.clean("purchases")]
+
+
+def _blended_lists(shop: Shop) -> DataFrame:
+    return blended_offers.blended_recommendations(
+        shop.raw("customers"), shop.clean("products"), shop.clean("purchases"), shop.raw("browsing")
+    )

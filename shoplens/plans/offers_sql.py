@@ -74,6 +74,18 @@ SELECT customer_id,
 FROM offers QUALIFY rank <= 10
 """
 
+OFFER_COVERAGE = f"""
+WITH exposure AS (
+    SELECT source, product_id, count(*) AS shown FROM ({BLENDED_RECOMMENDATIONS}) GROUP BY product_id, ROLLUP (source)
+)
+SELECT source, sum(shown)::BIGINT AS offers, count(*) AS num_products,
+    count(*) FILTER (product_id IN (SELECT product_id FROM products)) AS listed_products,
+    max(shown) / sum(shown) AS top_product_share, sum(shown) * sum(shown) / sum(shown * shown) AS effective_products,
+    count(*) FILTER (product_id IN (SELECT product_id FROM products))
+        / (SELECT nullif(count(DISTINCT product_id), 0) FROM products) AS catalogue_share
+FROM exposure GROUP BY source
+"""
+
 PAIR_OFFER_BACKTEST = f"""
 WITH lines AS (FROM purchases WHERE quantity > 0 AND COLUMNS(*) IS NOT NULL),
 history AS (FROM lines WHERE purchase_date <= DATE '2024-05-31'),

@@ -51,6 +51,13 @@ def price_history(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return save_dataset(prices.price_history(Shop(spark, data_dir).raw("price_changes")), output_dir, "price_history")
 
 
+def price_change_impact(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY, days: int = 14) -> DataFrame:
+    """Report how each category's units moved in the two weeks after the last year's price cuts and rises."""
+    shop = Shop(spark, data_dir)
+    changes = shop.raw("price_changes")
+    return prices.price_change_impact(shop.clean("purchases"), shop.raw("products"), changes, year_to(as_of), days)
+
+
 def product_views_in_window(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """Count each product's views in the last seven days."""
     week = Period.days_ending(as_of, trends.TREND_DAYS)

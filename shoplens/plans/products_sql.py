@@ -75,6 +75,30 @@ SELECT product_id, (row_number() OVER timeline)::INT AS version, price, changed_
 FROM starts WINDOW timeline AS (PARTITION BY product_id ORDER BY changed_at)
 """
 
+PRICE_CHANGE_IMPACT = f"""
+WITH {CLEAN_TABLES},
+changes AS (
+    SELECT product_id, changed_at::DATE + (changed_at > changed_at::DATE)::INT AS day,
+        last(price ORDER BY changed_at, change_id) AS new_price,
+        lag(new_price) OVER (PARTITION BY product_id ORDER BY day) AS old_price
+    FROM price_changes WHERE price IS NOT NULL GROUP BY product_id, day QUALIFY new_price <> old_price
+),
+measured AS (
+    SELECT c.product_id, c.day, (new_price - old_price)::DOUBLE / old_price::DOUBLE AS step,
+        sum(if(purchase_date < c.day, quantity, 0)) AS earlier, sum(if(purchase_date >= c.day, quantity, 0)) AS later
+    FROM changes c LEFT JOIN clean_purchases l
+        ON l.product_id = c.product_id AND quantity > 0 AND purchase_date BETWEEN c.day - 14 AND c.day + 13
+    WHERE new_price > 0 AND old_price > 0 AND c.day BETWEEN DATE '2023-07-15' AND DATE '2024-06-17'
+        AND NOT EXISTS (FROM changes o WHERE o.product_id = c.product_id AND abs(o.day - c.day) BETWEEN 1 AND 14)
+    GROUP BY ALL
+)
+SELECT category, if(step < 0, 'cut', 'rise') AS direction, count(*) AS changes, avg(step) AS price_change,
+    sum(earlier)::BIGINT AS units_before, sum(later)::BIGINT AS units_after,
+    (units_after - units_before) / nullif(units_before, 0) AS unit_change, unit_change / price_change AS elasticity
+FROM measured JOIN (SELECT product_id, min(category) AS category FROM products GROUP BY ALL) USING (product_id)
+GROUP BY category, direction
+"""
+
 PRODUCT_VIEWS_IN_WINDOW = f"""
 WITH {CLEAN_TABLES}
 SELECT product_id, count(*) AS views FROM clean_browsing

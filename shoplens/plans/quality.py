@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.nulls import present
-from shoplens.operators import accounts, quality
-from shoplens.plans.shop import REPORTING_DAY, Shop
-from shoplens.primitives.joins import union_all
+from shoplens.operators import accounts, erasure, quality, sessions
+from shoplens.plans.shop import REPORTING_DAY, Shop, quarter_to
+from shoplens.primitives.joins import lookup, union_all
 from shoplens.session import side_by_side
 from shoplens.sources.csv_feeds import validate_lines
-from shoplens.sources.parquet import save_dataset, table_path, write_parquet
+from shoplens.sources.parquet import save_clean_table, save_dataset, table_path, write_parquet
 from shoplens.sources.schemas import MAIN_TABLES
 from shoplens.sources.workspace import materialize, output_folder
 
@@ -23,6 +23,12 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.data_quality_report(*map(Shop(spark, data_dir).raw, MAIN_TABLES))
 
 
+def daily_feed_health(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY, factor: float = 2) -> DataFrame:
+    """Flag the days of the quarter on which purchases or views are missing, or far fewer or more than usual."""
+    shop = Shop(spark, data_dir)
+    return quality.daily_feed_health(shop.raw("purchases"), shop.raw("browsing"), quarter_to(as_of), factor=factor)
+
+
 def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each feed's well-formed lines as a typed table, and set the others aside with a reason."""
     lines, folder = Shop(spark, data_dir).raw("export_lines"), output_folder(spark, output_dir)
@@ -46,6 +52,16 @@ def purchase_quarantine(
     return save_dataset(audited.where(~is_sound), folder, "quarantined_purchases")
 
 
+def crawler_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_pace: int = 20
+) -> DataFrame:
+    """List the sessions of crawlers, and store the clean views without them for trends and offers to use."""
+    browsing, folder = materialize(Shop(spark, data_dir).clean("browsing")), output_folder(spark, output_dir)
+    crawlers = save_dataset(sessions.crawler_sessions(browsing, max_pace), folder, "crawler_sessions")
+    save_clean_table(lookup(browsing, crawlers, "session_id", "anti"), f"{folder}/accepted", "browsing")
+    return crawlers
+
+
 def resolve_customer_conflicts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one merged row per customer id, so that conflicting rows no longer multiply sales."""
     resolved = accounts.resolve_customer_conflicts(Shop(spark, data_dir).raw("customers"))
@@ -60,3 +76,23 @@ def impute_missing_ages(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the accounts that belong to one person."""
     return accounts.duplicate_account_groups(Shop(spark, data_dir).raw("customers"))
+
+
+def erase_deleted_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store copies of the tables in which no deleted account can be found, and account for what was erased.
+
+    The copies go to ``erased`` in the output folder. Retiring the originals is left to whoever owns them.
+    """
+    shop, folder = Shop(spark, data_dir), f"{output_folder(spark, output_dir)}/erased"
+    deleted = materialize(erasure.deleted_customers(shop.raw("customer_updates")))
+
+    def erase(table: str) -> DataFrame:
+        if table in MAIN_TABLES:
+            before = shop.clean(table)
+            after = save_clean_table(erasure.erased(before, table, deleted), folder, table)
+        else:
+            before = shop.raw(table)
+            after = write_parquet(erasure.erased(before, table, deleted), table_path(folder, table))
+        return erasure.erasure_account(table, before, after, deleted)
+
+    return union_all(side_by_side(spark, erase, ("customers", "purchases", "browsing", "customer_updates")).values())

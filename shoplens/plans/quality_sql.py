@@ -1,8 +1,8 @@
 """The results of :mod:`shoplens.plans.quality` in DuckDB SQL."""
 
 from shoplens.plans.loading_sql import SPLIT_LINES, TYPED_FIELDS
-from shoplens.plans.shop_sql import AGE_BRACKET
-from shoplens.sources.schemas import COLUMNS, MAIN_TABLES
+from shoplens.plans.shop_sql import AGE_BRACKET, CLEAN_TABLES
+from shoplens.sources.schemas import COLUMNS, EVENT_TIMES, MAIN_TABLES
 
 _KEYS = {"customers": "customer_id", "products": "product_id"}
 
@@ -33,6 +33,28 @@ DATA_QUALITY_REPORT = "\nUNION ALL ".join(
     ]
 )
 
+_DAILY_ROWS = " UNION ALL ".join(
+    f"""
+SELECT '{table}' AS table_name, day::DATE AS day, count({moment}) AS num_rows,
+    num_rows - count(DISTINCT t) FILTER ({moment} IS NOT NULL) AS repeated_rows,
+    count({moment}) FILTER ({" OR ".join(f"{column} IS NULL" for column in COLUMNS[table])}) AS incomplete_rows
+FROM generate_series(DATE '2024-03-04', DATE '2024-06-30', INTERVAL 1 DAY) days(day)
+LEFT JOIN {table} t ON {moment}::DATE = day::DATE GROUP BY day"""
+    for table, moment in EVENT_TIMES.items()
+)
+
+DAILY_FEED_HEALTH = f"""
+WITH daily AS ({_DAILY_ROWS}),
+compared AS (
+    SELECT d.*, median(e.num_rows) AS usual_rows
+    FROM daily d LEFT JOIN daily e ON e.table_name = d.table_name AND d.day - e.day IN (7, 14, 21, 28) AND e.num_rows > 0
+    WHERE d.day >= DATE '2024-04-01' GROUP BY ALL
+)
+SELECT *, CASE WHEN num_rows = 0 THEN 'missing' WHEN usual_rows IS NULL THEN 'unknown'
+    WHEN 2 * num_rows < usual_rows THEN 'low' WHEN num_rows > 2 * usual_rows THEN 'high' ELSE 'ok' END AS status
+FROM compared
+"""
+
 _FIRST_BAD_COLUMN = {
     table: " ".join(
         f"WHEN fields[{place}] IS NOT NULL AND {field} IS NULL THEN '{column}'"
@@ -72,6 +94,17 @@ SELECT * FROM (
 WHERE reasons <> ''
 """
 
+CRAWLER_QUARANTINE = f"""
+WITH {CLEAN_TABLES},
+paced AS (
+    SELECT *, date_trunc('minute', view_timestamp) AS tick, count(*) OVER (PARTITION BY session_id, tick) AS pace
+    FROM clean_browsing WHERE session_id IS NOT NULL AND view_timestamp IS NOT NULL
+)
+SELECT session_id, min(view_timestamp) AS started_at, count(DISTINCT tick) AS active_minutes, count(*) AS views,
+    max(pace) AS peak_pace
+FROM paced GROUP BY session_id HAVING peak_pace > 20
+"""
+
 RESOLVE_CUSTOMER_CONFLICTS = """
 SELECT customer_id,
     first(name ORDER BY c.signup_date DESC NULLS LAST, c.name DESC) FILTER (c.name IS NOT NULL) AS name,
@@ -117,3 +150,20 @@ links AS (SELECT a, b FROM close UNION SELECT b, a FROM close),
 reach AS (SELECT a, b FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON links.a = reach.b)
 SELECT a AS customer_id, min(b) AS group_id, count(*) AS group_size FROM reach GROUP BY a
 """
+
+_DELETED = """deleted AS (
+    SELECT customer_id FROM customer_updates GROUP BY customer_id HAVING last(is_deleted ORDER BY changed_at, update_id)
+)"""
+
+ERASE_DELETED_CUSTOMERS = f"WITH {CLEAN_TABLES}, {_DELETED}" + " UNION ALL ".join(
+    f"""
+SELECT '{rows.removeprefix("clean_")}' AS table_name, count(d.customer_id) AS erased_rows, 0::BIGINT AS missed_rows,
+    count(*) - {dropped} AS stored_rows
+FROM {rows} t LEFT JOIN deleted d ON d.customer_id = t.customer_id"""
+    for rows, dropped in (
+        ("clean_customers", "erased_rows"),
+        ("customer_updates", "erased_rows"),
+        ("clean_purchases", 0),
+        ("clean_browsing", 0),
+    )
+)

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.numbers import whole_division
 from shoplens.primitives.joins import lookup
 from shoplens.sources.workspace import materialize
 
@@ -86,6 +87,24 @@ def cumulative_counts(rows: DataFrame, value: str, by: Sequence[str] = ()) -> Da
     )
 
 
+def quantile_scores(rows: DataFrame, merits: Mapping[str, Column], levels: int) -> dict[str, Column]:
+    """Return, for each merit, an expression that scores it from 1 to ``levels`` by the exact share of lower rows.
+
+    One ranking of all merits finds the value at which each score begins, and only these few values are collected.
+    Null merits take no part and score null.
+    """
+    values = rows.withColumns(dict(merits)).unpivot([], list(merits), "merit", "value").dropna()
+    thresholds = (
+        cumulative_counts(values, "value", ["merit"])
+        .groupBy("merit", (whole_division(F.col("below") * levels, F.col("total")) + 1).alias("score"))
+        .agg(F.min("value"))
+    )
+    scores = {merit: F.lit(None).cast("int") for merit in merits}
+    for merit, score, lowest in sorted(thresholds.collect()):
+        scores[merit] = F.when(merits[merit] >= F.lit(lowest), score).otherwise(scores[merit])
+    return scores
+
+
 def with_previous(rows: DataFrame, by: str, order: Order, span: Column, value: str, name: str) -> DataFrame:
     """Add the column ``name`` with the ``value`` of the row before, in the order of a group: a split ``lag``.
 

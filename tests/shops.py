@@ -117,7 +117,8 @@ def _browsing(pick: random.Random) -> list[tuple]:
             views.append((session, customer if pick.random() < 0.9 else _hot(pick, _CUSTOMER_IDS), product, moment))
             moment += timedelta(seconds=pick.choice([0, 1, 20, 90, 90, 600, 1800, 1800.000001, 9000]))
     crawl = [(999, None, product, datetime(2024, 5, 5) + timedelta(minutes=product)) for product in range(20, 1250)]
-    return views + crawl + views[:1] * 200
+    burst = [(998, 4, 2000 + n, datetime(2024, 5, 6) + timedelta(seconds=2 * n)) for n in range(40)]
+    return views + crawl + burst + views[:1] * 200
 
 
 def _customer_updates(pick: random.Random) -> list[tuple]:
