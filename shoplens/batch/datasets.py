@@ -13,12 +13,14 @@ from shoplens.batch.config import Parameters
 from shoplens.functions.numbers import with_double
 from shoplens.operators.baskets import frequent_pairs
 from shoplens.operators.browsing_offers import recommend_from_browsing
+from shoplens.operators.cleaning import CLEANERS, clean_browsing
 from shoplens.operators.lifetime_value import clv_top_percent, customer_lifetime_value
 from shoplens.operators.pair_offers import customer_products, recommend_from_pairs
 from shoplens.operators.products import top_products, top_products_per_category
 from shoplens.operators.segments import customer_segmentation
 from shoplens.operators.trends import trending_products
 from shoplens.primitives.joins import union_all
+from shoplens.sources.schemas import MAIN_TABLES
 from shoplens.sources.workspace import materialize
 
 _CENTS = "cast(revenue_generated as decimal(30,2)) * 100"
@@ -37,16 +39,24 @@ CONTROL_AMOUNTS = {
 DATASETS = tuple(CONTROL_AMOUNTS)
 
 
-def recipes(clean: Mapping[str, DataFrame], params: Parameters) -> dict[str, Callable[[], DataFrame]]:
-    """Return, for each dataset, a function that builds it from the clean tables. They may be called concurrently."""
-    customers, products = clean["customers"], clean["products"]
-    purchases, browsing = clean["purchases"], clean["browsing"]
+def staged(table: str, raw: DataFrame) -> DataFrame:
+    """Return a table in the form in which the batch stores it for all its datasets to read.
+
+    That is clean, except for the views, the largest table. Only their last days need cleaning, for the trends.
+    """
+    return raw if table == "browsing" else CLEANERS[table](raw)
+
+
+def recipes(tables: Mapping[str, DataFrame], params: Parameters) -> dict[str, Callable[[], DataFrame]]:
+    """Return, for each dataset, a function that builds it from the :func:`staged` tables. They may run concurrently."""
+    customers, products, purchases, browsing = (tables[table] for table in MAIN_TABLES)
+    views = clean_browsing(browsing)
     buyers = _once(lambda: materialize(customer_lifetime_value(purchases, products, customers)))
     return {
         "purchases_per_segment": lambda: customer_segmentation(customers, purchases, products),
         "top10_products": lambda: top_products(purchases, products, params.top_n_per_category),
         "top10_per_category": lambda: top_products_per_category(purchases, products, params.top_n_per_category),
-        "trending_products": lambda: trending_products(browsing, products, params.trending_days, params.as_of),
+        "trending_products": lambda: trending_products(views, products, params.trending_days, params.as_of),
         "revenue_per_customer": lambda: with_double(buyers(), "revenue_generated"),
         "top5perc_clv": lambda: with_double(clv_top_percent(buyers(), params.top_clv_percent), "revenue_generated"),
         "rec_freq_together": lambda: recommend_from_pairs(

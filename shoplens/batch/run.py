@@ -8,8 +8,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.batch.config import BatchConfig, Parameters
-from shoplens.batch.datasets import DATASETS, control_totals, recipes
-from shoplens.operators.cleaning import CLEANERS
+from shoplens.batch.datasets import DATASETS, control_totals, recipes, staged
 from shoplens.session import side_by_side
 from shoplens.sources.csv_feeds import read_feed
 from shoplens.sources.parquet import is_clean, read_checked, table_path, write_parquet
@@ -22,9 +21,9 @@ def run_batch(spark: SparkSession, config: BatchConfig) -> DataFrame:
     """Read and clean the four CSV feeds, replace the configured datasets, and return their stored control totals."""
     _check_names(config.outputs)
     raw = {table: read_feed(spark, path, table, config.csv_options) for table, path in config.inputs.items()}
-    # Each feed is parsed and cleaned once; the datasets then read only the columns that they need.
-    clean = side_by_side(spark, lambda table: materialize(CLEANERS[table](raw[table])), raw)
-    build = recipes(clean, config.params)
+    # Each feed is parsed once; the datasets then read only the columns that they need.
+    tables = side_by_side(spark, lambda table: materialize(staged(table, raw[table])), raw)
+    build = recipes(tables, config.params)
     stored = side_by_side(spark, lambda name: write_parquet(build[name](), config.outputs[name]), config.outputs)
     return control_totals(stored)
 
@@ -34,18 +33,18 @@ def build_release(
 ) -> Release:
     """Write those ``datasets`` that the release ``name`` still lacks, from Parquet tables, without publishing them.
 
-    The tables' columns and types are checked before anything is written. The clean tables are stored with the
+    The tables' columns and types are checked before anything is written. The tables are stored with the
     release, so a resumed run neither cleans again nor mixes in data that has arrived since.
     """
     _check_names(datasets)
     raw = side_by_side(spark, lambda table: read_checked(spark, table_path(data_dir, table), table), MAIN_TABLES)
     release = Release(spark, path, name, {**asdict(params), "as_of": params.as_of.isoformat(), "data_dir": data_dir})
 
-    def cleaned(table: str) -> DataFrame:
-        return raw[table] if is_clean(spark, data_dir, table) else CLEANERS[table](raw[table])
+    def stage(table: str) -> DataFrame:
+        rows = raw[table] if is_clean(spark, data_dir, table) else staged(table, raw[table])
+        return release.ensure(table, lambda: rows)
 
-    clean = side_by_side(spark, lambda table: release.ensure(table, lambda: cleaned(table)), raw)
-    build = recipes(clean, params)
+    build = recipes(side_by_side(spark, stage, raw), params)
     side_by_side(spark, lambda dataset: release.ensure(dataset, build[dataset]), datasets)
     return release
 

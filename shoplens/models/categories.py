@@ -6,7 +6,7 @@ therefore a leave-one-out accuracy, and a confident disagreement points to a wro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.nulls import present
@@ -68,16 +68,15 @@ def _name_votes(products: DataFrame, listed: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("uses", "category")).alias("leaders"))
     )
     own = F.col("listed_category")
-    without_own = F.transform(
-        "leaders",
-        lambda leader: F.struct(
-            (own.eqNullSafe(leader.category).cast("int") - leader.uses).alias("negated"), leader.category.alias("category")
-        ),
-    )
+
+    def without_own(leader: Column) -> Column:
+        uses = leader.uses - own.eqNullSafe(leader.category).cast("int")
+        return F.struct((-uses).alias("negated"), leader.category.alias("category"))
+
     share = -F.col("best.negated") / (F.col("all_uses") - own.isNotNull().cast("int") + 1)
     return (
         lookup(words, leading, "word")
-        .withColumn("best", F.array_min(without_own))
+        .withColumn("best", F.array_min(F.transform("leaders", without_own)))
         .where(F.col("best.negated") < 0)
         .select("product_id", "best.category", (share**2).alias("vote"))
     )

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.models.evaluation import single_row
 from shoplens.session import side_by_side
 from shoplens.sources.parquet import write_parquet
 
@@ -45,8 +46,7 @@ class Clusters:
         return cls(**spark.read.parquet(path).first().asDict())
 
     def save(self, spark: SparkSession, path: str) -> None:
-        columns = [F.lit(values).alias(name) for name, values in asdict(self).items()]
-        write_parquet(spark.range(1, numPartitions=1).select(columns), path)
+        write_parquet(single_row(spark, asdict(self)), path)
 
     def scaled(self) -> list[Column]:
         """A buyer's coordinates. A measure that is the same for everyone is 0."""

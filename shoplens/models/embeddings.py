@@ -7,7 +7,7 @@ the views; no session is paired with itself, and no machine holds the whole tabl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.nulls import present
@@ -30,14 +30,16 @@ def product_embeddings(browsing: DataFrame, dimensions: int = 32, passes: int =
         .withColumns({axis: F.xxhash64("product_id", F.lit(axis)) / 2.0**63 for axis in axes})
     )
     length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes)))
+
+    def weighted_sums(weight: Column) -> list[Column]:
+        return [F.sum(F.col(axis) * weight).alias(axis) for axis in axes]
+
     for _ in range(passes):
         pulls = vectors.withColumn("pull", 1 / (length * F.sqrt("sessions"))).drop("sessions")
         sessions = lookup(seen, pulls, "product_id").groupBy("session_id")
-        centres = sessions.agg(*(F.sum(F.col(axis) * F.col("pull")).alias(axis) for axis in axes), F.count("*").alias("n"))
+        centres = sessions.agg(F.count("*").alias("products"), *weighted_sums(F.col("pull")))
         products = lookup(seen, centres, "session_id").groupBy("product_id")
-        vectors = materialize(
-            products.agg(F.count("*").alias("sessions"), *(F.sum(F.col(axis) / F.col("n")).alias(axis) for axis in axes))
-        )
+        vectors = materialize(products.agg(F.count("*").alias("sessions"), *weighted_sums(1 / F.col("products"))))
     unit = F.array(*((F.col(axis) / F.col("length")).cast("float") for axis in axes))
     frequent = vectors.where(F.col("sessions") >= min_sessions).withColumn("length", length)
     return frequent.select("product_id", "sessions", unit.alias("embedding"))

@@ -83,7 +83,8 @@ def quality(predictions: DataFrame) -> DataFrame:
 
 
 def _daily_activity(browsing: DataFrame, purchases: DataFrame, last: date) -> DataFrame:
-    views = browsing.select(*INTEREST, day_of("view_timestamp").alias("day"), "session_id", F.lit(True).alias("is_view"))
+    day = day_of("view_timestamp").alias("day")
+    views = browsing.select(*INTEREST, day, "session_id", F.lit(True).alias("is_view"))
     sales = sold_lines(purchases).select(*INTEREST, "purchase_date", F.lit(None), F.lit(False))
     return (
         views.union(sales)

@@ -1,7 +1,7 @@
 """From views to purchases.
 
-Both tables are first reduced to the days on which a customer met a product. However busy the customer or the
-product, what is then matched up is bounded by the calendar.
+Purchases are first reduced to the days on which a customer bought a product. However busy the customer or the
+product, what a view is then matched with is bounded by the calendar.
 """
 
 from __future__ import annotations
@@ -53,21 +53,27 @@ def view_to_purchase_conversion(browsing: DataFrame, purchases: DataFrame, days:
 
 
 def last_view_attribution(purchases: DataFrame, browsing: DataFrame, days: int = CONVERSION_DAYS) -> DataFrame:
-    """Give each sold line the number of its buyer's views of the product in the ``days`` before, and the last one."""
-    daily = (
-        browsing.where(present(*INTEREST, "view_timestamp"))
-        .groupBy(*INTEREST, day_of("view_timestamp").alias("day"))
-        .agg(F.max(F.struct("view_timestamp", "session_id")).alias("last"), F.count("*").alias("views"))
-    )
-    histories = daily.groupBy(INTEREST).agg(F.collect_list(F.struct("day", "last", "views")).alias("history"))
-    matching = F.filter("history", lambda entry: _follows(F.col("purchase_date"), entry["day"], days))
-    views = F.aggregate("matching.views", F.lit(0).cast("long"), lambda total, count: total + count)
-    return (
-        lookup(sold_lines(purchases), histories, INTEREST, "left")
-        .withColumn("matching", matching)
-        .withColumn("last", F.array_max("matching.last"))
-        .select(*purchases.columns, F.zeroifnull(views).alias("matching_views"), "last.*")
+    """Give each sold line the number of its buyer's views of the product in the ``days`` before, and the last one.
+
+    The calendar is cut into bins as long as that span. A day of sale looks into its own bin and the one before, so
+    a view meets only a few such days however often the product is bought.
+    """
+    sale = [*INTEREST, "purchase_date"]
+
+    def bin_of(day: Column) -> Column:
+        return F.floor(F.unix_date(day) / (days + 1))
+
+    lines, bought, viewed = sold_lines(purchases), F.col("purchase_date"), day_of("view_timestamp")
+    bins = F.explode(F.sequence(bin_of(F.date_sub(bought, days)), bin_of(bought)))
+    sale_days = lines.where(present(*sale)).select(sale).distinct().withColumn("bin", bins)
+    credited = (
+        lookup(browsing.withColumn("bin", bin_of(viewed)), sale_days, [*INTEREST, "bin"])
+        .where(_follows(bought, viewed, days))
+        .groupBy(sale)
+        .agg(F.count("*").alias("views"), F.max(F.struct("view_timestamp", "session_id")).alias("last"))
     )
+    matched = lookup(lines, credited, sale, "left")
+    return matched.select(*purchases.columns, F.zeroifnull("views").alias("matching_views"), "last.*")
 
 
 def abandoned_views(browsing: DataFrame, purchases: DataFrame, period: Period, min_sessions: int = 2) -> DataFrame:

@@ -70,7 +70,8 @@ def value_tier_migration(purchases: DataFrame, products: DataFrame, period: Peri
     The buyers of a period fall into ``tiers`` equal parts, with 1 spending least; tier 0 bought nothing in it.
     """
     is_after = period.holds("purchase_date")
-    lines = purchases.where(present("customer_id") & Period(period.previous().first, period.last).holds("purchase_date"))
+    both = Period(period.previous().first, period.last)
+    lines = purchases.where(present("customer_id") & both.holds("purchase_date"))
     spending = materialize(
         line_sales(lines, products)
         .groupBy("customer_id")

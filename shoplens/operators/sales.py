@@ -7,7 +7,7 @@ number of rows behind it scales the three additive measures ``sales``, ``units``
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from shoplens.functions.nulls import present
 from shoplens.primitives.joins import lookup
 
+Join = Callable[[DataFrame, DataFrame, str], DataFrame]
+
 MEASURES = ("sales", "units", "revenue")
 
 
@@ -48,11 +50,14 @@ def customer_sales(purchases: DataFrame, products: DataFrame, *attributes: str)
     return lines.groupBy("customer_id", *attributes).agg(*summed())
 
 
-def account_sales(sales: DataFrame, customers: DataFrame, *attributes: str) -> DataFrame:
-    """Keep the sales of listed customers and add the given attributes of their accounts."""
+def account_sales(sales: DataFrame, customers: DataFrame, *attributes: str, join: Join = lookup) -> DataFrame:
+    """Keep the sales of listed customers and add the given attributes of their accounts.
+
+    If a customer can have many rows of ``sales``, pass :func:`shoplens.primitives.crowded.fan_out` as the ``join``.
+    """
     accounts = customers.groupBy("customer_id", *attributes).agg(F.count("*").alias("accounts"))
     scaled = {measure: F.col(measure) * F.col("accounts") for measure in MEASURES}
-    return lookup(sales, accounts, "customer_id").withColumns(scaled).drop("accounts")
+    return join(sales, accounts, "customer_id").withColumns(scaled).drop("accounts")
 
 
 def summed() -> list[Column]:

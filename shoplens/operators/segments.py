@@ -9,7 +9,7 @@ from shoplens.functions.brackets import AGE_BRACKETS, Brackets, age_bracket
 from shoplens.functions.nulls import present
 from shoplens.functions.numbers import as_double, exact, ratio
 from shoplens.operators.sales import account_sales, customer_sales, line_sales, sold_lines, summed
-from shoplens.primitives.joins import lookup
+from shoplens.primitives.crowded import fan_out
 from shoplens.primitives.ordering import cumulative_counts, top_k
 
 SEGMENT = ("city", "age_bracket")
@@ -24,8 +24,8 @@ def purchase_line_values(
     customers: DataFrame, purchases: DataFrame, products: DataFrame, brackets: Brackets = AGE_BRACKETS
 ) -> DataFrame:
     """List every sale with its buyer and ``purchase_value``: one row per line, product row and customer row."""
-    priced = lookup(sold_lines(purchases), products.select("product_id", "price"), "product_id")
-    return lookup(priced, age_brackets(customers, brackets), "customer_id").select(
+    priced = fan_out(sold_lines(purchases), products, "product_id")
+    return fan_out(priced, age_brackets(customers, brackets), "customer_id").select(
         *("purchase_id", "customer_id", "product_id", "name", "age", *SEGMENT, "quantity"),
         (F.col("quantity") * F.col("price")).cast("double").alias("purchase_value"),
     )
@@ -105,7 +105,7 @@ def segment_revenue_cube(
         .withColumn("age_bracket", F.when(level.bitwiseAND(2) == 0, F.col("age_bracket")))
     )
     return (
-        account_sales(spending, memberships, "segment_level", *SEGMENT)
+        account_sales(spending, memberships, "segment_level", *SEGMENT, join=fan_out)
         .groupBy((level + F.col("category_level")).alias("rolled_up"), *SEGMENT, "category")
         .agg(*summed(), F.count("*").alias("buyers"))
         .select("rolled_up", *SEGMENT, "category", as_double("revenue"), "units", "buyers")
@@ -113,4 +113,4 @@ def segment_revenue_cube(
 
 
 def _segment_sales(customers: DataFrame, purchases: DataFrame, products: DataFrame, brackets: Brackets) -> DataFrame:
-    return account_sales(line_sales(purchases, products), age_brackets(customers, brackets), *SEGMENT)
+    return account_sales(line_sales(purchases, products), age_brackets(customers, brackets), *SEGMENT, join=fan_out)

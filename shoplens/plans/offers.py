@@ -23,7 +23,9 @@ def browsed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return browsing_offers.browsed_categories(shop.raw("browsing"), shop.raw("products"))
 
 
-def recommend_from_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None, top_k: int = 5) -> DataFrame:
+def recommend_from_pairs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, top_k: int = 5
+) -> DataFrame:
     """Store offers of the products most often bought together with those that a customer owns."""
     shop = Shop(spark, data_dir)
     partners = frequent_pairs(shop.raw("purchases"), top_k)

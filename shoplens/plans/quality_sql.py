@@ -47,7 +47,8 @@ DAILY_FEED_HEALTH = f"""
 WITH daily AS ({_DAILY_ROWS}),
 compared AS (
     SELECT d.*, median(e.num_rows) AS usual_rows
-    FROM daily d LEFT JOIN daily e ON e.table_name = d.table_name AND d.day - e.day IN (7, 14, 21, 28) AND e.num_rows > 0
+    FROM daily d
+    LEFT JOIN daily e ON e.table_name = d.table_name AND d.day - e.day IN (7, 14, 21, 28) AND e.num_rows > 0
     WHERE d.day >= DATE '2024-04-01' GROUP BY ALL
 )
 SELECT *, CASE WHEN num_rows = 0 THEN 'missing' WHEN usual_rows IS NULL THEN 'unknown'

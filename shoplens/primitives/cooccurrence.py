@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.nulls import present
+from shoplens.primitives.crowded import split_by_size
 from shoplens.primitives.joins import both_ways, join_tiles, lookup, lookup_ends
 from shoplens.primitives.ordering import top_k
 from shoplens.sources.workspace import materialize
@@ -22,14 +23,6 @@ BLOCK_SIZE = 1024
 MASK_BITS = 10
 
 
-def split_by_size(members: DataFrame, block_size: int = BLOCK_SIZE) -> tuple[DataFrame, DataFrame | None]:
-    """Split rows by their ``group`` into those of ordinary groups and the distinct ones of large groups, if any."""
-    crowded = materialize(members.groupBy("group").count().where(F.col("count") > block_size).select("group"))
-    if crowded.isEmpty():
-        return members, None
-    return lookup(members, crowded, "group", "anti"), materialize(lookup(members, crowded, "group", "semi").distinct())
-
-
 def ordinary_pairs(members: DataFrame) -> DataFrame:
     """Return ``a``, ``b`` and ``shared`` = 1 for each two items of a group. No group may exceed a block."""
     groups = members.groupBy("group").agg(F.collect_set("item").alias("items"))
@@ -62,7 +55,7 @@ class Cooccurrence:
     def of(cls, rows: DataFrame, group: str, item: str, block_size: int = BLOCK_SIZE) -> Cooccurrence:
         """Start from rows that may repeat. Those with a null group or item are ignored."""
         members = rows.where(present(group, item)).select(F.col(group).alias("group"), F.col(item).alias("item"))
-        ordinary, large = split_by_size(members, block_size)
+        ordinary, large = split_by_size(members, "group", block_size)
         return cls(ordinary_pairs(ordinary), large, block_size)
 
     def pairs(self, min_shared: int = 1) -> DataFrame:

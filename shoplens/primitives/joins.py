@@ -15,10 +15,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     Spark broadcasts the table if it measures it as small. Otherwise adaptive execution splits the hot partitions,
     but it only does so for a join that reads straight from two shuffles and whose partitioning nothing downstream
     reuses. A table that was just aggregated by the key breaks the first condition, and a following aggregation on
-    the key breaks the second. A redundant extra key gives the join a partitioning of its own, so both hold.
+    the key breaks the second. An extra key gives the join a partitioning of its own, so both hold. It is always 0,
+    but not a literal, which the optimizer would remove.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    extra = {"_keyed": F.col(keys[0]).isNotNull()}
+    extra = {"_keyed": F.hash(keys[0]).bitwiseAND(0)}
     return rows.withColumns(extra).join(table.withColumns(extra), [*keys, *extra], how).drop(*extra)
 
 

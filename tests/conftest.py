@@ -40,6 +40,12 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return shops.write_shop(tmp_path_factory.mktemp("odd"), **shops.odd_shop())
 
 
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """The sample data, and then the odd shop."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return shops.write_shop(tmp_path_factory.mktemp("empty"))

@@ -86,7 +86,9 @@ def test_the_example_configuration_names_every_input_and_dataset():
     assert (set(config.inputs), set(config.outputs)) == (set(MAIN_TABLES), set(DATASETS))
 
 
-def test_a_stopped_release_resumes_while_the_earlier_one_stays_readable(spark, odd_dir, empty_dir, tmp_path, monkeypatch):
+def test_a_stopped_release_resumes_while_the_earlier_one_stays_readable(
+    spark, odd_dir, empty_dir, tmp_path, monkeypatch
+):
     path = str(tmp_path)
     publish_release(spark, empty_dir, path, "old", PARAMS)
     create_json = Location.create_json
@@ -105,7 +107,8 @@ def test_a_stopped_release_resumes_while_the_earlier_one_stays_readable(spark, o
     for file in tmp_path.glob("new/rec_browsing-*/part-*"):
         file.write_bytes(file.read_bytes()[:40])
     monkeypatch.setattr(datasets, "top_products", lambda *_: pytest.fail("a finished dataset was built again"))
-    assert_matches_sql(publish_release(spark, odd_dir, path, "new", PARAMS), batch_sql.BATCH_RESUME_AND_PUBLISH, odd_dir)
+    totals = publish_release(spark, odd_dir, path, "new", PARAMS)
+    assert_matches_sql(totals, batch_sql.BATCH_RESUME_AND_PUBLISH, odd_dir)
     attempts = {dataset: len(list(tmp_path.glob(f"new/{dataset}-*"))) for dataset in DATASETS}
     assert attempts == {**dict.fromkeys(DATASETS, 1), "rec_browsing": 2}
 

@@ -16,11 +16,6 @@ QUARTER = quarter_to(REPORTING_DAY)
 IN_QUARTER = f"view_timestamp::DATE BETWEEN '{QUARTER.first}' AND '{QUARTER.last}'"
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def assert_heavy_hitters(found, exact):
     """``exact`` has the columns of the result, for every product."""
     estimates = {(week, product): (views, total) for week, product, views, total in found}

@@ -69,9 +69,9 @@ def test_pagerank_settles_on_a_long_chain_behind_a_hub(frame):
     assert scores == pytest.approx(exact_pagerank(edges), rel=0.001)
 
 
-def test_product_pagerank_is_within_a_thousandth(spark, sample_dir):
-    expected = exact_pagerank(query(sample_dir, browsing_sql.PRODUCT_MOVES))
-    assert dict(rows_of(browsing.product_pagerank(spark, sample_dir))) == pytest.approx(expected, rel=0.001)
+def test_product_pagerank_is_within_a_thousandth(spark, data_dir):
+    expected = exact_pagerank(query(data_dir, browsing_sql.PRODUCT_MOVES))
+    assert dict(rows_of(browsing.product_pagerank(spark, data_dir))) == pytest.approx(expected, rel=0.001)
 
 
 def test_communities_recover_cliques_that_all_touch_a_hub(frame):
@@ -83,9 +83,9 @@ def test_communities_recover_cliques_that_all_touch_a_hub(frame):
     assert len({labels[clique[0]] for clique in cliques}) == len(cliques)
 
 
-def test_product_communities_are_connected_and_beat_the_categories(spark, sample_dir, tmp_path):
-    links = query(sample_dir, f"FROM ({baskets_sql.PAIR_COUNTS}) WHERE pair_count >= 2")
-    rows = rows_of(learning.product_communities(spark, sample_dir, str(tmp_path)))
+def test_product_communities_are_connected_and_beat_the_categories(spark, data_dir, tmp_path):
+    links = query(data_dir, f"FROM ({baskets_sql.PAIR_COUNTS}) WHERE pair_count >= 2")
+    rows = rows_of(learning.product_communities(spark, data_dir, str(tmp_path)))
     labels = {product: community for product, community, _ in rows}
     members = defaultdict(set)
     for product, community in labels.items():
@@ -97,7 +97,7 @@ def test_product_communities_are_connected_and_beat_the_categories(spark, sample
         assert members[community] == pieces.get(product, {product})
         assert (community, size) == (min(members[community]), len(members[community]))
 
-    listed = dict(query(sample_dir, "SELECT product_id, min(category) FROM products WHERE category NOT NULL GROUP BY 1"))
+    listed = dict(query(data_dir, "SELECT product_id, min(category) FROM products WHERE category NOT NULL GROUP BY 1"))
     expected = modularity(links, labels), modularity(links, {node: listed.get(node, node) for node in labels})
     assert expected[0] >= expected[1]
     assert rows_of(spark.read.parquet(f"{tmp_path}/product_communities/quality")) == [pytest.approx(expected)]

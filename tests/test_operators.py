@@ -11,7 +11,7 @@ from shoplens.functions.dates import Period
 from shoplens.operators import accounts, baskets, browsing_offers, cleaning, lifetime_value, pair_offers, prices
 from shoplens.operators import products as product_reports
 from shoplens.operators import segments, sessions, trends
-from shoplens.plans import offers_sql
+from shoplens.plans import browsing_sql, offers_sql
 from shoplens.plans.shop import Shop
 from tests.comparing import assert_matches_sql, assert_same_rows, bag, rows_of
 
@@ -173,6 +173,12 @@ def test_a_price_applies_from_the_first_midnight_at_or_after_its_change(frame):
     assert [price for *_, price in rows_of(priced)] == [None, None, *map(Decimal, (11, 11, 12, 12))]
 
 
+@pytest.mark.parametrize("max_sorted", [0, 6])
+def test_moves_are_the_same_when_sessions_are_sorted_by_the_minute(spark, odd_dir, as_if_large, max_sorted):
+    moves = sessions.product_moves(Shop(spark, odd_dir).raw("browsing"), max_sorted)
+    assert_matches_sql(moves, browsing_sql.PRODUCT_MOVES, odd_dir)
+
+
 def test_exactly_the_gap_continues_a_visit(frame):
     start = datetime(2024, 4, 7, 2, 15)
     times = [start, start + timedelta(minutes=30), start + timedelta(minutes=60, microseconds=1)]

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoplens.primitives.cooccurrence import Cooccurrence
+from shoplens.primitives.crowded import fan_out
 from shoplens.primitives.itemsets import frequent_occurrences
 from shoplens.primitives.joins import lookup
 from shoplens.primitives.ordering import cumulative_counts, first_places, numbered, running_totals, top_k, with_previous
@@ -121,8 +122,9 @@ def test_top_k_needs_a_place(skewed):
         top_k(skewed, ["key"], ["position"], 0)
 
 
+@pytest.mark.parametrize("nullable", [True, False])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_lookup_is_split_on_a_hot_key_where_a_plain_join_is_not(spark, as_if_large, configure, how):
+def test_lookup_is_split_on_a_hot_key_where_a_plain_join_is_not(spark, as_if_large, configure, how, nullable):
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -132,6 +134,8 @@ def test_lookup_is_split_on_a_hot_key_where_a_plain_join_is_not(spark, as_if_lar
     key = F.when(F.col("id") % 10 < 8, 7).when(F.col("id") > 9, F.col("id") % 500).alias("key")
     rows = spark.range(50_000, numPartitions=8).select(key, F.xxhash64("id").alias("value"))
     table = spark.range(400).groupBy(F.nullif("id", F.lit(9)).alias("key")).count().where("count = 1")
+    if not nullable:
+        rows, table = rows.fillna(-1), spark.range(400).groupBy(F.col("id").alias("key")).count().where("count = 1")
     split, plain = (
         joined.groupBy("key").agg(*map(F.max, joined.columns[1:]))
         for joined in (lookup(rows, table, "key", how), rows.join(table, "key", how))
@@ -139,3 +143,11 @@ def test_lookup_is_split_on_a_hot_key_where_a_plain_join_is_not(spark, as_if_lar
     assert "skew=true" in final_plan(split)
     assert "skew=true" not in final_plan(plain)
     assert bag(split) == bag(plain)
+
+
+def test_fan_out_equals_a_join_and_spreads_a_key_that_is_hot_on_both_sides(skewed, as_if_large):
+    table = skewed.where("key = 'hot' OR position < 30").toDF("key", "number", "value")
+    joined = fan_out(skewed, table, "key")
+    assert bag(joined) == bag(skewed.join(table, "key"))
+    tasks = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert max(tasks.values()) < tasks.total() / 2

@@ -1,0 +1,48 @@
+"""Watching the feeds, setting crawlers aside and erasing accounts. All names here are made up."""
+
+from collections import Counter
+from datetime import date, datetime, timedelta
+
+from shoplens.functions.dates import Period
+from shoplens.operators.quality import daily_feed_health
+from shoplens.plans import quality
+from shoplens.plans.shop import Shop
+from tests.comparing import bag, rows_of
+from tests.shops import odd_shop, write_shop
+
+DAY = date(2024, 1, 1)
+
+
+def test_an_outage_is_flagged_and_does_not_lower_what_counts_as_usual(frame):
+    mondays = [10, 20, 0, 7, 21]
+    lines = [(n, 1, 7, DAY + timedelta(weeks=week), 1) for week, count in enumerate(mondays) for n in range(count)]
+    health = daily_feed_health(frame("purchases", lines), frame("browsing", []), Period(DAY, date(2024, 1, 29)))
+    found = health.where("table_name = 'purchases' AND weekday(day) = 0").orderBy("day").select("usual_rows", "status")
+    assert rows_of(found) == [(None, "unknown"), (10, "ok"), (15, "missing"), (15, "low"), (10, "high")]
+
+
+def test_the_accepted_views_are_all_but_those_of_crawlers(spark, odd_dir, tmp_path):
+    crawlers = quality.crawler_quarantine(spark, odd_dir, str(tmp_path))
+    assert rows_of(crawlers.select("session_id")) == [(998,)]
+    accepted = Shop(spark, f"{tmp_path}/accepted").clean("browsing")
+    assert bag(accepted) == Counter({view for view in odd_shop()["browsing"] if view[0] != 998})
+
+
+def test_erasing_keeps_the_sales_and_spares_an_account_that_came_back(spark, tmp_path):
+    def update(number, customer, name):
+        return number, customer, datetime(2024, 7, number), name is None, name, None, None, None
+
+    changes = [(1, 1, "Ida"), (2, 1, None), (3, 2, None), (4, 3, None), (5, 3, "Cy")]
+    data_dir = write_shop(
+        tmp_path / "data",
+        customers=[(key, name, 30, "Ulm", DAY) for key, name in ((1, "Ida"), (2, "Bo"), (3, "Cy"))],
+        customer_updates=[update(*row) for row in changes],
+        purchases=[(1, customer, 7, DAY, 1) for customer in (1, 2, 3)],
+        browsing=[(1, 1, 7, None)],
+    )
+    quality.erase_deleted_customers(spark, data_dir, str(tmp_path))
+    erased = Shop(spark, f"{tmp_path}/erased")
+    assert rows_of(erased.clean("customers").select("name")) == [("Cy",)]
+    assert set(rows_of(erased.raw("customer_updates").select("customer_id"))) == {(3,)}
+    assert bag(erased.clean("purchases").select("customer_id")) == {(None,): 2, (3,): 1}
+    assert rows_of(erased.clean("browsing")) == [(1, None, 7, None)]
