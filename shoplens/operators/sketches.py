@@ -12,6 +12,8 @@ from shoplens.primitives.joins import lookup
 
 # 2^14 registers of one byte: at most 16 kB per sketch, with a standard error below one percent.
 REACH_PRECISION = 14
+# The tasks' sketches of a week are merged in this many lanes first, so that no single task reads them all.
+MERGE_LANES = 256
 
 
 def daily_reach_sketches(browsing: DataFrame, products: DataFrame, period: Period) -> DataFrame:
@@ -50,12 +52,18 @@ def most_viewed(browsing: DataFrame, period: Period, one_in: int = 1000) -> Data
     A frequent-items sketch with eleven times that many counters errs by under a quarter of that share. Cutting
     at three quarters of it therefore misses none, and admits none that has under half.
     """
+    lane = (F.spark_partition_id() % MERGE_LANES).alias("lane")
+    sketch = F.call_function("approx_top_k_accumulate", "product_id", F.lit(11 * one_in))
+    merged = F.call_function("approx_top_k_combine", "sketch", F.lit(11 * one_in))
     weekly = (
         browsing.where(present("product_id") & period.holds("view_timestamp"))
-        .groupBy(week_of("view_timestamp").alias("week_start"))
+        .select("product_id", week_of("view_timestamp").alias("week_start"), lane)
+        .groupBy("week_start", "lane")
+        .agg(F.count("*").alias("views"), sketch.alias("sketch"))
+        .groupBy("week_start")
         .agg(
-            F.count("*").alias("week_views"),
-            F.call_function("approx_top_k", "product_id", F.lit(2 * one_in), F.lit(11 * one_in)).alias("leaders"),
+            F.sum("views").alias("week_views"),
+            F.call_function("approx_top_k_estimate", merged, F.lit(2 * one_in)).alias("leaders"),
         )
     )
     return weekly.select("week_start", F.inline("leaders").alias("product_id", "views"), "week_views").where(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.functions.dates import day_of
 from shoplens.plans.shop import REPORTING_DAY, Shop, quarter_to
 from shoplens.sources.deliveries import Deliveries
+from shoplens.sources.parquet import save_dataset
 from shoplens.sources.workspace import materialize, output_folder
 from shoplens.streaming.basket_partners import BasketPartners
 from shoplens.streaming.best_sellers import MonthlyBestSellers
@@ -90,10 +91,10 @@ def stream_view_outcomes(
 ) -> DataFrame:
     """Match the quarter's arriving views with arriving purchases, to tell which interest turned into a sale."""
     views, purchases = (Deliveries(spark, data_dir, table, batches) for table in ("browsing", "purchases"))
-    quarter = quarter_to(as_of)
+    folder, quarter = output_folder(spark, output_dir), quarter_to(as_of)
     events = views_and_purchases(
         views.stream().where(quarter.holds("view_timestamp")), purchases.stream().where(quarter.holds("purchase_date"))
     )
-    outcomes = ViewOutcomes(spark, f"{output_folder(spark, output_dir)}/view_outcomes")
+    outcomes = ViewOutcomes(spark, f"{folder}/view_outcomes")
     replay(events, outcomes, views, purchases)
-    return outcomes.as_of(as_of)
+    return save_dataset(outcomes.as_of(as_of), folder, "view_outcome_report")
