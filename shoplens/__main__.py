@@ -17,7 +17,7 @@ from shoplens.plans.catalog import Job, all_jobs, settings_of
 from shoplens.plans.live import LIVE_TABLES, keep_current
 from shoplens.plans.shop import Shop
 from shoplens.session import start_session
-from shoplens.sources.parquet import save_dataset
+from shoplens.sources.parquet import check_tables, save_dataset
 
 Work = Callable[[SparkSession], DataFrame]
 
@@ -82,9 +82,14 @@ def _job(arguments: argparse.Namespace) -> Work:
         options["as_of"] = arguments.as_of or date.today()
     elif arguments.as_of:
         raise ValueError(f"{arguments.job} covers all dates and takes no --as-of")
-    if "output_dir" in accepted:
-        return lambda spark: job(spark, arguments.data, output_dir=arguments.output, **options)
-    return lambda spark: save_dataset(job(spark, arguments.data, **options), arguments.output, arguments.job)
+
+    def work(spark: SparkSession) -> DataFrame:
+        check_tables(spark, arguments.data)
+        if "output_dir" in accepted:
+            return job(spark, arguments.data, output_dir=arguments.output, **options)
+        return save_dataset(job(spark, arguments.data, **options), arguments.output, arguments.job)
+
+    return work
 
 
 def _setting(job: Job, text: str) -> tuple[str, object]:

@@ -6,7 +6,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
 from datetime import date
-from pathlib import Path
+from pathlib import Path, PurePosixPath
 from typing import Any
 
 from shoplens.sources.schemas import MAIN_TABLES
@@ -48,12 +48,16 @@ class BatchConfig:
     def __post_init__(self) -> None:
         if set(self.inputs) != set(MAIN_TABLES):
             raise ValueError(f"the inputs must be {', '.join(MAIN_TABLES)}, got {', '.join(self.inputs)}")
-        if len({path.rstrip("/") for path in self.outputs.values()}) < len(self.outputs):
-            raise ValueError("every dataset needs a folder of its own")
+        paths = [PurePosixPath(path) for path in (*self.inputs.values(), *self.outputs.values())]
+        for folder in self.outputs.values():
+            if sum(path.is_relative_to(folder) for path in paths) > 1:
+                raise ValueError(f"every dataset needs a folder of its own, since a run replaces all of {folder}")
 
     @classmethod
     def from_mapping(cls, settings: Mapping[str, Any]) -> BatchConfig:
         """Build from the sections ``data`` (``<table>_csv``), ``output``, ``params`` and ``csv_options``."""
+        if missing := {"data", "output"} - set(settings):
+            raise ValueError(f"missing sections: {', '.join(sorted(missing))}")
         params = dict(settings.get("params") or {})
         if unknown := set(params) - {known.name for known in fields(Parameters)}:
             raise ValueError(f"unknown parameters: {', '.join(sorted(unknown))}")

@@ -23,6 +23,9 @@ def similar_customers(purchases: DataFrame, min_similarity: float = 0.5, min_pro
     Candidates come from prefix filtering (Wang, Li and Feng, 2012). If two sets must share n products, two of those
     remain when each sheds its n - 2 most popular ones. So best sellers pair nobody, only customers who meet in two
     of their rarer products are compared, and yet no pair is missed.
+
+    Most candidates are then ruled out unseen. They can't share more than they met in plus what one of them shed, and
+    each bit in which their 64-bit outlines differ stands for a product that only one of them has.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError(f"min_similarity must be above 0 and at most 1, got {min_similarity}")
@@ -30,20 +33,28 @@ def similar_customers(purchases: DataFrame, min_similarity: float = 0.5, min_pro
     share_of_both = threshold / (1 + threshold)
     meetings = 2 if 2 * min_products * share_of_both > 1 else 1
 
+    def shed(size: Column) -> Column:
+        return F.greatest(_ceiling(size, threshold), _ceiling(size + min_products, share_of_both)) - meetings
+
     bought = materialize(customer_products(sold_lines(purchases)).where(present(*OWNERSHIP)))
     popularity = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    placed = numbered(lookup(bought, popularity, "product_id"), ["buyers", "product_id"], ["customer_id"])
     size = F.col("places")
-    least_shared = F.greatest(_ceiling(size, threshold), _ceiling(size + min_products, share_of_both))
-    rarer = numbered(lookup(bought, popularity, "product_id"), ["buyers", "product_id"], ["customer_id"]).where(
-        (size >= min_products) & (F.col("place") <= size - least_shared + meetings)
-    )
+    rarer = placed.where((size >= min_products) & (F.col("place") <= size - shed(size)))
+    met = Cooccurrence.of(materialize(rarer.select(OWNERSHIP)), "product_id", "customer_id").pairs(meetings)
 
-    sizes = bought.groupBy("customer_id").agg(F.count("*").alias("size"))
+    one_bit = F.expr("shiftleft(1L, pmod(hash(product_id), 64))")
+    outlines = bought.groupBy("customer_id").agg(F.count("*").alias("size"), F.bit_xor(one_bit).alias("bits"))
     both = F.col("size_a") + F.col("size_b")
     needed = _ceiling(both, share_of_both)
-    candidates = lookup_ends(Cooccurrence.of(rarer, "product_id", "customer_id").pairs(meetings), sizes, "customer_id")
+    most_shared = F.least(
+        "size_a",
+        "size_b",
+        F.col("shared") + shed(F.greatest("size_a", "size_b")),
+        (both - F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))) / 2,
+    )
     return (
-        _with_overlap(candidates.where(F.least("size_a", "size_b") >= needed), bought)
+        _with_overlap(lookup_ends(met, outlines, "customer_id").where(most_shared >= needed), bought)
         .where(F.col("shared_products") >= needed)
         .select(
             F.col("a").alias("customer_a"),

@@ -9,6 +9,7 @@ from shoplens.plans.shop import Shop
 from shoplens.primitives.joins import union_all
 from shoplens.session import side_by_side
 from shoplens.sources.csv_feeds import RESTORED_OPTIONS, read_feed, restore_feed
+from shoplens.sources.files import Location
 from shoplens.sources.parquet import read_table, save_clean_table, table_path, write_parquet
 from shoplens.sources.schemas import MAIN_TABLES
 from shoplens.sources.workspace import output_folder, scratch_path
@@ -78,7 +79,8 @@ def export_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "purchases", mode: str = "overwrite"
 ) -> DataFrame:
     """Write one clean table as Parquet under a save mode, and return what its folder then holds."""
-    return write_parquet(Shop(spark, data_dir).clean(table), table_path(output_folder(spark, output_dir), table), mode)
+    folder = _other_folder(spark, data_dir, output_dir)
+    return write_parquet(Shop(spark, data_dir).clean(table), table_path(folder, table), mode)
 
 
 def clean_shop_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,7 +88,7 @@ def clean_shop_tables(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Later jobs that are given ``output_dir`` as their data folder skip cleaning, which is most jobs' largest shuffle.
     """
-    shop, folder = Shop(spark, data_dir), output_folder(spark, output_dir)
+    shop, folder = Shop(spark, data_dir), _other_folder(spark, data_dir, output_dir)
 
     def store(table: str) -> DataFrame:
         return cleaning_account(table, shop.raw(table), save_clean_table(shop.clean(table), folder, table))
@@ -100,4 +102,12 @@ def _scan(feed: str, spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load(feed: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    return save_clean_table(CLEANERS[feed](_scan(feed, spark, data_dir)), output_folder(spark, output_dir), feed)
+    folder = _other_folder(spark, data_dir, output_dir)
+    return save_clean_table(CLEANERS[feed](_scan(feed, spark, data_dir)), folder, feed)
+
+
+def _other_folder(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
+    folder = output_folder(spark, output_dir)
+    if Location(spark, folder).uri == Location(spark, data_dir).uri:
+        raise ValueError(f"writing to {folder} would replace its raw tables; choose another output folder")
+    return folder

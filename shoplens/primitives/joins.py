@@ -8,6 +8,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_HASHES = 1_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
@@ -33,11 +35,15 @@ def join_tiles(left: DataFrame, right: DataFrame, tile: Sequence[str]) -> DataFr
     return left.repartition(partitions, *tile).join(right.repartition(partitions, *tile).hint("merge"), list(tile))
 
 
-def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """Return the distinct rows that ``seen`` doesn't hold, nulls being equal.
+def unseen(rows: DataFrame, seen: DataFrame, row_count: int) -> DataFrame:
+    """Return the distinct rows that ``seen`` doesn't hold, nulls being equal. Both must have the same types.
 
     Unlike ``subtract``, this takes a single shuffle, before which each task has already merged its copies of a row.
+    If ``row_count``, the number of ``rows``, is small, their hashes first keep most of ``seen`` out of that shuffle.
     """
+    if row_count <= MAX_BROADCAST_HASHES:
+        digest = F.xxhash64(*seen.columns)
+        seen = seen.join(F.broadcast(rows.select(digest.alias("_hash"))), digest == F.col("_hash"), "semi")
     marked = rows.withColumn("_seen", F.lit(False)).unionByName(seen.withColumn("_seen", F.lit(True)))
     return marked.groupBy(*seen.columns).agg(F.bool_or("_seen").alias("_seen")).where(~F.col("_seen")).drop("_seen")
 

@@ -59,13 +59,17 @@ def validate_lines(export_lines: DataFrame, feed: str) -> DataFrame:
 
     Adds ``parsed`` (the typed row), ``reason`` (null for a good line, else ``too_few_fields``, ``too_many_fields``
     or ``bad_value``) and ``bad_column`` (for a bad value, the leftmost field that doesn't fit its type).
+    Only the few lines that Spark's parser objects to are taken apart to find the reason.
     """
     columns = COLUMNS[feed]
-    lines = data_lines(export_lines, feed).withColumns(
+    attempt = F.from_csv("raw_line", f"{schema_of(feed)}, bad string", {**DIALECT, "columnNameOfCorruptRecord": "bad"})
+    lines = data_lines(export_lines, feed).withColumn("attempt", attempt)
+    suspect = F.when(lines.attempt.bad.isNotNull(), lines.raw_line)
+    lines = lines.withColumns(
         {
-            "parsed": F.from_csv("raw_line", schema_of(feed), DIALECT),
-            "text": F.from_csv("raw_line", ", ".join(f"{column} string" for column in columns), DIALECT),
-            "fields": _field_count(F.col("raw_line")),
+            "parsed": lines.attempt.dropFields("bad"),
+            "text": F.from_csv(suspect, ", ".join(f"{column} string" for column in columns), DIALECT),
+            "fields": _field_count(suspect),
         }
     )
     unreadable = [F.when(lines.text[name].isNotNull() & lines.parsed[name].isNull(), name) for name in columns]

@@ -28,6 +28,13 @@ def read_checked(spark: SparkSession, path: str, table: str) -> DataFrame:
     return rows.select(*COLUMNS[table])
 
 
+def check_tables(spark: SparkSession, data_dir: str) -> None:
+    """Check the tables that a data folder has. :func:`read_table` would take a missing column for all nulls."""
+    for table in COLUMNS:
+        if Location(spark, table_path(data_dir, table)).exists():
+            read_checked(spark, table_path(data_dir, table), table)
+
+
 def write_parquet(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``rows`` under one of Spark's save modes and return what the folder then holds."""
     rows.write.parquet(path, mode=mode)

@@ -53,9 +53,9 @@ class StoredTable:
     def partition(self) -> Column:
         return F.coalesce(F.expr(self.partition_by or "null").cast("string"), F.lit(_NULL_PARTITION))
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """Return the partitions into which ``rows`` fall."""
-        return {partition for (partition,) in rows.select(self.partition()).distinct().collect()}
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """Return the partitions into which ``rows`` fall, with the number of rows for each."""
+        return dict(rows.groupBy(self.partition()).count().collect())
 
     def conformed(self, rows: DataFrame) -> DataFrame:
         """Return the table's columns of ``rows``, with the table's types."""
@@ -107,8 +107,11 @@ class Snapshot:
 
     def append_unseen(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Add the distinct rows that a table doesn't hold yet, nulls being equal, and return a scan of them."""
-        touched = table.partitions_of(rows) if self.partitions(table) else ()
-        return self.append(table, unseen(table.conformed(rows), self.read(table, touched)))
+        rows = table.conformed(rows)
+        if not self.partitions(table):
+            return self.append(table, rows.distinct())
+        touched = table.partitions_of(rows)
+        return self.append(table, unseen(rows, self.read(table, touched), sum(touched.values())))
 
     def replace(self, table: StoredTable, partitions: Iterable[str], rows: DataFrame) -> None:
         """Put ``rows`` in the place of the given partitions."""

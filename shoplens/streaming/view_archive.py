@@ -25,11 +25,12 @@ class ViewArchive(MaintainedTable):
     """
 
     def apply(self, batch: DataFrame) -> None:
-        days = batch.select(day_of("view_timestamp").cast("string")).distinct().collect()
-        folders = {f"view_date={day or _NULL_DAY}" for (day,) in days} & set(Location(self.spark, self.path).names())
+        days = dict(batch.groupBy(day_of("view_timestamp").cast("string")).count().collect())
+        folders = {f"view_date={day or _NULL_DAY}" for day in days} & set(Location(self.spark, self.path).names())
         if folders:
             paths = (f"{self.path}/{folder}" for folder in sorted(folders))
-            fresh = unseen(batch, self.spark.read.schema(schema_of("browsing")).parquet(*paths))
+            stored = self.spark.read.schema(schema_of("browsing")).parquet(*paths)
+            fresh = unseen(batch.to(stored.schema), stored, sum(days.values()))
         else:
             fresh = batch.distinct()
         daily = fresh.withColumn("view_date", day_of("view_timestamp")).hint("rebalance", "view_date")

@@ -33,6 +33,7 @@ _NAMES = ["Ann Lee", "ann  lee ", "Anne Lee", "Ann Lea", 'Bo "B" Ek', "Ek, Bo",
 _CITIES = ["Oslo", "oslo ", "Åre", "Åre", "", "Bath, Upper", "back\\slash"]
 _CATEGORIES = ["toys/car", "Toys/car", "tools/saw", "tea/green", "tea/～", "tea/😀", ""]
 _AGES = [-1, 0, 17, 18, 25, 25, 25, 26, 35, 36, 50, 51, 110, 111, 1987]
+_FAR_DAYS = [date(1, 1, 2), date(1582, 10, 10), date(1969, 12, 31), date(9999, 12, 20)]
 _PRICES = [Decimal(text) for text in ("0.00", "-5.00", "0.10", "0.10", "19.99", "19.99", "7.00", "652.99")]
 
 
@@ -105,7 +106,8 @@ def _purchases(pick: random.Random) -> list[tuple]:
         for product in bundle + [_hot(pick, _PRODUCT_IDS) for _ in range(pick.randint(1, 4))]:
             lines.append((basket, customer, product, day, pick.choice([1, 1, 1, 1, 1, 2, 2, 3, 0, -1])))
     wholesale = [(999, 12, product, date(2024, 2, 29), 1) for product in range(30, 1250)]
-    return lines + wholesale + lines[:1] * 200
+    misdated = [(998, 13, 3, day, 1) for day in _FAR_DAYS]
+    return lines + wholesale + misdated + lines[:1] * 200
 
 
 def _browsing(pick: random.Random) -> list[tuple]:
@@ -118,7 +120,8 @@ def _browsing(pick: random.Random) -> list[tuple]:
             moment += timedelta(seconds=pick.choice([0, 1, 20, 90, 90, 600, 1800, 1800.000001, 9000]))
     crawl = [(999, None, product, datetime(2024, 5, 5) + timedelta(minutes=product)) for product in range(20, 1250)]
     burst = [(998, 4, 2000 + n, datetime(2024, 5, 6) + timedelta(seconds=2 * n)) for n in range(40)]
-    return views + crawl + burst + views[:1] * 200
+    misdated = [(997, 13, 3, datetime(day.year, day.month, day.day, 23, 59, 59, 999_999)) for day in _FAR_DAYS]
+    return views + crawl + burst + misdated + views[:1] * 200
 
 
 def _customer_updates(pick: random.Random) -> list[tuple]:

@@ -72,6 +72,7 @@ def test_only_the_configured_datasets_are_written(spark, settings, tmp_path):
         ("params", {"trending_days": 0}, "at least 1"),
         ("data", {"customers_csv": "a"}, "the inputs must be"),
         ("output", {"top10_products": "a", "rec_browsing": "a/"}, "a folder of its own"),
+        ("output", {"top10_products": "a", "rec_browsing": "a/b"}, "a folder of its own"),
         ("output", {"top11_products": "a"}, "choose datasets among"),
     ],
 )
@@ -80,6 +81,11 @@ def test_a_wrong_configuration_is_refused(spark, settings, section, content, com
         run_batch(spark, BatchConfig.from_mapping({**settings, section: content}))
 
 
+def test_a_dataset_may_not_replace_the_folder_of_the_feeds(settings, tmp_path):
+    with pytest.raises(ValueError, match="a folder of its own"):
+        BatchConfig.from_mapping({**settings, "output": {"top10_products": str(tmp_path)}})
+
+
 def test_the_example_configuration_names_every_input_and_dataset():
     pytest.importorskip("yaml")
     config = BatchConfig.from_file(str(Path(__file__).parents[1] / "examples" / "batch.yaml"))
@@ -122,11 +128,13 @@ def test_an_unfinished_release_is_neither_published_nor_resumed_with_other_param
     assert read_published(spark, str(tmp_path)) == {}
 
 
-def test_wrong_input_columns_stop_a_release_before_anything_is_written(spark, tmp_path):
+def test_wrong_input_columns_stop_a_release_or_a_job_before_anything_is_written(spark, tmp_path):
     data_dir = write_shop(tmp_path / "data")
     pq.write_table(arrow_table("product_id bigint, category string, price double", []), f"{data_dir}/products.parquet")
     with pytest.raises(SchemaError, match="product_name should be string but is missing; price should be decimal"):
         publish_release(spark, data_dir, str(tmp_path / "out"), "first", PARAMS)
+    with pytest.raises(SchemaError, match="product_name"):
+        main(["run", "top_products", "--data", data_dir, "--output", str(tmp_path / "out")])
     assert not (tmp_path / "out").exists()
 
 

@@ -10,8 +10,9 @@ from tests.comparing import assert_matches_sql, rows_of, sql_of
 JOBS = all_jobs()
 
 
-def check(spark, job, data_dir):
+def check(spark, job, data_dir, needs_rows):
     result = job(spark, data_dir)
+    assert not (needs_rows and result.isEmpty()), "an empty result proves nothing"
     if sql := sql_of(job):
         assert_matches_sql(result, sql, data_dir)
     else:
@@ -25,7 +26,7 @@ def checks(request, spark):
     cases = [item.callspec.params for item in request.session.items if item.function is test_job]
     names = [case["name"] for case in cases if case["checks"] == request.param]
     pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(check, spark, JOBS[name], data_dir) for name in names}
+    yield {name: pool.submit(check, spark, JOBS[name], data_dir, request.param == "sample_dir") for name in names}
     pool.shutdown(cancel_futures=True)
 
 

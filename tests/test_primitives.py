@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoplens.primitives.cooccurrence import Cooccurrence
 from shoplens.primitives.crowded import fan_out
 from shoplens.primitives.itemsets import frequent_occurrences
-from shoplens.primitives.joins import lookup
+from shoplens.primitives.joins import MAX_BROADCAST_HASHES, lookup, unseen
 from shoplens.primitives.ordering import cumulative_counts, first_places, numbered, running_totals, top_k, with_previous
 from tests.comparing import bag, final_plan, rows_of
 
@@ -151,3 +151,12 @@ def test_fan_out_equals_a_join_and_spreads_a_key_that_is_hot_on_both_sides(skewe
     assert bag(joined) == bag(skewed.join(table, "key"))
     tasks = Counter(rows_of(joined.select(F.spark_partition_id())))
     assert max(tasks.values()) < tasks.total() / 2
+
+
+@pytest.mark.parametrize("row_count", [MAX_BROADCAST_HASHES, MAX_BROADCAST_HASHES + 1])
+def test_unseen_rows_are_exact_also_where_hashes_are_equal(frame, row_count):
+    rows = frame(MEMBERS, [(1, None), (None, 1), (None, 1), (None, None), (2, 2), (3, 3)])
+    seen = frame(MEMBERS, [(1, None), (None, None), (2, 2), (4, 4)])
+    fresh = unseen(rows, seen, row_count)
+    assert bag(fresh) == Counter([(None, 1), (3, 3)])
+    assert ("Broadcast" in final_plan(fresh)) == (row_count <= MAX_BROADCAST_HASHES)

@@ -18,7 +18,7 @@ from shoplens.sources.schemas import MAIN_TABLES
 from shoplens.sources.store import Snapshot, StoredTable, updating
 from shoplens.sources.workspace import materialize, shared_folder
 from tests.comparing import assert_matches_sql, bag, final_plan, rows_of
-from tests.shops import arrow_table, odd_shop
+from tests.shops import arrow_table, odd_shop, write_shop
 
 NUMBERS = StoredTable("numbers", "key int, value int", "key")
 
@@ -78,6 +78,13 @@ def test_stored_clean_tables_give_the_same_results_without_being_cleaned_again(s
     assert_matches_sql(batch.batch_resume_and_publish(spark, clean_dir), batch_sql.BATCH_RESUME_AND_PUBLISH, odd_dir)
 
 
+@pytest.mark.parametrize("job", [loading.clean_shop_tables, loading.load_customers_csv, loading.export_table])
+def test_clean_tables_never_replace_the_raw_ones(spark, tmp_path, job):
+    data_dir = write_shop(tmp_path)
+    with pytest.raises(ValueError, match="would replace its raw tables"):
+        job(spark, data_dir, f"file://{data_dir}/")
+
+
 def test_save_modes(spark, tmp_path):
     path = str(tmp_path / "numbers")
     assert write_parquet(spark.range(5), path).count() == 5
