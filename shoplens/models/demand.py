@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import Period
@@ -10,6 +10,9 @@ from shoplens.functions.nulls import present
 from shoplens.operators.sales import product_sales
 from shoplens.sources.workspace import materialize
 
+# A category's best days count only as much as its next best, so that a flash sale isn't taken for the new level.
+OUTLIER_DAYS = 3
+
 
 def forecast(purchases: DataFrame, products: DataFrame, horizon: Period, half_life_weeks: float = 4) -> DataFrame:
     """Return ``forecast_units`` for each day of ``horizon`` and each category that sold before it.
@@ -18,12 +21,15 @@ def forecast(purchases: DataFrame, products: DataFrame, horizon: Period, half_li
     ``naive_units``: those of the same weekday in the last week before the horizon.
     """
     lines = purchases.where(F.col("purchase_date") <= horizon.last)
+    is_history = F.col("day") < horizon.first
+    best_first = Window.partitionBy("category", is_history).orderBy(F.desc("units"))
+    all_days = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     daily = materialize(
         product_sales(lines, products.where(present("category")), "category", per=["purchase_date"])
         .groupBy("category", F.col("purchase_date").alias("day"))
         .agg(F.sum("units").alias("units"))
+        .withColumn("usual_units", F.least("units", F.nth_value("units", OUTLIER_DAYS + 1).over(all_days)))
     )
-    is_history = F.col("day") < horizon.first
     weekday_shares = _weekday_shares(daily.where(is_history))
 
     decay = 0.5 ** (1 / half_life_weeks)
@@ -33,7 +39,7 @@ def forecast(purchases: DataFrame, products: DataFrame, horizon: Period, half_li
     last_week = Period.days_ending(horizon.eve, 7)
     lately = F.collect_list(F.when(F.col("day") >= last_week.first, F.struct("day", "units")))
     categories = daily.groupBy("category").agg(
-        (F.sum(F.col("units") * F.pow(decay, weeks_ago)) / all_weights).alias("weekly_level"),
+        (F.sum(F.col("usual_units") * F.pow(decay, weeks_ago)) / all_weights).alias("weekly_level"),
         F.map_from_entries(lately).alias("units_on"),
     )
     step = F.col("step")
@@ -63,5 +69,5 @@ def quality(forecasts: DataFrame) -> DataFrame:
 
 def _weekday_shares(history: DataFrame) -> list[float]:
     """The share of all units sold on each weekday from Monday on, with one unit added to each."""
-    sold = dict(history.groupBy(F.weekday("day")).agg(F.sum("units")).collect())
+    sold = dict(history.groupBy(F.weekday("day")).agg(F.sum("usual_units")).collect())
     return [(sold.get(weekday, 0) + 1) / (sum(sold.values()) + 7) for weekday in range(7)]

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from shoplens.plans import batch, batch_sql, loading, quality, segments, segments_sql
+from shoplens.plans import batch, batch_sql, customers, loading, quality, segments, segments_sql
 from shoplens.plans.shop import Shop
 from shoplens.sources.csv_feeds import RESTORED_OPTIONS, read_feed, restore_feed, validate_lines
 from shoplens.sources.deliveries import Deliveries
@@ -100,6 +100,15 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_result_outlives_everything_that_executors_hold(spark, odd_dir, as_if_large):
+    ranked = customers.clv_rank(spark, odd_dir)
+    expected = Counter(ranked.collect())
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert not spark._jsc.getPersistentRDDs()
+    assert Counter(ranked.collect()) == expected
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
