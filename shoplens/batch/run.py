@@ -33,8 +33,8 @@ def build_release(
 ) -> Release:
     """Write those ``datasets`` that the release ``name`` still lacks, from Parquet tables, without publishing them.
 
-    The tables' columns and types are checked before anything is written. The tables are stored with the
-    release, so a resumed run neither cleans again nor mixes in data that has arrived since.
+    The tables' columns and types are checked before anything is written. They are then stored with the release, so
+    a resumed run neither cleans again nor mixes in data that has arrived since.
     """
     _check_names(datasets)
     raw = side_by_side(spark, lambda table: read_checked(spark, table_path(data_dir, table), table), MAIN_TABLES)

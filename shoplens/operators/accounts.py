@@ -85,7 +85,7 @@ def duplicate_account_groups(customers: DataFrame) -> DataFrame:
     missed and no two names are ever compared.
 
     A gap in one half of a pattern leaves the other half whole. Patterns are therefore only spelled out where another
-    id shares that other half, which for most names is nowhere.
+    id shares that other half, and they travel as 128-bit fingerprints however long the name is.
     """
     people = customers.select("customer_id", "age", normalized("city").alias("city"), normalized("name").alias("name"))
     people = materialize(people.distinct().where(present("customer_id", "city", "name") & (F.col("age") > 0)))

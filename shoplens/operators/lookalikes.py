@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -17,52 +18,76 @@ from shoplens.primitives.ordering import numbered
 from shoplens.sources.workspace import materialize
 
 
+@dataclass(frozen=True)
+class _Likeness:
+    """What a Jaccard ``threshold`` demands of sets that have at least ``min_size`` members."""
+
+    threshold: Fraction
+    min_size: int
+
+    @property
+    def meetings(self) -> int:
+        """The number of rare products in which candidates must meet: two, unless sharing one can be enough."""
+        return 2 if 2 * self.min_size * self.threshold > 1 + self.threshold else 1
+
+    def needed(self, summed_sizes: Column) -> Column:
+        """The least overlap of two similar sets."""
+        return _ceiling(summed_sizes, self.threshold / (1 + self.threshold))
+
+    def spare(self, size: Column) -> Column:
+        """How many products a set can shed and still meet every similar set often enough."""
+        return F.greatest(_ceiling(size, self.threshold), self.needed(size + self.min_size)) - self.meetings
+
+
 def similar_customers(purchases: DataFrame, min_similarity: float = 0.5, min_products: int = 5) -> DataFrame:
     """Find the pairs of customers with ``min_products`` or more whose Jaccard similarity reaches ``min_similarity``.
 
     Candidates come from prefix filtering (Wang, Li and Feng, 2012). If two sets must share n products, two of those
     remain when each sheds its n - 2 most popular ones. So best sellers pair nobody, only customers who meet in two
     of their rarer products are compared, and yet no pair is missed.
-
-    Most candidates are then ruled out unseen. They can't share more than they met in plus what one of them shed, and
-    each bit in which their 64-bit outlines differ stands for a product that only one of them has.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError(f"min_similarity must be above 0 and at most 1, got {min_similarity}")
-    threshold = Fraction(str(min_similarity))
-    share_of_both = threshold / (1 + threshold)
-    meetings = 2 if 2 * min_products * share_of_both > 1 else 1
+    likeness = _Likeness(Fraction(str(min_similarity)), min_products)
+    bought = materialize(customer_products(sold_lines(purchases)).where(present(*OWNERSHIP)))
+    rarer = materialize(_rarer_products(bought, likeness))
+    met = Cooccurrence.of(rarer, "product_id", "customer_id").pairs(likeness.meetings)
+    both = F.col("size_a") + F.col("size_b")
+    return (
+        _with_overlap(_plausible(met, bought, likeness), bought)
+        .where(F.col("shared_products") >= likeness.needed(both))
+        .select(
+            F.col("a").alias("customer_a"),
+            F.col("b").alias("customer_b"),
+            "shared_products",
+            ratio("shared_products", both - F.col("shared_products")).alias("similarity"),
+        )
+    )
 
-    def shed(size: Column) -> Column:
-        return F.greatest(_ceiling(size, threshold), _ceiling(size + min_products, share_of_both)) - meetings
 
-    bought = materialize(customer_products(sold_lines(purchases)).where(present(*OWNERSHIP)))
+def _rarer_products(bought: DataFrame, likeness: _Likeness) -> DataFrame:
     popularity = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
     placed = numbered(lookup(bought, popularity, "product_id"), ["buyers", "product_id"], ["customer_id"])
     size = F.col("places")
-    rarer = placed.where((size >= min_products) & (F.col("place") <= size - shed(size)))
-    met = Cooccurrence.of(materialize(rarer.select(OWNERSHIP)), "product_id", "customer_id").pairs(meetings)
+    return placed.where((size >= likeness.min_size) & (F.col("place") <= size - likeness.spare(size))).select(OWNERSHIP)
+
 
+def _plausible(met: DataFrame, bought: DataFrame, likeness: _Likeness) -> DataFrame:
+    """Rule out the pairs that can't overlap enough, without reading their products.
+
+    Two sets share at most what they met in plus what one of them shed. And each bit in which their 64-bit outlines
+    differ stands for a product that only one of them has.
+    """
     one_bit = F.expr("shiftleft(1L, pmod(hash(product_id), 64))")
     outlines = bought.groupBy("customer_id").agg(F.count("*").alias("size"), F.bit_xor(one_bit).alias("bits"))
     both = F.col("size_a") + F.col("size_b")
-    needed = _ceiling(both, share_of_both)
     most_shared = F.least(
         "size_a",
         "size_b",
-        F.col("shared") + shed(F.greatest("size_a", "size_b")),
+        F.col("shared") + likeness.spare(F.greatest("size_a", "size_b")),
         (both - F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))) / 2,
     )
-    return (
-        _with_overlap(lookup_ends(met, outlines, "customer_id").where(most_shared >= needed), bought)
-        .where(F.col("shared_products") >= needed)
-        .select(
-            F.col("a").alias("customer_a"),
-            F.col("b").alias("customer_b"),
-            "shared_products",
-            ratio("shared_products", both - F.col("shared_products")).alias("similarity"),
-        )
-    )
+    return lookup_ends(met, outlines, "customer_id").where(most_shared >= likeness.needed(both))
 
 
 def _with_overlap(candidates: DataFrame, bought: DataFrame) -> DataFrame:

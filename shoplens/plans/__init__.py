@@ -2,7 +2,7 @@
 
 A job is a function of ``(spark, data_dir)``. One that writes also takes ``output_dir``, replaces its datasets there
 and returns the stored rows; without one it writes to a new folder under the cluster's shared folder. One that
-depends on the date also takes ``as_of``.
+depends on the date also takes ``as_of``. Numbers in a job's description are the defaults of its parameters.
 
 Next to each module lies a ``*_sql`` module that states the same results in plain DuckDB SQL, for the tests.
 """

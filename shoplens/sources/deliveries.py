@@ -57,7 +57,7 @@ class Deliveries:
 
 
 def _delivery_number(rows: DataFrame, count: int) -> Column:
-    """Number equally long runs of a table's rows, taking its files in name order."""
+    """Number equally long runs of a table's rows, taking its files in name order. Collects a count per file."""
     file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
     lengths = dict(sorted(rows.groupBy(file).count().collect()))
     paths, starts = list(lengths), [0, *itertools.accumulate(lengths.values())]

@@ -54,7 +54,7 @@ class StoredTable:
         return F.coalesce(F.expr(self.partition_by or "null").cast("string"), F.lit(_NULL_PARTITION))
 
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
-        """Return the partitions into which ``rows`` fall, with the number of rows for each."""
+        """Count the ``rows`` that fall into each partition. The calendar bounds how many are collected."""
         return dict(rows.groupBy(self.partition()).count().collect())
 
     def conformed(self, rows: DataFrame) -> DataFrame:

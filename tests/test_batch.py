@@ -13,6 +13,7 @@ from shoplens.batch.config import BatchConfig, Parameters
 from shoplens.batch.datasets import DATASETS
 from shoplens.batch.run import build_release, publish_release, run_batch
 from shoplens.plans import batch_sql
+from shoplens.plans.catalog import all_jobs
 from shoplens.plans.shop import REPORTING_DAY
 from shoplens.sources.files import Location
 from shoplens.sources.releases import read_published
@@ -153,6 +154,11 @@ def test_the_run_command_passes_parameters_on(spark, odd_dir, tmp_path, capsys):
     assert "has no parameter size; it has top_n" in capsys.readouterr().err
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_the_command_line_lists_jobs_and_explains_mistakes(capsys):
     main(["list"])
     assert "top_products " in capsys.readouterr().out
