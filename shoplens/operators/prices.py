@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import Period, day_of, time_slot
+from shoplens.functions.dates import Period, day_of
 from shoplens.functions.nulls import present
 from shoplens.functions.numbers import ratio
 from shoplens.operators.products import main_categories
 from shoplens.operators.sales import sold_lines
 from shoplens.primitives.joins import lookup
-from shoplens.primitives.ordering import numbered, with_previous
+from shoplens.primitives.ordering import numbered, with_neighbour, with_previous
+from shoplens.sources.workspace import materialize
 
 PRODUCT_DAY = ["product_id", "purchase_date"]
 
@@ -27,13 +28,11 @@ def price_history(price_changes: DataFrame) -> DataFrame:
         .groupBy("product_id", F.col("changed_at").alias("valid_from"))
         .agg(F.max_by("price", "change_id").alias("price"))
     )
-    minute = time_slot("valid_from", 1)
-    compared = with_previous(changes, "product_id", ["valid_from"], minute, "price", "old_price")
+    compared = with_previous(materialize(changes), "product_id", ["valid_from"], "price", "old_price")
     starts = compared.where(~F.col("price").eqNullSafe(F.col("old_price"))).drop("old_price")
-    periods = with_previous(starts, "product_id", [F.desc("valid_from")], minute, "valid_from", "valid_to")
-    return numbered(periods, ["valid_from"], ["product_id"]).select(
-        "product_id", F.col("place").cast("int").alias("version"), "price", "valid_from", "valid_to"
-    )
+    versions = numbered(starts, ["valid_from"], ["product_id"])
+    periods = with_neighbour(versions, "product_id", 1, "valid_from", "valid_to")
+    return periods.select("product_id", F.col("place").cast("int").alias("version"), "price", "valid_from", "valid_to")
 
 
 def with_sale_price(lines: DataFrame, price_changes: DataFrame) -> DataFrame:

@@ -9,10 +9,9 @@ from shoplens.functions.dates import duration, time_slot
 from shoplens.functions.nulls import present
 from shoplens.functions.numbers import ratio
 from shoplens.primitives.cooccurrence import Cooccurrence
-from shoplens.primitives.crowded import split_by_size
 from shoplens.primitives.itemsets import frequent_occurrences
 from shoplens.primitives.joins import both_ways, lookup, lookup_ends
-from shoplens.primitives.ordering import top_k, with_previous
+from shoplens.primitives.ordering import MAX_SORTED, top_k, with_previous
 
 VIEW = ("session_id", "view_timestamp", "product_id")
 VISIT_GAP_MINUTES = 30
@@ -56,18 +55,14 @@ def crawler_sessions(browsing: DataFrame, max_pace: int = 20) -> DataFrame:
     return sessions.where(F.col("peak_pace") > max_pace)
 
 
-def product_moves(browsing: DataFrame, max_sorted: int = 10_000) -> DataFrame:
+def product_moves(browsing: DataFrame, max_sorted: int = MAX_SORTED) -> DataFrame:
     """Count the ``moves`` from one ``product_id`` straight to a different ``next_product`` within a session.
 
     Views at the same instant are taken in the order of their product ids. Raw views will do, as the step from a view
-    to its copy is no move. A session of more than ``max_sorted`` views is sorted minute by minute.
+    to its copy is no move. A session of more than ``max_sorted`` views is sorted by several tasks.
     """
-    order = ["view_timestamp", "product_id"]
-    ordinary, endless = split_by_size(browsing.where(present(*VIEW)).select(*VIEW), "session_id", max_sorted)
-    steps = ordinary.withColumn("origin", F.lag("product_id").over(Window.partitionBy("session_id").orderBy(order)))
-    if endless is not None:
-        minute = time_slot("view_timestamp", 1)
-        steps = steps.unionByName(with_previous(endless, "session_id", order, minute, "product_id", "origin"))
+    views = browsing.where(present(*VIEW)).select(*VIEW)
+    steps = with_previous(views, "session_id", ["view_timestamp", "product_id"], "product_id", "origin", max_sorted)
     moves = steps.where(F.col("origin") != F.col("product_id")).groupBy("origin", "product_id").count()
     return moves.toDF("product_id", "next_product", "moves")
 

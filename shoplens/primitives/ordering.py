@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import whole_division
+from shoplens.primitives.crowded import split_by_size
 from shoplens.primitives.joins import lookup
 from shoplens.sources.workspace import materialize
 
 Order = Sequence[Column | str]
 
+MAX_SORTED = 10_000
 _FIRST_PAGE = 32
 
 
@@ -105,21 +107,23 @@ def quantile_scores(rows: DataFrame, merits: Mapping[str, Column], levels: int)
     return scores
 
 
-def with_previous(rows: DataFrame, by: str, order: Order, span: Column, value: str, name: str) -> DataFrame:
-    """Add the column ``name`` with the ``value`` of the row before, in the order of a group: a split ``lag``.
+def with_previous(
+    rows: DataFrame, by: str, order: Order, value: str, name: str, max_sorted: int = MAX_SORTED
+) -> DataFrame:
+    """Add the column ``name`` with the ``value`` of the row before, in the order of a group: a ``lag`` for any size.
 
-    ``span`` cuts a group into stretches that are consecutive in ``order``, such as minutes. Rows find their
-    predecessor within their stretch; then only the first and last rows of a group's stretches meet, to close the
-    seams. ``order`` must tell all rows of a group apart.
+    A group of up to ``max_sorted`` rows is sorted in one task. A larger one loses its copies and is :func:`numbered`
+    across tasks. ``order`` must tell all different rows of a group apart.
     """
-    stretch = Window.partitionBy(by, "_span").orderBy(*order)
-    inner = rows.withColumn("_span", span).withColumns(
-        {
-            name: F.lag(value).over(stretch),
-            "_first": F.lag("_span").over(stretch).isNull(),
-            "_last": F.lead("_span").over(stretch).isNull(),
-        }
-    )
-    seams = Window.partitionBy(by, F.when(~F.col("_first") & ~F.col("_last"), F.col("_span"))).orderBy(*order)
-    previous = F.when(F.col("_first"), F.lag(value).over(seams)).otherwise(F.col(name))
-    return inner.withColumn(name, previous).drop("_span", "_first", "_last")
+    ordinary, large = split_by_size(rows, by, max_sorted)
+    lagged = ordinary.withColumn(name, F.lag(value).over(Window.partitionBy(by).orderBy(*order)))
+    if large is None:
+        return lagged
+    return lagged.unionByName(with_neighbour(numbered(large, order, [by]), by, -1, value, name).drop("place", "places"))
+
+
+def with_neighbour(placed: DataFrame, by: str, offset: int, value: str, name: str) -> DataFrame:
+    """Add to :func:`numbered` rows the column ``name`` with the ``value`` of the row that is ``offset`` places on."""
+    placed = materialize(placed)
+    shifted = placed.select(by, (F.col("place") - offset).alias("place"), F.col(value).alias(name))
+    return placed.join(shifted, [by, "place"], "left")

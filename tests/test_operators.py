@@ -174,7 +174,7 @@ def test_a_price_applies_from_the_first_midnight_at_or_after_its_change(frame):
 
 
 @pytest.mark.parametrize("max_sorted", [0, 6])
-def test_moves_are_the_same_when_sessions_are_sorted_by_the_minute(spark, odd_dir, as_if_large, max_sorted):
+def test_moves_are_the_same_when_sessions_are_sorted_across_tasks(spark, odd_dir, as_if_large, max_sorted):
     moves = sessions.product_moves(Shop(spark, odd_dir).raw("browsing"), max_sorted)
     assert_matches_sql(moves, browsing_sql.PRODUCT_MOVES, odd_dir)
 

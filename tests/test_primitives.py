@@ -104,10 +104,10 @@ def test_cumulative_counts_collapse_ties(skewed, as_if_large):
     assert bag(cumulative_counts(skewed, "amount", ["key"])) == Counter(expected)
 
 
-@pytest.mark.parametrize("width", [1, 7, 1000])
-def test_with_previous_equals_lag_whatever_the_stretches(skewed, as_if_large, width):
+@pytest.mark.parametrize("max_sorted", [1, 100, 1000])
+def test_with_previous_equals_lag_whichever_groups_count_as_large(skewed, as_if_large, max_sorted):
     rows = skewed.withColumn("amount", F.nullif("amount", F.lit(0)))
-    split = with_previous(rows, "key", ["position"], F.floor(F.col("position") / width), "amount", "before")
+    split = with_previous(rows, "key", ["position"], "amount", "before", max_sorted)
     assert bag(split) == bag(rows.select("*", F.lag("amount").over(Window.partitionBy("key").orderBy("position"))))
 
 
