@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.primitives.joins import lookup, lookup_ends
-from shoplens.sources.workspace import materialize
+from shoplens.sources.workspace import condense, materialize, rolling
 
 # A task holds this many Arrow batches of links at a time, which by default is a million links.
 _BATCHES_AT_ONCE = 100
@@ -27,16 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Args:
         links: undirected links between the integer nodes ``a`` and ``b``, which may repeat.
     """
-    links = materialize(_simple(links))
-    passes = []
-    while not links.isEmpty():
-        passes.append(materialize(_leaders(links, seed=len(passes))))
-        moved = lookup_ends(links, passes[-1], "node").select(F.col("label_a").alias("a"), F.col("label_b").alias("b"))
-        links = materialize(_simple(moved))
-    labels = passes.pop() if passes else links.toDF("node", "label")
-    while passes:
-        labels = relabel(passes.pop(), labels)
-    return labels
+    return condense(links.sparkSession, lambda: _contract(_simple(links)))
 
 
 def relabel(labels: DataFrame, onward: DataFrame) -> DataFrame:
@@ -52,6 +43,18 @@ def named_groups(labels: DataFrame) -> DataFrame:
     return lookup(labels, groups, "label").select("node", "group_id", "group_size")
 
 
+def _contract(links: DataFrame) -> DataFrame:
+    passes, unlinked = [], links.limit(0).toDF("node", "label")
+    with rolling(links.sparkSession) as advance:
+        while not (links := advance(links)).isEmpty():
+            passes.append(materialize(_leaders(links, seed=len(passes))))
+            links = _simple(lookup_ends(links, passes[-1], "node").select("label_a", "label_b").toDF("a", "b"))
+    labels = passes.pop() if passes else unlinked
+    while passes:
+        labels = relabel(passes.pop(), labels)
+    return labels
+
+
 def _simple(links: DataFrame) -> DataFrame:
     proper = links.where(F.col("a") != F.col("b"))
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -81,14 +81,18 @@ class Location:
         finally:
             stream.close()
 
-    def create_json(self, content: Any) -> None:
-        """Create this file by renaming a hidden draft, so that a reader finds all of it or nothing."""
-        draft = Location(self.spark, posixpath.dirname(self.path)) / f"_draft-{uuid.uuid4().hex}"
-        stream = self._files.create(draft._path, False)
+    def create(self, content: bytes) -> None:
+        """Create this file, refusing to replace anything."""
+        stream = self._files.create(self._path, False)
         try:
-            stream.write(bytearray(json.dumps(content, indent=1, sort_keys=True).encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
+
+    def create_json(self, content: Any) -> None:
+        """Create this file by renaming a hidden draft, so that a reader finds all of it or nothing."""
+        draft = Location(self.spark, posixpath.dirname(self.path)) / f"_draft-{uuid.uuid4().hex}"
+        draft.create(json.dumps(content, indent=1, sort_keys=True).encode())
         draft.move_to(self)
 
 

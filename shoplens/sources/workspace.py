@@ -5,8 +5,8 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +43,7 @@ def scratch_path(spark: SparkSession) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the intermediate results that this thread stores within the block, so that an endless job leaves none."""
-    with Location(spark, shared_folder(spark)).passing_folder("shoplens-scratch") as folder:
+    with _passing_folder(spark) as folder:
         outer = _scope_folder.set(folder.path)
         try:
             yield
@@ -51,15 +51,40 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and return a scan of it.
 
     This cuts the lineage, outlives any executor, and shows the planner the true size of the result.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_path(rows.sparkSession), compression)
+
+
+def condense(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``build``, and free all that it stored on the way."""
     path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope(spark):
+        return _store(build(), path)
+
+
+@contextmanager
+def rolling(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a :func:`materialize` for the state of a loop: each table frees the one before, and the block the last."""
+    with ExitStack() as held:
+
+        def advance(rows: DataFrame) -> DataFrame:
+            with held.pop_all():
+                return _store(rows, (held.enter_context(_passing_folder(spark)) / "rows").path)
+
+        yield advance
+
+
+def _store(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _passing_folder(spark: SparkSession) -> AbstractContextManager[Location]:
+    return Location(spark, shared_folder(spark)).passing_folder("shoplens-scratch")
 
 
 @functools.lru_cache(maxsize=16)
