@@ -11,9 +11,10 @@ from shoplens.functions.dates import Period
 from shoplens.functions.nulls import present
 from shoplens.operators.baskets import frequent_pairs
 from shoplens.operators.sales import sold_lines
+from shoplens.primitives.crowded import fan_out
 from shoplens.primitives.joins import lookup, union_all
 from shoplens.primitives.ordering import top_k
-from shoplens.sources.workspace import materialize
+from shoplens.sources.workspace import materialize, materialize_together
 
 OWNERSHIP = ["customer_id", "product_id"]
 
@@ -29,11 +30,6 @@ def partners_of(held: DataFrame, partners: DataFrame) -> DataFrame:
     return lookup(held.withColumnRenamed("product_id", "base_product"), links, "base_product").drop("base_product")
 
 
-def unowned_partners(owned: DataFrame, partners: DataFrame) -> DataFrame:
-    """Return ``customer_id``, ``product_id`` and ``pair_count`` for each owned product's partners not yet owned."""
-    return partners_of(owned, partners).join(owned, OWNERSHIP, "anti")
-
-
 def recommend_from_pairs(owned: DataFrame, partners: DataFrame, products: DataFrame) -> DataFrame:
     """Offer customers the partners of the products they own, except what they own already.
 
@@ -44,8 +40,15 @@ def recommend_from_pairs(owned: DataFrame, partners: DataFrame, products: DataFr
         owned: the result of :func:`customer_products`.
         partners: the result of :func:`shoplens.operators.baskets.frequent_pairs`.
     """
-    described = lookup(unowned_partners(owned, partners), products, "product_id", "left")
-    return described.select(
+
+    def named_partners() -> DataFrame:
+        links = partners.select("base_product", F.col("recommended_product").alias("product_id"), "pair_count")
+        return fan_out(links, products.select("product_id", "product_name", "category"), "product_id", "left")
+
+    # Names go onto the few partners of each product, so the many offers are shuffled only to meet what is owned.
+    held, links = materialize_together(owned.sparkSession, lambda: owned, named_partners)
+    offers = fan_out(held.withColumnRenamed("product_id", "base_product"), links, "base_product")
+    return offers.join(held, OWNERSHIP, "anti").select(
         "customer_id", F.col("product_id").alias("recommended_product"), "product_name", "category", "pair_count"
     )
 

@@ -9,7 +9,6 @@ from shoplens.functions.dates import Period, month_of
 from shoplens.functions.nulls import present
 from shoplens.functions.numbers import as_double, exact, ratio
 from shoplens.operators.sales import product_sales
-from shoplens.primitives.joins import lookup
 from shoplens.primitives.ordering import running_totals, top_k
 
 
@@ -36,7 +35,7 @@ def category_popularity(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Return ``times_bought`` per category, product and name: its purchase lines, whatever their quantity."""
     listed = products.groupBy("category", "product_id", "product_name").agg(F.count("*").alias("listings"))
     lines = purchases.groupBy("product_id").agg(F.count("*").alias("lines"))
-    return lookup(listed, lines, "product_id").select(
+    return listed.join(lines, "product_id").select(
         "category", "product_id", "product_name", (F.col("listings") * F.col("lines")).alias("times_bought")
     )
 

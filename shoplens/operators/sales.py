@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.nulls import present
+from shoplens.primitives.crowded import fan_out
 from shoplens.primitives.joins import lookup
 
 Join = Callable[[DataFrame, DataFrame, str], DataFrame]
@@ -20,6 +21,11 @@ Join = Callable[[DataFrame, DataFrame, str], DataFrame]
 MEASURES = ("sales", "units", "revenue")
 
 
+def join_reduced(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Join two sides with about a row per key. One that was just grouped by the key needs no further shuffle."""
+    return left.join(right, key)
+
+
 def sold_lines(purchases: DataFrame) -> DataFrame:
     """Keep the lines that sold something."""
     return purchases.where(F.col("quantity") > 0)
@@ -27,8 +33,8 @@ def sold_lines(purchases: DataFrame) -> DataFrame:
 
 def line_sales(purchases: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
     """Add the measures, and the given attributes of the product, to every sold line of a listed product."""
-    listed = _listings(products, attributes)
-    return _measured(lookup(sold_lines(purchases), listed, "product_id"), lines=F.lit(1))
+    join = fan_out if attributes else lookup
+    return _measured(join(sold_lines(purchases), _listings(products, attributes), "product_id"), lines=F.lit(1))
 
 
 def product_sales(
@@ -40,7 +46,8 @@ def product_sales(
         .groupBy("product_id", *per)
         .agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
     )
-    measured = _measured(lookup(_listings(products, attributes), totals, "product_id"), F.col("lines"))
+    join = lookup if per else join_reduced
+    measured = _measured(join(_listings(products, attributes), totals, "product_id"), F.col("lines"))
     return measured.drop("lines", "quantity")
 
 
@@ -50,7 +57,7 @@ def customer_sales(purchases: DataFrame, products: DataFrame, *attributes: str)
     return lines.groupBy("customer_id", *attributes).agg(*summed())
 
 
-def account_sales(sales: DataFrame, customers: DataFrame, *attributes: str, join: Join = lookup) -> DataFrame:
+def account_sales(sales: DataFrame, customers: DataFrame, *attributes: str, join: Join = join_reduced) -> DataFrame:
     """Keep the sales of listed customers and add the given attributes of their accounts.
 
     If a customer can have many rows of ``sales``, pass :func:`shoplens.primitives.crowded.fan_out` as the ``join``.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import Period, day_of, month_of, week_of
 from shoplens.functions.nulls import present
 from shoplens.operators.products import product_categories
-from shoplens.primitives.joins import lookup
+from shoplens.primitives.crowded import fan_out
 
 # 2^14 registers of one byte: at most 16 kB per sketch, with a standard error below one percent.
 REACH_PRECISION = 14
@@ -20,7 +20,7 @@ def daily_reach_sketches(browsing: DataFrame, products: DataFrame, period: Perio
     """Summarise the known viewers of each category and day in a HyperLogLog ``sketch``. Raw tables will do."""
     views = browsing.where(present("customer_id") & period.holds("view_timestamp"))
     return (
-        lookup(views, product_categories(products), "product_id")
+        fan_out(views, product_categories(products), "product_id")
         .groupBy("category", day_of("view_timestamp").alias("view_date"))
         .agg(F.hll_sketch_agg("customer_id", REACH_PRECISION).alias("sketch"))
     )

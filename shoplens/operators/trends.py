@@ -27,11 +27,18 @@ def rising_first() -> list[Column]:
 
 def trending_products(
     browsing: DataFrame, products: DataFrame, days: int = TREND_DAYS, as_of: date | None = None
+) -> DataFrame:
+    """Return :func:`view_trends`, fastest rising first."""
+    return view_trends(browsing, products, days, as_of).orderBy(rising_first())
+
+
+def view_trends(
+    browsing: DataFrame, products: DataFrame, days: int = TREND_DAYS, as_of: date | None = None
 ) -> DataFrame:
     """Compare each product's views in the ``days`` up to ``as_of`` (default: today) with the ``days`` before.
 
-    Every product viewed in either period appears, fastest rising first, with its catalogue rows or else with null
-    attributes. ``growth_rate`` is a fraction, and null without earlier views.
+    Every product viewed in either period appears, with its catalogue rows or else with null attributes.
+    ``growth_rate`` is a fraction, and null without earlier views.
     """
     recent = Period.days_ending(as_of or date.today(), days)
     is_recent = recent.holds("view_timestamp")
@@ -41,7 +48,7 @@ def trending_products(
         .agg(F.count_if(is_recent).alias("views_recent"), F.count_if(~is_recent).alias("views_past"))
     )
     described = counts.join(products.select("product_id", "product_name", "category", "price"), "product_id", "left")
-    return _with_growth(described).orderBy(rising_first())
+    return _with_growth(described)
 
 
 def trending_history(browsing: DataFrame, period: Period, days: int = TREND_DAYS, top_n: int = 10) -> DataFrame:

@@ -73,7 +73,7 @@ def trending_products(
 ) -> DataFrame:
     """Store each product's views in the last seven days against the seven before."""
     shop = Shop(spark, data_dir)
-    trending = trends.trending_products(shop.clean("browsing"), shop.clean("products"), days, as_of)
+    trending = trends.view_trends(shop.clean("browsing"), shop.clean("products"), days, as_of)
     return save_dataset(trending, output_dir, "trending_products").orderBy(trends.rising_first())
 
 

@@ -8,7 +8,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,14 +23,10 @@ BLOCK_SIZE = 1024
 MASK_BITS = 10
 
 
-def ordinary_pairs(members: DataFrame) -> DataFrame:
-    """Return ``a``, ``b`` and ``shared`` = 1 for each two items of a group. No group may exceed a block."""
-    groups = members.groupBy("group").agg(F.collect_set("item").alias("items"))
-    return (
-        groups.select("items", F.explode("items").alias("a"))
-        .select("a", F.explode("items").alias("b"), F.lit(1).cast("long").alias("shared"))
-        .where(F.col("a") < F.col("b"))
-    )
+def split_groups(members: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame | None]:
+    """Return the rows of the ordinary groups, and the distinct rows of the large ones if there are any."""
+    ordinary, large = split_by_size(members, "group", block_size)
+    return ordinary, None if large is None else materialize(large.distinct())
 
 
 def sum_pairs(pairs: DataFrame) -> DataFrame:
@@ -38,16 +34,43 @@ def sum_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 
+def gained_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Return ``a``, ``b`` and ``shared`` = 1 for each two items of a group of which at least one is ``new``.
+
+    New items and all items are cut into blocks that meet in tiles, so the work is that of the gained pairs alone,
+    whatever the size of the group. ``members`` must be distinct, and should be stored.
+    """
+    sizes = materialize(members.groupBy("group").agg(F.count_if("new").alias("x"), F.count("*").alias("y")))
+    sized = lookup(members, sizes, "group")
+
+    def blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("item"), F.ceil(F.col(own) / block_size)).alias(f"block_{own}")
+        facing = F.explode(F.sequence(F.lit(0), F.ceil(F.col(other) / block_size) - 1)).alias(f"block_{other}")
+        listed = rows.groupBy("group", other, block).agg(F.collect_list(F.struct("item", "new")).alias(f"{own}s"))
+        return listed.select("*", facing).drop(other)
+
+    pairs = sizes.agg(F.sum(F.col("x") * F.col("y"))).first()[0] or 0
+    sides = blocks(sized.where("new"), "x", "y"), blocks(sized.where("x > 0"), "y", "x")
+    ends = F.col("x.item"), F.col("y.item")
+    return (
+        join_tiles(*sides, ["group", "block_x", "block_y"], pairs)
+        .withColumn("x", F.explode("xs"))
+        .withColumn("y", F.explode("ys"))
+        .where("NOT y.new OR x.item < y.item")
+        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), F.lit(1).alias("shared"))
+    )
+
+
 @dataclass(frozen=True)
 class Cooccurrence:
     """Which items occur together.
 
     Attributes:
-        counted: partial counts ``a``, ``b``, ``shared`` from the ordinary groups, with ``a`` below ``b``.
+        ordinary: ``group`` and ``item`` rows of the ordinary groups, which may repeat.
         large: distinct ``group`` and ``item`` rows of the large groups, or None if there are none.
     """
 
-    counted: DataFrame
+    ordinary: DataFrame
     large: DataFrame | None
     block_size: int = BLOCK_SIZE
 
@@ -55,19 +78,20 @@ class Cooccurrence:
     def of(cls, rows: DataFrame, group: str, item: str, block_size: int = BLOCK_SIZE) -> Cooccurrence:
         """Start from rows that may repeat. Those with a null group or item are ignored."""
         members = rows.where(present(group, item)).select(F.col(group).alias("group"), F.col(item).alias("item"))
-        ordinary, large = split_by_size(members, "group", block_size)
-        return cls(ordinary_pairs(ordinary), large, block_size)
+        return cls(*split_groups(members, block_size), block_size)
 
     def pairs(self, min_shared: int = 1) -> DataFrame:
         """Return ``a``, ``b`` and ``shared`` for the pairs that share at least ``min_shared`` groups.
 
-        Such a pair also shares a group outside the ``min_shared - 1`` largest, so those needn't be paired.
+        Such a pair also shares a group outside the ``min_shared - 1`` largest, so those needn't be paired, and
+        neither need the items of large groups that are too rare.
         """
-        masked = self._largest(min(min_shared - 1, MASK_BITS))
-        counts = self._counts_without(masked).where(F.col("shared") >= min_shared - len(masked))
+        pruned = self._without_rare_items(min_shared)
+        masked = pruned._largest(min(min_shared - 1, MASK_BITS))
+        counts = pruned._counts_without(masked).where(F.col("shared") >= min_shared - len(masked))
         if not masked:
             return counts
-        return _add_masked(counts, self._masks(masked)).where(F.col("shared") >= min_shared)
+        return _add_masked(counts, pruned._masks(masked)).where(F.col("shared") >= min_shared)
 
     def top_partners(self, k: int) -> DataFrame:
         """Return ``item``, ``partner``, ``shared`` and ``rank`` for each item's ``k`` most frequent partners.
@@ -83,6 +107,13 @@ class Cooccurrence:
         candidates = paired.unionByName(_masked_partners(masks, len(masked), k))
         return _best(candidates.groupBy("item", "partner").agg(F.max("shared").alias("shared")), "item", k)
 
+    def _without_rare_items(self, min_groups: int) -> Cooccurrence:
+        if self.large is None or min_groups < 2:
+            return self
+        uses = self.ordinary.unionByName(self.large).groupBy("item").count()
+        frequent = lookup(self.large, uses.where(F.col("count") >= min_groups), "item", "semi")
+        return replace(self, large=materialize(frequent))
+
     def _largest(self, count: int) -> list:
         if self.large is None or count < 1:
             return []
@@ -96,13 +127,24 @@ class Cooccurrence:
 
     def _counts_without(self, groups: list) -> DataFrame:
         if self.large is None:
-            return sum_pairs(self.counted)
+            return sum_pairs(_ordinary_pairs(self.ordinary))
         tiled = _tiled_pairs(self.large.where(~F.col("group").isin(groups)), self.block_size)
-        return sum_pairs(self.counted.unionByName(tiled))
+        return sum_pairs(_ordinary_pairs(self.ordinary).unionByName(tiled))
+
+
+def _ordinary_pairs(members: DataFrame) -> DataFrame:
+    """Return ``a``, ``b`` and ``shared`` = 1 for each two items of a group. No group may exceed a block."""
+    groups = members.groupBy("group").agg(F.collect_set("item").alias("items"))
+    return (
+        groups.select("items", F.explode("items").alias("a"))
+        .select("a", F.explode("items").alias("b"), F.lit(1).cast("long").alias("shared"))
+        .where(F.col("a") < F.col("b"))
+    )
 
 
 def _tiled_pairs(members: DataFrame, block_size: int) -> DataFrame:
     layout = members.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    pairs = (layout.agg(F.sum(F.col("blocks") * F.col("blocks"))).first()[0] or 0) * block_size**2 // 2
     blocks = (
         lookup(members, layout, "group")
         .groupBy("group", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
@@ -114,6 +156,7 @@ def _tiled_pairs(members: DataFrame, block_size: int) -> DataFrame:
         blocks.select("group", F.col("block").alias("i"), later.alias("j"), F.col("items").alias("xs")),
         blocks.select("group", earlier.alias("i"), F.col("block").alias("j"), F.col("items").alias("ys")),
         ["group", "i", "j"],
+        pairs,
     )
     return (
         tiles.withColumn("x", F.explode("xs"))

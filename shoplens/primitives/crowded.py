@@ -12,28 +12,31 @@ LANE_SIZE = 16
 
 
 def split_by_size(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """Split rows into those whose ``key`` has at most ``limit`` rows, and the distinct others if there are any."""
-    crowded = _crowded_keys(rows, key, limit)
+    """Split rows into those whose ``key`` has at most ``limit`` rows, and the others if there are any."""
+    crowded = materialize(_crowded_keys(rows, key, limit))
     if crowded.isEmpty():
         return rows, None
-    return lookup(rows, crowded, key, "anti"), materialize(lookup(rows, crowded, key, "semi").distinct())
+    return lookup(rows, crowded, key, "anti"), lookup(rows, crowded, key, "semi")
 
 
-def fan_out(rows: DataFrame, table: DataFrame, key: str, lane_size: int = LANE_SIZE) -> DataFrame:
-    """Join ``rows`` to a ``table`` in which a key may have very many rows too.
+def fan_out(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", lane_size: int = LANE_SIZE) -> DataFrame:
+    """Join ``rows``, ``inner`` or ``left``, to a ``table`` in which a key may have very many rows too.
 
     Adaptive execution sizes tasks by what they read, and so overlooks a key that multiplies. The table's rows of such
     a key are salted into lanes of about ``lane_size``, and each of its other rows is sent to every lane.
     """
     crowded = _crowded_keys(table, key, lane_size)
     if crowded.isEmpty():
-        return lookup(rows, table, key)
+        return lookup(rows, table, key, how)
+    crowded = materialize(crowded)
     lanes = F.coalesce(F.ceil(F.col("_rows") / lane_size), F.lit(1))
     copied = lookup(rows, crowded, key, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     salted = lookup(table, crowded, key, "left").withColumn("_lane", F.pmod(F.xxhash64(*table.columns), lanes))
-    return lookup(copied.drop("_rows"), salted.drop("_rows"), [key, "_lane"]).drop("_lane")
+    joined = lookup(copied, salted.withColumnRenamed("_rows", "_met"), [key, "_lane"], how)
+    # A lane that the hash left empty must not make a row look unmatched.
+    return joined.where(F.col("_rows").isNull() | F.col("_met").isNotNull()).drop("_lane", "_rows", "_met")
 
 
 def _crowded_keys(rows: DataFrame, key: str, limit: int) -> DataFrame:
     sizes = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows"))
-    return materialize(sizes.where(F.col("_rows") > limit))
+    return sizes.where(F.col("_rows") > limit)

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.primitives.cooccurrence import BLOCK_SIZE, Cooccurrence, ordinary_pairs
-from shoplens.primitives.crowded import split_by_size
+from shoplens.primitives.cooccurrence import BLOCK_SIZE, Cooccurrence, split_groups
 from shoplens.primitives.joins import both_ways, lookup, union_all
 from shoplens.sources.workspace import materialize
 
@@ -39,8 +38,8 @@ def frequent_occurrences(
 
 
 def _pair_occurrences(members: DataFrame, min_groups: int, block_size: int) -> DataFrame:
-    ordinary, large = split_by_size(members, "group", block_size)
-    frequent = Cooccurrence(ordinary_pairs(ordinary), large, block_size).pairs(min_groups)
+    ordinary, large = split_groups(members, block_size)
+    frequent = Cooccurrence(ordinary, large, block_size).pairs(min_groups)
     links = materialize(both_ways(frequent.drop("shared"), "item", "other"))
     degrees = links.groupBy("item").agg(F.count("*").alias("degree"))
     entry = F.struct("degree", "item", *(column for column in members.columns if column not in ("group", "item")))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_HASHES = 1_000_000
+PAIRS_PER_TASK = 20_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,13 +26,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.withColumns(extra).join(table.withColumns(extra), [*keys, *extra], how).drop(*extra)
 
 
-def join_tiles(left: DataFrame, right: DataFrame, tile: Sequence[str]) -> DataFrame:
-    """Join two sides that were cut into tiles of bounded size, each of which yields far more rows than it reads.
+def join_tiles(left: DataFrame, right: DataFrame, tile: Sequence[str], pairs: int) -> DataFrame:
+    """Join two sides that were cut into tiles of bounded size, which together yield about ``pairs`` rows.
 
-    The number of partitions is pinned, since adaptive execution sizes tasks by their input and would pack all the
-    tiles into a few. The join never broadcasts, since size estimates ignore the copies that tiling makes.
+    The number of partitions follows that output, since adaptive execution sizes tasks by their input and would pack
+    all the tiles into a few. The join never broadcasts, since size estimates ignore the copies that tiling makes.
     """
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), pairs // PAIRS_PER_TASK)
     return left.repartition(partitions, *tile).join(right.repartition(partitions, *tile).hint("merge"), list(tile))
 
 

@@ -112,8 +112,8 @@ def with_previous(
 ) -> DataFrame:
     """Add the column ``name`` with the ``value`` of the row before, in the order of a group: a ``lag`` for any size.
 
-    A group of up to ``max_sorted`` rows is sorted in one task. A larger one loses its copies and is :func:`numbered`
-    across tasks. ``order`` must tell all different rows of a group apart.
+    A group of up to ``max_sorted`` rows is sorted in one task. A larger one is :func:`numbered` across tasks, with
+    the same result. ``order`` must tell all different rows of a group apart.
     """
     ordinary, large = split_by_size(rows, by, max_sorted)
     lagged = ordinary.withColumn(name, F.lag(value).over(Window.partitionBy(by).orderBy(*order)))

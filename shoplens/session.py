@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -35,5 +36,5 @@ def side_by_side(spark: SparkSession, action: Callable[[Key], Result], keys: Ite
     Every action runs to its end before the first failure is raised.
     """
     with ThreadPoolExecutor() as pool:
-        running = {key: pool.submit(inheritable_thread_target(spark)(action), key) for key in keys}
+        running = {key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), key) for key in keys}
     return {key: future.result() for key, future in running.items()}

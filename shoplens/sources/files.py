@@ -43,6 +43,10 @@ class Location:
         """Return the number of bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        """Return the number of files below this folder."""
+        return self._files.getContentSummary(self._path).getFileCount()
+
     def names(self) -> list[str]:
         """List a folder in name order, without the entries that Spark treats as hidden."""
         if not self.exists():
@@ -113,5 +117,8 @@ class CommitLog:
         return int(names[-1].removesuffix(".json")), (self.folder / names[-1]).read_json()
 
     def add(self, content: Any, after: int) -> None:
-        """Add the document that follows number ``after``. Fails if another writer has added it meanwhile."""
+        """Add the document that follows number ``after``, unless it exists already.
+
+        This is no lock. Where a rename replaces its target, two writers that add at the same instant can both succeed.
+        """
         (self.folder / f"{after + 1:010d}.json").create_json(content)

@@ -54,7 +54,7 @@ class StoredTable:
         return F.coalesce(F.expr(self.partition_by or "null").cast("string"), F.lit(_NULL_PARTITION))
 
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
-        """Count the ``rows`` that fall into each partition. The calendar bounds how many are collected."""
+        """Count the ``rows`` that fall into each partition. ``partition_by`` bounds how many are collected."""
         return dict(rows.groupBy(self.partition()).count().collect())
 
     def conformed(self, rows: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ class Snapshot:
         self._write(table, rows)
 
     def commit(self) -> None:
-        """Show all changes to readers at once. Fails if another writer has committed since this snapshot was taken."""
+        """Show all changes to readers at once. There must be one writer; a snapshot that is out of date is refused."""
         self._log.add(self._tables, after=self._version)
         self._version += 1
 

@@ -11,6 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.session import side_by_side
 from shoplens.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -42,7 +43,7 @@ def scratch_path(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the intermediate results that this thread stores within the block, so that an endless job leaves none."""
+    """Free the intermediate results stored within the block, so that an endless job leaves none."""
     with _passing_folder(spark) as folder:
         outer = _scope_folder.set(folder.path)
         try:
@@ -59,6 +60,11 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return _store(rows, scratch_path(rows.sparkSession), compression)
 
 
+def materialize_together(spark: SparkSession, *builders: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Build and materialize independent results side by side."""
+    return list(side_by_side(spark, lambda build: materialize(build()), builders).values())
+
+
 def condense(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize the result of ``build``, and free all that it stored on the way."""
     path = scratch_path(spark)

@@ -6,62 +6,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.incremental.base import MaintainedTable
-from shoplens.operators.baskets import basket_lines, basket_partners
-from shoplens.primitives.cooccurrence import BLOCK_SIZE, Cooccurrence, ordinary_pairs, sum_pairs
-from shoplens.primitives.joins import lookup
+from shoplens.operators.baskets import basket_lines
+from shoplens.primitives.cooccurrence import BLOCK_SIZE, gained_pairs, sum_pairs
+from shoplens.primitives.joins import both_ways, lookup, union_all
+from shoplens.primitives.ordering import top_k
 from shoplens.sources.store import Snapshot, StoredTable, updating
 from shoplens.sources.workspace import materialize
 
-
-def _added_up(counts: DataFrame) -> DataFrame:
-    return sum_pairs(counts).where(F.col("shared") != 0)
-
-
-_ITEMS = StoredTable("basket_items", "group bigint, item bigint")
-_LARGE = StoredTable("large_basket_items", "group bigint, item bigint")
-_COUNTS = StoredTable("pair_counts", "a bigint, b bigint, shared bigint", combine=_added_up)
+# Basket ids tend to rise with time. Dealt by ranges, a batch's baskets then fall into few of the 16 buckets.
+_ITEMS = StoredTable("basket_items", "group bigint, item bigint", "pmod(shiftright(`group`, 20), 16)")
+_COUNTS = StoredTable("pair_counts", "a bigint, b bigint, shared bigint", combine=sum_pairs)
+_PARTNERS = "base_product bigint, recommended_product bigint, pair_count bigint, rank int"
 
 
 class BasketPartners(MaintainedTable):
     """The result of :func:`shoplens.operators.baskets.frequent_pairs` over all lines so far.
 
-    A batch changes the stored pair counts by the pairs of its baskets as they are now, less those that they had
-    before. A basket that outgrows ``block_size`` has its pairs taken back and is kept as a list of items, which the
-    ranking counts in exactly.
+    A batch adds the pairs that its new items form to the stored counts, for baskets of any size. Counts only grow,
+    so a product's best partners are among its stored ones and those whose count has just changed. Only these are
+    ranked again.
     """
 
     def __init__(self, spark: SparkSession, path: str, top_k: int = 5, block_size: int = BLOCK_SIZE) -> None:
         super().__init__(spark, path)
         self._top_k = top_k
         self._block_size = block_size
+        self._partners = StoredTable("partners", _PARTNERS, combine=self._best)
 
     def apply(self, batch: DataFrame) -> None:
-        was_large, is_large = F.col("size_before") > self._block_size, F.col("size") > self._block_size
         with updating(self.spark, self.path) as tables:
-            items = _grown_baskets(basket_lines(batch).toDF("group", "item"), tables.read(_ITEMS))
-            gained = ordinary_pairs(items.where(~is_large))
-            lost = ordinary_pairs(items.where(~was_large & F.col("known"))).withColumn("shared", -F.col("shared"))
-            tables.merge(_COUNTS, gained.unionByName(lost))
-            tables.append(_ITEMS, items.where(~F.col("known")))
-            tables.append(_LARGE, items.where(is_large & ~(was_large & F.col("known"))))
+            items = materialize(_touched_baskets(basket_lines(batch).toDF("group", "item"), tables))
+            gained = materialize(sum_pairs(gained_pairs(items, self._block_size)))
+            totals = sum_pairs(tables.read(_COUNTS).join(gained, ["a", "b"], "semi").unionByName(gained))
+            changed = both_ways(totals, "base_product", "recommended_product")
+            tables.merge(self._partners, changed.withColumnRenamed("shared", "pair_count"))
+            tables.merge(_COUNTS, gained)
+            tables.append(_ITEMS, items.where("new"))
 
     def read(self) -> DataFrame:
-        tables = Snapshot(self.spark, self.path)
-        large = tables.read(_LARGE) if tables.partitions(_LARGE) else None
-        return basket_partners(Cooccurrence(tables.read(_COUNTS), large, self._block_size), self._top_k)
+        return Snapshot(self.spark, self.path).read(self._partners)
+
+    def pair_counts(self) -> DataFrame:
+        """Return the stored result of :func:`shoplens.operators.baskets.pair_counts` over all lines so far."""
+        return Snapshot(self.spark, self.path).read(_COUNTS).toDF("prod_a", "prod_b", "pair_count")
 
+    def _best(self, partners: DataFrame) -> DataFrame:
+        latest = partners.groupBy("base_product", "recommended_product").agg(F.max("pair_count").alias("pair_count"))
+        return top_k(latest, ["base_product"], [F.desc("pair_count"), "recommended_product"], self._top_k)
 
-def _grown_baskets(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """All items of the baskets that gain one, whether each was ``known``, and the basket's old and new size."""
-    # Basket ids tend to rise with time, so their range lets Parquet statistics skip most of the history.
-    lowest, highest = arrived.agg(F.min("group"), F.max("group")).first()
-    nearby = stored.where(F.col("group").between(F.lit(lowest), F.lit(highest)))
-    earlier = lookup(nearby, arrived.select("group").distinct(), "group", "semi")
-    items = (
-        earlier.withColumn("known", F.lit(True))
-        .unionByName(arrived.withColumn("known", F.lit(False)))
-        .groupBy("group", "item")
-        .agg(F.bool_or("known").alias("known"))
-    )
-    sizes = items.groupBy("group").agg(F.count("*").alias("size"), F.count_if("known").alias("size_before"))
-    return materialize(lookup(items, sizes.where(F.col("size") > F.col("size_before")), "group"))
+
+def _touched_baskets(arrived: DataFrame, tables: Snapshot) -> DataFrame:
+    """All items of the baskets that have a line in the batch, and whether each is ``new``.
+
+    Each bucket is read for its own range of ids, which lets Parquet statistics skip the history. A stray id widens
+    only the range of its bucket.
+    """
+    spans = arrived.groupBy(_ITEMS.partition()).agg(F.min("group"), F.max("group")).collect()
+    nearby = [tables.read(_ITEMS, [bucket]).where(F.col("group").between(low, high)) for bucket, low, high in spans]
+    earlier = lookup(union_all(nearby or [arrived]), arrived.select("group").distinct(), "group", "semi")
+    marked = earlier.withColumn("new", F.lit(False)).unionByName(arrived.withColumn("new", F.lit(True)))
+    return marked.groupBy("group", "item").agg(F.bool_and("new").alias("new"))

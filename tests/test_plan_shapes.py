@@ -4,8 +4,10 @@ import re
 
 import pytest
 
-from shoplens.operators import baskets, browsing_offers, lifetime_value, products, sessions, trends
+from shoplens.operators import baskets, browsing_offers, lifetime_value, products, segments, sessions, trends
+from shoplens.operators.pair_offers import customer_products, recommend_from_pairs
 from shoplens.plans.shop import REPORTING_DAY, Shop
+from shoplens.primitives import joins
 from tests.comparing import final_plan
 
 
@@ -56,3 +58,25 @@ def test_browsing_offers_leave_their_tiles_without_another_shuffle(shop):
 def test_lifetime_value_forces_no_broadcast_and_runs_no_python(shop):
     plan = final_plan(lifetime_value.customer_lifetime_value(*map(shop.clean, ("purchases", "products", "customers"))))
     assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan)
+
+
+def test_offers_and_values_take_few_shuffles_cleaning_included(shop):
+    customers, catalogue, purchases = map(shop.clean, ("customers", "products", "purchases"))
+    results = {
+        "browsing offers": browsing_offers.recommend_from_browsing(shop.raw("browsing"), catalogue, purchases),
+        "pair offers": recommend_from_pairs(customer_products(purchases), baskets.frequent_pairs(purchases), catalogue),
+        "lifetime value": lifetime_value.customer_lifetime_value(purchases, catalogue, customers),
+        "segments": segments.customer_segmentation(customers, purchases, catalogue),
+        "best sellers": products.top_products(purchases, catalogue),
+    }
+    counts = {name: len(re.findall(r"- Exchange ", final_plan(result))) for name, result in results.items()}
+    assert counts == {"browsing offers": 12, "pair offers": 4, "lifetime value": 9, "segments": 10, "best sellers": 5}
+
+
+def test_the_tasks_that_make_browsing_offers_grow_with_their_number(frame, monkeypatch):
+    monkeypatch.setattr(joins, "PAIRS_PER_TASK", 100)
+    interests = frame("customer_id bigint, category string", [(key, "tea") for key in range(60)])
+    schema = "category string, product_id bigint, product_name string, times_bought bigint"
+    candidates = frame(schema, [("tea", key, "leaf", 1) for key in range(50)])
+    offers = browsing_offers.offer_categories(interests, candidates, shelf_size=5, lane_size=5)
+    assert offers.rdd.getNumPartitions() == 30 and offers.count() == 3000

@@ -106,7 +106,7 @@ def test_cumulative_counts_collapse_ties(skewed, as_if_large):
 
 @pytest.mark.parametrize("max_sorted", [1, 100, 1000])
 def test_with_previous_equals_lag_whichever_groups_count_as_large(skewed, as_if_large, max_sorted):
-    rows = skewed.withColumn("amount", F.nullif("amount", F.lit(0)))
+    rows = skewed.union(skewed.where("position % 7 = 0")).withColumn("amount", F.nullif("amount", F.lit(0)))
     split = with_previous(rows, "key", ["position"], "amount", "before", max_sorted)
     assert bag(split) == bag(rows.select("*", F.lag("amount").over(Window.partitionBy("key").orderBy("position"))))
 
@@ -153,6 +153,11 @@ def test_fan_out_equals_a_join_and_spreads_a_key_that_is_hot_on_both_sides(skewe
     assert max(tasks.values()) < tasks.total() / 2
 
 
+def test_a_left_fan_out_invents_no_row_for_an_empty_lane(frame):
+    rows, table = frame("group bigint", [(1,), (2,), (3,), (None,)]), frame(MEMBERS, [(1, 5)] * 100 + [(2, None)])
+    assert bag(fan_out(rows, table, "group", "left")) == bag(rows.join(table, "group", "left"))
+
+
 @pytest.mark.parametrize("row_count", [MAX_BROADCAST_HASHES, MAX_BROADCAST_HASHES + 1])
 def test_unseen_rows_are_exact_also_where_hashes_are_equal(frame, row_count):
     rows = frame(MEMBERS, [(1, None), (None, 1), (None, 1), (None, None), (2, 2), (3, 3)])
