@@ -45,13 +45,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe the jobs")
 
-    folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("--data", required=True, help="folder with the tables, each as <table>.parquet")
-    folders.add_argument("--output", required=True, help="folder for the results")
-    dated = argparse.ArgumentParser(add_help=False, parents=[folders])
-    dated.add_argument("--as-of", type=date.fromisoformat, metavar="YYYY-MM-DD", help="the day to report on (today)")
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--data", required=True, help="folder with the tables, each as <table>.parquet")
+    common.add_argument("--output", required=True, help="folder for the results")
+    common.add_argument("--as-of", type=date.fromisoformat, metavar="YYYY-MM-DD", help="the day to report on (today)")
 
-    run = commands.add_parser("run", parents=[dated], help="run one job and store its result")
+    run = commands.add_parser("run", parents=[common], help="run one job and store its result")
     run.add_argument("job", help="a name from `shoplens list`")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a parameter of the job")
     run.set_defaults(prepare=_job)
@@ -60,11 +59,11 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("config", help="YAML or JSON file with paths and parameters")
     batch.set_defaults(prepare=_batch)
 
-    publish = commands.add_parser("publish", parents=[dated], help="build or resume a release, and publish it")
+    publish = commands.add_parser("publish", parents=[common], help="build or resume a release, and publish it")
     publish.add_argument("--release", required=True, help="a name for this run; use the same one to resume it")
     publish.set_defaults(prepare=_publish)
 
-    stream = commands.add_parser("stream", parents=[folders], help="apply newly arrived files to a stored table")
+    stream = commands.add_parser("stream", parents=[common], help="apply newly arrived files to a stored table")
     stream.add_argument("table", choices=LIVE_TABLES)
     stream.add_argument("--inbox", required=True, help="folder with a subfolder of Parquet files for each feed")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes' or the like")
@@ -111,9 +110,8 @@ def _publish(arguments: argparse.Namespace) -> Work:
 
 
 def _stream(arguments: argparse.Namespace) -> Work:
-    return lambda spark: keep_current(
-        arguments.table, Shop(spark, arguments.data), arguments.inbox, arguments.output, arguments.every
-    )
+    settings = arguments.inbox, arguments.output, arguments.every, arguments.as_of
+    return lambda spark: keep_current(arguments.table, Shop(spark, arguments.data), *settings)
 
 
 if __name__ == "__main__":

@@ -6,6 +6,7 @@ naming the same output folder; rows that both have seen count once.
 
 from __future__ import annotations
 
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from shoplens.incremental.base import MaintainedTable
 from shoplens.incremental.customer_table import CustomerTable
 from shoplens.incremental.lifetime_value import LifetimeValueTable
-from shoplens.plans.shop import Shop
+from shoplens.plans.shop import REPORTING_DAY, Shop
 from shoplens.sources.deliveries import read_arrivals
 from shoplens.sources.workspace import materialize
 from shoplens.streaming.basket_partners import BasketPartners
@@ -27,18 +28,19 @@ from shoplens.streaming.visits import Visits
 
 
 class LiveTable(NamedTuple):
-    """A kind of table, the feeds that change it, and the clean tables that it takes as fixed."""
+    """A kind of table, its feeds, the clean tables that it takes as fixed, and whether it has a reporting day."""
 
     kind: type[MaintainedTable]
     feeds: tuple[str, ...]
     fixed: tuple[str, ...] = ()
+    dated: bool = False
 
 
 LIVE_TABLES = {
     "view_archive": LiveTable(ViewArchive, ("browsing",)),
     "view_counts": LiveTable(ViewCounts, ("browsing",)),
     "customer_visits": LiveTable(Visits, ("browsing",)),
-    "recently_viewed": LiveTable(RecentlyViewed, ("browsing",)),
+    "recently_viewed": LiveTable(RecentlyViewed, ("browsing",), dated=True),
     "view_outcomes": LiveTable(ViewOutcomes, ("browsing", "purchases")),
     "basket_partners": LiveTable(BasketPartners, ("purchases",)),
     "monthly_best_sellers": LiveTable(MonthlyBestSellers, ("purchases",), ("products",)),
@@ -47,13 +49,17 @@ LIVE_TABLES = {
 }
 
 
-def keep_current(name: str, shop: Shop, inbox: str, output_dir: str, interval: str | None = None) -> DataFrame:
+def keep_current(
+    name: str, shop: Shop, inbox: str, output_dir: str, interval: str | None = None, as_of: date | None = REPORTING_DAY
+) -> DataFrame:
     """Apply the Parquet files that have arrived in ``<inbox>/<feed>`` since the last run, and return the table.
 
-    With an ``interval`` such as ``"5 minutes"``, go on doing so until the application is stopped.
+    With an ``interval`` such as ``"5 minutes"``, go on doing so until the application is stopped. ``as_of`` is
+    the reporting day, as in the backfill; None makes it the day of each batch.
     """
     live = LIVE_TABLES[name]
-    table = live.kind(shop.spark, f"{output_dir}/{name}", *(materialize(shop.clean(fixed)) for fixed in live.fixed))
+    fixed = [materialize(shop.clean(table)) for table in live.fixed]
+    table = live.kind(shop.spark, f"{output_dir}/{name}", *fixed, **({"as_of": as_of} if live.dated else {}))
     if isinstance(table, CustomerTable):
         table.start_from(shop.raw("customers"))
     feeds = [read_arrivals(shop.spark, f"{inbox}/{feed}", feed) for feed in live.feeds]

@@ -10,7 +10,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.functions.dates import day_of
 from shoplens.plans.shop import REPORTING_DAY, Shop, quarter_to
 from shoplens.sources.deliveries import Deliveries
 from shoplens.sources.parquet import save_dataset
@@ -60,8 +59,8 @@ def stream_recently_viewed(
 ) -> DataFrame:
     """Keep each customer's five most recently viewed products current, ignoring views dated in the future."""
     views = Deliveries(spark, data_dir, "browsing", batches)
-    lists = RecentlyViewed(spark, f"{output_folder(spark, output_dir)}/recently_viewed")
-    replay(views.stream().where(day_of("view_timestamp") <= as_of), lists, views)
+    lists = RecentlyViewed(spark, f"{output_folder(spark, output_dir)}/recently_viewed", as_of=as_of)
+    replay(views.stream(), lists, views)
     return lists.read()
 
 

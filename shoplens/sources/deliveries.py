@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-import bisect
-import itertools
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.numbers import whole_division
+from shoplens.primitives.ordering import running_totals
 from shoplens.sources.files import Location
 from shoplens.sources.parquet import read_table
 from shoplens.sources.schemas import schema_of
 from shoplens.sources.workspace import scratch_path
 
 
-def read_arrivals(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Stream the Parquet files of a table, with its declared schema, as they appear anywhere below ``path``."""
-    # By default the file source skips a file that is a week older than the newest it has seen.
-    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+def read_arrivals(spark: SparkSession, path: str, table: str, max_age_days: int = 90) -> DataFrame:
+    """Stream the Parquet files of a table, with its declared schema, as they appear anywhere below ``path``.
+
+    The stream remembers the names of the files written within ``max_age_days`` of the newest, and skips older ones.
+    This is the age of a file, not of its rows, which may be any age.
+    """
+    options = {"recursiveFileLookup": "true", "maxFileAge": f"{max_age_days}d"}
     return spark.readStream.schema(schema_of(table)).options(**options).parquet(path)
 
 
@@ -57,14 +59,12 @@ class Deliveries:
 
 
 def _delivery_number(rows: DataFrame, count: int) -> Column:
-    """Number equally long runs of a table's rows, taking its files in name order. Collects a count per file."""
+    """Number equally long runs of a table's rows, taking its files in name order. Collects where each run begins."""
     file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
-    lengths = dict(sorted(rows.groupBy(file).count().collect()))
-    paths, starts = list(lengths), [0, *itertools.accumulate(lengths.values())]
+    files = running_totals(rows.groupBy(file.alias("file")).count(), ["file"], {"rows": F.col("count")})
+    first_row = whole_division(F.col("rows_total") * F.col("run"), F.lit(count)) - F.col("rows_so_far") + F.col("count")
+    runs = files.withColumn("run", F.explode(F.sequence(F.lit(1), F.lit(count))))
     number = F.lit(0)
-    for delivery in range(1, count if paths else 1):
-        first_row = starts[-1] * delivery // count
-        place = bisect.bisect_right(starts, first_row) - 1
-        has_begun = (file > paths[place]) | ((file == paths[place]) & (row >= first_row - starts[place]))
-        number += has_begun.cast("int")
+    for path, start in runs.where(first_row.between(0, F.col("count") - 1)).select("file", first_row).collect():
+        number += ((file > path) | ((file == path) & (row >= start))).cast("int")
     return number

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.dates import day_of
 from shoplens.functions.nulls import present
 from shoplens.incremental.base import MaintainedTable
 from shoplens.primitives.ordering import top_k
@@ -16,16 +19,19 @@ _LISTS = "customer_id bigint, rank int, product_id bigint, last_view timestamp_n
 class RecentlyViewed(MaintainedTable):
     """The ``top_n`` distinct products that each customer viewed last.
 
-    The lists are all that is kept: a product that fell off one can only return through a newer view.
+    The lists are all that is kept: a product that fell off one can only return through a newer view. A view
+    dated after ``as_of``, by default the day of its batch, would displace real ones for good and is ignored.
     """
 
-    def __init__(self, spark: SparkSession, path: str, top_n: int = 5) -> None:
+    def __init__(self, spark: SparkSession, path: str, top_n: int = 5, as_of: date | None = None) -> None:
         super().__init__(spark, path)
         self._top_n = top_n
+        self._as_of = as_of
         self._lists = StoredTable("lists", _LISTS, combine=self._most_recent)
 
     def apply(self, batch: DataFrame) -> None:
-        views = batch.where(present("customer_id", "product_id", "view_timestamp"))
+        has_happened = day_of("view_timestamp") <= (self._as_of or date.today())
+        views = batch.where(present("customer_id", "product_id") & has_happened)
         with updating(self.spark, self.path) as tables:
             tables.merge(self._lists, views.withColumnRenamed("view_timestamp", "last_view"))
 

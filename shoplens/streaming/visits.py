@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import duration
+from shoplens.functions.dates import day_of, duration
 from shoplens.functions.nulls import present
 from shoplens.incremental.base import MaintainedTable
 from shoplens.operators.sessions import VISIT_GAP_MINUTES, customer_visits
@@ -15,14 +15,15 @@ from shoplens.sources.store import Snapshot, StoredTable, by_calendar, updating
 from shoplens.sources.workspace import materialize
 
 _VISITS = "customer_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, views bigint, num_products bigint"
+_CUSTOMER_DAY = ["customer_id", "day"]
 
 
 class Visits(MaintainedTable):
     """The result of :func:`shoplens.operators.sessions.customer_visits` over all distinct views so far.
 
-    A late view can extend a stored visit or unite two. So a batch reopens, for each of its customers, the stretch of
-    time from their first new view to their last, widened to the whole of every visit within a gap of it. Only the
-    stored views of these stretches are grouped again.
+    A late view can extend a stored visit or unite two. So it reopens its customer's visits on the days within a gap
+    of it, and only their views are grouped again. A visit is stored under each day that it touches, so that it is
+    found without looking into other partitions, and a misdated view leaves these alone.
     """
 
     def __init__(
@@ -31,39 +32,47 @@ class Visits(MaintainedTable):
         super().__init__(spark, path)
         self._gap_minutes = gap_minutes
         self._views = StoredTable("views", schema_of("browsing"), by_calendar("view_timestamp", grain))
-        self._visits = StoredTable("visits", _VISITS, by_calendar("ended_at", grain))
+        self._visits = StoredTable("visits", f"{_VISITS}, day date", by_calendar("day", grain))
 
     def apply(self, batch: DataFrame) -> None:
         with updating(self.spark, self.path) as tables:
             fresh = tables.append_unseen(self._views, batch.where(present("customer_id", "view_timestamp")))
-            stretches = materialize(self._stretches(tables, fresh))
-            affected = self._partitions_since(tables, stretches, F.col("opens"))
+            reopened = materialize(self._reopened_days(tables, fresh))
+            # Both tables name their partitions alike.
+            affected = self._visits.partitions_of(reopened)
 
-            views = lookup(tables.read(self._views, affected), stretches, "customer_id")
-            regrouped = customer_visits(views.where(_in_stretch("view_timestamp")), self._gap_minutes)
-            stored = lookup(tables.read(self._visits, affected), stretches, "customer_id", "left")
-            untouched = stored.where(~_in_stretch("ended_at")).select(regrouped.columns)
+            dated = tables.read(self._views, affected).withColumn("day", day_of("view_timestamp"))
+            views = lookup(dated, reopened, _CUSTOMER_DAY).where(_is_reopened("view_timestamp"))
+            regrouped = _by_day(customer_visits(views, self._gap_minutes))
+            stored = tables.read(self._visits, affected).join(reopened, _CUSTOMER_DAY, "left")
+            untouched = stored.where(~_is_reopened("started_at")).select(regrouped.columns)
             tables.replace(self._visits, affected, untouched.unionByName(regrouped))
 
     def read(self) -> DataFrame:
-        return Snapshot(self.spark, self.path).read(self._visits)
+        visits = Snapshot(self.spark, self.path).read(self._visits)
+        return visits.where(F.col("day") == day_of("started_at")).drop("day")
 
-    def _stretches(self, tables: Snapshot, fresh: DataFrame) -> DataFrame:
-        gap = duration(self._gap_minutes)
-        spans = fresh.groupBy("customer_id").agg(
-            F.min("view_timestamp").alias("first"), F.max("view_timestamp").alias("last")
+    def _reopened_days(self, tables: Snapshot, fresh: DataFrame) -> DataFrame:
+        """A customer's days that are reopened as a ``whole``, or for the ``spans`` of visits that reach into them."""
+        moment, gap = F.col("view_timestamp"), duration(self._gap_minutes)
+        near = fresh.select("customer_id", _each_day(moment - gap, moment + gap).alias("day")).distinct()
+        visits = tables.read(self._visits, self._visits.partitions_of(near)).join(near, _CUSTOMER_DAY, "semi")
+        spans = _by_day(visits.select("customer_id", "started_at", "ended_at").distinct())
+        return (
+            spans.unionByName(near.withColumn("whole", F.lit(True)), allowMissingColumns=True)
+            .groupBy(_CUSTOMER_DAY)
+            .agg(F.bool_or("whole").alias("whole"), F.collect_list(F.struct("started_at", "ended_at")).alias("spans"))
         )
-        recent = tables.read(self._visits, self._partitions_since(tables, fresh, F.col("view_timestamp") - gap))
-        near = (F.col("ended_at") >= F.col("first") - gap) & (F.col("started_at") <= F.col("last") + gap)
-        reopened = lookup(recent, spans, "customer_id").where(near).select("customer_id", "started_at", "ended_at")
-        widened = spans.union(reopened).groupBy("customer_id")
-        return widened.agg(F.min("first").alias("opens"), F.max("last").alias("closes"))
 
-    def _partitions_since(self, tables: Snapshot, rows: DataFrame, moment: Column) -> list[str]:
-        """The partitions, named alike in both tables, from that of the earliest ``moment`` in ``rows`` on."""
-        reached = self._views.partitions_of(rows.select(moment.alias("view_timestamp")))
-        return [partition for partition in tables.partitions(self._views) if reached and partition >= min(reached)]
 
+def _by_day(visits: DataFrame) -> DataFrame:
+    return visits.withColumn("day", _each_day("started_at", "ended_at"))
 
-def _in_stretch(moment: str) -> Column:
-    return F.col(moment).between(F.col("opens"), F.col("closes")).eqNullSafe(True)
+
+def _each_day(first: Column | str, last: Column | str) -> Column:
+    return F.explode(F.sequence(day_of(first), day_of(last)))
+
+
+def _is_reopened(moment: str) -> Column:
+    in_span = F.exists("spans", lambda span: F.col(moment).between(span["started_at"], span["ended_at"]))
+    return (F.col("whole") | in_span).eqNullSafe(True)
