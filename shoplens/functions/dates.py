@@ -45,6 +45,11 @@ class Period:
         """The equally long period just before this one."""
         return Period.days_ending(self.eve, self.days)
 
+    def previous_months(self) -> Period:
+        """As many calendar months as this period touches, up to its eve: for a quarter, the quarter before."""
+        months = 12 * (self.last.year - self.first.year) + self.last.month - self.first.month + 1
+        return Period.months_ending(self.eve, months)
+
     def holds(self, moment: Column | str) -> Column:
         """Whether a date or time lies in the period. Spark pushes this down to a scan as a range."""
         return day_of(moment).between(self.first, self.last)

@@ -65,12 +65,13 @@ def cohort_value_curves(customers: DataFrame, purchases: DataFrame, products: Da
 
 
 def value_tier_migration(purchases: DataFrame, products: DataFrame, period: Period, tiers: int = 5) -> DataFrame:
-    """Count the customers who moved from each spending tier in the period before to each one in ``period``.
+    """Count the customers who moved from each spending tier in the months before to each one in ``period``.
 
-    The buyers of a period fall into ``tiers`` equal parts, with 1 spending least; tier 0 bought nothing in it.
+    Both spans have equally many calendar months. The buyers of each fall into ``tiers`` equal parts, with 1 spending
+    least; tier 0 bought nothing in it.
     """
     is_after = period.holds("purchase_date")
-    both = Period(period.previous().first, period.last)
+    both = Period(period.previous_months().first, period.last)
     lines = purchases.where(present("customer_id") & both.holds("purchase_date"))
     spending = materialize(
         line_sales(lines, products)

@@ -73,8 +73,9 @@ def price_change_impact(
     """Compare the units sold in the ``days`` after a price ``cut`` or ``rise`` with those before, per category.
 
     Only changes between positive prices count that have both spans within ``period`` and no other change within
-    ``days``. ``elasticity`` is the relative change in units over the mean relative change in price. It describes
-    what happened; seasons and promotions are not corrected for.
+    ``days``, not even the product's first. ``elasticity`` is the relative change in units over the mean relative
+    change in price. It describes what happened; seasons and promotions are not corrected for. ``elasticity_error``
+    is its standard error if units sell independently, and so the least uncertainty to assume.
     """
     lines = sold_lines(purchases).where(period.holds("purchase_date")).select(*PRODUCT_DAY, "quantity")
     timeline = Window.partitionBy("product_id").orderBy(F.unix_date("purchase_date"))
@@ -87,11 +88,13 @@ def price_change_impact(
             {
                 "before": F.sum("units").over(timeline.rangeBetween(-days, -1)),
                 "after": F.sum("units").over(timeline.rangeBetween(0, days - 1)),
-                "changes_nearby": F.count_if(old != new).over(timeline.rangeBetween(-days, days)),
+                "changes_nearby": F.count_if(~old.eqNullSafe(new)).over(timeline.rangeBetween(-days, days)),
             }
         )
         .where((old != new) & (F.least(old, new) > 0) & (F.col("changes_nearby") == 1) & observed)
     )
+    before, after = F.col("units_before").cast("double"), F.col("units_after").cast("double")
+    unit_change_error = F.sqrt(ratio(F.greatest(after, F.lit(1)) * (before + after), before**3))
     return (
         changes.join(main_categories(products), "product_id")
         .groupBy("category", F.when(new < old, "cut").otherwise("rise").alias("direction"))
@@ -103,6 +106,7 @@ def price_change_impact(
         )
         .withColumn("unit_change", ratio(F.col("units_after") - F.col("units_before"), "units_before"))
         .withColumn("elasticity", ratio("unit_change", "price_change"))
+        .withColumn("elasticity_error", ratio(unit_change_error, F.abs("price_change")))
     )
 
 

@@ -81,7 +81,7 @@ changes AS (
     SELECT product_id, changed_at::DATE + (changed_at > changed_at::DATE)::INT AS day,
         last(price ORDER BY changed_at, change_id) AS new_price,
         lag(new_price) OVER (PARTITION BY product_id ORDER BY day) AS old_price
-    FROM price_changes WHERE price IS NOT NULL GROUP BY product_id, day QUALIFY new_price <> old_price
+    FROM price_changes WHERE price IS NOT NULL GROUP BY product_id, day QUALIFY new_price IS DISTINCT FROM old_price
 ),
 measured AS (
     SELECT c.product_id, c.day, (new_price - old_price)::DOUBLE / old_price::DOUBLE AS step,
@@ -94,7 +94,9 @@ measured AS (
 )
 SELECT category, if(step < 0, 'cut', 'rise') AS direction, count(*) AS changes, avg(step) AS price_change,
     sum(earlier)::BIGINT AS units_before, sum(later)::BIGINT AS units_after,
-    (units_after - units_before) / nullif(units_before, 0) AS unit_change, unit_change / price_change AS elasticity
+    (units_after - units_before) / nullif(units_before, 0) AS unit_change, unit_change / price_change AS elasticity,
+    sqrt(greatest(units_after, 1) * (units_before + units_after)::DOUBLE / nullif(units_before, 0) ** 3)
+        / abs(price_change) AS elasticity_error
 FROM measured JOIN (SELECT product_id, min(category) AS category FROM products GROUP BY ALL) USING (product_id)
 GROUP BY category, direction
 """
