@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.graph.components import connected_components, relabel
 from shoplens.primitives.joins import both_ways, lookup, lookup_ends
-from shoplens.sources.workspace import materialize
+from shoplens.sources.workspace import materialize, rolling, scratch_scope
 
 
 class WeightedGraph:
@@ -35,14 +35,17 @@ class WeightedGraph:
         """
         grouping = self.nodes.withColumn("label", F.col("node"))
         contracted, reached = self._edges, -1.0
-        while True:
-            attempt = materialize(self._moved(materialize(relabel(grouping, self._mergers(contracted)))))
-            contracted = materialize(self._contracted(attempt))
-            gain = self._modularity_of(contracted) - reached
-            if gain > 0:
-                grouping, reached = attempt, reached + gain
-            if gain <= min_gain:
-                return self._connected(grouping)
+        spark = grouping.sparkSession
+        with rolling(spark) as keep_grouping, rolling(spark) as keep_graph:
+            while True:
+                with scratch_scope(spark):
+                    attempt = materialize(self._moved(materialize(relabel(grouping, self._mergers(contracted)))))
+                    contracted = keep_graph(self._contracted(attempt))
+                    gain = self._modularity_of(contracted) - reached
+                    if gain > 0:
+                        grouping, reached = keep_grouping(attempt), reached + gain
+                if gain <= min_gain:
+                    return self._connected(grouping)
 
     def _contracted(self, grouping: DataFrame) -> DataFrame:
         """The graph between groups; the weight within a group becomes an edge to itself."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import ratio
 from shoplens.primitives.joins import lookup
-from shoplens.sources.workspace import materialize
+from shoplens.sources.workspace import condense, materialize, rolling
 
 STEPS_PER_CYCLE = 6
 # Blending can stall on long chains. After this many cycles plain steps take over, which always converge.
@@ -31,6 +32,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     """
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError(f"need a damping between 0 and 1 and a positive tolerance, got {damping} and {tolerance}")
+    with rolling(edges.sparkSession) as advance:
+        return condense(edges.sparkSession, lambda: _iterate(edges, damping, tolerance, advance))
+
+
+def _iterate(
+    edges: DataFrame, damping: float, tolerance: float, advance: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     edges = materialize(edges)
     nodes = materialize(edges.select(F.explode(F.array("source", "target")).alias("node")).distinct())
     scores = nodes.withColumn("score", F.lit(1.0))
@@ -46,7 +54,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         history = scores.toDF("node", "step_0")
         for _ in range(STEPS_PER_CYCLE):
             history = _with_next_step(history, shares, damping)
-        history = materialize(history)
+        history = advance(history)
         weights = _calmest_blend(history, changes) if cycle < BLENDED_CYCLES else [0] * (STEPS_PER_CYCLE - 1) + [1]
         score = _blended(steps[1:], weights)
         largest_change, mean = history.agg(F.max(F.abs(_blended(changes, weights))), F.avg(score)).first()
