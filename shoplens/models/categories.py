@@ -1,4 +1,4 @@
-"""Guessing a product's category from the other products: by the words of its name and by its basket partners.
+"""Guessing a product's category from the other products: by the words of its name, its baskets and its price.
 
 A product's own category is taken out of every count that it sees. Agreement with the listed categories is
 therefore a leave-one-out accuracy, and a confident disagreement points to a wrong listing.
@@ -6,15 +6,15 @@ therefore a leave-one-out accuracy, and a confident disagreement points to a wro
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.nulls import present
 from shoplens.functions.numbers import ratio
 from shoplens.functions.text import distinct_words
-from shoplens.operators.baskets import frequent_pairs
+from shoplens.operators.baskets import basket_items
 from shoplens.operators.products import main_categories
-from shoplens.primitives.joins import lookup
+from shoplens.primitives.joins import lookup, union_all
 from shoplens.primitives.ordering import top_k
 from shoplens.sources.workspace import materialize
 
@@ -22,12 +22,13 @@ from shoplens.sources.workspace import materialize
 _VOTE = "decimal(18,15)"
 # The weight of "none of these", which keeps a lone weak vote from looking certain.
 _DOUBT = 0.1
+_PRICE_BANDS_PER_DOUBLING = 4
 
 
-def predict_categories(products: DataFrame, purchases: DataFrame, partners: int = 10) -> DataFrame:
+def predict_categories(products: DataFrame, purchases: DataFrame) -> DataFrame:
     """Return each product's ``listed_category``, the ``predicted_category`` and the ``confidence`` in that."""
     listed = materialize(main_categories(products).withColumnRenamed("category", "listed_category"))
-    votes = _name_votes(products, listed).unionByName(_partner_votes(frequent_pairs(purchases, partners), listed))
+    votes = union_all([_name_votes(products, listed), _basket_votes(purchases, listed), _price_votes(products, listed)])
     verdicts = (
         votes.groupBy("product_id", "category")
         .agg(F.sum(F.col("vote").cast(_VOTE)).alias("votes"))
@@ -49,22 +50,47 @@ def quality(predictions: DataFrame) -> DataFrame:
 
 
 def _name_votes(products: DataFrame, listed: DataFrame) -> DataFrame:
-    """Each word votes for its most common category among the other products, with the square of that one's share.
+    """Each word votes with the square of its share. The empty word, which all have, decides when nothing else does."""
+    word = F.explode(F.array_append(distinct_words(F.coalesce("product_name", F.lit(""))), ""))
+    return _squared(_leading_categories(products.select("product_id", word.alias("group")).distinct(), listed))
+
+
+def _price_votes(products: DataFrame, listed: DataFrame) -> DataFrame:
+    """The band of a product's highest positive price votes like a word."""
+    band = F.floor(F.log2(F.max("price")) * _PRICE_BANDS_PER_DOUBLING).alias("group")
+    return _squared(_leading_categories(products.where("price > 0").groupBy("product_id").agg(band), listed))
+
+
+def _basket_votes(purchases: DataFrame, listed: DataFrame) -> DataFrame:
+    """All baskets of a product share about one vote."""
+    leading = _leading_categories(basket_items(purchases).toDF("group", "product_id"), listed)
+    totals = F.sum(F.col("share").cast(_VOTE)).cast("double").alias("shares"), F.count("*").alias("baskets")
+    votes = materialize(leading.groupBy("product_id", "category").agg(*totals))
+    voters = votes.groupBy("product_id").agg(F.sum("baskets").alias("voters"))
+    vote = F.col("shares") / (F.col("voters") + 1)
+    return lookup(votes, voters, "product_id").select("product_id", "category", vote.alias("vote"))
+
+
+def _squared(leading: DataFrame) -> DataFrame:
+    return leading.select("product_id", "category", (F.col("share") ** 2).alias("vote"))
 
-    Taking one product out can only hand the lead to the runner-up, so a word's first two categories settle it
-    exactly. All products share the empty word, whose faint vote decides when nothing else does.
+
+def _leading_categories(members: DataFrame, listed: DataFrame) -> DataFrame:
+    """For each product of each ``group``, the most common ``category`` among all its others, and that one's ``share``.
+
+    Taking one product out can only hand the lead to the runner-up, so a group's first two categories settle it
+    exactly, and no group is paired however large it is.
     """
-    word = F.explode(F.array_append(distinct_words(F.coalesce("product_name", F.lit(""))), ""))
-    words = materialize(lookup(products.select("product_id", word.alias("word")).distinct(), listed, "product_id"))
+    members = materialize(lookup(members, listed, "product_id"))
     counts = (
-        words.where(present("listed_category"))
-        .groupBy("word", F.col("listed_category").alias("category"))
+        members.where(present("listed_category"))
+        .groupBy("group", F.col("listed_category").alias("category"))
         .agg(F.count("*").alias("uses"))
     )
     leading = (
-        top_k(counts, ["word"], [F.desc("uses"), "category"], 2)
-        .join(counts.groupBy("word").agg(F.sum("uses").alias("all_uses")), "word")
-        .groupBy("word", "all_uses")
+        top_k(counts, ["group"], [F.desc("uses"), "category"], 2)
+        .join(counts.groupBy("group").agg(F.sum("uses").alias("all_uses")), "group")
+        .groupBy("group", "all_uses")
         .agg(F.collect_list(F.struct("uses", "category")).alias("leaders"))
     )
     own = F.col("listed_category")
@@ -75,17 +101,8 @@ def _name_votes(products: DataFrame, listed: DataFrame) -> DataFrame:
 
     share = -F.col("best.negated") / (F.col("all_uses") - own.isNotNull().cast("int") + 1)
     return (
-        lookup(words, leading, "word")
+        lookup(members, leading, "group")
         .withColumn("best", F.array_min(F.transform("leaders", without_own)))
         .where(F.col("best.negated") < 0)
-        .select("product_id", "best.category", (share**2).alias("vote"))
-    )
-
-
-def _partner_votes(partners: DataFrame, listed: DataFrame) -> DataFrame:
-    """A product's nearest basket partners share about one vote, by the baskets that they have in common with it."""
-    known = listed.where(present("listed_category")).toDF("recommended_product", "category")
-    share = F.col("pair_count") / (F.sum("pair_count").over(Window.partitionBy("base_product")) + 1)
-    return lookup(partners, known, "recommended_product").select(
-        F.col("base_product").alias("product_id"), "category", share.alias("vote")
+        .select("product_id", "best.category", share.alias("share"))
     )

@@ -14,7 +14,13 @@ from shoplens.sources.workspace import materialize
 OUTLIER_DAYS = 3
 
 
-def forecast(purchases: DataFrame, products: DataFrame, horizon: Period, half_life_weeks: float = 4) -> DataFrame:
+def forecast(
+    purchases: DataFrame,
+    products: DataFrame,
+    horizon: Period,
+    half_life_weeks: float = 4,
+    outlier_days: int = OUTLIER_DAYS,
+) -> DataFrame:
     """Return ``forecast_units`` for each day of ``horizon`` and each category that sold before it.
 
     Only earlier sales enter the forecast. For comparison there are ``actual_units``, as far as known, and
@@ -28,7 +34,7 @@ def forecast(purchases: DataFrame, products: DataFrame, horizon: Period, half_li
         product_sales(lines, products.where(present("category")), "category", per=["purchase_date"])
         .groupBy("category", F.col("purchase_date").alias("day"))
         .agg(F.sum("units").alias("units"))
-        .withColumn("usual_units", F.least("units", F.nth_value("units", OUTLIER_DAYS + 1).over(all_days)))
+        .withColumn("usual_units", F.least("units", F.nth_value("units", outlier_days + 1).over(all_days)))
     )
     weekday_shares = _weekday_shares(daily.where(is_history))
 

@@ -16,6 +16,7 @@ from shoplens.functions.nulls import present
 from shoplens.functions.numbers import ratio
 from shoplens.models.linear import LinearModel
 from shoplens.operators.sales import line_sales, sold_lines
+from shoplens.primitives.joins import union_all
 from shoplens.sources.workspace import materialize
 
 CHURN_FEATURES = ("silence", "log_silence", "log_tenure", "log_latest", "log_recent", "log_earlier", "log_overdue")
@@ -29,9 +30,9 @@ def customer_days(purchases: DataFrame, products: DataFrame | None = None) -> Da
     return sales.groupBy("customer_id", "purchase_date").agg(F.sum("revenue").alias("revenue"))
 
 
-def train_churn(days: DataFrame, horizon: Period) -> LinearModel:
+def train_churn(days: DataFrame, horizon: Period, cut_offs: int = 1) -> LinearModel:
     """Learn the chance of buying nothing in ``horizon``, from the :func:`customer_days` before it."""
-    return LinearModel.fit(_examples(days, horizon), CHURN_FEATURES, "churned", logistic=True)
+    return LinearModel.fit(_examples(days, horizon, cut_offs), CHURN_FEATURES, "churned", logistic=True)
 
 
 def predict_churn(model: LinearModel, days: DataFrame, horizon: Period) -> DataFrame:
@@ -50,12 +51,12 @@ def churn_quality(predictions: DataFrame) -> DataFrame:
     )
 
 
-def train_future_value(days: DataFrame, horizon: Period) -> LinearModel:
+def train_future_value(days: DataFrame, horizon: Period, cut_offs: int = 1) -> LinearModel:
     """Learn the revenue in ``horizon``, from the priced :func:`customer_days` before it.
 
     Spending varies the more the higher it is, so heavy buyers are weighted down rather than left to decide the fit.
     """
-    examples = _examples(days, horizon)
+    examples = _examples(days, horizon, cut_offs)
     spent = F.greatest(F.col("past_revenue") + F.col("earlier_revenue"), F.lit(0))
     typical = examples.agg(F.avg(spent)).first()[0] or 1.0
     return LinearModel.fit(examples, VALUE_FEATURES, "actual_revenue", logistic=False, weight=1 / (1 + spent / typical))
@@ -83,8 +84,14 @@ def future_value_quality(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _examples(days: DataFrame, horizon: Period) -> DataFrame:
-    return materialize(_standing(days, horizon.previous()))
+def _examples(days: DataFrame, horizon: Period, cut_offs: int) -> DataFrame:
+    """The buyers as they stood before each of the ``cut_offs`` equally long periods that precede ``horizon``."""
+    if cut_offs < 1:
+        raise ValueError(f"a model needs at least one earlier cut-off, got {cut_offs}")
+    periods = [horizon]
+    for _ in range(cut_offs):
+        periods.append(periods[-1].previous())
+    return materialize(union_all(_standing(days, period) for period in periods[1:]))
 
 
 def _standing(days: DataFrame, horizon: Period) -> DataFrame:

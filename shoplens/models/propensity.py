@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import Period, day_of
+from shoplens.functions.dates import day_of
 from shoplens.functions.nulls import present
 from shoplens.models.evaluation import area_under_curve
 from shoplens.models.linear import LinearModel
@@ -16,8 +16,6 @@ from shoplens.operators.sales import sold_lines
 from shoplens.primitives.joins import lookup
 from shoplens.sources.workspace import materialize
 
-TRAINING_DAYS = 28
-
 _EVER = Window.unboundedPreceding
 
 # Features by whose activity they sum: the amount, and the first and last day relative to the view. Views count up to
@@ -45,20 +43,21 @@ _SUMS = {
 FEATURES = [feature for sums in _SUMS.values() for feature in sums]
 
 
-def training_period(known_until: date) -> Period:
-    """The latest views whose outcome is settled by ``known_until``."""
-    return Period.days_ending(known_until - timedelta(CONVERSION_DAYS), TRAINING_DAYS)
+def last_settled(known_until: date) -> date:
+    """The day of the latest views whose outcome is settled by ``known_until``."""
+    return known_until - timedelta(CONVERSION_DAYS)
 
 
-def view_examples(browsing: DataFrame, purchases: DataFrame, period: Period) -> DataFrame:
-    """Return a row per customer, product and ``view_date`` in a period, with ``views``, ``bought`` and the features.
+def view_examples(browsing: DataFrame, purchases: DataFrame, known_until: date) -> DataFrame:
+    """Return a row per customer, product and settled ``view_date``, with ``views``, ``bought`` and the features.
 
     Activity is reduced to days before any window runs over it, so the calendar bounds every window's partition.
     """
-    activity = materialize(_daily_activity(browsing, purchases, period.last + timedelta(CONVERSION_DAYS)))
+    activity = materialize(_daily_activity(browsing, purchases, known_until))
     view_date = F.date_from_unix_date("day_number")
     bought = (_sum(INTEREST, "sold", 0, CONVERSION_DAYS) > 0).alias("bought")
-    examples = activity.select("*", bought, *_features(*INTEREST)).where(period.holds(view_date) & (F.col("views") > 0))
+    settled_view = (view_date <= last_settled(known_until)) & (F.col("views") > 0)
+    examples = activity.select("*", bought, *_features(*INTEREST)).where(settled_view)
     for key in INTEREST:
         keys = [key, "day_number"]
         daily = activity.groupBy(keys).agg(F.sum("viewed").alias("viewed"), F.sum("sold").alias("sold"))
@@ -67,8 +66,8 @@ def view_examples(browsing: DataFrame, purchases: DataFrame, period: Period) ->
 
 
 def train(examples: DataFrame, known_until: date) -> LinearModel:
-    """Fit on stored examples, using nothing dated after ``known_until``."""
-    settled = examples.where(training_period(known_until).holds("view_date"))
+    """Fit on all stored examples that are settled, using nothing dated after ``known_until``."""
+    settled = examples.where(F.col("view_date") <= last_settled(known_until))
     return LinearModel.fit(settled, FEATURES, "bought", logistic=True)
 
 
