@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from shoplens.batch.config import BatchConfig, Parameters
 from shoplens.batch.datasets import DATASETS, control_totals, recipes, staged
 from shoplens.session import side_by_side
 from shoplens.sources.csv_feeds import read_feed
-from shoplens.sources.parquet import is_clean, read_checked, table_path, write_parquet
+from shoplens.sources.parquet import find_table, is_clean, read_checked, write_parquet
 from shoplens.sources.releases import Release, read_published
 from shoplens.sources.schemas import MAIN_TABLES
 from shoplens.sources.workspace import materialize
@@ -21,11 +21,16 @@ def run_batch(spark: SparkSession, config: BatchConfig) -> DataFrame:
     """Read and clean the four CSV feeds, replace the configured datasets, and return their stored control totals."""
     _check_names(config.outputs)
     raw = {table: read_feed(spark, path, table, config.csv_options) for table, path in config.inputs.items()}
-    # Each feed is parsed once; the datasets then read only the columns that they need.
-    tables = side_by_side(spark, lambda table: materialize(staged(table, raw[table])), raw)
-    build = recipes(tables, config.params)
-    stored = side_by_side(spark, lambda name: write_parquet(build[name](), config.outputs[name]), config.outputs)
-    return control_totals(stored)
+    return write_datasets(spark, raw, config.outputs, config.params)
+
+
+def write_datasets(
+    spark: SparkSession, raw: Mapping[str, DataFrame], outputs: Mapping[str, str], params: Parameters
+) -> DataFrame:
+    """Clean the four tables, replace the datasets at their ``outputs``, and return their stored control totals."""
+    # Each table is parsed and cleaned once; the datasets then read only the columns that they need.
+    build = recipes(side_by_side(spark, lambda table: materialize(staged(table, raw[table])), raw), params)
+    return control_totals(side_by_side(spark, lambda name: write_parquet(build[name](), outputs[name]), outputs))
 
 
 def build_release(
@@ -37,7 +42,8 @@ def build_release(
     a resumed run neither cleans again nor mixes in data that has arrived since.
     """
     _check_names(datasets)
-    raw = side_by_side(spark, lambda table: read_checked(spark, table_path(data_dir, table), table), MAIN_TABLES)
+    paths = {table: find_table(spark, data_dir, table) for table in MAIN_TABLES}
+    raw = side_by_side(spark, lambda table: read_checked(spark, paths[table], table), paths)
     release = Release(spark, path, name, {**asdict(params), "as_of": params.as_of.isoformat(), "data_dir": data_dir})
 
     def stage(table: str) -> DataFrame:

@@ -5,13 +5,17 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.batch.config import BatchConfig, Parameters
 from shoplens.batch.datasets import DATASETS
-from shoplens.batch.run import build_release, publish_release, run_batch
+from shoplens.batch.repair import repair
+from shoplens.batch.run import build_release, publish_release, run_batch, write_datasets
 from shoplens.plans.shop import REPORTING_DAY, Shop
+from shoplens.primitives.joins import union_all
 from shoplens.session import side_by_side
 from shoplens.sources.csv_feeds import RESTORED_OPTIONS, restore_feed
+from shoplens.sources.parquet import overlay, table_path, write_parquet
 from shoplens.sources.schemas import MAIN_TABLES
 from shoplens.sources.workspace import output_folder, scratch_path
 
@@ -37,3 +41,27 @@ def batch_resume_and_publish(
     folder, name, params = output_folder(spark, output_dir), f"release-{as_of}", Parameters(as_of)
     build_release(spark, data_dir, folder, name, params, DATASETS[:stop_after])
     return publish_release(spark, data_dir, folder, name, params)
+
+
+def repair_and_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORTING_DAY
+) -> DataFrame:
+    """Store repaired tables and what was set aside, then write the eight datasets from what remains.
+
+    The data folder ``repaired`` takes its products from the original one. Returns the datasets' control totals, and
+    for the repaired tables their rows and distinct customers.
+    """
+    source, folder = Shop(spark, data_dir), output_folder(spark, output_dir)
+    shop = Shop(spark, overlay(spark, f"{folder}/repaired", data_dir))
+    repaired, quarantined = repair({table: source.raw(table) for table in (*MAIN_TABLES, "customer_updates")}, as_of)
+    targets = {table_path(shop.data_dir, table): rows for table, rows in repaired.items()}
+    targets |= {table_path(f"{folder}/quarantine", table): rows for table, rows in quarantined.items()}
+    side_by_side(spark, lambda path: write_parquet(targets[path], path), targets)
+
+    def account(table: str) -> DataFrame:
+        figures = shop.raw(table).agg(F.lit(table), F.count("*"), F.count_distinct("customer_id"))
+        return figures.toDF("dataset", "row_count", "control_total")
+
+    outputs = {dataset: f"{folder}/{dataset}" for dataset in DATASETS}
+    totals = write_datasets(spark, {table: shop.raw(table) for table in MAIN_TABLES}, outputs, Parameters(as_of))
+    return union_all([totals, *map(account, repaired)])

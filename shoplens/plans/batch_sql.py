@@ -1,6 +1,6 @@
 """The results of :mod:`shoplens.plans.batch` in DuckDB SQL."""
 
-from shoplens.plans import customers_sql, offers_sql, products_sql, segments_sql
+from shoplens.plans import customers_sql, offers_sql, products_sql, quality_sql, segments_sql
 from shoplens.plans.loading_sql import PARSED_FEEDS
 
 _CENTS = "revenue_generated::DECIMAL(30, 2) * 100"
@@ -22,3 +22,25 @@ FROM ({rows})"""
 )
 
 BATCH_RUN = f"WITH {PARSED_FEEDS} {BATCH_RESUME_AND_PUBLISH}"
+
+_FORGET = "REPLACE (if(customer_id IN (FROM deleted), NULL, customer_id) AS customer_id)"
+
+REPAIR_AND_REPORT = f"""
+WITH {quality_sql.DELETED_ACCOUNTS},
+sound AS (FROM purchases EXCEPT SELECT * EXCLUDE (copies, reasons) FROM ({quality_sql.PURCHASE_QUARANTINE})),
+merged AS (SELECT * EXCLUDE (versions) FROM ({quality_sql.RESOLVE_CUSTOMER_CONFLICTS})),
+views AS (SELECT DISTINCT * FROM browsing),
+crawlers AS (
+    SELECT session_id FROM views WHERE view_timestamp NOT NULL
+    GROUP BY session_id, date_trunc('minute', view_timestamp) HAVING count(*) >= 20
+)
+FROM (
+    WITH customers AS (FROM merged ANTI JOIN deleted USING (customer_id)),
+    purchases AS (SELECT * {_FORGET} FROM sound),
+    browsing AS (SELECT * {_FORGET} FROM views ANTI JOIN crawlers USING (session_id))
+    {BATCH_RESUME_AND_PUBLISH}
+    UNION ALL SELECT 'customers', count(*), count(DISTINCT customer_id) FROM customers
+    UNION ALL SELECT 'purchases', count(*), count(DISTINCT customer_id) FROM purchases
+    UNION ALL SELECT 'browsing', count(*), count(DISTINCT customer_id) FROM browsing
+)
+"""

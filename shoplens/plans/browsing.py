@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.dates import Period
 from shoplens.graph.pagerank import pagerank
-from shoplens.operators import conversion, sessions
-from shoplens.plans.shop import REPORTING_DAY, Shop
+from shoplens.operators import conversion, engagement, sessions, stitching
+from shoplens.plans.shop import REPORTING_DAY, Shop, quarter_to
+from shoplens.sources.parquet import overlay, save_clean_table, save_dataset
+from shoplens.sources.workspace import materialize, output_folder
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +62,19 @@ def substitute_products(spark: SparkSession, data_dir: str, top_n: int = 3) -> D
     """Rank the three products of its category that are most often bought instead of each viewed product."""
     shop = Shop(spark, data_dir)
     return conversion.substitute_products(shop.raw("browsing"), shop.clean("purchases"), shop.raw("products"), top_n)
+
+
+def daily_engagement(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    """Count the daily, weekly and monthly active customers on every day of the quarter."""
+    shop = Shop(spark, data_dir)
+    return engagement.daily_engagement(shop.raw("purchases"), shop.raw("browsing"), quarter_to(as_of))
+
+
+def stitch_anonymous_views(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Credit signed-out views to the customer of their session, in the data folder ``stitched`` for the offer jobs."""
+    views, folder = materialize(Shop(spark, data_dir).clean("browsing")), output_folder(spark, output_dir)
+    repaired = overlay(spark, f"{folder}/stitched", data_dir)
+    stitched = save_dataset(stitching.stitch_anonymous_views(views), folder, "stitched_views")
+    resolved = stitched.withColumn("customer_id", stitched["resolved_customer_id"]).select(views.columns)
+    save_clean_table(resolved, repaired, "browsing")
+    return stitched

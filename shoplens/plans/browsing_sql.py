@@ -111,3 +111,31 @@ ANTI JOIN bought USING (customer_id, product_id, day)
 JOIN listed USING (product_id) JOIN chosen USING (customer_id, day, category)
 GROUP BY product_id, substitute QUALIFY rank <= 3
 """
+
+DAILY_ENGAGEMENT = """
+WITH activity AS (
+    SELECT customer_id, view_timestamp::DATE AS day, 'view' AS kind FROM browsing
+    UNION SELECT customer_id, purchase_date, 'sale' FROM purchases WHERE quantity > 0
+)
+SELECT activity_date,
+    count(DISTINCT customer_id) FILTER (day = activity_date AND kind = 'view') AS viewers,
+    count(DISTINCT customer_id) FILTER (day = activity_date AND kind = 'sale') AS buyers,
+    count(DISTINCT customer_id) FILTER (day = activity_date) AS daily_active,
+    count(DISTINCT customer_id) FILTER (day > activity_date - 7) AS weekly_active,
+    count(DISTINCT customer_id) AS monthly_active, daily_active / nullif(monthly_active, 0) AS stickiness
+FROM (SELECT DATE '2024-04-01' + range::INT AS activity_date FROM range(91))
+    LEFT JOIN activity ON day BETWEEN activity_date - 29 AND activity_date
+GROUP BY activity_date
+"""
+
+STITCH_ANONYMOUS_VIEWS = """
+SELECT v.*,
+    coalesce(v.customer_id, first(g.customer_id ORDER BY
+        abs(epoch_us(g.view_timestamp) - epoch_us(v.view_timestamp)), g.view_timestamp, g.customer_id
+    )) AS resolved_customer_id,
+    CASE WHEN v.customer_id NOT NULL THEN 'given' WHEN resolved_customer_id NOT NULL THEN 'stitched'
+        ELSE 'anonymous' END AS id_source
+FROM browsing v LEFT JOIN (FROM browsing WHERE customer_id NOT NULL AND view_timestamp NOT NULL) g
+    ON g.session_id = if(v.customer_id IS NULL AND v.view_timestamp NOT NULL, v.session_id, NULL)
+GROUP BY v.session_id, v.customer_id, v.product_id, v.view_timestamp
+"""

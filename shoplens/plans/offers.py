@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.functions.dates import day_of
+from shoplens.functions.nulls import present
+from shoplens.incremental.served_offers import ServedOffers
 from shoplens.operators import blended_offers, browsing_offers, pair_offers
 from shoplens.operators.baskets import frequent_pairs
 from shoplens.plans.shop import REPORTING_DAY, Shop, month_to
+from shoplens.session import side_by_side
 from shoplens.sources.parquet import save_dataset
+from shoplens.sources.workspace import materialize, output_folder
 
 
 def customer_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +64,19 @@ def blended_recommendations(spark: SparkSession, data_dir: str, output_dir: str
     return save_dataset(_blended_lists(Shop(spark, data_dir)), output_dir, "blended_recommendations")
 
 
+def offer_change_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORTING_DAY, days: int = 7
+) -> DataFrame:
+    """Store what changed in the blended lists over the last week, and bring the served lists up to date with it."""
+    shop, folder, last_run = Shop(spark, data_dir), output_folder(spark, output_dir), as_of - timedelta(days)
+    lists = side_by_side(spark, lambda day: materialize(_blended_lists(shop, day)), {last_run, as_of})
+    served = ServedOffers(spark, f"{folder}/served_offers")
+    served.load(lists[last_run])
+    changes = save_dataset(served.changes_to(lists[as_of]), folder, "offer_changes")
+    served.apply(changes, version=1)
+    return changes
+
+
 def offer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how much of the catalogue the blended lists show, and how far a few products dominate them."""
     shop = Shop(spark, data_dir)
@@ -75,7 +93,9 @@ def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [shop.raw("browsing"), shop.clean("products"), shop.clean("purchases")]
 
 
-def _blended_lists(shop: Shop) -> DataFrame:
-    return blended_offers.blended_recommendations(
-        shop.raw("customers"), shop.clean("products"), shop.clean("purchases"), shop.raw("browsing")
-    )
+def _blended_lists(shop: Shop, known_until: date | None = None) -> DataFrame:
+    purchases, browsing = shop.clean("purchases"), shop.raw("browsing")
+    if known_until:
+        purchases = purchases.where(~present("purchase_date") | (day_of("purchase_date") <= known_until))
+        browsing = browsing.where(~present("view_timestamp") | (day_of("view_timestamp") <= known_until))
+    return blended_offers.blended_recommendations(shop.raw("customers"), shop.clean("products"), purchases, browsing)

@@ -112,3 +112,20 @@ SELECT k, count(customer_id) AS num_customers, coalesce(sum(made), 0)::BIGINT AS
     coalesce(sum(found), 0)::BIGINT AS hits, avg((found > 0)::INT) AS hit_rate, avg(found / wanted) AS mean_recall
 FROM (SELECT unnest([1, 5, 10]) AS k) LEFT JOIN judged USING (k) GROUP BY k
 """
+
+_OLD_LISTS, _NEW_LISTS = (
+    f"""
+    WITH purchases AS (FROM main.purchases WHERE coalesce(purchase_date <= DATE '{day}', true)),
+    browsing AS (FROM main.browsing WHERE coalesce(view_timestamp::DATE <= DATE '{day}', true))
+    FROM ({BLENDED_RECOMMENDATIONS})"""
+    for day in ("2024-06-23", "2024-06-30")
+)
+
+OFFER_CHANGE_FEED = f"""
+WITH served AS ({_OLD_LISTS}), wanted AS ({_NEW_LISTS})
+SELECT customer_id, product_id,
+    CASE WHEN x.rank IS NULL THEN 'insert' WHEN y.rank IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+    x.rank AS old_rank, x.source AS old_source, y.rank AS new_rank, y.source AS new_source
+FROM served x FULL JOIN wanted y USING (customer_id, product_id)
+WHERE x.rank IS DISTINCT FROM y.rank OR x.source <> y.source
+"""

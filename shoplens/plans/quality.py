@@ -1,4 +1,8 @@
-"""Jobs that report, set aside or repair inconsistent data."""
+"""Jobs that report, set aside or repair inconsistent data.
+
+A repaired table is stored in a subfolder of ``output_dir`` that takes all other tables from ``data_dir``. Any job,
+also a further repair, can be given that subfolder as its data folder.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.nulls import present
-from shoplens.operators import accounts, erasure, quality, sessions
+from shoplens.operators import accounts, erasure, quality, reconciliation, sessions
 from shoplens.plans.shop import REPORTING_DAY, Shop, quarter_to
 from shoplens.primitives.joins import lookup, union_all
 from shoplens.session import side_by_side
 from shoplens.sources.csv_feeds import validate_lines
-from shoplens.sources.parquet import save_clean_table, save_dataset, table_path, write_parquet
+from shoplens.sources.parquet import overlay, save_clean_table, save_dataset, table_path, write_parquet
 from shoplens.sources.schemas import MAIN_TABLES
 from shoplens.sources.workspace import materialize, output_folder
 
@@ -29,13 +33,19 @@ def daily_feed_health(spark: SparkSession, data_dir: str, as_of: date = REPORTIN
     return quality.daily_feed_health(shop.raw("purchases"), shop.raw("browsing"), quarter_to(as_of), factor=factor)
 
 
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, month by month, how much of the raw purchases' value the reports drop, count once or multiply."""
+    shop = Shop(spark, data_dir)
+    return reconciliation.revenue_reconciliation(shop.raw("customers"), shop.raw("products"), shop.raw("purchases"))
+
+
 def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each feed's well-formed lines as a typed table, and set the others aside with a reason."""
+    """Store each feed's well-formed lines as a typed table in ``parsed``, and set the others aside with a reason."""
     lines, folder = Shop(spark, data_dir).raw("export_lines"), output_folder(spark, output_dir)
 
     def sort_out(feed: str) -> DataFrame:
         checked = materialize(validate_lines(lines, feed))
-        write_parquet(checked.where(~present("reason")).select("parsed.*"), table_path(f"{folder}/accepted", feed))
+        write_parquet(checked.where(~present("reason")).select("parsed.*"), table_path(f"{folder}/parsed", feed))
         return checked.where(present("reason")).drop("parsed")
 
     return save_dataset(union_all(side_by_side(spark, sort_out, MAIN_TABLES).values()), folder, "quarantined_lines")
@@ -44,28 +54,33 @@ def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
 def purchase_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORTING_DAY
 ) -> DataFrame:
-    """Store the sound purchase lines, and set the incomplete or inconsistent ones aside with every reason."""
+    """Store the sound purchase lines in ``audited``, and set the others aside with every reason."""
     shop, folder = Shop(spark, data_dir), output_folder(spark, output_dir)
+    repaired = overlay(spark, f"{folder}/audited", data_dir)
     audit = quality.audit_purchases(shop.raw("purchases"), shop.raw("customers"), shop.raw("products"), as_of)
     audited, is_sound = materialize(audit), F.col("reasons") == ""
-    save_dataset(audited.where(is_sound).drop("copies", "reasons"), folder, "accepted_purchases")
+    save_clean_table(audited.where(is_sound).drop("copies", "reasons"), repaired, "purchases")
     return save_dataset(audited.where(~is_sound), folder, "quarantined_purchases")
 
 
 def crawler_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_pace: int = 20
 ) -> DataFrame:
-    """List the sessions of crawlers, and store the clean views without them for trends and offers to use."""
+    """List the sessions of crawlers, and store the clean views without them in ``accepted`` for other jobs."""
     browsing, folder = materialize(Shop(spark, data_dir).clean("browsing")), output_folder(spark, output_dir)
+    repaired = overlay(spark, f"{folder}/accepted", data_dir)
     crawlers = save_dataset(sessions.crawler_sessions(browsing, max_pace), folder, "crawler_sessions")
-    save_clean_table(lookup(browsing, crawlers, "session_id", "anti"), f"{folder}/accepted", "browsing")
+    save_clean_table(lookup(browsing, crawlers, "session_id", "anti"), repaired, "browsing")
     return crawlers
 
 
 def resolve_customer_conflicts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store one merged row per customer id, so that conflicting rows no longer multiply sales."""
-    resolved = accounts.resolve_customer_conflicts(Shop(spark, data_dir).raw("customers"))
-    return save_dataset(resolved, output_dir, "resolved_customers")
+    """Store one merged row per customer id in ``resolved``, so that conflicting rows no longer multiply sales."""
+    customers, folder = Shop(spark, data_dir).raw("customers"), output_folder(spark, output_dir)
+    repaired = overlay(spark, f"{folder}/resolved", data_dir)
+    resolved = save_dataset(accounts.resolve_customer_conflicts(customers), folder, "resolved_customers")
+    write_parquet(resolved.drop("versions"), table_path(repaired, "customers"))
+    return resolved
 
 
 def impute_missing_ages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +98,7 @@ def erase_deleted_customers(spark: SparkSession, data_dir: str, output_dir: str
 
     The copies go to ``erased`` in the output folder. Retiring the originals is left to whoever owns them.
     """
-    shop, folder = Shop(spark, data_dir), f"{output_folder(spark, output_dir)}/erased"
+    shop, folder = Shop(spark, data_dir), overlay(spark, f"{output_folder(spark, output_dir)}/erased", data_dir)
     deleted = materialize(erasure.deleted_customers(shop.raw("customer_updates")))
 
     def erase(table: str) -> DataFrame:

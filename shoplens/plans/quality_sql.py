@@ -152,11 +152,11 @@ reach AS (SELECT a, b FROM links UNION SELECT reach.a, links.b FROM reach JOIN l
 SELECT a AS customer_id, min(b) AS group_id, count(*) AS group_size FROM reach GROUP BY a
 """
 
-_DELETED = """deleted AS (
+DELETED_ACCOUNTS = """deleted AS (
     SELECT customer_id FROM customer_updates GROUP BY customer_id HAVING last(is_deleted ORDER BY changed_at, update_id)
 )"""
 
-ERASE_DELETED_CUSTOMERS = f"WITH {CLEAN_TABLES}, {_DELETED}" + " UNION ALL ".join(
+ERASE_DELETED_CUSTOMERS = f"WITH {CLEAN_TABLES}, {DELETED_ACCOUNTS}" + " UNION ALL ".join(
     f"""
 SELECT '{rows.removeprefix("clean_")}' AS table_name, count(d.customer_id) AS erased_rows, 0::BIGINT AS missed_rows,
     count(*) - {dropped} AS stored_rows
@@ -168,3 +168,27 @@ FROM {rows} t LEFT JOIN deleted d ON d.customer_id = t.customer_id"""
         ("clean_browsing", 0),
     )
 )
+
+REVENUE_RECONCILIATION = f"""
+WITH {CLEAN_TABLES},
+lines AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS line,
+        row_number() OVER (PARTITION BY purchase_id, customer_id, product_id, purchase_date, quantity) AS copy
+    FROM purchases
+),
+sold AS (
+    SELECT line, count(*) AS sales, sum(quantity * price::DECIMAL(25, 2)) AS amount
+    FROM lines JOIN clean_products USING (product_id) JOIN clean_customers USING (customer_id)
+    WHERE copy = 1 AND quantity > 0 GROUP BY line
+)
+SELECT date_trunc('month', purchase_date)::DATE AS sales_month,
+    CASE WHEN copy > 1 THEN 'duplicate' WHEN quantity < 0 THEN 'return'
+        WHEN coalesce(quantity, 0) = 0 THEN 'no_quantity' WHEN listed IS NULL THEN 'unknown_product'
+        WHEN customer_id IS NULL THEN 'guest' WHEN sales IS NULL THEN 'unknown_customer'
+        WHEN sales > 1 THEN 'multiplied' ELSE 'counted' END AS treatment,
+    count(*) AS num_lines, coalesce(sum(quantity * top::DECIMAL(25, 2)), 0)::DOUBLE AS face_value,
+    coalesce(sum(amount), 0)::DOUBLE AS reported_revenue
+FROM lines LEFT JOIN sold USING (line)
+    LEFT JOIN (SELECT product_id AS listed, max(price) AS top FROM products GROUP BY ALL) ON listed = product_id
+GROUP BY sales_month, treatment
+"""

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.sources.files import Location
+from shoplens.sources.files import CommitLog, Location
 from shoplens.sources.schemas import COLUMNS, EVENT_TIMES, check_schema, schema_of
 from shoplens.sources.workspace import output_folder
 
 _CLEAN_MARKER = "_CLEAN"
+_BASE_LOG = "_base"
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -16,9 +17,34 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def find_table(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Return the path of a data folder's own table, or else of the one that it takes from the folder it overlays."""
+    own = table_path(data_dir, table)
+    if Location(spark, own).exists():
+        return own
+    _, borrowed = CommitLog(Location(spark, data_dir) / _BASE_LOG).latest()
+    return (borrowed or {}).get(table, own)
+
+
+def overlay(spark: SparkSession, folder: str, data_dir: str) -> str:
+    """Make ``folder`` a data folder that takes every table that it lacks from ``data_dir``, and return it.
+
+    A job that repairs one table thus leaves a folder on which all others can run, without copying the rest.
+    """
+    home = Location(spark, folder)
+    paths = {table: Location(spark, find_table(spark, data_dir, table)).uri for table in COLUMNS}
+    if any(path == table_path(home.uri, table) for table, path in paths.items()):
+        raise ValueError(f"writing to {folder} would replace tables that the job reads; choose another output folder")
+    log = CommitLog(home / _BASE_LOG)
+    version, current = log.latest()
+    if paths != current:
+        log.add(paths, after=version)
+    return folder
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a raw table with its declared schema."""
-    return spark.read.schema(schema_of(table)).parquet(table_path(data_dir, table))
+    return spark.read.schema(schema_of(table)).parquet(find_table(spark, data_dir, table))
 
 
 def read_checked(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -31,8 +57,8 @@ def read_checked(spark: SparkSession, path: str, table: str) -> DataFrame:
 def check_tables(spark: SparkSession, data_dir: str) -> None:
     """Check the tables that a data folder has. :func:`read_table` would take a missing column for all nulls."""
     for table in COLUMNS:
-        if Location(spark, table_path(data_dir, table)).exists():
-            read_checked(spark, table_path(data_dir, table), table)
+        if Location(spark, path := find_table(spark, data_dir, table)).exists():
+            read_checked(spark, path, table)
 
 
 def write_parquet(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
@@ -53,11 +79,17 @@ def save_clean_table(clean: DataFrame, data_dir: str, table: str) -> DataFrame:
     """
     path = table_path(data_dir, table)
     stored = write_parquet(clean.sortWithinPartitions(EVENT_TIMES[table]) if table in EVENT_TIMES else clean, path)
-    (Location(clean.sparkSession, path) / _CLEAN_MARKER).create_json({"table": table})
+    folder = Location(clean.sparkSession, path)
+    (folder / _CLEAN_MARKER).create_json({"files": folder.file_count(), "bytes": folder.size()})
     return stored
 
 
 def is_clean(spark: SparkSession, data_dir: str, table: str) -> bool:
-    """Whether :func:`save_clean_table` wrote a table. Cleaning it again would merge rows that filling made equal."""
-    location = Location(spark, table_path(data_dir, table))
-    return location.is_folder() and (location / _CLEAN_MARKER).exists()
+    """Whether a table is as :func:`save_clean_table` left it, with no file added, removed or resized since.
+
+    Such a table isn't cleaned again, which would merge the rows that filling made equal.
+    """
+    folder = Location(spark, find_table(spark, data_dir, table))
+    if not folder.is_folder() or not (marker := folder / _CLEAN_MARKER).exists():
+        return False
+    return marker.read_json() == {"files": folder.file_count() - 1, "bytes": folder.size() - marker.size()}

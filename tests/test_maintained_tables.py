@@ -10,13 +10,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shoplens.__main__ import main
-from shoplens.functions.dates import day_of
 from shoplens.functions.numbers import with_double
 from shoplens.incremental import daily_sales
 from shoplens.incremental.customer_table import CustomerTable
 from shoplens.incremental.lifetime_value import LifetimeValueTable
-from shoplens.operators.baskets import frequent_pairs
-from shoplens.plans import incremental, incremental_sql, streams_sql
+from shoplens.incremental.served_offers import ServedOffers
+from shoplens.operators.baskets import frequent_pairs, pair_counts
+from shoplens.operators.sessions import customer_visits
+from shoplens.plans import incremental, incremental_sql, offers, streams, streams_sql
 from shoplens.plans.live import LIVE_TABLES, keep_current
 from shoplens.plans.shop import REPORTING_DAY, Shop, quarter_to
 from shoplens.sources.deliveries import read_arrivals
@@ -99,11 +100,18 @@ def test_visits_survive_crashes(spark, odd_dir, tmp_path, stream_with_crashes):
 
 
 def test_recently_viewed_survives_crashes(spark, odd_dir, tmp_path, stream_with_crashes):
-    table = RecentlyViewed(spark, str(tmp_path / "table"))
-    lists = stream_with_crashes("browsing", table, lambda views: views.where(day_of("view_timestamp") <= REPORTING_DAY))
+    lists = stream_with_crashes("browsing", RecentlyViewed(spark, str(tmp_path / "table"), as_of=REPORTING_DAY))
     assert_matches_sql(lists, streams_sql.STREAM_RECENTLY_VIEWED, odd_dir)
 
 
+def test_continuing_a_backfill_live_lets_no_future_view_in(spark, odd_dir, tmp_path):
+    backfilled = bag(streams.stream_recently_viewed(spark, odd_dir, str(tmp_path)))
+    views = [*odd_shop()["browsing"], (1, 1, 7, datetime(2024, 7, 1))]
+    (tmp_path / "inbox" / "browsing").mkdir(parents=True)
+    pq.write_table(arrow_table("browsing", views), tmp_path / "inbox" / "browsing" / "views.parquet")
+    assert bag(keep_current("recently_viewed", Shop(spark, odd_dir), f"{tmp_path}/inbox", str(tmp_path))) == backfilled
+
+
 def test_a_live_stream_is_followed(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     table = RecentlyViewed(spark, str(tmp_path / "table"), top_n=1)
@@ -182,6 +190,24 @@ def test_a_late_view_unites_visits_across_partitions(spark, frame, tmp_path):
     assert sorted(rows_of(table.read())) == [(1, early, early, 1, 1), (1, start, end, 6, 2)]
 
 
+def test_a_visit_of_many_days_is_found_from_either_end(spark, frame, tmp_path):
+    table, views = Visits(spark, str(tmp_path), gap_minutes=600, grain="day"), []
+    for hours in ([1, *range(12, 150, 10), 165], [150], [5, 80], [156]):
+        batch = [(1, 1, hour, datetime(2024, 5, 6) + timedelta(hours=hour)) for hour in hours]
+        table.apply(frame("browsing", batch))
+        views += batch
+        assert bag(table.read()) == bag(customer_visits(frame("browsing", views), 600))
+
+
+def test_a_misdated_view_leaves_unrelated_partitions_of_visits_alone(spark, frame, tmp_path):
+    table = Visits(spark, str(tmp_path))
+    table.apply(frame("browsing", [(1, 1, 7, datetime(2024, 5, day, 12)) for day in (1, 8, 15, 22)]))
+    before = set(table.read().inputFiles())
+    table.apply(frame("browsing", [(1, 1, 7, datetime(2001, 1, 3, 12)), (1, 1, 8, datetime(2024, 5, 22, 12))]))
+    assert [Path(file).parent.name for file in before - set(table.read().inputFiles())] == ["part=2024-05-20"]
+    assert table.read().count() == 5
+
+
 def test_late_views_disprove_a_surge(spark, frame, tmp_path):
     table = ViewCounts(spark, str(tmp_path))
     for day, surging in ((10, 1), (9, 0)):
@@ -204,13 +230,16 @@ def test_outcomes_match_whichever_side_comes_first(spark, frame, tmp_path, views
     ]
 
 
-def test_partners_stay_exact_as_baskets_outgrow_a_block_and_counts_are_folded(spark, frame, tmp_path):
+def test_stored_counts_and_partners_are_complete_after_every_batch_as_baskets_outgrow_a_block(spark, frame, tmp_path):
     pick = random.Random(1)
-    lines = [(pick.choice([0, 1, pick.randrange(30)]), 1, pick.randrange(25), None, 1) for _ in range(90)]
+    lines = [(0, 1, product, None, 1) for product in range(7)]
+    lines += [(pick.choice([0, -(2**40), pick.randrange(30) << 19]), 1, pick.randrange(25), None, 1) for _ in range(90)]
     table = BasketPartners(spark, str(tmp_path), block_size=6)
-    for part in (lines[:10], lines[10:50], lines[40:]):
-        table.apply(frame("purchases", part))
-    assert bag(table.read()) == bag(frequent_pairs(frame("purchases", lines)))
+    for start, end in ((0, 6), (6, 7), (7, 7), (7, 50), (40, 97)):
+        table.apply(frame("purchases", lines[start:end]))
+        assert bag(table.pair_counts()) == bag(pair_counts(frame("purchases", lines[:end])))
+        assert bag(table.read()) == bag(frequent_pairs(frame("purchases", lines[:end])))
+    assert all("/partners/" in file for file in table.read().inputFiles())
 
 
 def test_the_archive_completes_an_append_that_was_killed(spark, frame, tmp_path):
@@ -251,3 +280,22 @@ def test_a_later_backfill_rewrites_only_the_open_month(spark, tmp_path):
     later = write_shop(tmp_path / "later", purchases=[*lines, (3, 1, 7, date(2024, 6, 25), 4)], products=products)
     assert sorted(rows_of(incremental.daily_sales_backfill(spark, later, output).select("units"))) == [(1,), (5,)]
     assert may and may == set(tmp_path.glob("out/daily_sales/*2024-05-01/part-*"))
+
+
+def test_served_offers_follow_their_changes_however_often_these_come(spark, frame, tmp_path):
+    schema = "customer_id bigint, product_id bigint, rank int, source string"
+    days = [[(1, 7, 1, "pairs")], [(1, 8, 1, "pairs"), (1, 7, 2, "browsing")], [(1, 7, 1, "browsing")]]
+    served, sent = ServedOffers(spark, str(tmp_path)), []
+    served.load(frame(schema, days[0]))
+    for lists in days[1:]:
+        sent.append(served.changes_to(frame(schema, lists)))
+        for version in (len(sent), 1):
+            served.apply(sent[version - 1], version)
+            assert bag(served.read()) == Counter(lists)
+
+
+def test_the_change_feed_leaves_the_new_lists_served(spark, odd_dir, tmp_path):
+    offers.offer_change_feed(spark, odd_dir, f"{tmp_path}/stepped")
+    assert offers.offer_change_feed(spark, odd_dir, f"{tmp_path}/direct", days=0).isEmpty()
+    stepped, direct = (ServedOffers(spark, f"{tmp_path}/{run}/served_offers").read() for run in ("stepped", "direct"))
+    assert bag(stepped) == bag(direct)

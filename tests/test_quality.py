@@ -3,9 +3,11 @@
 from collections import Counter
 from datetime import date, datetime, timedelta
 
+import pytest
+
 from shoplens.functions.dates import Period
 from shoplens.operators.quality import daily_feed_health
-from shoplens.plans import quality
+from shoplens.plans import batch, browsing, customers, offers, products, quality
 from shoplens.plans.shop import Shop
 from tests.comparing import bag, rows_of
 from tests.shops import odd_shop, write_shop
@@ -28,6 +30,49 @@ def test_the_accepted_views_are_all_but_those_of_crawlers(spark, odd_dir, tmp_pa
     assert bag(accepted) == Counter({view for view in odd_shop()["browsing"] if view[0] != 998})
 
 
+@pytest.fixture
+def faulty_dir(tmp_path):
+    """One fault for each repair: a conflict, an undated line, a crawler, a deleted account and a signed-out view."""
+    day, noon = date(2024, 6, 30), datetime(2024, 6, 30, 12)
+    crawler = [(1, 2, 7, noon + timedelta(seconds=second)) for second in range(21)]
+    return write_shop(
+        tmp_path / "data",
+        customers=[(1, "Ann", 30, "Ulm", None), (1, "Ann", 31, "Ulm", None), (2, "Bo", 40, "Ulm", None)],
+        products=[(7, "saw", "tools", 10), (8, "tea", "food", 2)],
+        purchases=[(1, 1, 7, day, 1), (2, 1, 7, None, 5), (3, 2, 7, day, 1), (4, 2, 7, day, 0)],
+        browsing=[*crawler, (2, 1, 7, noon), (2, None, 8, noon)],
+        customer_updates=[(1, 2, noon, True, None, None, None, None)],
+    )
+
+
+def test_repairs_can_be_chained_and_feed_every_job(spark, faulty_dir, tmp_path):
+    data_dir, output = faulty_dir, f"{tmp_path}/out"
+    for repair, folder in (
+        (quality.crawler_quarantine, "accepted"),
+        (quality.purchase_quarantine, "audited"),
+        (quality.resolve_customer_conflicts, "resolved"),
+        (browsing.stitch_anonymous_views, "stitched"),
+        (quality.erase_deleted_customers, "erased"),
+    ):
+        repair(spark, data_dir, output)
+        data_dir = f"{output}/{folder}"
+    trends = products.trending_products(spark, f"{output}/accepted")
+    assert rows_of(trends.select("product_id", "views_recent")) == [(7, 1), (8, 1)]
+    assert rows_of(customers.customer_lifetime_value(spark, data_dir)) == [(1, "Ann", 10.0)]
+    assert set(rows_of(offers.browsed_categories(spark, data_dir))) == {(1, "tools"), (1, "food")}
+    with pytest.raises(ValueError, match="would replace tables"):
+        quality.crawler_quarantine(spark, f"{output}/audited", output)
+
+
+def test_reporting_on_repaired_data_keeps_deleted_accounts_out_of_the_quarantine(spark, faulty_dir, tmp_path):
+    totals = set(rows_of(batch.repair_and_report(spark, faulty_dir, f"{tmp_path}/out")))
+    assert {("customers", 1, 1), ("purchases", 2, 1), ("browsing", 2, 1), ("revenue_per_customer", 1, 1000)} < totals
+    quarantine = Shop(spark, f"{tmp_path}/out/quarantine")
+    assert bag(quarantine.raw("purchases").select("customer_id")) == {(1,): 1, (None,): 1}
+    assert bag(quarantine.raw("browsing").select("customer_id")) == {(None,): 21}
+    assert set(rows_of(batch.repair_and_report(spark, faulty_dir, f"{tmp_path}/out"))) == totals
+
+
 def test_erasing_keeps_the_sales_and_spares_an_account_that_came_back(spark, tmp_path):
     def update(number, customer, name):
         return number, customer, datetime(2024, 7, number), name is None, name, None, None, None

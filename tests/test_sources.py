@@ -9,14 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from shoplens.plans import batch, batch_sql, customers, loading, quality, segments, segments_sql
+from shoplens.plans import batch, batch_sql, customers, loading, products, quality, segments, segments_sql
 from shoplens.plans.shop import Shop
 from shoplens.sources.csv_feeds import RESTORED_OPTIONS, read_feed, restore_feed, validate_lines
 from shoplens.sources.deliveries import Deliveries
 from shoplens.sources.parquet import read_table, write_parquet
 from shoplens.sources.schemas import MAIN_TABLES
 from shoplens.sources.store import Snapshot, StoredTable, updating
-from shoplens.sources.workspace import materialize, shared_folder
+from shoplens.sources.workspace import condense, materialize, materialize_together, rolling, shared_folder
 from tests.comparing import assert_matches_sql, bag, final_plan, rows_of
 from tests.shops import arrow_table, odd_shop, write_shop
 
@@ -61,12 +61,12 @@ def test_every_checked_line_is_either_accepted_or_quarantined(spark, odd_dir, tm
     quarantined = Counter(feed for _, feed, *_ in rows_of(quality.csv_quarantine(spark, odd_dir, str(tmp_path))))
     checked = Counter(feed for _, feed, _, number, text in odd_shop()["export_lines"] if number > 1 and text.strip())
     for feed in MAIN_TABLES:
-        assert read_table(spark, f"{tmp_path}/accepted", feed).count() == checked[feed] - quarantined[feed]
+        assert read_table(spark, f"{tmp_path}/parsed", feed).count() == checked[feed] - quarantined[feed]
 
 
 def test_every_distinct_purchase_is_either_accepted_or_quarantined(spark, odd_dir, tmp_path):
     quarantined = quality.purchase_quarantine(spark, odd_dir, str(tmp_path)).drop("copies", "reasons")
-    accepted = spark.read.parquet(f"{tmp_path}/accepted_purchases")
+    accepted = read_table(spark, f"{tmp_path}/audited", "purchases")
     assert bag(quarantined) + bag(accepted) == Counter(set(odd_shop()["purchases"]))
 
 
@@ -85,6 +85,12 @@ def test_clean_tables_never_replace_the_raw_ones(spark, tmp_path, job):
         job(spark, data_dir, f"file://{data_dir}/")
 
 
+def test_rows_appended_to_a_clean_table_still_count_once(spark, odd_dir, tmp_path):
+    loading.clean_shop_tables(spark, odd_dir, str(tmp_path))
+    loading.export_table(spark, odd_dir, str(tmp_path), mode="append")
+    assert bag(products.top_products(spark, str(tmp_path))) == bag(products.top_products(spark, odd_dir))
+
+
 def test_save_modes(spark, tmp_path):
     path = str(tmp_path / "numbers")
     assert write_parquet(spark.range(5), path).count() == 5
@@ -100,6 +106,21 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_loop_keeps_one_round_and_a_condensed_step_only_its_result(spark):
+    def is_stored(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    def build():
+        steps.extend(materialize_together(spark, lambda: spark.range(2), lambda: spark.range(3)))
+        return steps[-1]
+
+    with rolling(spark) as advance:
+        steps = [advance(spark.range(3))]
+        steps.append(advance(steps[0]))
+        assert list(map(is_stored, steps)) == [False, True]
+    assert condense(spark, build).count() == 3 and not any(map(is_stored, steps))
+
+
 def test_a_result_outlives_everything_that_executors_hold(spark, odd_dir, as_if_large):
     ranked = customers.clv_rank(spark, odd_dir)
     expected = Counter(ranked.collect())
