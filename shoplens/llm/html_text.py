@@ -68,21 +68,45 @@ def _article(heart: Node, threshold: float) -> list[Node]:
     Within an ``article`` element all do. Elsewhere prose, and twins of the branch such as further sections, belong
     if the branch is prose itself or one of them reaches the threshold; so does the title before the text.
     """
-    path = list(heart.path())
+    path = list(_narrowed(heart).path())
     if article := next((node for node in path if node.tag == "article"), None):
         return [article]
-    parts = [heart]
+    parts = path[:1]
     for branch, parent in zip(path, path[1:]):
         siblings = [node for node in parent.children if node is not branch and node.content_chars]
-        kindred = [node for node in siblings if node.tag in _PROSE or node.kind == branch.kind]
+        wants_prose = not _is_whole_text(branch)
+        kindred = [node for node in siblings if node.tag in _PROSE and wants_prose or _are_twins(node, branch)]
         if branch.tag in _PROSE or any(node.density >= threshold for node in kindred):
             parts += kindred
         if not any(part.has_title for part in parts):
             before = [node for node in siblings if node.number < branch.number]
-            parts += [node for node in before if node.has_title or node.tag in HEADINGS and node is before[-1]][-1:]
+            title = [node for node in before if node.has_title or node.tag in HEADINGS and node is before[-1]][-1:]
+            if title and _is_whole_text(title[0]) and not _is_running_text(heart):
+                # Many small boxes after a whole text, such as comments, have outweighed it.
+                return title
+            parts += title
     return sorted(set(parts), key=lambda node: node.number)
 
 
+def _narrowed(node: Node) -> Node:
+    """Step down to the text where it is so short that a wrapper of it and its surroundings has the greater sum."""
+    while not _is_running_text(node) and (inner := next(filter(_is_whole_text, node.children), None)):
+        node = inner
+    return node
+
+
+def _is_running_text(node: Node) -> bool:
+    return 2 * sum(child.content_chars for child in node.children if child.tag in _PROSE) > node.content_chars
+
+
+def _is_whole_text(node: Node) -> bool:
+    return node.has_title and node.content_chars > 2 * node.heading_chars
+
+
+def _are_twins(first: Node, second: Node) -> bool:
+    return first.kind == second.kind != ("div", "", "")
+
+
 def _blocks(root: Node, threshold: float) -> Iterator[str]:
     """Yield a subtree's text, without furniture and without the link lists that fall below the threshold."""
     waiting = [root]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -44,6 +45,7 @@ _FURNITURE_WORDS = set(
 # A class with one of these words, such as has-sidebar, describes an element instead of naming it.
 _QUALIFIERS = {"category", "has", "no", "tag", "with", "without"}
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -54,8 +56,8 @@ class Node:
     Attributes:
         number: its place in page order.
         kind: tag, class and id without digits, in which the repeated parts of a template agree.
-        content_chars: the characters that are not furniture.
-        suspect: whether it is furniture unless it turns out to wrap the title and most text of the page.
+        content_chars, heading_chars: the characters that are not furniture, and those of them in headings.
+        suspect: whether it is furniture unless it turns out to wrap the page or to hold the title of the text.
         furniture: whether the markup says that it, or an element around it, is not the article.
     """
 
@@ -68,6 +70,7 @@ class Node:
     chars: int = 0
     link_chars: int = 0
     content_chars: int = 0
+    heading_chars: int = 0
     tags: int = 0
     link_tags: int = 0
     has_title: bool = False
@@ -86,8 +89,8 @@ class Node:
 def parse(html: str) -> list[Node]:
     """Return all nodes in page order, the body first. Tags may be left open, stray or nested to any depth."""
     builder = _Builder()
-    # The standard parser raises on marked sections that it doesn't know, which browsers take for comments.
-    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!_["))
+    # The standard parser raises on unknown marked sections, which are comments, and on references of many digits.
+    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!_[")))
     builder.close()
     builder.end_run()
     body, *nodes = builder.nodes
@@ -100,10 +103,13 @@ def parse(html: str) -> list[Node]:
         parent.has_title |= node.has_title and not node.furniture
     for node in nodes:
         wraps_page = node.has_title and 2 * (node.chars - node.link_chars) > body.chars - body.link_chars
-        node.furniture |= node.parent.furniture or node.suspect and not wraps_page
+        heads_text = node.has_title and not node.link_tags and node.parent is not body and _before_paragraph(node)
+        node.furniture |= node.parent.furniture or node.suspect and not (wraps_page or heads_text)
     for node in reversed(nodes):
         node.content_chars += 0 if node.furniture else len(node.text)
+        node.heading_chars = node.content_chars if node.tag in HEADINGS else node.heading_chars
         node.parent.content_chars += node.content_chars
+        node.parent.heading_chars += node.heading_chars
     return builder.nodes
 
 
@@ -188,7 +194,9 @@ class _Builder(HTMLParser):
         node.furniture = tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES or _is_hidden(attributes)
         names = _name_words(attributes.get("class", ""), "" if tag in HEADINGS else attributes.get("id", ""))
         page_header = (tag == "header" or "header" in names) and not self._innermost("article", "main")
-        node.suspect = tag == "form" or page_header or not names.isdisjoint(_FURNITURE_WORDS)
+        # An article within another is, by the HTML standard, a comment on it.
+        response = tag == "article" and self._innermost("article") > 0
+        node.suspect = tag == "form" or page_header or response or not names.isdisjoint(_FURNITURE_WORDS)
         if tag not in _VOID:
             self._depths[tag].append(len(self._open))
             self._open.append(node)
@@ -217,6 +225,12 @@ class _Builder(HTMLParser):
             self._link_at = 0
 
 
+def _before_paragraph(node: Node) -> bool:
+    siblings = node.parent.children
+    place = bisect.bisect(siblings, node.number, key=lambda sibling: sibling.number)
+    return place < len(siblings) and siblings[place].tag == "p"
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"]))
 
