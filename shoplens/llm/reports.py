@@ -94,7 +94,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str, min_bytes: int = 200) ->
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, at five-word shingles and a weighted similarity of 0.8."""
-    return near_duplicate_classes(read(spark, data_dir, "documents")).select("doc_id", "class_id", "class_size")
+    return near_duplicate_classes(read(spark, data_dir, "documents")).select("doc_id", "class_id")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
