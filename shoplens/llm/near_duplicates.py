@@ -4,9 +4,9 @@ Signatures come from improved consistent weighted sampling (Ioffe, 2010). Texts
 signatures are candidates, and a candidate pair is linked if its exact weighted Jaccard similarity reaches the
 threshold. Classes are the connected components of the links.
 
-A bucket of candidates is never expanded into all its pairs. Its members are compared with a few pivots at a time,
-and a pair is skipped only if its texts are in one class already or provably too different. So the classes are those
-that all pairs would give, and a bucket of a million near copies costs about a million comparisons.
+A bucket of candidates is never expanded into all its pairs. Its members are compared with one pivot, which settles
+a group of near copies at about a comparison each. Where a bucket still holds several classes, no candidate is given
+up: its texts are searched exactly, by the rarest shingles of which any two near duplicates must share one.
 """
 
 from __future__ import annotations
@@ -33,10 +33,10 @@ from shoplens.sources.workspace import condense, materialize
 
 _BYTES_PER_WORD = 6
 _SHINGLES_AT_ONCE = 256
-_PIVOT_GROWTH = 30
-_MAX_PIVOTS = 900
+_FIRST_PIVOTS, _LATER_PIVOTS = 30, 900
 _VECTORS = (
-    "text_no long, own double, total double, hashes binary, weights binary, rarest array<long>, bands array<long>"
+    "text_no long, own double, total double, hashes binary, weights binary, "
+    "bands array<long>, rarest array<long>, limits array<double>"
 )
 
 
@@ -146,6 +146,7 @@ def _vectors(corpus: Corpus, similarity: Similarity) -> DataFrame:
 
     Of a text's ``total`` weight, the share ``own`` lies on shingles that no other text has; ``hashes`` and
     ``weights`` are the rest. Two texts that reach the threshold have one of their ``rarest`` shingles in common.
+    If a shingle is the rarest that they share, the other's total is within this one's ``limits`` for it.
     """
     log_documents = math.log(max(corpus.n_documents, 2))
 
@@ -163,11 +164,13 @@ def _vectors(corpus: Corpus, similarity: Similarity) -> DataFrame:
             own = weights[~shared].sum(dtype=float) / total
             if 1 - own < similarity.cut:
                 continue
-            common_first = np.argsort(-df, kind="stable")
-            rarest = common_first[np.cumsum(weights[common_first], dtype=float) >= similarity.cut * total]
+            common_first = np.argsort(-df, kind="stable")[: np.count_nonzero(shared)]
+            overlaps = np.cumsum(weights[common_first], dtype=float)
+            enough = overlaps >= similarity.cut * total
+            limits = overlaps[enough] * (1 + 1 / similarity.cut) - total
             samples = weighted_samples(hashes, weights, similarity.bands * similarity.rows)
             bands = scramble(samples + np.arange(len(samples), dtype=np.uint64)).reshape(similarity.bands, -1).sum(1)
-            keys = hashes[rarest[shared[rarest]]].view(np.int64), bands.view(np.int64)
+            keys = bands.view(np.int64), hashes[common_first[enough]].view(np.int64), limits
             vectors.append((numbers[row], own, total, hashes[shared].tobytes(), weights[shared].tobytes(), *keys))
         if vectors:
             yield [list(column) for column in zip(*vectors)]
@@ -178,22 +181,40 @@ def _vectors(corpus: Corpus, similarity: Similarity) -> DataFrame:
 def _labels(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     """Give each signed ``text_no`` the ``label`` of its class.
 
-    In each round, every bucket's members meet its pivots of other classes, and the pivots then leave it. Pivots are
-    the texts with the least of their own, which lie in the middle of a group of near copies.
+    A band's pivot is the text with the least of its own, which lies in the middle of a group of near copies. In the
+    exact search every rare shingle is a bucket, and the lightest texts take their turns as pivots first. A variant
+    that is too far from these is too far from all heavier ones, and leaves without meeting them.
     """
     labels = vectors.select("text_no", F.col("text_no").alias("label"))
-    members = vectors.select("text_no", F.col("text_no").alias("label"), "own", F.explode("bands").alias("bucket"))
-    count = 1
-    while True:
-        pivots = materialize(top_k(members, ["bucket"], ["own", "text_no"], count).select("bucket", "text_no", "label"))
-        met = lookup(members, pivots.toDF("bucket", "pivot", "pivot_label"), "bucket")
-        pairs = met.where("label != pivot_label").select("text_no", "pivot", "label", "pivot_label").distinct()
-        merged = connected_components(store_bulk(_verified(pairs, vectors, similarity)))
-        labels = _renamed(labels, merged)
-        waiting = materialize(_renamed(members.join(pivots, ["bucket", "text_no"], "anti"), merged))
-        if (members := _still_open(waiting, vectors)) is None:
-            return materialize(labels)
-        count = min(count * _PIVOT_GROWTH, _MAX_PIVOTS)
+    banded = vectors.selectExpr(
+        "text_no", "text_no AS label", "total", "own AS turn", "explode(bands) AS bucket", "double('inf') AS limit"
+    )
+    merged, waiting = _meet_pivots(banded, 1, vectors, similarity)
+    labels = _renamed(labels, merged)
+
+    undecided = vectors.join(_contested(waiting).select("text_no", "label").distinct(), "text_no")
+    shingles = F.inline(F.arrays_zip("rarest", "limits")).alias("bucket", "limit")
+    waiting = materialize(undecided.select("text_no", "label", "total", F.col("total").alias("turn"), shingles))
+    count = _FIRST_PIVOTS
+    while not (members := materialize(_contested(_within_limits(waiting)))).isEmpty():
+        merged, waiting = _meet_pivots(members, count, vectors, similarity)
+        labels, count = materialize(_renamed(labels, merged)), _LATER_PIVOTS
+    return labels
+
+
+def _meet_pivots(
+    members: DataFrame, count: int, vectors: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """Compare each bucket's members with its next ``count`` pivots. Return the labels that merge, and who is left."""
+    pivots = materialize(top_k(members, ["bucket"], ["turn", "text_no"], count))
+    pairs = (
+        lookup(members, pivots.select("bucket", F.struct("*").alias("pivot")), "bucket")
+        .where("label != pivot.label AND total <= pivot.limit AND pivot.total <= limit")
+        .select("text_no", F.col("pivot.text_no").alias("b"), "label", F.col("pivot.label").alias("label_b"))
+        .distinct()
+    )
+    merged = connected_components(store_bulk(_verified(pairs, vectors, similarity)))
+    return merged, materialize(_renamed(members.join(pivots, ["bucket", "text_no"], "anti"), merged))
 
 
 def _renamed(rows: DataFrame, merged: DataFrame) -> DataFrame:
@@ -201,23 +222,15 @@ def _renamed(rows: DataFrame, merged: DataFrame) -> DataFrame:
     return followed.withColumn("label", F.coalesce("merged", "label")).drop("merged")
 
 
-def _still_open(members: DataFrame, vectors: DataFrame) -> DataFrame | None:
-    """Keep the members that share a bucket, and one of their rarest shingles, with another class, if there are any.
+def _contested(members: DataFrame) -> DataFrame:
+    """Keep the buckets that hold more than one class."""
+    mixed = members.groupBy("bucket").agg((F.min("label") != F.max("label")).alias("mixed")).where("mixed")
+    return lookup(members, mixed, "bucket", "semi")
 
-    The second test empties the buckets that a common passage fills with texts that are otherwise unrelated.
-    """
-    members = materialize(_contested(members, "bucket"))
-    if members.isEmpty():
-        return None
-    texts = vectors.join(members.select("text_no", "label").distinct(), "text_no")
-    rivals = _contested(texts.select("text_no", "label", F.explode("rarest").alias("shingle")), "shingle")
-    members = materialize(members.join(rivals.select("text_no").distinct(), "text_no", "semi"))
-    return None if members.isEmpty() else members
-
-
-def _contested(rows: DataFrame, key: str) -> DataFrame:
-    mixed = rows.groupBy(key).agg((F.min("label") != F.max("label")).alias("mixed")).where("mixed")
-    return lookup(rows, mixed, key, "semi")
+
+def _within_limits(members: DataFrame) -> DataFrame:
+    extremes = members.groupBy("bucket").agg(F.min("total").alias("lightest"), F.max("limit").alias("widest"))
+    return lookup(members, extremes, "bucket").where("lightest <= limit AND total <= widest").select(members.columns)
 
 
 def _verified(pairs: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
