@@ -6,15 +6,19 @@ return the columns that they were given, extra ones included, and an empty table
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.decontamination import drop_contaminated
 from shoplens.llm.near_duplicates import drop_near_duplicates
-from shoplens.llm.packing import pack_documents
+from shoplens.llm.packing import join_sequences, pack_documents
 from shoplens.llm.quality import drop_low_quality
 from shoplens.llm.repeats import remove_repeats
 from shoplens.llm.reports import SEQUENCE_LENGTH, piece_index, read
+from shoplens.session import start_session
 from shoplens.sources.workspace import materialize, rolling
 
 
@@ -68,3 +72,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = advance(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the ``sequences`` of a data folder, and the index of their ``pieces``, to a new output folder."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the results")
+    arguments = parser.parse_args(argv)
+    pieces = run(start_session("corpus pipeline"), arguments.data)
+    pieces.drop("ids").write.parquet(f"{arguments.output}/pieces")
+    join_sequences(pieces).write.parquet(f"{arguments.output}/sequences")
+
+
+if __name__ == "__main__":
+    main()

@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main, run
 from shoplens.llm.reports import read
 from shoplens.sources.workspace import materialize
-from tests.comparing import rows_of
+from tests.comparing import bag, rows_of
 from tests.llm.texts import CLASHING_NAMES, described, edited, odd_documents, prose, write_corpus
 
 PASSAGE, QUESTION = prose(100, 60), prose(101, 20)
@@ -53,6 +53,12 @@ def test_the_pieces_decode_to_what_remains_and_no_stage_is_left_on_disk(spark, p
     assert not list(shared.glob("*/rows"))
 
 
+def test_the_command_writes_sequences_and_their_index(spark, planted_dir, tmp_path):
+    main([planted_dir, str(tmp_path)])
+    indexed = spark.read.parquet(f"{tmp_path}/pieces").groupBy("sequence_id").agg(4 * F.sum("length"))
+    assert bag(spark.read.parquet(f"{tmp_path}/sequences").select("sequence_id", F.length("ids"))) == bag(indexed) != {}
+
+
 @pytest.mark.parametrize(("place", "rows"), list(enumerate([7, 14, 15, 13, len(odd_documents())])))
 def test_each_stage_takes_odd_rows_and_an_empty_table(spark, odd_corpus, place, rows):
     (_, stage), docs = STAGES[place], read(spark, odd_corpus, "documents")
