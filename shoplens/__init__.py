@@ -18,7 +18,7 @@ from shoplens.session import start_session
 from shoplens.sources.csv_feeds import read_feed
 from shoplens.sources.parquet import write_parquet
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "BatchConfig",
