@@ -43,12 +43,12 @@ def train_identifier(
         excerpt_bytes: how much is taken of each sampled text, from a place that its hash chooses.
         steps: the number of gradient steps.
     """
-    lot = F.xxhash64(F.lit(seed), "doc_id", "text")
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.octet_length("text") - excerpt_bytes, F.lit(0)) + 1).cast("int")
-    excerpts = labelled.where(F.col("lang").isNotNull() & _has_letter()).select(
-        F.col("lang").cast("string"), lot.alias("lot"), F.substring(utf8(), start + 1, excerpt_bytes).alias("text")
+    usable = labelled.where(F.col("lang").isNotNull() & _has_letter()).select(
+        F.col("lang").cast("string"), "text", F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot")
     )
-    drawn = top_k(excerpts, ["lang"], ["lot"], rows_per_language).orderBy("rank", "lang").limit(max_rows).toArrow()
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.octet_length("text") - excerpt_bytes, F.lit(0)) + 1).cast("int")
+    excerpts = usable.withColumn("text", F.substring(utf8(), start + 1, excerpt_bytes))
+    drawn = _draw(excerpts, rows_per_language, max_rows).toArrow()
     sample = drawn.group_by(["lang", "text"], use_threads=False).aggregate([])
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     network = ByteNetwork(languages.tolist(), seed)
@@ -169,5 +169,12 @@ class ByteNetwork:
         return hidden, odds / odds.sum(axis=1, keepdims=True)
 
 
+def _draw(rows: DataFrame, per_language: int, most: int) -> DataFrame:
+    """Thin each language to about twice its quota where its rows are read, so that no task has to rank them all."""
+    sizes = rows.groupBy("lang").count().orderBy("lang").limit(most)
+    thinned = rows.join(F.broadcast(sizes), "lang").where(F.pmod("lot", "count") < 2 * per_language)
+    return top_k(thinned, ["lang"], ["lot"], per_language).orderBy("rank", "lang").limit(most)
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
