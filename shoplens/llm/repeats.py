@@ -23,6 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ _STRIDE = 1 << 16
 _SNIPPETS_AT_ONCE = 1 << 13
 _NARROWING = 5
 _HASH_BASE = 0x9E3779B97F4A7C15
-_SNIPPETS = "anchor long, lead int, bytes binary, copies long, text_no long, start long"
+_SNIPPETS = "anchor long, lead int, bytes binary, copies long, text_no long, start long, end long"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
@@ -125,13 +126,12 @@ def _stored_edges(documents: DataFrame, min_bytes: int) -> DataFrame:
 def _edges(corpus: Corpus, min_bytes: int) -> DataFrame:
     """For each ``digest`` with repeats, the window starts at which repeating switches on or off."""
     snippets = store_bulk(_shared_snippets(corpus, min_bytes))
-    suspected = snippets.select("text_no", "start", (F.col("start") + F.octet_length("bytes") - min_bytes + 1))
     distinct = _spread(snippets, min_bytes)
     arrays = distinct.count() * (min_bytes + _reach(min_bytes) // 2) // _ARRAY_BYTES + 1
     dealt = distinct.withColumn("array", F.pmod(F.xxhash64("anchor"), arrays)).drop("anchor", "lead")
     lone = map_groups(dealt, "array", lambda rows: _lone_windows(rows, min_bytes), "text_no long, start long, end long")
     switches = (
-        lone.union(suspected)
+        lone.union(snippets.select(lone.columns))
         .select("text_no", F.explode(F.array("start", "end")).alias("edge"))
         .groupBy("text_no", "edge")
         .count()
@@ -149,18 +149,28 @@ def _shared_snippets(corpus: Corpus, min_bytes: int) -> DataFrame:
         return Tally(*np.unique(_snippets(*unpack(texts["text"]), min_bytes).anchor, return_counts=True))
 
     def excerpt(texts: pa.Table, totals: Tally) -> Iterator[Columns]:
-        data, bounds = unpack(texts["text"])
-        snippets = _snippets(data, bounds, min_bytes)
+        snippets = _snippets(*unpack(texts["text"]), min_bytes)
         shared = np.flatnonzero(totals(snippets.anchor) > 1)
         for first in range(0, len(shared), _SNIPPETS_AT_ONCE):
-            start, count, lead, anchor = (column[shared[first : first + _SNIPPETS_AT_ONCE]] for column in snippets)
-            owner, lengths = np.searchsorted(bounds, start, "right") - 1, count + min_bytes - 1
-            origin = texts["copies"].to_numpy()[owner], texts["text_no"].to_numpy()[owner], start - bounds[owner]
-            yield anchor.view(np.int64), lead, pack(data[ranges(start, lengths)], bounds_of(lengths)), *origin
+            part = _Snippets(*(column[shared[first : first + _SNIPPETS_AT_ONCE]] for column in snippets))
+            yield _snippet_rows(part, texts, min_bytes)
 
     return corpus.map_counted(corpus.count(anchors, (_reach(min_bytes) + 1) // 2), excerpt, _SNIPPETS)
 
 
+def _snippet_rows(snippets: _Snippets, texts: pa.Table, min_bytes: int) -> Columns:
+    """Cut snippets out of their texts. A run of equal ones, as periodic text has at every period, becomes one row."""
+    (start, count, lead, anchor), (data, bounds) = snippets, unpack(texts["text"])
+    owner, end, lengths = np.searchsorted(bounds, start, "right") - 1, start + count, count + min_bytes - 1
+    cut = pack(data[ranges(start, lengths)], bounds_of(lengths))
+    follows = (start[1:] == end[:-1]) & (owner[1:] == owner[:-1]) & np.asarray(pc.equal(cut[1:], cut[:-1]))
+    runs = np.flatnonzero(np.concatenate([[True], ~follows, [True]]))
+    first, last, owner = runs[:-1], runs[1:] - 1, owner[runs[:-1]]
+    copies, text_no = texts["copies"].to_numpy()[owner] * np.diff(runs), texts["text_no"].to_numpy()[owner]
+    windows = start[first] - bounds[owner], end[last] - bounds[owner]
+    return anchor[first].view(np.int64), lead[first], cut.take(first), copies, text_no, *windows
+
+
 def _snippets(data: np.ndarray, bounds: np.ndarray, min_bytes: int) -> _Snippets:
     """Cut the windows of some texts into snippets, working through the bytes in strides that fit the cache."""
     reach = _reach(min_bytes)
