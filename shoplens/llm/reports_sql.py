@@ -1,5 +1,7 @@
 """The reports that plain DuckDB SQL can state, for the tests."""
 
+from shoplens.llm.quality import STOP_WORDS
+
 URL_VERDICTS = """
 WITH rules(verdict, host, path) AS (
     VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
@@ -57,7 +59,7 @@ FROM texts LEFT JOIN hits USING (row_no)
 WHERE NOT is_item
 """
 
-QUALITY_COUNTS = r"""
+QUALITY_VERDICTS = rf"""
 WITH texts AS MATERIALIZED (
     SELECT doc_id, row_number() OVER () AS row_no, coalesce(text, '') AS body,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
@@ -76,6 +78,10 @@ WITH texts AS MATERIALIZED (
 )
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-       coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed
+       coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed,
+       NOT base_failed AND word_chars / n_words BETWEEN 3 AND 12 AND n_symbols / n_words <= 0.15
+           AND len(regexp_extract_all(body, '\p{{Lu}}')) / word_chars <= 0.3 AND n_dup_lines / len(lines) <= 0.7
+           AND len([word FOR word IN words IF word IN {(*STOP_WORDS, *map(str.capitalize, STOP_WORDS))}])
+               / n_words >= 0.03 AS kept
 FROM texts LEFT JOIN covered USING (row_no)
 """

@@ -1,5 +1,6 @@
 """The pipeline on a corpus with one planted case for each stage."""
 
+import threading
 from pathlib import Path
 
 import numpy as np
@@ -53,6 +54,21 @@ def test_the_pieces_decode_to_what_remains_and_no_stage_is_left_on_disk(spark, p
     assert not list(shared.glob("*/rows"))
 
 
+def test_losing_all_shuffle_files_again_and_again_changes_nothing(spark, sample_dir):
+    expected, done = bag(run(spark, sample_dir)), threading.Event()
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def lose_outputs():
+        while not done.wait(3):
+            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+
+    threading.Thread(target=lose_outputs).start()
+    try:
+        assert bag(run(spark, sample_dir)) == expected and not spark._jsc.getPersistentRDDs()
+    finally:
+        done.set()
+
+
 def test_the_command_writes_sequences_and_their_index(spark, planted_dir, tmp_path):
     main([planted_dir, str(tmp_path)])
     indexed = spark.read.parquet(f"{tmp_path}/pieces").groupBy("sequence_id").agg(4 * F.sum("length"))

@@ -61,21 +61,14 @@ def test_reports_keep_their_columns_on_odd_and_empty_tables(spark, odd_corpus, e
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_corpus"])
-@pytest.mark.parametrize(
-    ("report", "sql"),
-    [
-        (reports.url_verdicts, "URL_VERDICTS"),
-        (reports.contamination, "CONTAMINATION"),
-        (reports.quality_verdicts, "QUALITY_COUNTS"),
-    ],
-)
-def test_reports_equal_their_sql(request, spark, folder, report, sql):
+@pytest.mark.parametrize("report", [reports.url_verdicts, reports.contamination, reports.quality_verdicts])
+def test_reports_equal_their_sql(request, spark, folder, report):
     data_dir = request.getfixturevalue(folder)
     with duckdb.connect() as database:
         for table in ("documents", "pages", "benchmark"):
             database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{data_dir}/{table}.parquet')")
-        expected = database.sql(getattr(reports_sql, sql))
-        assert_same_rows(rows_of(report(spark, data_dir).select(expected.columns)), expected.fetchall())
+        expected = database.sql(getattr(reports_sql, report.__name__.upper()))
+        assert_same_rows(rows_of(report(spark, data_dir)), expected.fetchall())
 
 
 @pytest.mark.parametrize("name", OPERATORS)
