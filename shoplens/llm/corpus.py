@@ -3,10 +3,14 @@
 A corpus has far more features than rows. They travel packed: a block of texts sends one row to each range of hashes,
 with every hash once, and hears back only of those that occur more than once. A feature of every text therefore costs
 one entry per block, and no join has a hot key.
+
+From a few hundred gigabytes on there are so many ranges that such rows would be nearly empty. They then go by way of
+relays, in two steps of the square root of that fan-out each. The counts are the same.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -22,7 +26,9 @@ from shoplens.sources.workspace import materialize
 
 BLOCK_BYTES = 8 << 20
 HASHES_PER_RANGE = 1 << 20
+MAX_FAN_OUT = 1 << 15
 
+_RANGES_IF_SMALL = 64
 _PACKETS = "block long, range long, hashes binary, counts binary"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -68,17 +74,14 @@ class Corpus:
     def count(self, features: Callable[[pa.Table], Tally], bytes_per_feature: int) -> DataFrame:
         """Add up the ``features`` of all blocks, and store for each block those of its own whose total exceeds 1."""
         partitions = int(self.texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_ranges = max(self._n_bytes // bytes_per_feature // HASHES_PER_RANGE, min(partitions, 64), 2)
+        n_ranges = max(self._n_bytes // bytes_per_feature // HASHES_PER_RANGE, min(partitions, _RANGES_IF_SMALL), 2)
+        fan_out = n_ranges if n_ranges <= MAX_FAN_OUT else math.isqrt(n_ranges) + 1
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for block, texts in groups(batches, "block"):
-                hashes, counts = features(texts)
-                targets = (hashes // np.uint64((1 << 64) // n_ranges + 1)).astype(np.int64)
-                bounds = run_bounds(targets)
-                yield np.full(len(bounds) - 1, block), targets[bounds[:-1]], pack(hashes, bounds), pack(counts, bounds)
+            return (_packets(block, features(texts), fan_out) for block, texts in groups(batches, "block"))
 
         packets = map_batches(self.texts.select("block", "text", "copies"), send, _PACKETS)
-        return store_bulk(map_groups(packets, "range", _answer, _PACKETS).where(F.octet_length("hashes") > 0))
+        return store_bulk(_answers(packets) if fan_out == n_ranges else _relayed_answers(packets, fan_out))
 
     def map_counted(
         self, counted: DataFrame, work: Callable[[pa.Table, Tally], Iterable[Columns]], schema: str
@@ -86,10 +89,7 @@ class Corpus:
         """Apply ``work`` to each block's texts and the totals that :meth:`count` found for it."""
 
         def meet(rows: pa.Table) -> Iterable[Columns]:
-            # A block that was read in parts asked once for each.
-            hashes, first = np.unique(unpack(rows["hashes"], np.uint64)[0], return_index=True)
-            totals = Tally(hashes, unpack(rows["counts"], np.int64)[0][first])
-            return work(rows.select(["text_no", "text", "copies"]).drop_null(), totals)
+            return work(rows.select(["text_no", "text", "copies"]).drop_null(), _received(rows))
 
         texts = self.texts.select("block", "text_no", "text", "copies")
         return map_groups(texts.unionByName(counted.drop("range"), allowMissingColumns=True), "block", meet, schema)
@@ -110,11 +110,51 @@ def store_bulk(rows: DataFrame) -> DataFrame:
             settings.set(_FREE_SHUFFLES, before)
 
 
-def _answer(packets: pa.Table) -> Iterator[Columns]:
+def _packets(sender: int, tally: Tally, n_ranges: int) -> Columns:
+    targets = (tally.hashes // np.uint64((1 << 64) // n_ranges + 1)).astype(np.int64)
+    bounds = run_bounds(targets)
+    return np.full(len(bounds) - 1, sender), targets[bounds[:-1]], *(pack(values, bounds) for values in tally)
+
+
+def _answers(packets: DataFrame) -> DataFrame:
+    def add_up(rows: pa.Table) -> Iterator[Columns]:
+        hashes, counts = _contents(rows)
+        _, kinds = np.unique(hashes, return_inverse=True)
+        yield _replies(rows, np.bincount(kinds, counts).astype(np.int64)[kinds])
+
+    return map_groups(packets, "range", add_up, _PACKETS)
+
+
+def _relayed_answers(packets: DataFrame, fan_out: int) -> DataFrame:
+    """Answer packets through ``fan_out`` relays per range, each of which adds up its share and asks like a block."""
+
+    def forward(rows: pa.Table) -> Iterator[Columns]:
+        yield _packets(rows["relay"][0].as_py(), Tally.of(*_contents(rows)), fan_out**2)
+
+    def hand_back(rows: pa.Table) -> Iterator[Columns]:
+        asking, totals = rows.drop_null(), _received(rows.filter(rows["block"].is_null()))
+        yield _replies(asking, totals(_contents(asking)[0]))
+
+    asked = store_bulk(packets.withColumn("relay", F.col("range") * fan_out + F.pmod(F.xxhash64("block"), fan_out)))
+    answered = _answers(map_groups(asked, "relay", forward, _PACKETS)).withColumnRenamed("block", "relay")
+    return map_groups(asked.unionByName(store_bulk(answered), allowMissingColumns=True), "relay", hand_back, _PACKETS)
+
+
+def _contents(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return unpack(packets["hashes"], np.uint64)[0], unpack(packets["counts"], np.int64)[0]
+
+
+def _replies(packets: pa.Table, totals: np.ndarray) -> Columns:
+    """Address to each sender those of its hashes whose total exceeds 1, if it has any."""
     hashes, bounds = unpack(packets["hashes"], np.uint64)
-    _, kinds = np.unique(hashes, return_inverse=True)
-    totals = np.bincount(kinds, unpack(packets["counts"], np.int64)[0]).astype(np.int64)[kinds]
     repeated = np.flatnonzero(totals > 1)
     bounds = np.searchsorted(repeated, bounds)
-    senders = packets["block"].to_numpy(), packets["range"].to_numpy()
-    yield *senders, pack(hashes[repeated], bounds), pack(totals[repeated], bounds)
+    senders = (packets[name].to_numpy()[np.diff(bounds) > 0] for name in ("block", "range"))
+    return *senders, *(pack(values[repeated], np.unique(bounds)) for values in (hashes, totals))
+
+
+def _received(replies: pa.Table) -> Tally:
+    hashes, totals = _contents(replies)
+    # A block that was read in parts asked once for each.
+    hashes, first = np.unique(hashes, return_index=True)
+    return Tally(hashes, totals[first])
