@@ -20,7 +20,9 @@ from shoplens.llm.tasks import per_text
 # Elements that make up running text, as opposed to those that lay out a page.
 _PARAGRAPHS = {TEXT, "p", "pre", *HEADINGS}
 _PROSE = _PARAGRAPHS | set("blockquote caption dd dl dt figure hgroup li ol table tbody tfoot thead tr ul".split())
-_LINK_LIST_SHARE = 0.7
+
+# The shares of its characters in links below which a box is text, and above which it is a list of links.
+_TEXT_LINK_SHARE, _LINK_LIST_SHARE = 0.1, 0.7
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -66,7 +68,8 @@ def _article(heart: Node, threshold: float) -> list[Node]:
     """Widen the densest subtree, on the way up to the body, by the siblings that belong to the same text.
 
     Within an ``article`` element all do. Elsewhere prose, and twins of the branch such as further sections, belong
-    if the branch is prose itself or one of them reaches the threshold; so does the title before the text.
+    if the branch is prose itself or one of them reaches the threshold. So do the title before the text, and a box of
+    further paragraphs after it.
     """
     path = list(_narrowed(heart).path())
     if article := next((node for node in path if node.tag == "article"), None):
@@ -78,6 +81,7 @@ def _article(heart: Node, threshold: float) -> list[Node]:
         kindred = [node for node in siblings if node.tag in _PROSE and wants_prose or _are_twins(node, branch)]
         if branch.tag in _PROSE or any(node.density >= threshold for node in kindred):
             parts += kindred
+        parts += [node for node in siblings if node.number > branch.number and _is_sequel(node, threshold)]
         if not any(part.has_title for part in parts):
             before = [node for node in siblings if node.number < branch.number]
             title = [node for node in before if node.has_title or node.tag in HEADINGS and node is before[-1]][-1:]
@@ -103,6 +107,11 @@ def _is_whole_text(node: Node) -> bool:
     return node.has_title and node.content_chars > 2 * node.heading_chars
 
 
+def _is_sequel(node: Node, threshold: float) -> bool:
+    dense = [child for child in node.children if child.tag in _PROSE and child.density >= threshold]
+    return len(dense) > 1 and _is_running_text(node) and node.link_chars < _TEXT_LINK_SHARE * node.chars
+
+
 def _are_twins(first: Node, second: Node) -> bool:
     return first.kind == second.kind != ("div", "", "")
 

@@ -26,6 +26,8 @@ LAYOUTS = {
     "title beside the text": f'<div>{MENU}</div><div id="x">{TITLE}<div id="y">{BODY}</div><div>{MENU}</div></div>',
     "sections": f"{MENU}<div>{TITLE}<section>{''.join(PARAGRAPHS[:3])}</section>"
     f"<section>{PARAGRAPHS[3]}</section></div>",
+    "split by a link": f'{MENU}<div>{TITLE}{"".join(PARAGRAPHS[:2])}</div><div><a href="/buy">Buy this</a></div>'
+    f"<div>{''.join(PARAGRAPHS[2:])}</div>",
     "table layout": f"<table><tr><td>{MENU}<td>{TITLE}{BODY}</table><div>Imprint</div>",
     "longer comments": f'<div>{TITLE}{BODY}</div><div id="userComments"><article>{OTHER * 30}</article></div>',
     "clutter inside": f'{MENU}<div>{TITLE}<div class="ad-slot">{OTHER}</div>{PARAGRAPHS[0]}<form>Name <input></form>'
