@@ -40,15 +40,10 @@ def recommend_from_pairs(owned: DataFrame, partners: DataFrame, products: DataFr
         owned: the result of :func:`customer_products`.
         partners: the result of :func:`shoplens.operators.baskets.frequent_pairs`.
     """
-
-    def named_partners() -> DataFrame:
-        links = partners.select("base_product", F.col("recommended_product").alias("product_id"), "pair_count")
-        return fan_out(links, products.select("product_id", "product_name", "category"), "product_id", "left")
-
-    # Names go onto the few partners of each product, so the many offers are shuffled only to meet what is owned.
-    held, links = materialize_together(owned.sparkSession, lambda: owned, named_partners)
-    offers = fan_out(held.withColumnRenamed("product_id", "base_product"), links, "base_product")
-    return offers.join(held, OWNERSHIP, "anti").select(
+    held, links = materialize_together(owned.sparkSession, lambda: owned, lambda: partners)
+    # Names come last: shuffling bare ids twice is cheaper than shuffling named offers once.
+    offers = partners_of(held, links).join(held, OWNERSHIP, "anti")
+    return fan_out(offers, products, "product_id", "left").select(
         "customer_id", F.col("product_id").alias("recommended_product"), "product_name", "category", "pair_count"
     )
 

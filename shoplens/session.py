@@ -18,6 +18,8 @@ SETTINGS = {
     # Joins on hot keys rely on adaptive execution to split their partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A megabyte of ids can turn into a million pairs or offers, which is worth spreading over idle cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Iterative and streaming jobs repeat more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes building long plans several times slower.

@@ -70,7 +70,7 @@ def test_offers_and_values_take_few_shuffles_cleaning_included(shop):
         "best sellers": products.top_products(purchases, catalogue),
     }
     counts = {name: len(re.findall(r"- Exchange ", final_plan(result))) for name, result in results.items()}
-    assert counts == {"browsing offers": 12, "pair offers": 4, "lifetime value": 9, "segments": 10, "best sellers": 5}
+    assert counts == {"browsing offers": 10, "pair offers": 7, "lifetime value": 9, "segments": 10, "best sellers": 5}
 
 
 def test_the_tasks_that_make_browsing_offers_grow_with_their_number(frame, monkeypatch):
