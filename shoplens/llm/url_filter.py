@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.frames import annotate, digest, lower_ascii
 from shoplens.primitives.joins import lookup
+from shoplens.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -45,13 +46,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     precedence = F.length("rule").alias("length"), F.length("host").alias("host_length"), "verdict"
     entries = rules.groupBy(prefix).agg(F.collect_set(F.struct(*precedence, "rule", "digest")).alias("entries"))
 
+    # No rule looks further into a URL than its stem, so URLs with equal stems are judged once.
+    stem = {
+        "suffix": F.substring_index("host", ".", -max(label_counts, default=0)),
+        "start": F.substring("path", 1, max(path_lengths, default=0)),
+    }
+
     def judge(urls: DataFrame) -> DataFrame:
-        expressions = _expressions(urls.select("host", "path"), label_counts, path_lengths).select("*", prefix)
+        urls = urls.withColumns(stem)
+        expressions = _expressions(urls.select(*stem).distinct(), label_counts, path_lengths).select("*", prefix)
         confirmed = F.explode(F.filter("entries", lambda entry: entry["digest"] == F.col("digest")))
-        matches = lookup(expressions, entries, "prefix").select("host", "path", confirmed.alias("entry"))
-        winners = matches.groupBy("host", "path").agg(F.max("entry").alias("entry"))
-        judged = lookup(urls, winners.select("host", "path", "entry.rule", "entry.verdict"), ["host", "path"], "left")
-        return judged.fillna({"verdict": default})
+        matches = lookup(expressions, entries, "prefix").select(*stem, confirmed.alias("entry"))
+        winners = matches.groupBy(*stem).agg(F.max("entry").alias("entry")).select(*stem, "entry.rule", "entry.verdict")
+        # Once stored, their size is known, and the pages stay where they are if it is small.
+        return lookup(urls, materialize(winners), list(stem), "left").fillna({"verdict": default})
 
     host, path = (F.coalesce(F.regexp_extract("url", _HOST_AND_PATH, group), F.lit("")) for group in (1, 2))
     return annotate(pages, {"host": lower_ascii(host), "path": path}, judge, ["host", "path", "rule", "verdict"])
@@ -68,13 +76,13 @@ def _usable(rules: DataFrame) -> DataFrame:
     )
 
 
-def _expressions(urls: DataFrame, label_counts: list[int], path_lengths: list[int]) -> DataFrame:
+def _expressions(stems: DataFrame, label_counts: list[int], path_lengths: list[int]) -> DataFrame:
     def sizes(known: list[int], most: Column) -> Column:
         return F.explode(F.filter(F.lit(known).cast("array<int>"), lambda size: size <= most))
 
     return (
-        urls.withColumn("labels", sizes(label_counts, F.size(F.split("host", r"\."))))
-        .withColumn("length", sizes(path_lengths, F.length("path")))
-        .withColumn("expression", F.expr("substring_index(host, '.', -labels) || left(path, length)"))
-        .select("host", "path", digest("expression").alias("digest"))
+        stems.withColumn("labels", sizes(label_counts, F.size(F.split("suffix", r"\."))))
+        .withColumn("length", sizes(path_lengths, F.length("start")))
+        .withColumn("expression", F.expr("substring_index(suffix, '.', -labels) || left(start, length)"))
+        .select("suffix", "start", digest("expression").alias("digest"))
     )
