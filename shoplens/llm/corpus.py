@@ -30,7 +30,12 @@ MAX_FAN_OUT = 1 << 15
 
 _RANGES_IF_SMALL = 64
 _PACKETS = "block long, range long, hashes binary, counts binary"
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BULK_SETTINGS = {
+    # Spark would keep shuffle files until their plan is garbage-collected, so that disks had to hold all steps at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A worker holds a few batches at a time, outside the memory that Spark manages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": f"{BLOCK_BYTES}b",
+}
 
 
 class Tally(NamedTuple):
@@ -96,18 +101,16 @@ class Corpus:
 
 
 def store_bulk(rows: DataFrame) -> DataFrame:
-    """Materialize a step that moves about as many bytes as the corpus has, and free its shuffle files at once.
-
-    Spark would keep them until their plan is garbage-collected, so that the disks had to hold all steps together.
-    """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
+    """Materialize a step that moves about as many bytes as the corpus has, and free its shuffle files at once."""
+    session = rows.sparkSession.conf
+    before = {name: session.get(name) for name, value in _BULK_SETTINGS.items() if session.get(name) != value}
+    for name in before:
+        session.set(name, _BULK_SETTINGS[name])
     try:
         return materialize(rows, compression="zstd")
     finally:
-        if before != "true":
-            settings.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            session.set(name, value)
 
 
 def _packets(sender: int, tally: Tally, n_ranges: int) -> Columns:

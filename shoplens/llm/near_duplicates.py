@@ -25,7 +25,7 @@ from shoplens.graph.components import connected_components
 from shoplens.llm.arrays import find, run_bounds, scramble
 from shoplens.llm.corpus import Corpus, Tally, store_bulk
 from shoplens.llm.frames import annotate, digest
-from shoplens.llm.tasks import Columns, map_batches
+from shoplens.llm.tasks import Columns, map_batches, slices
 from shoplens.llm.words import Words
 from shoplens.primitives.joins import lookup, lookup_ends
 from shoplens.primitives.ordering import top_k
@@ -134,11 +134,12 @@ def _stored_classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _shingle_counts(texts: pa.Table, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield the row of each text with words, its distinct shingles in ascending order, and how often it has each."""
-    owner, _, hashes = Words(texts["text"]).shingles(width)
-    for start, end in itertools.pairwise(run_bounds(owner)):
-        ordered = np.sort(hashes[start:end])
-        runs = run_bounds(ordered)
-        yield owner[start], ordered[runs[:-1]], runs[1:] - runs[:-1]
+    for part in slices(texts["text"]):
+        owner, _, hashes = Words(texts["text"][part]).shingles(width)
+        for start, end in itertools.pairwise(run_bounds(owner)):
+            ordered = np.sort(hashes[start:end])
+            runs = run_bounds(ordered)
+            yield part.start + owner[start], ordered[runs[:-1]], runs[1:] - runs[:-1]
 
 
 def _vectors(corpus: Corpus, similarity: Similarity) -> DataFrame:
