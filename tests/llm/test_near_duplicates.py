@@ -77,7 +77,7 @@ def test_odd_rows_short_texts_and_an_edit_at_the_end_of_a_very_long_text(frame):
 
 @pytest.fixture
 def compared(monkeypatch):
-    """The number of pairs that each round verifies."""
+    """The number of pairs that each pass verifies."""
     counts, verified = [], near_duplicates._verified
 
     def counting(pairs, *others):
