@@ -106,7 +106,7 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
-def test_a_loop_keeps_one_round_and_a_condensed_step_only_its_result(spark):
+def test_a_loop_keeps_one_table_and_a_condensed_step_only_its_result(spark):
     def is_stored(rows):
         return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
 
