@@ -20,6 +20,7 @@ from shoplens.llm.tasks import per_text
 # Elements that make up running text, as opposed to those that lay out a page.
 _PARAGRAPHS = {TEXT, "p", "pre", *HEADINGS}
 _PROSE = _PARAGRAPHS | set("blockquote caption dd dl dt figure hgroup li ol table tbody tfoot thead tr ul".split())
+_TEXT_BOXES = {"article", "main"}
 
 # The shares of its characters in links below which a box is text, and above which it is a list of links.
 _TEXT_LINK_SHARE, _LINK_LIST_SHARE = 0.1, 0.7
@@ -94,8 +95,11 @@ def _article(heart: Node, threshold: float) -> list[Node]:
 
 def _narrowed(node: Node) -> Node:
     """Step down to the text where it is so short that a wrapper of it and its surroundings has the greater sum."""
-    while not _is_running_text(node) and (inner := next(filter(_is_whole_text, node.children), None)):
-        node = inner
+    while not _is_running_text(node):
+        inner = [box for box in node.children if _is_whole_text(box) or box.tag in _TEXT_BOXES and box.content_chars]
+        if len(inner) != 1:
+            break
+        node = inner[0]
     return node
 
 

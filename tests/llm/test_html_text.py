@@ -52,6 +52,7 @@ def test_the_article_and_nothing_else_is_found(layout):
 def test_a_short_article_is_told_from_its_unmarked_surroundings():
     page = f"<div>{MENU}<div>{OTHER}</div><div>{TITLE}{PARAGRAPHS[0]}</div><div>{OTHER}</div></div><p>Imprint</p>"
     assert main_text(page) == "\n\n".join(BLOCKS[:2])
+    assert main_text(f"<div>{OTHER}</div><main>{PARAGRAPHS[0]}</main><div>{OTHER}</div>") == BLOCKS[1]
 
 
 @pytest.mark.parametrize(
