@@ -23,7 +23,7 @@ from shoplens.sources.workspace import shared_folder
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def map_batches(
@@ -36,7 +36,7 @@ def map_batches(
 
 
 def map_slices(rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str) -> DataFrame:
-    """Apply ``work`` to runs of whole rows that hold a few megabytes of ``text``."""
+    """Apply ``work`` to runs of whole rows that hold about a megabyte of ``text``."""
 
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:

@@ -24,7 +24,7 @@ from shoplens.llm.arrays import bounds_of, pack, unpack
 from shoplens.llm.tasks import per_text
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 300_000
 
 # Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others in order from U+0100 on.
 _HIDDEN_BYTES = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
