@@ -20,6 +20,7 @@ from shoplens.llm.tasks import per_text
 # Elements that make up running text, as opposed to those that lay out a page.
 _PARAGRAPHS = {TEXT, "p", "pre", *HEADINGS}
 _PROSE = _PARAGRAPHS | set("blockquote caption dd dl dt figure hgroup li ol table tbody tfoot thead tr ul".split())
+_PLAIN_BOXES = {"center", "div", "section"}
 _TEXT_BOXES = {"article", "main"}
 
 # The shares of its characters in links below which a box is text, and above which it is a list of links.
@@ -116,17 +117,23 @@ def _is_sequel(node: Node, threshold: float) -> bool:
     return len(dense) > 1 and _is_running_text(node) and node.link_chars < _TEXT_LINK_SHARE * node.chars
 
 
+def _is_link_box(node: Node) -> bool:
+    """Whether it is a list of links, or a box around one, as adverts are. A linked heading or list item is neither."""
+    if node.tag in _PARAGRAPHS or node.link_chars <= _LINK_LIST_SHARE * node.chars:
+        return False
+    return node.link_tags > 1 or node.tag in _PLAIN_BOXES and not node.heading_chars
+
+
 def _are_twins(first: Node, second: Node) -> bool:
     return first.kind == second.kind != ("div", "", "")
 
 
 def _blocks(root: Node, threshold: float) -> Iterator[str]:
-    """Yield a subtree's text, without furniture and without the link lists that fall below the threshold."""
+    """Yield a subtree's text, without furniture and without the boxes of links that fall below the threshold."""
     waiting = [root]
     while waiting:
         node = waiting.pop()
-        mostly_links = node.link_tags > 1 and node.link_chars > _LINK_LIST_SHARE * node.chars
-        if node.furniture or mostly_links and node.tag not in _PARAGRAPHS and node.density < threshold:
+        if node.furniture or _is_link_box(node) and node.density < threshold:
             continue
         if node.text:
             yield node.text

@@ -57,6 +57,7 @@ class Node:
         number: its place in page order.
         kind: tag, class and id without digits, in which the repeated parts of a template agree.
         content_chars, heading_chars: the characters that are not furniture, and those of them in headings.
+        has_title, has_main: whether it holds a first-level heading, and the page's main landmark.
         suspect: whether it is furniture unless it turns out to wrap the page or to hold the title of the text.
         furniture: whether the markup says that it, or an element around it, is not the article.
     """
@@ -74,6 +75,7 @@ class Node:
     tags: int = 0
     link_tags: int = 0
     has_title: bool = False
+    has_main: bool = False
     suspect: bool = False
     furniture: bool = False
     density: float = 0.0
@@ -101,8 +103,10 @@ def parse(html: str) -> list[Node]:
         parent.tags += node.tags + (node.tag != TEXT)
         parent.link_tags += node.link_tags
         parent.has_title |= node.has_title and not node.furniture
+        parent.has_main |= node.has_main and not node.furniture
     for node in nodes:
-        wraps_page = node.has_title and 2 * (node.chars - node.link_chars) > body.chars - body.link_chars
+        holds_most = 2 * (node.chars - node.link_chars) > body.chars - body.link_chars
+        wraps_page = node.has_main or node.has_title and holds_most
         heads_text = node.has_title and not node.link_tags and node.parent is not body and _before_paragraph(node)
         node.furniture |= node.parent.furniture or node.suspect and not (wraps_page or heads_text)
     for node in reversed(nodes):
@@ -190,7 +194,7 @@ class _Builder(HTMLParser):
                 self._close(ended)
         node = self._add(tag)
         node.kind = tag, attributes.get("class", ""), attributes.get("id", "").rstrip("0123456789")
-        node.has_title = tag == "h1"
+        node.has_title, node.has_main = tag == "h1", "main" in (tag, attributes.get("role"))
         node.furniture = tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES or _is_hidden(attributes)
         names = _name_words(attributes.get("class", ""), "" if tag in HEADINGS else attributes.get("id", ""))
         page_header = (tag == "header" or "header" in names) and not self._innermost("article", "main")

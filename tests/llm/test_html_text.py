@@ -32,6 +32,8 @@ LAYOUTS = {
     "longer comments": f'<div>{TITLE}{BODY}</div><div id="userComments"><article>{OTHER * 30}</article></div>',
     "clutter inside": f'{MENU}<div>{TITLE}<div class="ad-slot">{OTHER}</div>{PARAGRAPHS[0]}<form>Name <input></form>'
     f'<div hidden>{OTHER}</div><span class="share">Share</span>{"".join(PARAGRAPHS[1:])}{MENU}</div>',
+    "unmarked advert inside": f'{MENU}<div>{TITLE}{PARAGRAPHS[0]}<div><a href="/buy">{prose(8, 9)}</a></div>'
+    f"{''.join(PARAGRAPHS[1:])}</div>",
     "wrapped in a form": f'<form><div class="page has-sidebar"><nav>{MENU}</nav><div>{TITLE}{BODY}</div></div></form>',
     "unclosed tags": f'<div><a href="/">Home</div><article>{TITLE}'
     + BODY.replace("</p>", "<br>").replace("<p>", "<p><b>"),
@@ -55,6 +57,19 @@ def test_a_short_article_is_told_from_its_unmarked_surroundings():
     assert main_text(f"<div>{OTHER}</div><main>{PARAGRAPHS[0]}</main><div>{OTHER}</div>") == BLOCKS[1]
 
 
+def test_linked_headings_items_and_cells_stay():
+    linked = '<div><h1><a href="/">Title</a></h1></div><ul><li>plain item<li><a href="/">item</a></ul>'
+    table = '<table><tr><td>plain cell<td><a href="/">cell</a></table>'
+    blocks = ["Title", "plain item", "item", "plain cell", "cell", *BLOCKS[1:]]
+    assert main_text(f"{MENU}<article>{linked}{table}{BODY}</article>") == "\n\n".join(blocks)
+
+
+@pytest.mark.parametrize("wrapper", ["<form>", '<div class="content-sidebar-wrap">'])
+@pytest.mark.parametrize("landmark", [f"<main>{BODY}</main>", f'<div role="main">{BODY}</div>'], ids=["tag", "role"])
+def test_what_surrounds_the_main_landmark_is_no_furniture_even_without_a_title(wrapper, landmark):
+    assert main_text(f'{wrapper}{MENU}{landmark}<div class="sidebar">{OTHER}</div>') == "\n\n".join(BLOCKS[1:])
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
