@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.arrays import bounds_of, lists, owners, ranges
@@ -44,7 +44,7 @@ def benchmark_overlap(
             places. At 1 they must equal the window.
     """
     spark = documents.sparkSession
-    hits = condense(spark, lambda: _hits(documents, benchmark, window, shingle, min_containment))
+    hits = condense(spark, lambda: _hits(_matches(documents, benchmark, window, shingle, min_containment)))
     n_words = per_text(spark, lambda texts: pa.array(Words(texts).counts), "long", utf8())
 
     def attach(texts: DataFrame) -> DataFrame:
@@ -57,8 +57,16 @@ def benchmark_overlap(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window: int = 10, shingle: int = 3, min_containment: float = 1.0
 ) -> DataFrame:
-    """Return, unchanged, the documents in which :func:`benchmark_overlap` finds nothing, null texts included."""
-    hits = condense(documents.sparkSession, lambda: _hits(documents, benchmark, window, shingle, min_containment))
+    """Return, unchanged, the documents in which :func:`benchmark_overlap` finds nothing, null texts included.
+
+    Only the benchmark's ``text`` is read, so a prompt that all its items share costs no more than any other window.
+    """
+    unnamed = benchmark.select("text", F.lit(None).cast("long").alias("item_id"))
+
+    def contaminated() -> DataFrame:
+        return _matches(documents, unnamed, window, shingle, min_containment).select("digest").distinct()
+
+    hits = condense(documents.sparkSession, contaminated)
     return annotate(documents, {"digest": digest()}, lambda texts: lookup(texts, hits, "digest", "anti"))
 
 
@@ -90,7 +98,10 @@ class _Sieve:
             yield shingles
 
 
-def _hits(documents: DataFrame, benchmark: DataFrame, window: int, shingle: int, min_containment: float) -> DataFrame:
+def _matches(
+    documents: DataFrame, benchmark: DataFrame, window: int, shingle: int, min_containment: float
+) -> DataFrame:
+    """The occurrences of windows, as the text's ``digest``, the ``hit_words`` and the window's ``items``."""
     if not (1 <= shingle <= window and 0 < min_containment <= 1):
         raise ValueError("a shingle must fit into a window, and min_containment lie above 0 and not above 1")
     tokens = materialize(_window_shingles(benchmark, window, shingle, min_containment))
@@ -101,15 +112,19 @@ def _hits(documents: DataFrame, benchmark: DataFrame, window: int, shingle: int,
         lambda place: F.slice("context", F.col("lead") - F.col("offset") + place, "width")
         == F.slice("words", place, "width"),
     )
-    matches = (
+    return (
         fan_out(_occurrences(documents, prefixes, window), prefixes, "shingle")
         .where((F.col("n_words") >= length) & start.between(0, F.col("n_words") - length))
         .where(F.size(contained) >= F.col("needed"))
+        .select("digest", F.sequence(start, start + length - 1).alias("hit_words"), "items")
     )
-    merged = {"hit_words": F.sequence(start, start + length - 1), "items": F.col("items")}
-    return matches.groupBy("digest").agg(
-        *(F.sort_array(F.array_distinct(F.flatten(F.collect_set(part)))).alias(name) for name, part in merged.items())
-    )
+
+
+def _hits(matches: DataFrame) -> DataFrame:
+    def united(name: str) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
+
+    return matches.groupBy("digest").agg(united("hit_words"), united("items"))
 
 
 def _window_shingles(benchmark: DataFrame, window: int, shingle: int, min_containment: float) -> DataFrame:

@@ -72,3 +72,11 @@ def test_ten_words_in_order_contaminate_whatever_their_case_and_punctuation(fram
     documents = frame(DOCUMENTS, [*clean, (1, f"So: {item.upper().replace(' ', ', ')}!")])
     assert bag(drop_contaminated(documents, frame(ITEMS, [(1, item)]))) == Counter(clean)
     assert drop_contaminated(documents, frame(ITEMS, [])).count() == 6
+
+
+def test_a_prompt_that_all_items_share_names_them_all_but_dropping_needs_no_ids(frame):
+    prompt, clean = prose(500, 10), [(0, prose(0))]
+    items = frame(ITEMS, [(item, f"{prompt} question {item}") for item in range(2000)])
+    documents = frame(DOCUMENTS, [*clean, *((key, f"{prose(key)} {prompt}") for key in range(1, 30))])
+    assert bag(benchmark_overlap(documents, items).selectExpr("size(items)")) == {(2000,): 29, (0,): 1}
+    assert rows_of(drop_contaminated(documents, items.drop("item_id"))) == clean
