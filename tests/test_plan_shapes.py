@@ -8,7 +8,7 @@ from shoplens.operators import baskets, browsing_offers, lifetime_value, product
 from shoplens.operators.pair_offers import customer_products, recommend_from_pairs
 from shoplens.plans.shop import REPORTING_DAY, Shop
 from shoplens.primitives import joins
-from tests.comparing import final_plan
+from tests.comparing import bag, final_plan
 
 
 @pytest.fixture
@@ -70,7 +70,7 @@ def test_offers_and_values_take_few_shuffles_cleaning_included(shop):
         "best sellers": products.top_products(purchases, catalogue),
     }
     counts = {name: len(re.findall(r"- Exchange ", final_plan(result))) for name, result in results.items()}
-    assert counts == {"browsing offers": 10, "pair offers": 7, "lifetime value": 9, "segments": 10, "best sellers": 5}
+    assert counts == {"browsing offers": 8, "pair offers": 7, "lifetime value": 9, "segments": 10, "best sellers": 5}
 
 
 def test_the_tasks_that_make_browsing_offers_grow_with_their_number(frame, monkeypatch):
@@ -80,3 +80,15 @@ def test_the_tasks_that_make_browsing_offers_grow_with_their_number(frame, monke
     candidates = frame(schema, [("tea", key, "leaf", 1) for key in range(50)])
     offers = browsing_offers.offer_categories(interests, candidates, shelf_size=5, lane_size=5)
     assert offers.rdd.getNumPartitions() == 30 and offers.count() == 3000
+
+
+def test_the_owners_of_a_much_bought_but_little_viewed_category_spread_over_tiles(frame, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(browsing_offers, "deal_tiles", lambda rows, *_: dealt.append(rows) or rows)
+    interests = frame("customer_id bigint, category string", [(0, "tea"), (-1, "tea"), (None, "tea")])
+    schema = "category string, product_id bigint, product_name string, times_bought bigint"
+    candidates = frame(schema, [("tea", 7, "leaf", 1001)])
+    owned = frame("customer_id bigint, product_id bigint", [(key, 7) for key in (None, *range(1000))])
+    offers = browsing_offers.offer_categories(interests, candidates, owned, shelf_size=5, lane_size=5)
+    assert bag(offers.select("customer_id")) == {(-1,): 1, (None,): 1}
+    assert max(bag(dealt[0].select("shelf", "lane")).values()) < 50
