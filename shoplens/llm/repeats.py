@@ -55,7 +55,8 @@ def find_repeats(documents: DataFrame, min_bytes: int = 200) -> DataFrame:
     """
     edges = _stored_edges(documents, min_bytes)
     cut = functools.partial(_with_cut, edges=edges, min_bytes=min_bytes, whole_characters=False)
-    return annotate(documents, {"text": F.col("text")}, cut, ["spans", "kept"])
+    # The text is named as an output so that it doesn't go through the join a second time, among the own columns.
+    return annotate(documents, {"text": F.col("text")}, cut, ["text", "spans", "kept"])
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = 200) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from shoplens.llm import corpus, repeats
 from shoplens.llm.repeats import bucket_pointers, find_repeats, remove_repeats
-from tests.comparing import bag, rows_of
+from tests.comparing import bag, final_plan, rows_of
 from tests.llm.texts import DOCUMENTS, odd_documents, prose
 
 
@@ -82,3 +83,10 @@ def test_removal_leaves_valid_text_and_drops_what_it_empties(frame):
     untouched = [(4, prose(4)), (5, None), (6, " "), (7, "short"), (7, "short")]
     rows = [(1, f"first ä{passage}é end"), (2, f"second Ĥ{passage}è end"), (3, f" {passage}\n"), *untouched]
     assert bag(remove_repeats(frame(DOCUMENTS, rows))) == Counter([(1, "first  end"), (2, "second  end"), *untouched])
+
+
+def test_no_copy_of_the_text_is_shuffled_to_meet_its_spans(spark, odd_corpus, as_if_large):
+    documents = spark.read.parquet(f"{odd_corpus}/documents.parquet")
+    found = find_repeats(documents)
+    assert found.columns == [*documents.columns, "spans", "kept"]
+    assert not re.search(r"text#\d+ AS _\d", final_plan(found))
