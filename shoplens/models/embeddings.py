@@ -1,20 +1,30 @@
 """Product vectors by repeated averaging over sessions (Rychalska et al., "Cleora", 2021).
 
 Every product starts at a random point. A pass moves each session to the mean of its products and each product to the
-mean of its sessions, so products that are seen together drift together. That takes two joins and two aggregations of
-the views; no session is paired with itself, and no machine holds the whole table of vectors.
+mean of its sessions, so products that are seen together drift together.
+
+A vector is far larger than a view, so none is shuffled per view or per session. Sessions on the same topic are put in
+blocks of bounded size. In a pass, a block receives the vector of each of its products once and returns one sum for
+it. The blocks decide only what is moved, not the result, and no machine holds the whole table of vectors.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.nulls import present
 from shoplens.operators.sessions import VIEW
 from shoplens.primitives.joins import lookup
+from shoplens.primitives.lanes import Lanes
 from shoplens.sources.workspace import materialize
 
+# A product in more than this share of the sessions says nothing about their topic.
+_UBIQUITOUS = 0.02
+
 
 def product_embeddings(browsing: DataFrame, dimensions: int = 32, passes: int = 3, min_sessions: int = 5) -> DataFrame:
     """Return ``sessions`` and an ``embedding`` of length 1 for each product seen in ``min_sessions`` or more.
@@ -23,23 +33,97 @@ def product_embeddings(browsing: DataFrame, dimensions: int = 32, passes: int =
     around itself. More than a few ``passes`` blur neighbouring groups of products into one.
     """
     axes = [f"x{axis}" for axis in range(dimensions)]
-    seen = materialize(browsing.where(present(*VIEW)).select("session_id", "product_id").distinct())
-    vectors = (
-        seen.groupBy("product_id")
-        .agg(F.count("*").alias("sessions"))
-        .withColumns({axis: F.xxhash64("product_id", F.lit(axis)) / 2.0**63 for axis in axes})
-    )
     length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes)))
+    views = browsing.where(present(*VIEW)).select("session_id", "product_id")
+    lanes = Lanes.of("session_id", (views, 1))
+    blocks = _blocks(views.where(~lanes.is_heavy), lanes.tasks)
+    giants = materialize(views.where(lanes.is_heavy).distinct())
 
-    def weighted_sums(weight: Column) -> list[Column]:
-        return [F.sum(F.col(axis) * weight).alias(axis) for axis in axes]
+    def positioned(rows: DataFrame) -> DataFrame:
+        """A starting point follows from the product's id, so it is made where it is needed."""
+        missing = sorted(set(axes).difference(rows.columns))
+        return rows.select("*", *((F.xxhash64("product_id", F.lit(axis)) / 2.0**63).alias(axis) for axis in missing))
+
+    def pulling(rows: DataFrame) -> DataFrame:
+        return positioned(rows).withColumn("pull", 1 / (length * F.sqrt("sessions"))).drop("sessions")
 
+    seen = blocks.select("block", F.explode("products").alias("product_id"))
+    counts = seen.unionByName(giants, allowMissingColumns=True).groupBy("product_id", "block")
+    vectors = _added_up(counts.agg(F.count("*").alias("sessions")), [], lanes.tasks)
     for _ in range(passes):
-        pulls = vectors.withColumn("pull", 1 / (length * F.sqrt("sessions"))).drop("sessions")
-        sessions = lookup(seen, pulls, "product_id").groupBy("session_id")
-        centres = sessions.agg(F.count("*").alias("products"), *weighted_sums(F.col("pull")))
-        products = lookup(seen, centres, "session_id").groupBy("product_id")
-        vectors = materialize(products.agg(F.count("*").alias("sessions"), *weighted_sums(1 / F.col("products"))))
+        if lanes.heavy:
+            vectors = materialize(vectors)
+        copies = vectors.withColumn("block", F.explode("blocks")).drop("blocks").repartition(lanes.tasks, "block")
+        sums = _block_sums(blocks.repartition(lanes.tasks, "block"), pulling(copies), axes)
+        if lanes.heavy:
+            sums = sums.unionByName(_joined_sums(giants, pulling(vectors), axes), allowMissingColumns=True)
+        vectors = _added_up(sums, axes, lanes.tasks)
     unit = F.array(*((F.col(axis) / F.col("length")).cast("float") for axis in axes))
-    frequent = vectors.where(F.col("sessions") >= min_sessions).withColumn("length", length)
+    frequent = positioned(vectors).where(F.col("sessions") >= min_sessions).withColumn("length", length)
     return frequent.select("product_id", "sessions", unit.alias("embedding"))
+
+
+def _blocks(views: DataFrame, tasks: int) -> DataFrame:
+    """Each session's distinct ``products`` and its ``block``, chosen so that a product lies in few blocks.
+
+    A session proposes its product with the lowest hash as a topic. A product adopts the topic that is proposed to it
+    most often, and the session then follows most of its products.
+    """
+    sessions = materialize(views.groupBy("session_id").agg(F.collect_set("product_id").alias("products")))
+    seen = sessions.select("session_id", F.explode("products").alias("product_id"))
+    common = seen.groupBy("product_id").count().where(F.col("count") > _UBIQUITOUS * sessions.count())
+    ubiquitous = [row.product_id for row in common.orderBy(F.desc("count")).take(round(1 / _UBIQUITOUS))]
+    telling = sessions.select(F.filter("products", lambda product: ~product.isin(ubiquitous)).alias("products"))
+    topics = (
+        telling.withColumn("topic", F.array_min(F.transform("products", lambda product: F.hash(product))))
+        .select("topic", F.explode("products").alias("product_id"))
+        .groupBy("product_id", "topic")
+        .count()
+        .groupBy("product_id")
+        .agg(F.max_by("topic", "count").alias("topic"))
+    )
+    voters = lookup(seen, topics, "product_id", "left").repartition(tasks, "session_id").groupBy("session_id")
+    voted = voters.agg(F.collect_list("product_id").alias("products"), F.zeroifnull(F.mode("topic")).alias("topic"))
+    voted = materialize(voted)
+    lanes = Lanes.of("topic", (voted, F.size("products")))
+    place = F.xxhash64("topic", F.when(lanes.is_heavy, F.pmod(F.xxhash64("session_id"), lanes.width)))
+    return voted.select(F.pmod(place, lanes.tasks).alias("block"), "products")
+
+
+def _block_sums(blocks: DataFrame, pulls: DataFrame, axes: list[str]) -> DataFrame:
+    """For each block and product, count its ``sessions`` there and add up their centres."""
+
+    def average(sessions: pa.Table, vectors: pa.Table) -> pa.Table:
+        sizes = pc.list_value_length(sessions["products"]).to_numpy()
+        session = np.repeat(np.arange(len(sizes)), sizes)
+        product = pc.index_in(pc.list_flatten(sessions["products"]), vectors["product_id"].combine_chunks()).to_numpy()
+        pull = vectors["pull"].to_numpy()
+        sums = {"product_id": vectors["product_id"], "block": vectors["block"], "sessions": np.bincount(product)}
+        for axis in axes:
+            centres = np.bincount(session, (vectors[axis].to_numpy() * pull)[product]) / sizes
+            sums[axis] = np.bincount(product, centres[session])
+        return pa.table(sums)
+
+    schema = pulls.select("product_id", "block", F.lit(None).cast("long").alias("sessions"), *axes).schema.toNullable()
+    # Both sides descend from the blocks, and need columns of their own to be told apart.
+    own = blocks.select(F.col("block").alias("block"), "products")
+    return own.groupBy("block").cogroup(pulls.groupBy("block")).applyInArrow(average, schema)
+
+
+def _joined_sums(seen: DataFrame, pulls: DataFrame, axes: list[str]) -> DataFrame:
+    """Like :func:`_block_sums`, by joins, for sessions that are too long for a block."""
+
+    def weighted_sums(weight: Column) -> list[Column]:
+        return [F.sum(F.col(axis) * weight).alias(axis) for axis in axes]
+
+    sessions = lookup(seen, pulls, "product_id").groupBy("session_id")
+    centres = sessions.agg(F.count("*").alias("products"), *weighted_sums(F.col("pull")))
+    products = lookup(seen, centres, "session_id").groupBy("product_id")
+    return products.agg(F.count("*").alias("sessions"), *weighted_sums(1 / F.col("products")))
+
+
+def _added_up(sums: DataFrame, axes: list[str], tasks: int) -> DataFrame:
+    """Add up each product's partial sums, and list the ``blocks`` that they came from."""
+    totals = (F.sum(column).alias(column) for column in ("sessions", *axes))
+    products = sums.repartition(tasks, "product_id").groupBy("product_id")
+    return products.agg(F.collect_list("block").alias("blocks"), *totals)

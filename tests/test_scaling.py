@@ -3,13 +3,17 @@
 import re
 from datetime import date
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from shoplens.models.embeddings import product_embeddings
 from shoplens.models.offer_ranking import offers_as_of
 from shoplens.plans.shop import REPORTING_DAY, Shop
 from shoplens.primitives import lanes
 from shoplens.sources.schemas import MAIN_TABLES
 from tests.comparing import assert_same_rows, final_plan, rows_of
+from tests.test_plan_shapes import shuffle_keys
 
 
 @pytest.fixture
@@ -41,3 +45,21 @@ def test_an_unlisted_product_is_offered_with_its_sales(frame):
     customers, products = frame("customers", [(1, None, 30, None, day)]), frame("products", [(7, "saw", "tools", 1)])
     (offer,) = offers_as_of(customers, products, purchases, frame("browsing", []), REPORTING_DAY).collect()
     assert (offer.product_id, offer.price_level, round(offer.product_recent_sales, 4)) == (8, 0, 0.6931)
+
+
+@pytest.mark.parametrize("longest", [1000, 6])
+def test_embeddings_are_plain_averages_and_only_giant_sessions_shuffle_a_vector(frame, shop, monkeypatch, longest):
+    monkeypatch.setattr(lanes, "ROWS_PER_LANE", longest)
+    seen = np.random.default_rng(1).random((300, 300)) < 0.01
+    np.fill_diagonal(seen, True)
+    views = frame("session_id bigint, product_id bigint", map(tuple, np.argwhere(seen).tolist()))
+    learned = product_embeddings(views.withColumn("view_timestamp", F.lit(REPORTING_DAY)), 4, 2, min_sessions=1)
+
+    starts = shop.spark.range(300).select(*(F.xxhash64("id", F.lit(f"x{axis}")) / 2.0**63 for axis in range(4)))
+    vectors = np.array(rows_of(starts))
+    for _ in range(2):
+        pulls = vectors / (np.linalg.norm(vectors, axis=1) * np.sqrt(seen.sum(axis=0)))[:, None]
+        vectors = seen.T @ (seen @ pulls / seen.sum(axis=1)[:, None])
+    found = np.array([embedding for *_, embedding in sorted(rows_of(learned))])
+    assert found == pytest.approx(vectors / np.linalg.norm(vectors, axis=1)[:, None], abs=1e-6)
+    assert any("session_id" in keys for keys in shuffle_keys(final_plan(learned))) == (longest == 6)
