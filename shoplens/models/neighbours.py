@@ -18,6 +18,7 @@ from shoplens.operators.pair_offers import OWNERSHIP, customer_products
 from shoplens.operators.sales import sold_lines
 from shoplens.primitives.cooccurrence import Cooccurrence
 from shoplens.primitives.joins import lookup
+from shoplens.primitives.lanes import LANE, Lanes
 from shoplens.primitives.ordering import first_places, numbered, top_k
 from shoplens.sources.parquet import write_parquet
 from shoplens.sources.workspace import materialize
@@ -37,13 +38,17 @@ def interactions(purchases: DataFrame, browsing: DataFrame, until: date) -> Data
     def described(rows: DataFrame, occasion: str, moment: str, bought: bool) -> DataFrame:
         return rows.where(present(*OWNERSHIP) & (F.col(moment).cast("date") <= until)).select(
             *OWNERSHIP,
-            F.when(present(occasion), F.xxhash64(F.lit(occasion), occasion)).alias("occasion"),
+            # A mask of their own tells baskets from sessions, and unlike a hash leaves the ids compressible.
+            F.col(occasion).bitwiseXOR(F.xxhash64(F.lit(occasion))).alias("occasion"),
             F.datediff(F.lit(until), moment).alias("age"),
             F.lit(bought).alias("bought"),
         )
 
     sales = described(sold_lines(purchases), "purchase_id", "purchase_date", bought=True)
-    return sales.unionByName(described(browsing, "session_id", "view_timestamp", bought=False)).distinct()
+    events = sales.unionByName(described(browsing, "session_id", "view_timestamp", bought=False))
+    # Keeping a customer's rows together lets later steps combine those of an occasion before they shuffle.
+    dealt = Lanes.of("customer_id", (events, 1)).deal(events, "product_id")
+    return dealt.distinct().drop(LANE).sortWithinPartitions("customer_id", "occasion")
 
 
 @dataclass(frozen=True)
@@ -61,12 +66,10 @@ class NeighbourModel:
     @classmethod
     def fit(cls, history: DataFrame, neighbours: int = 20) -> NeighbourModel:
         """Learn from stored :func:`interactions`."""
-        products = materialize(
-            history.groupBy("product_id").agg(
-                F.count_distinct("occasion").alias("occasions"),
-                F.count_distinct(F.when(F.col("bought"), F.col("customer_id"))).alias("buyers"),
-            )
-        )
+        met = history.select("product_id", "occasion").distinct().groupBy("product_id")
+        owners = customer_products(history.where("bought")).groupBy("product_id").agg(F.count("*").alias("buyers"))
+        counted = met.agg(F.count("occasion").alias("occasions")).join(owners, "product_id", "left")
+        products = materialize(counted.fillna(0, ["buyers"]))
         partners = Cooccurrence.of(history, "occasion", "product_id").top_partners(neighbours)
         weighted = partners.join(products, F.col("item") == F.col("product_id")).select(
             "product_id",
@@ -88,27 +91,20 @@ class NeighbourModel:
 
     def recommend(self, history: DataFrame, top_n: int = 10) -> DataFrame:
         """Rank ``top_n`` unbought products for each buyer in ``history``. Popular ones fill short lists, scoring 0."""
-        strength = F.when(F.col("bought"), PURCHASE_WEIGHT).otherwise(1) * F.pow(0.5, F.col("age") / HALF_LIFE_DAYS)
-        owned = materialize(customer_products(history.where("bought")))
-        tastes = (
-            lookup(history, owned.select("customer_id").distinct(), "customer_id", "semi")
-            .groupBy(OWNERSHIP)
-            .agg(F.log1p(F.sum(strength)).alias("taste"))
-        )
-        # Whole millionths add up to the same score in any order, so ties fall the same way in every run.
-        points = (F.col("taste") * F.col("weight") * 1e6).cast("long")
-        scores = (
-            lookup(tastes, self.neighbours, "product_id")
-            .groupBy("customer_id", "neighbour")
-            .agg(F.sum(points) / 1e6)
-            .toDF(*OWNERSHIP, "score")
-            .join(owned, OWNERSHIP, "anti")
+        tastes = materialize(_tastes(history))
+        learned = materialize(self._best_scored(tastes, top_n))
+        owned = tastes.where("bought").select(OWNERSHIP)
+        full = learned.where(F.col("rank") == top_n)
+        waiting = materialize(owned.select("customer_id").distinct().join(full, "customer_id", "anti"))
+        short, begun = (lookup(rows, waiting, "customer_id", "semi") for rows in (owned, learned))
+        unlisted = self.most_popular(short, top_n).join(begun, OWNERSHIP, "anti")
+        filling = (
+            top_k(unlisted, ["customer_id"], ["rank"], top_n)
+            .join(begun.groupBy("customer_id").count(), "customer_id", "left")
+            .select(*OWNERSHIP, F.lit(0.0).alias("score"), (F.col("rank") + F.zeroifnull("count")).alias("rank"))
         )
-        learned = materialize(top_k(scores, ["customer_id"], [F.desc("score"), "product_id"], top_n))
-        short = lookup(owned, learned.where(F.col("rank") == top_n).select("customer_id"), "customer_id", "anti")
-        filling = self.most_popular(short, top_n).join(learned, OWNERSHIP, "anti")
-        offers = learned.unionByName(filling.withColumns({"score": F.lit(0.0), "rank": F.col("rank") + top_n}))
-        return top_k(offers, ["customer_id"], ["rank"], top_n).select("customer_id", "rank", "product_id", "score")
+        offers = learned.unionByName(filling.where(F.col("rank") <= top_n))
+        return offers.select("customer_id", F.col("rank").cast("int"), "product_id", "score")
 
     def most_popular(self, owned: DataFrame, top_n: int = 10) -> DataFrame:
         """Rank, for each customer in ``owned``, the ``top_n`` most popular products that they don't own."""
@@ -116,6 +112,27 @@ class NeighbourModel:
         unowned = first_places(readers, self.popularity).join(owned, OWNERSHIP, "anti")
         return top_k(unowned, ["customer_id"], ["place"], top_n).select(*OWNERSHIP, "rank")
 
+    def _best_scored(self, tastes: DataFrame, top_n: int) -> DataFrame:
+        """Rank the unbought neighbours of stored tastes. They reach the customer as lists, and are summed there."""
+        listed = F.sort_array(F.collect_list(F.struct("weight", "neighbour"))).alias("near")
+        lists = materialize(self.neighbours.groupBy("product_id").agg(listed))
+        load = tastes, lists.agg(F.zeroifnull(F.max(F.size("near")))).first()[0] + 1
+        reached = Lanes.of("product_id", load).join(tastes, lists, "customer_id", "left")
+        # A bought product goes along without a weight, which bars it from the list.
+        barred = F.struct(F.lit(None).cast("double").alias("weight"), F.col("product_id").alias("neighbour"))
+        near = F.concat(F.coalesce("near", F.array()), F.when(F.col("bought"), F.array(barred)).otherwise(F.array()))
+        # Whole millionths add up to the same score in any order, so ties fall the same way in every run.
+        points = (F.col("taste") * F.col("weight") * 1e6).cast("long")
+        lanes = Lanes.of("customer_id", load)
+        scores = (
+            lanes.unpack(reached.select("customer_id", "taste", near.alias("near")), "near", "neighbour")
+            .groupBy("customer_id", LANE, "neighbour")
+            .agg((F.sum(points) / 1e6).alias("score"), F.bool_and(present("weight")).alias("unbought"))
+            .where("unbought")
+        )
+        best = lanes.top_k(scores.drop("unbought"), [F.desc("score"), "neighbour"], top_n)
+        return best.withColumnRenamed("neighbour", "product_id")
+
 
 def quality(
     lists: DataFrame, model: NeighbourModel, history: DataFrame, purchases: DataFrame, held_out: Period, top_n: int = 10
@@ -131,3 +148,16 @@ def quality(
         targets = targets.join(offered.select(*OWNERSHIP, F.lit(1).alias(name)), OWNERSHIP, "left")
     hits = targets.groupBy("customer_id").agg(*(F.zeroifnull(F.max(name)).alias(name) for name in offers))
     return hits.agg(F.count("*").alias("customers"), *(F.avg(name).alias(name) for name in offers))
+
+
+def _tastes(history: DataFrame) -> DataFrame:
+    """Each buyer's ``taste`` for the products of their history, and whether they ``bought`` them."""
+    strength = F.when(F.col("bought"), PURCHASE_WEIGHT).otherwise(1) * F.pow(0.5, F.col("age") / HALF_LIFE_DAYS)
+    buyers = history.where("bought").select("customer_id").distinct()
+    return (
+        Lanes.of("customer_id", (history, 1))
+        .join(history.drop("occasion"), buyers, "product_id")
+        .groupBy(*OWNERSHIP, LANE)
+        .agg(F.log1p(F.sum(strength)).alias("taste"), F.bool_or("bought").alias("bought"))
+        .drop(LANE)
+    )

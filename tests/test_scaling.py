@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from shoplens.models.embeddings import product_embeddings
 from shoplens.models.offer_ranking import offers_as_of
+from shoplens.plans.learning import learned_recommendations
 from shoplens.plans.shop import REPORTING_DAY, Shop
 from shoplens.primitives import lanes
+from shoplens.sources import workspace
 from shoplens.sources.schemas import MAIN_TABLES
 from tests.comparing import assert_same_rows, final_plan, rows_of
 from tests.test_plan_shapes import shuffle_keys
@@ -63,3 +65,24 @@ def test_embeddings_are_plain_averages_and_only_giant_sessions_shuffle_a_vector(
     found = np.array([embedding for *_, embedding in sorted(rows_of(learned))])
     assert found == pytest.approx(vectors / np.linalg.norm(vectors, axis=1)[:, None], abs=1e-6)
     assert any("session_id" in keys for keys in shuffle_keys(final_plan(learned))) == (longest == 6)
+
+
+@pytest.fixture
+def stored(monkeypatch):
+    """The plan and the rows of every intermediate result that is stored during the test."""
+    results, store = [], workspace._store
+
+    def recording(rows, *place):
+        table = store(rows, *place)
+        results.append((rows._jdf.queryExecution().executedPlan().toString(), table))
+        return table
+
+    monkeypatch.setattr(workspace, "_store", recording)
+    return results
+
+
+def test_neighbours_reach_a_customer_in_lists(shop, stored, monkeypatch):
+    lists = rows_of(learned_recommendations(shop.spark, shop.data_dir))
+    assert not any(["customer_id", "neighbour"] in shuffle_keys(plan) for plan, _ in stored)
+    monkeypatch.setattr(lanes, "ROWS_PER_LANE", 200)
+    assert_same_rows(rows_of(learned_recommendations(shop.spark, shop.data_dir)), lists)
