@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import duration, time_slot
+from shoplens.functions.dates import duration, slot_start, time_slot
 from shoplens.functions.nulls import present
 from shoplens.functions.numbers import ratio
 from shoplens.primitives.cooccurrence import Cooccurrence
 from shoplens.primitives.itemsets import frequent_occurrences
 from shoplens.primitives.joins import both_ways, lookup, lookup_ends
+from shoplens.primitives.lanes import LANE, Lanes
 from shoplens.primitives.ordering import MAX_SORTED, top_k, with_previous
 
 VIEW = ("session_id", "view_timestamp", "product_id")
@@ -108,13 +109,8 @@ def frequent_view_paths(browsing: DataFrame, min_sessions: int = 10, max_items:
     A frequent path's products are a frequent set, and a session holding the set follows at most one of its orders.
     So the sets are mined, and then each of their occurrences is put in time order.
     """
-    discoveries = (
-        browsing.where(present(*VIEW))
-        .groupBy(F.col("session_id").alias("group"), F.col("product_id").alias("item"))
-        .agg(F.min("view_timestamp").alias("seen"))
-    )
     return (
-        frequent_occurrences(discoveries, min_sessions, max_items)
+        frequent_occurrences(_discoveries(browsing), min_sessions, max_items)
         .select("held.seen", "held.item")
         .where(F.size(F.array_distinct("seen")) == F.size("seen"))
         .groupBy(F.sort_array(F.arrays_zip("seen", "item"))["item"].alias("path"))
@@ -156,3 +152,20 @@ def customer_visits(browsing: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -
             F.count_distinct("product_id").alias("num_products"),
         )
     )
+
+
+def _discoveries(browsing: DataFrame) -> DataFrame:
+    """Each session's products as ``group`` and ``item``, with a number ``seen`` that orders their first views.
+
+    That is their rank, which takes fewer bytes than a time. A session spread over tasks keeps its microseconds.
+    """
+    views = browsing.where(present(*VIEW)).select(*VIEW)
+    lanes = Lanes.of("session_id", (views, 1))
+    products = lanes.deal(views, "product_id").groupBy("session_id", LANE, "product_id")
+    microseconds = ((F.col("first") - slot_start(F.lit(0), 1)).cast("decimal(19,6)") * 1_000_000).cast("long")
+    rank = F.dense_rank().over(Window.partitionBy("session_id", LANE).orderBy("first"))
+    return (
+        products.agg(F.min("view_timestamp").alias("first"))
+        .select("session_id", "product_id", F.when(lanes.is_heavy, microseconds).otherwise(rank))
+        .toDF("group", "item", "seen")
+    )

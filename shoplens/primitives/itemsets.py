@@ -4,6 +4,9 @@ Sets grow one item at a time, by joining two frequent sets of the same group tha
 (Zaki, "Scalable Algorithms for Association Mining", 2000). Items are ordered by how many frequent pairs they are
 in. A hot item then comes last and is never extended, and no set has more extensions than the square root of twice
 the number of frequent pairs, however large its group is.
+
+Sets that differ only in their last item are kept as one row: the ``stem`` that they share and its ``tails``, in order.
+They are then joined within that row, and only looked up by their stem.
 """
 
 from __future__ import annotations
@@ -31,41 +34,47 @@ def frequent_occurrences(
         raise ValueError(f"a set has at least two items, got a limit of {max_items}")
     levels = [materialize(_pair_occurrences(materialize(members), min_groups, block_size))]
     while len(levels) + 1 < max_items and not levels[-1].isEmpty():
-        candidates = _extended(levels[-1]).withColumn("items", F.col("held.item"))
-        frequent = candidates.groupBy("items").count().where(F.col("count") >= min_groups)
-        levels.append(materialize(lookup(candidates, frequent, "items", "semi").select("group", "held")))
-    return union_all(levels)
+        candidates = _extended(levels[-1])
+        sets = candidates.select(F.col("stem.item").alias("items"), F.explode("tails.item").alias("other"))
+        frequent = sets.groupBy("items", "other").count().where(F.col("count") >= min_groups)
+        levels.append(materialize(_with_tails_among(candidates, frequent)))
+    occurrences = union_all(levels).withColumn("tail", F.explode("tails"))
+    return occurrences.select("group", F.array_append("stem", F.col("tail")).alias("held"))
 
 
 def _pair_occurrences(members: DataFrame, min_groups: int, block_size: int) -> DataFrame:
     ordinary, large = split_groups(members, block_size)
     frequent = Cooccurrence(ordinary, large, block_size).pairs(min_groups)
     links = materialize(both_ways(frequent.drop("shared"), "item", "other"))
-    degrees = links.groupBy("item").agg(F.count("*").alias("degree"))
-    entry = F.struct("degree", "item", *(column for column in members.columns if column not in ("group", "item")))
-
-    def ends(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        entries = lookup(rows, degrees, "item").select("group", "item", entry)
-        return entries.toDF("group", "item", "first"), entries.toDF("group", "other", "second")
+    degrees = materialize(links.groupBy("item").agg(F.count("*").alias("degree")))
+    onward = lookup(lookup(links, degrees, "item"), degrees.toDF("other", "other_degree"), "other")
+    onward = onward.where("degree < other_degree OR degree = other_degree AND item < other").select("item", "other")
+    entry = F.struct(*members.drop("group").columns).alias("entry")
+    in_order = F.sort_array(F.collect_list(F.struct("degree", "item", entry)))["entry"].alias("tails")
 
-    firsts, seconds = ends(ordinary)
-    found = lookup(firsts.join(seconds, "group"), links, ["item", "other"], "semi")
-    if large is not None:
-        # A large group is never paired with itself: it is probed for the frequent pairs only.
-        firsts, seconds = ends(large)
-        onward = lookup(lookup(links, degrees, "item"), degrees.toDF("other", "other_degree"), "other")
-        onward = onward.where(F.col("degree") <= F.col("other_degree")).select("item", "other")
-        found = found.unionByName(lookup(firsts, onward, "item").join(seconds, ["group", "other"]))
-    return found.where(F.col("first") < F.col("second")).select("group", F.array("first", "second").alias("held"))
+    groups = lookup(ordinary, degrees, "item").repartition("group").groupBy("group").agg(in_order)
+    singles = _extended(groups.withColumn("stem", F.slice("tails", 1, 0)))
+    found = _with_tails_among(singles, onward.select(F.array("item").alias("items"), "other"))
+    if large is None:
+        return found
+    # A large group is never paired with itself: it is probed for the frequent pairs only.
+    probes = lookup(large.select("group", "item", F.array(entry).alias("stem")), onward, "item")
+    probes = probes.select("group", "stem", F.col("other").alias("item"))
+    met = probes.join(lookup(large, degrees, "item"), ["group", "item"])
+    return found.unionByName(met.groupBy("group", "stem").agg(in_order))
 
 
 def _extended(occurrences: DataFrame) -> DataFrame:
-    stem = F.slice(F.col("held.item"), 1, F.size("held") - 1).alias("stem")
-    last = F.element_at("held", -1)
-    siblings = occurrences.select("group", stem, last.alias("next"))
-    return (
-        occurrences.select("group", stem, "held")
-        .join(siblings, ["group", "stem"])
-        .where(last < F.col("next"))
-        .select("group", F.array_append("held", F.col("next")).alias("held"))
-    )
+    """Move each tail but the last onto the stem in turn, leaving it the later ones."""
+    count = F.size("tails")
+    moved = occurrences.select("*", F.posexplode(F.slice("tails", 1, count - 1)).alias("place", "tail"))
+    later = F.slice("tails", F.col("place") + 2, count)
+    return moved.select("group", F.array_append("stem", F.col("tail")).alias("stem"), later.alias("tails"))
+
+
+def _with_tails_among(candidates: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Keep the tails that ``frequent`` lists as an ``other`` for the ``items`` of their stem."""
+    allowed = frequent.groupBy("items").agg(F.collect_list("other").alias("others"))
+    kept = F.filter("tails", lambda tail: F.array_contains("others", tail["item"]))
+    matched = lookup(candidates.withColumn("items", F.col("stem.item")), allowed, "items")
+    return matched.where(F.arrays_overlap("tails.item", "others")).select("group", "stem", kept.alias("tails"))

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from shoplens.models.embeddings import product_embeddings
 from shoplens.models.offer_ranking import offers_as_of
+from shoplens.plans.browsing import frequent_view_paths
 from shoplens.plans.learning import learned_recommendations
 from shoplens.plans.shop import REPORTING_DAY, Shop
 from shoplens.primitives import lanes
 from shoplens.sources import workspace
 from shoplens.sources.schemas import MAIN_TABLES
-from tests.comparing import assert_same_rows, final_plan, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, final_plan, rows_of, sql_of
 from tests.test_plan_shapes import shuffle_keys
 
 
@@ -86,3 +87,9 @@ def test_neighbours_reach_a_customer_in_lists(shop, stored, monkeypatch):
     assert not any(["customer_id", "neighbour"] in shuffle_keys(plan) for plan, _ in stored)
     monkeypatch.setattr(lanes, "ROWS_PER_LANE", 200)
     assert_same_rows(rows_of(learned_recommendations(shop.spark, shop.data_dir)), lists)
+
+
+def test_paths_grow_without_joining_a_session_to_itself(shop, stored, monkeypatch):
+    monkeypatch.setattr(lanes, "ROWS_PER_LANE", 5)
+    assert_matches_sql(frequent_view_paths(shop.spark, shop.data_dir), sql_of(frequent_view_paths), shop.data_dir)
+    assert not any(re.search(r"Join \[group#\w+(, stem#\w+)?\]", plan) for plan, _ in stored)
