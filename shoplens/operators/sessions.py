@@ -124,15 +124,44 @@ def frequent_view_paths(browsing: DataFrame, min_sessions: int = 10, max_items:
     )
 
 
-def customer_visits(browsing: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> DataFrame:
+def customer_visits(browsing: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES, lanes: Lanes | None = None) -> DataFrame:
     """Group each customer's views, across sessions, into visits that end after more than ``gap_minutes`` of silence.
 
-    Views in one slot of that length always share a visit. Only a customer's slots are sorted, and the calendar
+    A customer's views are shuffled once and sorted. Those of an account with very many are grouped across tasks.
+
+    Args:
+        lanes: the lanes by customer into which the views were dealt already, if any.
+    """
+    views, moment = browsing.where(present("customer_id", "view_timestamp")), F.col("view_timestamp")
+    if lanes is None:
+        lanes = Lanes.of("customer_id", (views, 1))
+        views = lanes.deal(views, "view_timestamp")
+    timeline = Window.partitionBy("customer_id", LANE).orderBy(moment)
+    continues = moment <= F.lag(moment).over(timeline) + duration(gap_minutes)
+    visits = (
+        views.where(~lanes.is_heavy)
+        .withColumn("opening", F.when(~continues.eqNullSafe(True), moment))
+        .withColumn("started_at", F.max("opening").over(timeline))
+        .groupBy("customer_id", LANE, "started_at")
+        .agg(
+            F.max(moment).alias("ended_at"),
+            F.count("*").alias("views"),
+            F.size(F.collect_set("product_id")).cast("long").alias("num_products"),
+        )
+        .drop(LANE)
+    )
+    return visits.unionByName(_visits_by_slots(views.where(lanes.is_heavy), gap_minutes)) if lanes.heavy else visits
+
+
+def _visits_by_slots(views: DataFrame, gap_minutes: int) -> DataFrame:
+    """Find the visits of accounts of any size.
+
+    Views in one slot as long as the gap always share a visit. Only a customer's slots are sorted, and the calendar
     bounds their number however many views the account has.
     """
     seen = (
-        browsing.where(present("customer_id", "view_timestamp"))
-        .groupBy("customer_id", time_slot("view_timestamp", gap_minutes).alias("slot"), "product_id")
+        views.withColumn("slot", time_slot("view_timestamp", gap_minutes))
+        .groupBy("customer_id", "slot", "product_id")
         .agg(F.min("view_timestamp").alias("first"), F.max("view_timestamp").alias("last"), F.count("*").alias("views"))
     )
     timeline = Window.partitionBy("customer_id").orderBy("slot")

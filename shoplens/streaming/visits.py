@@ -9,7 +9,7 @@ from shoplens.functions.dates import day_of, duration
 from shoplens.functions.nulls import present
 from shoplens.incremental.base import MaintainedTable
 from shoplens.operators.sessions import VISIT_GAP_MINUTES, customer_visits
-from shoplens.primitives.joins import lookup
+from shoplens.primitives.lanes import Lanes
 from shoplens.sources.schemas import schema_of
 from shoplens.sources.store import Snapshot, StoredTable, by_calendar, updating
 from shoplens.sources.workspace import materialize
@@ -41,9 +41,7 @@ class Visits(MaintainedTable):
             # Both tables name their partitions alike.
             affected = self._visits.partitions_of(reopened)
 
-            dated = tables.read(self._views, affected).withColumn("day", day_of("view_timestamp"))
-            views = lookup(dated, reopened, _CUSTOMER_DAY).where(_is_reopened("view_timestamp"))
-            regrouped = _by_day(customer_visits(views, self._gap_minutes))
+            regrouped = _by_day(self._regrouped(tables.read(self._views, affected), reopened))
             stored = tables.read(self._visits, affected).join(reopened, _CUSTOMER_DAY, "left")
             untouched = stored.where(~_is_reopened("started_at")).select(regrouped.columns)
             tables.replace(self._visits, affected, untouched.unionByName(regrouped))
@@ -55,7 +53,7 @@ class Visits(MaintainedTable):
     def _reopened_days(self, tables: Snapshot, fresh: DataFrame) -> DataFrame:
         """A customer's days that are reopened as a ``whole``, or for the ``spans`` of visits that reach into them."""
         moment, gap = F.col("view_timestamp"), duration(self._gap_minutes)
-        near = fresh.select("customer_id", _each_day(moment - gap, moment + gap).alias("day")).distinct()
+        near = materialize(fresh.select("customer_id", _each_day(moment - gap, moment + gap).alias("day")).distinct())
         visits = tables.read(self._visits, self._visits.partitions_of(near)).join(near, _CUSTOMER_DAY, "semi")
         spans = _by_day(visits.select("customer_id", "started_at", "ended_at").distinct())
         return (
@@ -64,6 +62,14 @@ class Visits(MaintainedTable):
             .agg(F.bool_or("whole").alias("whole"), F.collect_list(F.struct("started_at", "ended_at")).alias("spans"))
         )
 
+    def _regrouped(self, views: DataFrame, reopened: DataFrame) -> DataFrame:
+        """The visits that the ``reopened`` views make. A single shuffle serves to pick these and to group them."""
+        days = F.map_from_entries(F.collect_list(F.struct("day", F.struct("whole", "spans")))).alias("days")
+        lanes = Lanes.of("customer_id", (views, 1))
+        dealt = lanes.join(views.drop("session_id"), reopened.groupBy("customer_id").agg(days), "view_timestamp")
+        dated = dealt.withColumn("days", F.try_element_at("days", day_of("view_timestamp"))).select("*", "days.*")
+        return customer_visits(dated.where(_is_reopened("view_timestamp")), self._gap_minutes, lanes)
+
 
 def _by_day(visits: DataFrame) -> DataFrame:
     return visits.withColumn("day", _each_day("started_at", "ended_at"))

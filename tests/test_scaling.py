@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from shoplens.models.embeddings import product_embeddings
 from shoplens.models.offer_ranking import offers_as_of
+from shoplens.operators.sessions import customer_visits
 from shoplens.plans.browsing import frequent_view_paths
 from shoplens.plans.learning import learned_recommendations
 from shoplens.plans.shop import REPORTING_DAY, Shop
 from shoplens.primitives import lanes
 from shoplens.sources import workspace
 from shoplens.sources.schemas import MAIN_TABLES
+from shoplens.streaming.visits import Visits
 from tests.comparing import assert_matches_sql, assert_same_rows, final_plan, rows_of, sql_of
 from tests.test_plan_shapes import shuffle_keys
 
@@ -93,3 +95,13 @@ def test_paths_grow_without_joining_a_session_to_itself(shop, stored, monkeypatc
     monkeypatch.setattr(lanes, "ROWS_PER_LANE", 5)
     assert_matches_sql(frequent_view_paths(shop.spark, shop.data_dir), sql_of(frequent_view_paths), shop.data_dir)
     assert not any(re.search(r"Join \[group#\w+(, stem#\w+)?\]", plan) for plan, _ in stored)
+
+
+def test_visits_take_one_shuffle_and_are_the_same_for_busy_accounts(shop, monkeypatch, tmp_path):
+    views = workspace.materialize(shop.clean("browsing"))
+    visits = customer_visits(views)
+    assert len(shuffle_keys(final_plan(visits))) == 1
+    monkeypatch.setattr(lanes, "ROWS_PER_LANE", 20)
+    table = Visits(shop.spark, str(tmp_path))
+    table.apply(views)
+    assert_same_rows(rows_of(table.read()), rows_of(visits))
