@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import Period, day_of
 from shoplens.functions.nulls import present
 from shoplens.functions.numbers import ratio
+from shoplens.primitives.lanes import task_count
 from shoplens.primitives.ordering import top_k
 
 TREND_DAYS = 7
@@ -52,17 +53,18 @@ def view_trends(
 
 
 def trending_history(browsing: DataFrame, period: Period, days: int = TREND_DAYS, top_n: int = 10) -> DataFrame:
-    """Rank the ``top_n`` fastest rising products as of every day of a period, in one pass over the views."""
+    """Rank the ``top_n`` fastest rising products as of every day of a period.
+
+    A task holds up to a row per product and day, so the number of tasks follows the number of viewed products.
+    """
     reach = Period(period.first - timedelta(2 * days - 1), period.last)
-    daily = (
-        browsing.where(present("product_id") & reach.holds("view_timestamp"))
-        .groupBy("product_id", day_of("view_timestamp").alias("day"))
-        .count()
-    )
+    views = browsing.where(present("product_id") & reach.holds("view_timestamp"))
+    daily = views.groupBy("product_id", day_of("view_timestamp").alias("day")).count()
+    tasks = task_count(browsing.sparkSession, views.select("product_id").distinct().count() * period.days)
     is_recent = F.col("age") < days
     counts = (
         # A product has one row per day by now. Moving these before they are copied saves shuffling the copies.
-        daily.repartition("product_id")
+        daily.repartition(tasks, "product_id")
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(2 * days - 1))))
         .withColumn("as_of", F.date_add("day", "age"))
         .where(period.holds("as_of"))

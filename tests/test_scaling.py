@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from shoplens.models.embeddings import product_embeddings
 from shoplens.models.offer_ranking import offers_as_of
 from shoplens.operators.sessions import customer_visits
+from shoplens.operators.trends import trending_history
 from shoplens.plans.browsing import frequent_view_paths
 from shoplens.plans.learning import learned_recommendations
-from shoplens.plans.shop import REPORTING_DAY, Shop
+from shoplens.plans.shop import REPORTING_DAY, Shop, month_to
 from shoplens.primitives import lanes
 from shoplens.sources import workspace
 from shoplens.sources.schemas import MAIN_TABLES
@@ -105,3 +106,11 @@ def test_visits_take_one_shuffle_and_are_the_same_for_busy_accounts(shop, monkey
     table = Visits(shop.spark, str(tmp_path))
     table.apply(views)
     assert_same_rows(rows_of(table.read()), rows_of(visits))
+
+
+def test_the_tasks_of_the_trend_history_grow_with_the_products(spark, monkeypatch):
+    monkeypatch.setattr(lanes, "ROWS_PER_TASK", 300)
+    products = 20 * spark.sparkContext.defaultParallelism
+    views = spark.range(products).select(F.col("id").alias("product_id"), F.lit(REPORTING_DAY).alias("view_timestamp"))
+    plan = final_plan(trending_history(views, month_to(REPORTING_DAY)))
+    assert re.search(rf"hashpartitioning\(product_id#\w+, {products // 10}\), REPARTITION_BY_NUM", plan)
