@@ -9,13 +9,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.dates import time_slot
+from shoplens.functions.nulls import present
 from shoplens.operators.accounts import resolve_customer_conflicts
 from shoplens.operators.erasure import deleted_customers, erased
 from shoplens.operators.quality import audit_purchases
 from shoplens.operators.sessions import crawler_sessions
 from shoplens.primitives.joins import lookup
+from shoplens.primitives.lanes import task_count
 from shoplens.sources.workspace import materialize, materialize_together
 
+_SCREENING_MINUTES = 10
+
 
 class Repairs(NamedTuple):
     """The ``repaired`` tables and the ``quarantined`` rows of each, by table name."""
@@ -32,13 +37,14 @@ def repair(raw: Mapping[str, DataFrame], as_of: date, crawler_pace: int = 20) ->
     Args:
         crawler_pace: the number of views in one clock minute from which on a session is a crawler's.
     """
-    audited, views, deleted = materialize_together(
+    audited, suspects, deleted = materialize_together(
         raw["customers"].sparkSession,
         lambda: audit_purchases(raw["purchases"], raw["customers"], raw["products"], as_of),
-        raw["browsing"].distinct,
+        lambda: _suspects(raw["browsing"], crawler_pace),
         lambda: deleted_customers(raw["customer_updates"]),
     )
-    crawlers, is_sound = materialize(crawler_sessions(views, crawler_pace - 1)), F.col("reasons") == ""
+    suspected = materialize(lookup(raw["browsing"], suspects, "session_id", "semi").distinct())
+    crawlers, is_sound = materialize(crawler_sessions(suspected, crawler_pace - 1)), F.col("reasons") == ""
 
     def forgetting(**tables: DataFrame) -> dict[str, DataFrame]:
         return {table: erased(rows, table, deleted) for table, rows in tables.items()}
@@ -47,9 +53,31 @@ def repair(raw: Mapping[str, DataFrame], as_of: date, crawler_pace: int = 20) ->
         repaired=forgetting(
             customers=resolve_customer_conflicts(raw["customers"]).drop("versions"),
             purchases=audited.where(is_sound).drop("copies", "reasons"),
-            browsing=lookup(views, crawlers, "session_id", "anti"),
+            browsing=_human_views(raw["browsing"], crawlers),
         ),
         quarantined=forgetting(
-            purchases=audited.where(~is_sound), browsing=lookup(views, crawlers, "session_id", "semi")
+            purchases=audited.where(~is_sound), browsing=lookup(suspected, crawlers, "session_id", "semi")
         ),
     )
+
+
+def _suspects(browsing: DataFrame, pace: int) -> DataFrame:
+    """The sessions with ``pace`` raw views in a slot of several minutes, among which every crawler must be.
+
+    Raw views lie in order of arrival, so a task has merged most of a session before anything is shuffled.
+    """
+    timed = browsing.where(present("session_id", "view_timestamp"))
+    slots = timed.groupBy("session_id", time_slot("view_timestamp", _SCREENING_MINUTES)).count()
+    return slots.where(F.col("count") >= pace).select("session_id").distinct()
+
+
+def _human_views(browsing: DataFrame, crawlers: DataFrame) -> DataFrame:
+    """The distinct views outside the sessions of ``crawlers``.
+
+    An hour of such a session has few of them, so it can stay together, which compresses better than scattered rows.
+    """
+    hour = F.when(present("session_id"), time_slot("view_timestamp", 60))
+    stretch = F.coalesce(hour, F.xxhash64(*browsing.columns))
+    views = lookup(browsing, crawlers, "session_id", "anti").withColumn("_stretch", stretch)
+    dealt = views.repartition(task_count(browsing.sparkSession, browsing.count()), "session_id", "_stretch")
+    return dealt.distinct().drop("_stretch")

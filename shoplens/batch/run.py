@@ -25,11 +25,23 @@ def run_batch(spark: SparkSession, config: BatchConfig) -> DataFrame:
 
 
 def write_datasets(
-    spark: SparkSession, raw: Mapping[str, DataFrame], outputs: Mapping[str, str], params: Parameters
+    spark: SparkSession,
+    raw: Mapping[str, DataFrame],
+    outputs: Mapping[str, str],
+    params: Parameters,
+    from_parquet: bool = False,
 ) -> DataFrame:
-    """Clean the four tables, replace the datasets at their ``outputs``, and return their stored control totals."""
+    """Clean the four tables, replace the datasets at their ``outputs``, and return their stored control totals.
+
+    If the tables come straight ``from_parquet``, one that needs no cleaning is read in place instead of being copied.
+    """
+
+    def stage(table: str) -> DataFrame:
+        rows = staged(table, raw[table])
+        return rows if from_parquet and rows is raw[table] else materialize(rows)
+
     # Each table is parsed and cleaned once; the datasets then read only the columns that they need.
-    build = recipes(side_by_side(spark, lambda table: materialize(staged(table, raw[table])), raw), params)
+    build = recipes(side_by_side(spark, stage, raw), params)
     return control_totals(side_by_side(spark, lambda name: write_parquet(build[name](), outputs[name]), outputs))
 
 

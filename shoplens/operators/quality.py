@@ -12,6 +12,7 @@ from shoplens.functions.dates import Period, day_of
 from shoplens.functions.nulls import present
 from shoplens.primitives.joins import lookup, union_all
 from shoplens.sources.schemas import EVENT_TIMES
+from shoplens.sources.workspace import materialize
 
 DIMENSION_KEYS = {"customers": "customer_id", "products": "product_id"}
 
@@ -40,18 +41,21 @@ def audit_purchases(purchases: DataFrame, customers: DataFrame, products: DataFr
     ``reasons`` joins the names of all broken rules with commas, and is empty for a sound row.
     """
     signups = customers.groupBy("customer_id").agg(F.min("signup_date").alias("signup"), F.lit(True).alias("known"))
-    listed = products.select("product_id").distinct().withColumn("listed", F.lit(True))
+    # Unlisted products tend to be few enough to broadcast, which spares the lines a shuffle that the catalogue costs.
+    listings = products.groupBy("product_id").count()
+    sold = purchases.select("product_id").distinct().join(listings, "product_id", "left")
+    unlisted = materialize(sold.where(~present("count")).select("product_id", F.lit(True).alias("unlisted")))
     lines = purchases.groupBy(*purchases.columns).agg(F.count("*").alias("copies"))
     rules = {
         "missing_id": ~present("purchase_id", "customer_id", "product_id"),
         "unknown_customer": present("customer_id") & ~present("known"),
-        "unknown_product": present("product_id") & ~present("listed"),
+        "unknown_product": present("unlisted"),
         "bad_quantity": ~present("quantity") | (F.col("quantity") <= 0),
         "bad_date": ~present("purchase_date") | (F.col("purchase_date") > as_of),
         "before_signup": F.col("purchase_date") < F.col("signup"),
     }
     reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
-    matched = lookup(lookup(lines, signups, "customer_id", "left"), listed, "product_id", "left")
+    matched = lookup(lookup(lines, signups, "customer_id", "left"), unlisted, "product_id", "left")
     return matched.select(*purchases.columns, "copies", reasons.alias("reasons"))
 
 

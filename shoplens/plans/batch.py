@@ -63,5 +63,6 @@ def repair_and_report(
         return figures.toDF("dataset", "row_count", "control_total")
 
     outputs = {dataset: f"{folder}/{dataset}" for dataset in DATASETS}
-    totals = write_datasets(spark, {table: shop.raw(table) for table in MAIN_TABLES}, outputs, Parameters(as_of))
+    stored = {table: shop.raw(table) for table in MAIN_TABLES}
+    totals = write_datasets(spark, stored, outputs, Parameters(as_of), from_parquet=True)
     return union_all([totals, *map(account, repaired)])

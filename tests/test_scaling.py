@@ -11,6 +11,7 @@ from shoplens.models.embeddings import product_embeddings
 from shoplens.models.offer_ranking import offers_as_of
 from shoplens.operators.sessions import customer_visits
 from shoplens.operators.trends import trending_history
+from shoplens.plans.batch import repair_and_report
 from shoplens.plans.browsing import frequent_view_paths
 from shoplens.plans.learning import learned_recommendations
 from shoplens.plans.shop import REPORTING_DAY, Shop, month_to
@@ -114,3 +115,9 @@ def test_the_tasks_of_the_trend_history_grow_with_the_products(spark, monkeypatc
     views = spark.range(products).select(F.col("id").alias("product_id"), F.lit(REPORTING_DAY).alias("view_timestamp"))
     plan = final_plan(trending_history(views, month_to(REPORTING_DAY)))
     assert re.search(rf"hashpartitioning\(product_id#\w+, {products // 10}\), REPARTITION_BY_NUM", plan)
+
+
+def test_repairing_stores_no_extra_copy_of_the_views(spark, odd_dir, stored):
+    repair_and_report(spark, odd_dir)
+    copied = sum(table.count() for _, table in stored if "view_timestamp" in table.columns)
+    assert copied < Shop(spark, odd_dir).clean("browsing").count()
