@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from shoplens.operators.baskets import frequent_pairs
 from shoplens.plans.shop import REPORTING_DAY, Shop, month_to
 from shoplens.session import side_by_side
 from shoplens.sources.parquet import save_dataset
-from shoplens.sources.workspace import materialize, output_folder
+from shoplens.sources.workspace import condense, materialize, output_folder
 
 
 def customer_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def multi_hop_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blended_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one list of ten per customer: bought-together offers, then browsing offers, then best sellers."""
-    return save_dataset(_blended_lists(Shop(spark, data_dir)), output_dir, "blended_recommendations")
+    return save_dataset(_blender(Shop(spark, data_dir))(), output_dir, "blended_recommendations")
 
 
 def offer_change_feed(
@@ -69,7 +70,8 @@ def offer_change_feed(
 ) -> DataFrame:
     """Store what changed in the blended lists over the last week, and bring the served lists up to date with it."""
     shop, folder, last_run = Shop(spark, data_dir), output_folder(spark, output_dir), as_of - timedelta(days)
-    lists = side_by_side(spark, lambda day: materialize(_blended_lists(shop, day)), {last_run, as_of})
+    blend = _blender(shop)
+    lists = side_by_side(spark, lambda day: condense(spark, lambda: blend(day)), {last_run, as_of})
     served = ServedOffers(spark, f"{folder}/served_offers")
     served.load(lists[last_run])
     changes = save_dataset(served.changes_to(lists[as_of]), folder, "offer_changes")
@@ -80,7 +82,7 @@ def offer_change_feed(
 def offer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how much of the catalogue the blended lists show, and how far a few products dominate them."""
     shop = Shop(spark, data_dir)
-    return blended_offers.offer_coverage(_blended_lists(shop), shop.raw("products"))
+    return blended_offers.offer_coverage(_blender(shop)(), shop.raw("products"))
 
 
 def pair_offer_backtest(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
@@ -93,9 +95,15 @@ def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [shop.raw("browsing"), shop.clean("products"), shop.clean("purchases")]
 
 
-def _blended_lists(shop: Shop, known_until: date | None = None) -> DataFrame:
-    purchases, browsing = shop.clean("purchases"), shop.raw("browsing")
-    if known_until:
-        purchases = purchases.where(~present("purchase_date") | (day_of("purchase_date") <= known_until))
-        browsing = browsing.where(~present("view_timestamp") | (day_of("view_timestamp") <= known_until))
-    return blended_offers.blended_recommendations(shop.raw("customers"), shop.clean("products"), purchases, browsing)
+def _blender(shop: Shop) -> Callable[..., DataFrame]:
+    """Clean the tables once, and return a function that blends the lists from what was known until a day, or ever."""
+    products, all_purchases = (materialize(shop.clean(table)) for table in ("products", "purchases"))
+
+    def blend(known_until: date | None = None) -> DataFrame:
+        purchases, browsing = all_purchases, shop.raw("browsing")
+        if known_until:
+            purchases = purchases.where(~present("purchase_date") | (day_of("purchase_date") <= known_until))
+            browsing = browsing.where(~present("view_timestamp") | (day_of("view_timestamp") <= known_until))
+        return blended_offers.blended_recommendations(shop.raw("customers"), products, purchases, browsing)
+
+    return blend

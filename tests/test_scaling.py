@@ -14,6 +14,7 @@ from shoplens.operators.trends import trending_history
 from shoplens.plans.batch import repair_and_report
 from shoplens.plans.browsing import frequent_view_paths
 from shoplens.plans.learning import learned_recommendations
+from shoplens.plans.offers import blended_recommendations, offer_change_feed
 from shoplens.plans.shop import REPORTING_DAY, Shop, month_to
 from shoplens.primitives import lanes
 from shoplens.sources import workspace
@@ -121,3 +122,13 @@ def test_repairing_stores_no_extra_copy_of_the_views(spark, odd_dir, stored):
     repair_and_report(spark, odd_dir)
     copied = sum(table.count() for _, table in stored if "view_timestamp" in table.columns)
     assert copied < Shop(spark, odd_dir).clean("browsing").count()
+
+
+def test_both_lists_of_a_change_feed_share_one_cleaning_of_the_purchases(shop, stored):
+    offer_change_feed(shop.spark, shop.data_dir)
+    assert sum("purchases.parquet" in plan for plan, _ in stored) == 1
+
+
+def test_blended_lists_are_the_same_for_busy_accounts(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(lanes, "ROWS_PER_LANE", 30)
+    assert_matches_sql(blended_recommendations(spark, odd_dir), sql_of(blended_recommendations), odd_dir)
