@@ -14,6 +14,7 @@ from shoplens.models.linear import LinearModel
 from shoplens.operators.conversion import CONVERSION_DAYS, INTEREST
 from shoplens.operators.sales import sold_lines
 from shoplens.primitives.joins import lookup
+from shoplens.primitives.lanes import task_count
 from shoplens.sources.workspace import materialize
 
 _EVER = Window.unboundedPreceding
@@ -51,16 +52,19 @@ def last_settled(known_until: date) -> date:
 def view_examples(browsing: DataFrame, purchases: DataFrame, known_until: date) -> DataFrame:
     """Return a row per customer, product and settled ``view_date``, with ``views``, ``bought`` and the features.
 
-    Activity is reduced to days before any window runs over it, so the calendar bounds every window's partition.
+    Activity is reduced to days before any window runs over it, so the calendar bounds every window's partition. These
+    rows are many times larger in memory than in a shuffle, so the tasks are sized by their number.
     """
     activity = materialize(_daily_activity(browsing, purchases, known_until))
+    tasks = task_count(activity.sparkSession, activity.count())
     view_date = F.date_from_unix_date("day_number")
     bought = (_sum(INTEREST, "sold", 0, CONVERSION_DAYS) > 0).alias("bought")
     settled_view = (view_date <= last_settled(known_until)) & (F.col("views") > 0)
-    examples = activity.select("*", bought, *_features(*INTEREST)).where(settled_view)
+    examples = activity.repartition(tasks, *INTEREST).select("*", bought, *_features(*INTEREST)).where(settled_view)
     for key in INTEREST:
         keys = [key, "day_number"]
-        daily = activity.groupBy(keys).agg(F.sum("viewed").alias("viewed"), F.sum("sold").alias("sold"))
+        days = activity.repartition(tasks, *keys).groupBy(keys)
+        daily = days.agg(F.sum("viewed").alias("viewed"), F.sum("sold").alias("sold")).repartition(tasks, key)
         examples = lookup(examples, daily.select(*keys, *_features(key)), keys)
     return examples.select(*INTEREST, view_date.alias("view_date"), "views", "bought", *FEATURES)
 
@@ -85,10 +89,13 @@ def _daily_activity(browsing: DataFrame, purchases: DataFrame, last: date) -> Da
     day = day_of("view_timestamp").alias("day")
     views = browsing.select(*INTEREST, day, "session_id", F.lit(True).alias("is_view"))
     sales = sold_lines(purchases).select(*INTEREST, "purchase_date", F.lit(None), F.lit(False))
+    known = views.union(sales).where(present(*INTEREST) & (F.col("day") <= last))
+    events = materialize(known.withColumn("day_number", F.unix_date("day")).drop("day"))
+    # Counting distinct sessions holds each row in two stages of the aggregation at once.
+    tasks = task_count(events.sparkSession, 2 * events.count())
     return (
-        views.union(sales)
-        .where(present(*INTEREST) & (F.col("day") <= last))
-        .groupBy(*INTEREST, F.unix_date("day").alias("day_number"))
+        events.repartition(tasks, *INTEREST, "day_number")
+        .groupBy(*INTEREST, "day_number")
         .agg(
             F.count_if("is_view").alias("views"),
             F.count_distinct("session_id").alias("sessions"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.models.embeddings import product_embeddings
 from shoplens.models.offer_ranking import offers_as_of
+from shoplens.models.propensity import view_examples
 from shoplens.operators.sessions import customer_visits
 from shoplens.operators.trends import trending_history
 from shoplens.plans.batch import repair_and_report
@@ -132,3 +133,12 @@ def test_both_lists_of_a_change_feed_share_one_cleaning_of_the_purchases(shop, s
 def test_blended_lists_are_the_same_for_busy_accounts(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(lanes, "ROWS_PER_LANE", 30)
     assert_matches_sql(blended_recommendations(spark, odd_dir), sql_of(blended_recommendations), odd_dir)
+
+
+def test_the_tasks_that_describe_views_grow_with_the_activity(shop, stored, monkeypatch):
+    views = shop.clean("browsing")
+    monkeypatch.setattr(lanes, "ROWS_PER_TASK", views.count() // 20)
+    plans = [final_plan(view_examples(views, shop.raw("purchases"), REPORTING_DAY)), *(plan for plan, _ in stored)]
+    by_interest = r"Exchange hashpartitioning\(customer_id#\w+, product_id#.*, (\d+)\), (\w+)"
+    shuffles = re.findall(by_interest, "\n".join(plans))
+    assert shuffles and all(int(tasks) > 8 and origin == "REPARTITION_BY_NUM" for tasks, origin in shuffles)
