@@ -15,7 +15,7 @@ from shoplens.operators.trends import trending_history
 from shoplens.plans.batch import repair_and_report
 from shoplens.plans.browsing import frequent_view_paths
 from shoplens.plans.learning import learned_recommendations
-from shoplens.plans.offers import blended_recommendations, offer_change_feed
+from shoplens.plans.offers import blended_recommendations, offer_change_feed, recommend_from_browsing_top
 from shoplens.plans.shop import REPORTING_DAY, Shop, month_to
 from shoplens.primitives import lanes
 from shoplens.sources import workspace
@@ -142,3 +142,9 @@ def test_the_tasks_that_describe_views_grow_with_the_activity(shop, stored, monk
     by_interest = r"Exchange hashpartitioning\(customer_id#\w+, product_id#.*, (\d+)\), (\w+)"
     shuffles = re.findall(by_interest, "\n".join(plans))
     assert shuffles and all(int(tasks) > 8 and origin == "REPARTITION_BY_NUM" for tasks, origin in shuffles)
+
+
+def test_short_lists_are_chosen_without_names_or_categories(shop):
+    plan = final_plan(recommend_from_browsing_top(shop.spark, shop.data_dir))
+    ranking = [line for line in plan.splitlines() if "row_number()" in line]
+    assert ranking and not any("product_name" in line or "category" in line for line in ranking)
